@@ -1,0 +1,120 @@
+"""Streams of orders: posting transactions, daily revenue, and matching items to their orders."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType, StringType
+
+from tillhouse.jobs.posting import draft_posting, open_books
+from tillhouse.schema import ORDER_ITEMS, ORDERS, struct_of
+from tillhouse.sources.journal import Journal
+from tillhouse.streaming.deliveries import publish_deliveries, stream_table
+from tillhouse.workspace import checkpoint
+
+# A row of a transaction is either an order or an item. One feed for both keeps a transaction in one delivery.
+TRANSACTION_ROWS = struct_of(batch_id=LongType(), order=ORDERS.incoming_schema, item=ORDER_ITEMS.incoming_schema)
+
+DAILY_REVENUE = {
+    "days": struct_of(order_date=DateType(), status=StringType(), order_count=LongType(), total_revenue=DecimalType(22, 2))
+}
+
+MATCHING = {
+    "seen": struct_of(is_order=BooleanType(), row_id=LongType(), order_id=LongType(), micros=LongType()),
+    "matches": struct_of(item_row_id=LongType(), order_row_id=LongType(), order_id=LongType(), lag_micros=LongType()),
+}
+MATCH_WITHIN = timedelta(hours=1)
+
+
+def as_transaction_rows(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Incoming orders and items in the form of ``TRANSACTION_ROWS``."""
+    order_rows, item_rows = orders.select("batch_id", F.struct("*").alias("order")), items.select("batch_id", F.struct("*").alias("item"))
+    return order_rows.unionByName(item_rows, allowMissingColumns=True)
+
+
+def stream_post_orders(spark: SparkSession, landing: str, source: str, output: str, every: str | None = None) -> StreamingQuery:
+    """Post transactions to the books at ``output`` as they land, starting from the tables at ``source``.
+
+    Transactions must land whole and in rising ``batch_id``, for instance by moving in finished folders.
+    """
+
+    def post(books: Journal, delivery: DataFrame) -> dict[str, DataFrame]:
+        orders, items = (delivery.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in ("order", "item"))
+        return draft_posting(books, orders, items)._asdict()
+
+    return publish_deliveries(stream_table(spark, landing, TRANSACTION_ROWS), open_books(spark, source, output), post, every)
+
+
+def stream_status_revenue(spark: SparkSession, landing: str, output: str, every: str | None = None) -> StreamingQuery:
+    """Keep each day's order count and revenue per status up to date. Read them with ``daily_revenue``.
+
+    There is no watermark, since an order counts however late it is. The state is one row per day and status.
+    """
+    days = (
+        stream_table(spark, landing, ORDERS.schema)
+        .groupBy("order_date", "status")
+        .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("total_revenue"))
+    )
+    return publish_deliveries(days, Journal(spark, output, DAILY_REVENUE), lambda _, changed: {"days": changed}, every, "update")
+
+
+def daily_revenue(spark: SparkSession, output: str) -> DataFrame:
+    """The summary that ``stream_status_revenue`` has published so far."""
+    return Journal(spark, output, DAILY_REVENUE).read_latest("days", "order_date", "status")
+
+
+def stream_match_items_to_orders(
+    spark: SparkSession, orders: str, items: str, output: str, every: str | None = None, within: timedelta = MATCH_WITHIN
+) -> StreamingQuery:
+    """Pair the items landing in ``items`` with the rows of their order in ``orders`` sent ``within`` a time of them.
+
+    Nothing bounds how late a row may come, so a watermark would lose pairs, and a stream join without
+    one would hold every row in executor state. Instead the rows seen so far are kept in Parquet, and a
+    delivery reads back only the span of time that it can match.
+    """
+    order_rows, item_rows = (
+        stream_table(spark, landing, table.incoming_schema).select(
+            F.lit(table is ORDERS).alias("is_order"), "row_id", "order_id", F.unix_micros("sent_at").alias("micros")
+        )
+        for table, landing in ((ORDERS, orders), (ORDER_ITEMS, items))
+    )
+    match = partial(_draft_matches, within // timedelta(microseconds=1))
+    return publish_deliveries(order_rows.union(item_rows), Journal(spark, output, MATCHING), match, every)
+
+
+def report_unmatched_items(spark: SparkSession, output: str, sent_before: datetime | None = None) -> DataFrame:
+    """Add a row without an order for each item that has no row yet, and return all rows.
+
+    Call it while the stream is stopped: at its end, or with a time before which no more orders are expected.
+    """
+    matching = Journal(spark, output, MATCHING)
+    items = matching.read("seen").where("NOT is_order")
+    if sent_before:
+        items = items.where(F.col("micros") < F.unix_micros(F.lit(sent_before)))
+    unmatched = items.selectExpr("row_id AS item_row_id", "order_id").join(matching.read("matches"), "item_row_id", "left_anti")
+    matching.commit("unmatched", {"matches": unmatched})
+    return matching.read("matches")
+
+
+def _draft_matches(reach: int, matching: Journal, delivery: DataFrame) -> dict[str, DataFrame]:
+    """The pairs of which at least one side is in this delivery."""
+    delivery = checkpoint(delivery)
+    earliest, latest = delivery.agg(F.min("micros") - reach, F.max("micros") + reach).first()
+    earlier = matching.read("seen").where(F.col("micros").between(earliest, latest))
+    pairs = _pairs(delivery, earlier.union(delivery), reach).union(_pairs(earlier, delivery, reach))
+    return {"seen": delivery, "matches": pairs}
+
+
+def _pairs(items_from: DataFrame, orders_from: DataFrame, reach: int) -> DataFrame:
+    """Joining on a time slot as well means that copies of an order sent far apart are never compared."""
+    slot = f"micros DIV {max(reach, 1)}"
+    items = items_from.where("NOT is_order").selectExpr("row_id AS item_row_id", "order_id", "micros", f"{slot} AS slot")
+    orders = orders_from.where("is_order").selectExpr(
+        "row_id AS order_row_id", "order_id", "micros AS order_micros", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot"
+    )
+    pairs = items.join(orders, ["order_id", "slot"]).selectExpr("item_row_id", "order_row_id", "order_id", "micros - order_micros AS lag_micros")
+    return pairs.where(F.abs("lag_micros") <= reach)
