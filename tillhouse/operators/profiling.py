@@ -95,6 +95,8 @@ def _present(field: StructField) -> Column:
 
 def _per_column(rows: DataFrame, measures: Callable[[StructField], dict[str, Column]]) -> DataFrame:
     """Aggregate all columns at once, then turn the one resulting row into a row per column."""
+    if not rows.columns:
+        return _per_column(rows.select(F.lit("").alias("stand_in")), measures).limit(0)
     profiles = [
         F.struct(
             F.lit(position).alias("position"),

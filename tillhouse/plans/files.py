@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import catalogue, listings, sheets
+from tillhouse.operators.cleaning import DERIVED_TYPES, clean_listings
 from tillhouse.operators.profiling import describe_text
 from tillhouse.schema import LISTING_TYPES
 from tillhouse.sources import csv_files
@@ -50,6 +51,13 @@ def read_csv(spark: SparkSession, location: str) -> DataFrame:
     return csv_files.read_csv(spark, unpack_archive(spark, location, SHEET_FILES))
 
 
+def write_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Clean the ``listings`` table, save the result as CSV in the original order, and return it as read back."""
+    folder = scratch_folder(spark, "saved")
+    csv_files.write_csv(clean_listings(read_listings(spark, location)), folder)
+    return csv_files.read_saved_csv(spark, folder, LISTING_TYPES | DERIVED_TYPES)
+
+
 def import_sales_sheet(spark: SparkSession, location: str) -> DataFrame:
     """Store the sales sheet as one table under its exact column names, and scan it under plain ones."""
     stored = sheets.import_sales_sheet(spark, unpack_archive(spark, location, SHEET_FILES), scratch_folder(spark, "sheet"))

@@ -78,8 +78,6 @@ def scan_csv(spark: SparkSession, path: str, types: Mapping[str, DataType], mult
     task, so turn ``multi_line`` off for very large files that have none.
     """
     header = read_header(spark, path) or list(types)
-    if not header:
-        raise FileNotFoundError(f"There is no CSV file in {path}.")
     fields = spark.read.schema(_all_text(header)).options(**_DIALECT, multiLine=multi_line).csv(path)
     return in_reading_order(_typed(_as_records(fields), types))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ MATCHING = {
     "seen": struct_of(is_order=BooleanType(), row_id=LongType(), order_id=LongType(), micros=LongType()),
     "matches": struct_of(item_row_id=LongType(), order_row_id=LongType(), order_id=LongType(), lag_micros=LongType()),
 }
-MATCH_WITHIN = timedelta(hours=1)
+_MICROS_PER_MINUTE = 60_000_000
 
 
 def as_transaction_rows(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -68,9 +68,9 @@ def daily_revenue(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_match_items_to_orders(
-    spark: SparkSession, orders: str, items: str, output: str, every: str | None = None, within: timedelta = MATCH_WITHIN
+    spark: SparkSession, orders: str, items: str, output: str, every: str | None = None, within_minutes: int = 60
 ) -> StreamingQuery:
-    """Pair the items landing in ``items`` with the rows of their order in ``orders`` sent ``within`` a time of them.
+    """Pair each item landing in ``items`` with the rows of its order in ``orders`` that were sent close to it.
 
     Nothing bounds how late a row may come, so a watermark would lose pairs, and a stream join without
     one would hold every row in executor state. Instead the rows seen so far are kept in Parquet, and a
@@ -82,7 +82,7 @@ def stream_match_items_to_orders(
         )
         for table, landing in ((ORDERS, orders), (ORDER_ITEMS, items))
     )
-    match = partial(_draft_matches, within // timedelta(microseconds=1))
+    match = partial(_draft_matches, within_minutes * _MICROS_PER_MINUTE)
     return publish_deliveries(order_rows.union(item_rows), Journal(spark, output, MATCHING), match, every)
 
 
