@@ -9,21 +9,30 @@ from tillhouse.operators import admission
 CLAIMS = "batch_id bigint, resource string, key bigint, free bigint, units bigint"
 
 
-def failing_one_by_one(claims, refused):
+def failing_one_by_one(claims):
     taken, failed = Counter(), []
     for batch in sorted({claim[0] for claim in claims}):
         own = {claim: claim[3] - taken[claim[1:3]] for claim in claims if claim[0] == batch}
         broken = [claim for claim, left in own.items() if (left < claim[4] if claim[4] else left > 0)]
         failed += broken
-        if not broken and batch not in refused:
+        if not broken:
             taken.update({claim[1:3]: claim[4] for claim in own})
     return failed
 
 
-def assert_admits_one_by_one(spark, claims, replay_limit, refused=()):
-    refusals = frame(spark, "batch_id bigint", [(batch,) for batch in refused])
-    failed = admission.failed_claims(frame(spark, CLAIMS, claims), refusals, replay_limit)
-    assert_same_rows(failed, failing_one_by_one(claims, refused))
+def failed_claims(spark, claims, replay_limit):
+    rows = frame(spark, CLAIMS, claims).selectExpr("*", "0 AS phase", "'' AS text", "0 AS origin")
+    supplies = rows.select(*admission.THING, "free").distinct()
+    failed = admission.failed_claims(rows.drop("free"), supplies, replay_limit)
+    return failed.select("batch_id", "resource", "key", "free", "units")
+
+
+def assert_admits_one_by_one(spark, claims, replay_limit):
+    assert_same_rows(failed_claims(spark, claims, replay_limit), failing_one_by_one(claims))
+
+
+def bad_row(batch):
+    return batch, "row", batch, 1, 2
 
 
 @pytest.mark.parametrize("replay_limit", [0, 25, 10_000])
@@ -32,8 +41,9 @@ def test_competing_batches_end_as_if_applied_in_order(spark, replay_limit):
     claims = []
     for batch in range(80):
         claims.append((batch, "order", draw.randrange(70), 1, draw.choice([0, 1, 1, 1, 1, 2])))
-        claims += [(batch, "stock", product, product, draw.choice([1, 1, 2, 4])) for product in draw.sample(range(20), 2)]
-    assert_admits_one_by_one(spark, claims, replay_limit, refused=draw.choices(range(80), k=10))
+        claims += [(batch, "stock", key, key, draw.choice([1, 1, 2, 4])) for key in draw.sample(range(20), 2)]
+    claims += map(bad_row, set(draw.choices(range(80), k=10)))
+    assert_admits_one_by_one(spark, claims, replay_limit)
 
 
 def test_a_long_chain_is_replayed_in_pieces_that_respect_the_limit(spark, monkeypatch):
@@ -46,10 +56,9 @@ def test_a_long_chain_is_replayed_in_pieces_that_respect_the_limit(spark, monkey
 
 def test_a_batch_larger_than_the_limit_is_settled_without_replay(spark):
     claims = [(batch, "item", key, 1, 1) for batch in (1, 2, 3) for key in range(40)]
-    assert_admits_one_by_one(spark, claims, replay_limit=10, refused=[1])
+    assert_admits_one_by_one(spark, [*claims, bad_row(1)], replay_limit=10)
 
 
 def test_a_small_order_can_take_what_a_refused_large_one_left(spark):
     claims = [(1, "stock", 7, 5, 3), (2, "stock", 7, 5, 3), (3, "stock", 7, 5, 2), (4, "stock", 7, 5, 1)]
-    failed = admission.failed_claims(frame(spark, CLAIMS, claims), frame(spark, "batch_id bigint", []))
-    assert_same_rows(failed.select("batch_id"), [(2,), (4,)])
+    assert_same_rows(failed_claims(spark, claims, replay_limit=100).select("batch_id"), [(2,), (4,)])

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators import inserts, posting
 from tillhouse.operators.conform import conform_schema
 from tillhouse.operators.frames import union_all
-from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Table
+from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Shop, Table
 from tillhouse.sources.folders import require_apart
-from tillhouse.sources.tables import Shop, read_feeds, read_incoming, read_shop, read_stored, write_table, write_tables
+from tillhouse.sources.tables import read_feeds, read_incoming, read_shop, read_stored, write_table, write_tables
 from tillhouse.workspace import concurrently
 
 # Parents before children. The tables of one stage do not depend on each other.
@@ -30,16 +30,9 @@ def load_shop_database(spark: SparkSession, source: str, output: str) -> DataFra
     every batch, which is returned. Stock is not lowered.
     """
     require_apart(spark, source, output)
-    shop, feeds = read_shop(spark, source), read_feeds(spark, source)
-
-    def load(table: Table) -> inserts.Insertion:
-        insertion = inserts.append_validated(table, feeds[table], shop)
-        return insertion._replace(rows=write_table(insertion.rows.drop("batch_id"), output, table.stored_name))
-
-    loaded = {}
+    loaded = inserts.append_validated(read_feeds(spark, source), read_shop(spark, source))
     for stage in LOAD_STAGES:
-        loaded |= zip(stage, concurrently(spark, [partial(load, table) for table in stage]))
-        shop |= {table: loaded[table].rows for table in stage}
+        write_tables({table.stored_name: loaded[table].rows.drop("batch_id") for table in stage}, output)
     reports = {
         "batches": union_all(loaded[table].batches.select(F.lit(table.name).alias("table_name"), "*") for table in TABLES),
         "rejections": union_all(loaded[table].rejections for table in TABLES),
@@ -52,7 +45,7 @@ def append_validated(spark: SparkSession, source: str, output: str, table: Table
     require_apart(spark, source, output)
     needed = [table, *(field.parent for field in table.foreign_keys)]
     stored = {each: read_stored(spark, source, each) for each in needed}
-    insertion = inserts.append_validated(table, read_incoming(spark, source, table), stored)
+    insertion = inserts.append_validated({table: read_incoming(spark, source, table)}, stored)[table]
     return write_tables({table.stored_name: insertion.rows, "rejections": insertion.rejections}, output)[table.stored_name]
 
 

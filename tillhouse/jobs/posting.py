@@ -16,10 +16,10 @@ from pyspark.sql.types import BooleanType, LongType
 from tillhouse.operators.constraints import VIOLATION
 from tillhouse.operators.ordering import range_number
 from tillhouse.operators.posting import Posting, post_transactions
-from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, struct_of
+from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Shop, struct_of
 from tillhouse.sources.folders import require_apart
 from tillhouse.sources.journal import Journal
-from tillhouse.sources.tables import Shop, read_incoming, read_shop, write_tables
+from tillhouse.sources.tables import read_incoming, read_shop, write_tables
 
 BOOKS = {
     CUSTOMERS.name: CUSTOMERS.schema,

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import reports
 from tillhouse.operators.frames import union_all
-from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
+from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Shop
 from tillhouse.sources.clustered import LAYOUTS, Layout, read_clustered, write_clustered
 from tillhouse.sources.folders import require_apart
-from tillhouse.sources.tables import Shop, read_shop, read_stored, write_tables
+from tillhouse.sources.tables import read_shop, read_stored, write_tables
 from tillhouse.workspace import concurrently
 
 

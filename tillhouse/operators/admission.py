@@ -1,17 +1,17 @@
-"""Which batches get in, when the outcome must equal applying them one by one in rising ``batch_id``.
+"""Which batches get in, when the outcome must equal applying them one by one.
 
 Batches affect each other only through things in short supply: a key or an email exists once, and a
-product has so much stock. A batch states what it wants of them as *claims*, one row per thing:
-
-``batch_id``
-    the batch.
-``resource``, ``key``
-    the thing.
-``free``
-    how many units of it there are before the first batch.
+product has so much stock. Their rows state what they want of these things as *claims*:
+
+``phase``, ``batch_id``
+    the batch's turn.
+``key``, ``text``, ``resource``
+    the thing. None of them may be null.
 ``units``
-    how many the batch takes. With 0 it takes none but needs them all to be taken already, the way
-    an item needs an earlier batch to have added its order.
+    how much of it the row takes; a batch's claims on one thing add up. A batch that takes 0 needs
+    the thing to be used up already, the way an item needs its order's key to be taken.
+``origin``
+    anything that tells the caller where the claim came from.
 
 A batch is accepted if all its claims hold at its turn, and only then takes anything.
 
@@ -24,10 +24,8 @@ hinges on the one before, would gain little from that. So each pass also replays
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,49 +37,61 @@ from tillhouse.operators.ordering import totals_before
 from tillhouse.workspace import checkpoint
 
 # The most claims that are ever given to one task.
-REPLAY_LIMIT = 200_000
+REPLAY_LIMIT = 250_000
 
-CLAIM = ["batch_id", "resource", "key", "free", "units"]
-_THING = ["resource", "key"]
+TURN = ["phase", "batch_id"]
+THING = ["key", "text", "resource"]
+_CLAIM = [*TURN, *THING, "units", "origin", "free"]
 
 
-def failed_claims(claims: DataFrame, refused: DataFrame, replay_limit: int = REPLAY_LIMIT) -> DataFrame:
-    """The claims that do not hold at their batch's turn.
+def failed_claims(claims: DataFrame, supplies: DataFrame, replay_limit: int = REPLAY_LIMIT) -> DataFrame:
+    """The claims that do not hold at their turn: one row per batch and thing, with the lowest ``origin``.
 
-    ``refused`` names, by ``batch_id``, the batches that are rejected on other grounds. They take
-    nothing, but their claims are judged too, so that a rejection can be reported with all its reasons.
+    ``supplies`` says, once per thing, how many units are ``free`` at the start; of any other there is one.
+    All claims of a rejected batch are judged, so that it can be told all its reasons.
     """
-    contested = checkpoint(_disqualify(_contested(claims).withColumn("eligible", F.lit(True)), refused))
+    contested = checkpoint(_contested(claims, supplies))
     if contested.count() <= replay_limit:
         return _replay(contested)
-    decided = checkpoint(_disqualify(contested, _rejected_batches(contested.where("eligible"), replay_limit)))
-    at_turn = totals_before(decided, _THING, ["batch_id"], {"taken": _units_if("eligible")})
-    return at_turn.where("IF(units > 0, free - taken < units, free - taken > 0)").select(*CLAIM)
+    decided = checkpoint(_flag(contested, _rejected_in_passes(contested, replay_limit), "rejected"))
+    at_turn = totals_before(decided, THING, TURN, {"taken": _units_if("NOT rejected")})
+    return at_turn.where("IF(units > 0, free - taken < units, free - taken > 0)").select(*_CLAIM)
 
 
-def _contested(claims: DataFrame) -> DataFrame:
-    """The claims on things that could run out, or that some batch waits for."""
-    scarce = claims.groupBy(*_THING).agg(F.expr("sum(units) > min(free) OR min(units) = 0 AS scarce")).where("scarce")
-    return lookup(claims, scarce, _THING, "left_semi")
+def _contested(claims: DataFrame, supplies: DataFrame) -> DataFrame:
+    """The claims on things that could run out, or that a batch needs another batch to take."""
+    things = claims.groupBy(*THING).agg(
+        F.expr("sum(units) AS asked"),
+        F.expr("min(units) = 0 AS needed"),
+        F.expr("min(phase) < max(phase) OR min(batch_id) < max(batch_id) AS shared"),
+    )
+    contested = (
+        things.join(supplies, THING, "left")
+        .withColumn("free", F.expr("coalesce(free, 1L)"))
+        .where("asked > greatest(free, 0) OR (needed AND free > 0 AND (asked = 0 OR shared))")
+    )
+    by_batch = lookup(claims, contested, THING).groupBy(*TURN, *THING, "free")
+    return by_batch.agg(F.expr("sum(units) AS units"), F.expr("min(origin) AS origin"))
 
 
-def _disqualify(claims: DataFrame, batches: DataFrame) -> DataFrame:
-    out = batches.select("batch_id").distinct().withColumn("out", F.lit(True))
-    return lookup(claims, out, "batch_id", "left").selectExpr(*CLAIM, "eligible AND out IS NULL AS eligible")
+def _flag(rows: DataFrame, batches: DataFrame, name: str) -> DataFrame:
+    """Add a flag that says whether a row's turn occurs in ``batches``."""
+    listed = batches.selectExpr(*TURN, f"true AS {name}").distinct()
+    return lookup(rows, listed, TURN, "left").fillna({name: False})
 
 
-def _rejected_batches(claims: DataFrame, replay_limit: int) -> DataFrame:
-    """Decide all batches in passes. The earliest undecided batch is always settled, so the passes end."""
+def _rejected_in_passes(claims: DataFrame, replay_limit: int) -> DataFrame:
+    """The turns of the rejected batches. Every pass settles at least the earliest undecided one."""
     rejected = []
     undecided = _bounded(claims.selectExpr("*", "false AS accepted", "false AS only_doubt"))
     while undecided.count() > replay_limit:
         verdicts = _verdicts(undecided, replay_limit)
-        rejected.append(verdicts.where("rejected").select("batch_id"))
-        standing = undecided.join(verdicts.where("NOT rejected"), "batch_id").selectExpr(
-            *CLAIM, "eligible", "doubts = 0 AS accepted", "doubts = 1 AND NOT must_hold AS only_doubt"
+        rejected.append(verdicts.where("rejected"))
+        standing = undecided.join(verdicts.where("NOT rejected"), TURN).selectExpr(
+            *_CLAIM, "doubts = 0 AS accepted", "doubts = 1 AND NOT must_hold AS only_doubt"
         )
         undecided = _bounded(checkpoint(standing))
-    return union_all([*rejected, _replay(undecided).select("batch_id")])
+    return union_all(batches.select(*TURN) for batches in [*rejected, _replay(undecided)])
 
 
 def _bounded(claims: DataFrame) -> DataFrame:
@@ -95,11 +105,10 @@ def _bounded(claims: DataFrame) -> DataFrame:
         "asked": _units_if("NOT accepted"),
         "gone": _units_if("only_doubt AND units = 1"),
     }
-    undecided = totals_before(claims, _THING, ["batch_id"], before).where("NOT accepted")
+    undecided = totals_before(claims, THING, TURN, before).where("NOT accepted")
     return checkpoint(
         undecided.withColumn("free", F.expr("free - taken")).selectExpr(
-            *CLAIM,
-            "eligible",
+            *_CLAIM,
             "IF(units > 0, free - asked >= units, free - gone <= 0) AS must_hold",
             "IF(units > 0, free - gone >= units, free - asked <= 0) AS can_hold",
         )
@@ -109,21 +118,18 @@ def _bounded(claims: DataFrame) -> DataFrame:
 def _verdicts(undecided: DataFrame, replay_limit: int) -> DataFrame:
     """Per batch: whether it is ``rejected``, and otherwise how many of its claims are still ``doubts``."""
     batches = checkpoint(
-        undecided.groupBy("batch_id").agg(
-            F.expr("count(*) AS claims"), F.expr("bool_or(NOT can_hold) AS doomed"), F.expr("count_if(NOT must_hold) AS doubts")
-        )
-    )
-    queue = totals_before(batches, [], ["batch_id"], {"ahead": F.col("claims")})
-    last_replayed = queue.where(f"ahead + claims <= {replay_limit}").agg(F.max("batch_id")).first()[0]
-    is_replayed = F.col("batch_id") <= F.lit(last_replayed)
-    failed = _replay(undecided.where(is_replayed)).select("batch_id", F.lit(True).alias("failed")).distinct()
-    return checkpoint(
-        batches.join(failed, "batch_id", "left").select(
-            "batch_id",
-            F.expr("doomed OR failed IS TRUE AS rejected"),
-            F.when(is_replayed, 0).otherwise(F.col("doubts")).alias("doubts"),
+        undecided.groupBy(*TURN).agg(
+            F.expr("count(*) AS claims"),
+            F.expr("bool_or(NOT can_hold) AS doomed"),
+            F.expr("count_if(NOT must_hold) AS doubts"),
         )
     )
+    queue = totals_before(batches, [], TURN, {"ahead": F.col("claims")})
+    earliest = checkpoint(queue.where(f"ahead + claims <= {replay_limit}").selectExpr(*TURN, "true AS replayed"))
+    # Both broadcasts have at most ``replay_limit`` rows.
+    broken = _replay(undecided.join(F.broadcast(earliest), TURN, "left_semi"))
+    verdicts = batches.join(F.broadcast(_flag(earliest, broken, "failed")), TURN, "left")
+    return checkpoint(verdicts.selectExpr(*TURN, "coalesce(failed, doomed) AS rejected", "IF(replayed, 0, doubts) AS doubts"))
 
 
 def _units_if(condition: str) -> Column:
@@ -132,23 +138,31 @@ def _units_if(condition: str) -> Column:
 
 def _replay(claims: DataFrame) -> DataFrame:
     """The failed ones among a counted, bounded number of claims that no undecided batch precedes."""
-    in_order = claims.repartition(1).sortWithinPartitions("batch_id")
-    return in_order.mapInArrow(_replay_in_order, in_order.schema).select(*CLAIM)
+    in_order = claims.repartition(1).sortWithinPartitions(*TURN)
+    return in_order.mapInArrow(_replay_in_order, in_order.schema).select(*_CLAIM)
 
 
 def _replay_in_order(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunks = list(chunks)
-    taken, failed = Counter(), []
+    if not (chunks := list(chunks)):
+        return
+    claims = pa.Table.from_batches(chunks)
+
+    def values(name: str) -> list:
+        return claims[name].to_numpy().tolist()
+
+    turns, things = list(zip(*map(values, TURN))), list(zip(*map(values, THING)))
+    units, free = values("units"), values("free")
+    taken, failed = dict.fromkeys(things, 0), []
 
-    def holds(claim: dict) -> bool:
-        left = claim["free"] - taken[claim["resource"], claim["key"]]
-        return left >= claim["units"] if claim["units"] else left <= 0
+    def holds(row: int) -> bool:
+        left = free[row] - taken[things[row]]
+        return left >= units[row] if units[row] else left <= 0
 
-    for _, claims in groupby((claim for chunk in chunks for claim in chunk.to_pylist()), itemgetter("batch_id")):
-        batch = list(claims)
-        broken = [claim for claim in batch if not holds(claim)]
+    for _, rows in groupby(range(len(claims)), turns.__getitem__):
+        batch = list(rows)
+        broken = [row for row in batch if not holds(row)]
         failed += broken
-        if batch[0]["eligible"] and not broken:
-            taken.update({(claim["resource"], claim["key"]): claim["units"] for claim in batch})
-    if failed:
-        yield pa.RecordBatch.from_pylist(failed, chunks[0].schema)
+        if not broken:
+            for row in batch:
+                taken[things[row]] += units[row]
+    yield from claims.take(pa.array(failed, pa.int64())).to_batches()

@@ -45,7 +45,7 @@ def row_rules(table: Table, names: Collection[str] = ROW_RULES) -> list[RowRule]
     rules = []
     for field in table.fields:
         column = field.name
-        if field.type != StringType():
+        if not field.is_text:
             rules.append(RowRule(BAD_TYPE, column, f"{column} IS NULL AND sent.{column} IS NOT NULL"))
         if field.required:
             rules.append(RowRule(NULL_VALUE, column, f"sent.{column} IS NULL"))
@@ -127,15 +127,6 @@ def sharing_a_value(rows: DataFrame, field: Field, stored: DataFrame) -> DataFra
     return lookup(incoming, shared, "identity").drop("identity")
 
 
-def check_not_stored(rows: DataFrame, table: Table, field: Field, stored: DataFrame) -> DataFrame:
-    """Rows whose value in a unique column is already stored. The rows are not compared with each other."""
-    incoming = rows.withColumn("identity", identity(field))
-    held = stored.select(identity(field).alias("identity"))
-    # Stored keys are known to be unique; stored values of other columns have never been judged.
-    taken = incoming.join(held, "identity") if field is table.key else lookup(incoming, held.distinct(), "identity")
-    return _as_violations(taken, table, field, taken_rule(table, field))
-
-
 def check_foreign_key(rows: DataFrame, table: Table, field: Field, parents: DataFrame) -> DataFrame:
     """Rows whose value in ``field`` is not null and is the key of none of the ``parents``."""
     return _as_violations(orphans(rows, field, parents), table, field, ORPHAN)
@@ -154,7 +145,7 @@ def known_keys(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFram
 
 def identity(field: Field) -> Column:
     """What two values of a unique column must not share: for text, their form without case and accents."""
-    return fold(F.col(field.name)) if field.type == StringType() else F.col(field.name)
+    return fold(F.col(field.name)) if field.is_text else F.col(field.name)
 
 
 def taken_rule(table: Table, field: Field) -> str:

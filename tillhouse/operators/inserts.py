@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import constraints
-from tillhouse.operators.admission import REPLAY_LIMIT, failed_claims
+from tillhouse.operators.admission import REPLAY_LIMIT
+from tillhouse.operators.batches import batch_outcomes, find_rejections, without_batches
 from tillhouse.operators.conform import conform_schema
 from tillhouse.operators.dedup import dedup_keep_last
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
-from tillhouse.schema import Table
-from tillhouse.sources.tables import Shop
+from tillhouse.schema import Shop, Table
 from tillhouse.workspace import checkpoint
 
 
@@ -38,65 +37,27 @@ class Sorting(NamedTuple):
     quarantine: DataFrame
 
 
-def append_validated(table: Table, incoming: DataFrame, stored: Shop, replay_limit: int = REPLAY_LIMIT) -> Insertion:
-    """Insert batches as if one by one in rising ``batch_id``, each whole or not at all.
+def append_validated(incoming: Shop, stored: Shop, replay_limit: int = REPLAY_LIMIT) -> dict[Table, Insertion]:
+    """Insert batches as if one by one, each whole or not at all: table after table, in rising ``batch_id``.
 
-    ``stored`` holds the table and its parents. One bad row rejects its batch. A rejected batch
-    reserves no key, so its corrected resend can pass, while the replay of an accepted batch fails.
+    ``incoming`` lists parents before children, and ``stored`` holds those tables and their parents.
+    One bad row rejects its batch. A rejected batch reserves no key, so its corrected resend can pass,
+    while the replay of an accepted batch fails.
     """
-    rows = checkpoint(conform_schema(incoming, table))
-    faults = checkpoint(
-        union_all(
-            [
-                constraints.check_rows(rows, table),
-                *(constraints.check_not_stored(rows, table, field, stored[table]) for field in table.unique_fields),
-                *(constraints.check_foreign_key(rows, table, field, stored[field.parent]) for field in table.foreign_keys),
-            ]
+    conformed = {table: conform_schema(rows, table) for table, rows in incoming.items()}
+    phases = [{table: rows} for table, rows in conformed.items()]
+    all_rejections = find_rejections(phases, stored, replay_limit=replay_limit)
+
+    def insertion(table: Table, rows: DataFrame) -> Insertion:
+        rejections = all_rejections.where(F.col("table_name") == table.name)
+        added = without_batches(rows, rejections).select(*table.columns, "batch_id")
+        return Insertion(
+            rows=stored[table].select(*table.columns).unionByName(added, allowMissingColumns=True),
+            batches=batch_outcomes({"row_count": rows}, rejections, "accepted"),
+            rejections=rejections,
         )
-    )
-    clashes = failed_claims(key_claims(rows, table), faults, replay_limit).selectExpr(
-        f"'{table.name}' AS table_name",
-        "batch_id",
-        f"IF(resource = '{table.key.name}', '{constraints.TAKEN_KEY}', 'taken_' || resource) AS rule",
-        "resource AS column_name",
-        "string(key) AS value_text",
-    )
-    rejections = faults.unionByName(checkpoint(clashes), allowMissingColumns=True)
-    added = without_batches(rows, rejections).select(*table.columns, "batch_id")
-    return Insertion(
-        rows=stored[table].select(*table.columns).unionByName(added, allowMissingColumns=True),
-        batches=batch_outcomes({"row_count": rows}, rejections, "accepted"),
-        rejections=rejections,
-    )
-
-
-def key_claims(rows: DataFrame, table: Table) -> DataFrame:
-    """Each batch's claims on the values of unique columns. A value sent twice in a batch asks for two of one."""
-    key_type = table.key.type if len(table.unique_fields) == 1 else "string"
-    values = union_all(
-        rows.where(F.col(field.name).isNotNull()).select(
-            "batch_id", F.lit(field.name).alias("resource"), constraints.identity(field).cast(key_type).alias("key")
-        )
-        for field in table.unique_fields
-    )
-    return values.groupBy("batch_id", "resource", "key").agg(F.expr("1L AS free"), F.expr("count(*) AS units"))
-
-
-def without_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """The rows whose ``batch_id`` does not occur in ``batches``."""
-    return lookup(rows, batches.select("batch_id").distinct(), "batch_id", "left_anti")
-
-
-def batch_outcomes(counted: dict[str, DataFrame], rejections: DataFrame, verdict: str) -> DataFrame:
-    """Per batch, its number of rows in each of ``counted``, and under ``verdict`` whether it had no rejection."""
-    counts = count_by_batch({**counted, "rejections": rejections})
-    return counts.select("batch_id", *counted, (F.col("rejections") == 0).alias(verdict))
-
 
-def count_by_batch(counted: dict[str, DataFrame]) -> DataFrame:
-    """Per batch, its number of rows in each of the named DataFrames, with one shuffle in all."""
-    tagged = union_all(rows.selectExpr("batch_id", f"'{name}' AS counted_as") for name, rows in counted.items())
-    return tagged.groupBy("batch_id").agg(*(F.expr(f"count_if(counted_as = '{name}') AS {name}") for name in counted))
+    return {table: insertion(table, rows) for table, rows in conformed.items()}
 
 
 def audit_rows(table: Table, incoming: Shop, stored: Shop) -> Sorting:

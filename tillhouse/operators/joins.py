@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from tillhouse.workspace import shuffle_partitions
+
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a summary that was computed per join key.
 
     The summary is already partitioned by that key, so Spark would join it in place and could not
-    split the hot partition. Shuffling the summary, the smaller side, once more allows the split.
+    split the hot partition. ``coalesce`` moves no rows but makes Spark forget that partitioning, so
+    that it shuffles the summary, the smaller side, and can then split.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.join(summary.coalesce(shuffle_partitions(rows.sparkSession)), on, how)
 
 
 def parents_with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

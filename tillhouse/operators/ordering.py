@@ -88,45 +88,51 @@ def totals_before(
     """
     measures = {name: (F.sum, value) for name, value in sums.items()}
     measures |= {name: (F.max, value) for name, value in (maxima or {}).items()}
-    group = F.struct(*keys) if keys else F.lit(0)
-    place = F.struct(group.alias("_group"), *order)
-    cuts, cut_count = _sample_cuts(rows.select(place.alias("place")))
-    sliced = rows.withColumn("_slice", _count_up_to(place, cuts, cut_count))
-
-    # Only a slice's last group can run on into the next, so this has at most one row per cut.
-    earlier_slices = Window.partitionBy("_group").orderBy("_slice")
-    carried = (
-        sliced.where(F.get(cuts, "_slice")["_group"] == group)
-        .groupBy(group.alias("_group"), "_slice")
-        .agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
-        .select(
-            "_group",
-            (F.col("_slice") + 1).alias("_into"),
-            *(combine(name).over(earlier_slices).alias(name) for name, (combine, _) in measures.items()),
-        )
+    group = F.struct(*keys, F.lit(0))
+    sliced, closing_cut = _slice(rows, [*keys, *order])
+
+    # Only a slice's last group can run on into the next, so this has one row per slice.
+    last_group = F.when(closing_cut.isNotNull(), F.struct(*(closing_cut[key].alias(key) for key in keys), F.lit(0)))
+    subtotals = sliced.groupBy("_slice").agg(
+        *(combine(F.when(group == last_group, value)).alias(name) for name, (combine, value) in measures.items())
+    )
+    slices_so_far = Window.partitionBy(last_group).orderBy("_slice")
+    carried = subtotals.select(
+        last_group.alias("_group"),
+        F.expr("_slice + 1 AS _into"),
+        *(combine(name).over(slices_so_far).alias(name) for name, (combine, _) in measures.items()),
     )
 
-    earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    totals = {name: F.zeroifnull(name) + F.zeroifnull(F.sum(value).over(earlier_rows)) for name, value in sums.items()}
-    totals |= {name: F.greatest(name, F.max(value).over(earlier_rows)) for name, value in (maxima or {}).items()}
-    continues = (F.col("_slice") == F.col("_into")) & (group == F.col("_group"))
-    return sliced.join(F.broadcast(carried), continues, "left").withColumns(totals).drop("_slice", "_group", "_into")
+    earlier = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.zeroifnull(name) + F.zeroifnull(F.sum(value).over(earlier)) for name, value in sums.items()}
+    totals |= {name: F.greatest(name, F.max(value).over(earlier)) for name, value in (maxima or {}).items()}
+    continued = sliced.join(F.broadcast(carried), F.expr("_slice = _into") & (group == F.col("_group")), "left")
+    return continued.withColumns(totals).drop("_slice", "_group", "_into")
+
 
+def _slice(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Column]:
+    """Add ``_slice``, the number of sampled cuts at or below a row in ``order``. Also gives the cut above it.
+
+    The binary search is unrolled into one projection per level, which keeps it in generated code.
+    """
+    place_type = rows.select(*order).schema.toNullable()
+    sliced = rows.withColumns({"_place": F.struct(*order).cast(place_type), "_slice": F.lit(0)})
+    cuts = _sample_cuts(sliced.select("_place"))
 
-def _sample_cuts(places: DataFrame) -> tuple[Column, int]:
-    """A constant sorted array of at most ``MAX_SLICES`` sampled places, and its length."""
+    def at_slice(some_cuts: list[str]) -> Column:
+        constant = F.from_json(F.lit(f"[{','.join(some_cuts)}]"), ArrayType(place_type), _EXACT_TIMESTAMPS)
+        return F.get(constant, "_slice")
+
+    doubled, place = F.expr("2 * _slice"), F.col("_place")
+    for level in reversed(range(len(cuts).bit_length())):
+        pivot = at_slice(cuts[2**level - 1 :: 2 ** (level + 1)])
+        sliced = sliced.withColumn("_slice", doubled + F.when(pivot <= place, 1).otherwise(0))
+    return sliced.drop("_place"), at_slice(cuts)
+
+
+def _sample_cuts(places: DataFrame) -> list[str]:
+    """At most ``MAX_SLICES`` random places, sorted and written as JSON."""
     wanted = min(SLICES_PER_PARTITION * shuffle_partitions(places.sparkSession), MAX_SLICES // 2)
     sample = places.sample(min(1.0, wanted / max(places.count(), 1)), seed=0).limit(MAX_SLICES)
-    cuts = F.sort_array(F.collect_set("place"))
-    text, length = sample.agg(F.to_json(cuts, _EXACT_TIMESTAMPS), F.size(cuts)).first()
-    return F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType), _EXACT_TIMESTAMPS), length
-
-
-def _count_up_to(place: Column, cuts: Column, length: int) -> Column:
-    """How many of the sorted ``cuts`` are at or below ``place``, by binary search."""
-    strides = F.lit([2**power for power in reversed(range(max(length, 1).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: passed + F.when(F.get(cuts, passed + stride - 1) <= place, stride).otherwise(0),
-    )
+    in_order = sample.selectExpr("sort_array(collect_set(_place)) AS cuts").selectExpr("explode(cuts) AS cut")
+    return [cut for (cut,) in in_order.select(F.to_json("cut", _EXACT_TIMESTAMPS)).collect()]

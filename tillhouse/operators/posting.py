@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,16 +10,27 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.operators import constraints
-from tillhouse.operators.admission import REPLAY_LIMIT, failed_claims
+from tillhouse.operators.admission import REPLAY_LIMIT
+from tillhouse.operators.batches import (
+    Demand,
+    Resource,
+    batch_outcomes,
+    count_by_batch,
+    find_rejections,
+    without_batches,
+)
 from tillhouse.operators.conform import conform_schema
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.inserts import batch_outcomes, count_by_batch, without_batches
 from tillhouse.operators.joins import lookup
-from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Table
-from tillhouse.sources.tables import Shop
-from tillhouse.workspace import checkpoint, concurrently
+from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Shop, Table
 
-SHORT_STOCK = "short_stock"
+STOCK_DEMAND = Demand(
+    rule="short_stock",
+    table=ORDER_ITEMS,
+    field=ORDER_ITEMS["product_id"],
+    resource=Resource(PRODUCTS, PRODUCTS.key, free="stock_qty"),
+    units="IF(quantity > 0, quantity, NULL)",
+)
 
 
 class Posting(NamedTuple):
@@ -47,11 +57,8 @@ def post_transactions(
     commits. Orders are dated ``as_of``, or else the UTC day they were sent; the date they carry is
     ignored. Totals are taken as sent and never compared with the items.
     """
-    orders, items = concurrently(orders.sparkSession, [partial(checkpoint, rows) for rows in _conform(orders, items, as_of)])
-    faults = checkpoint(_faults(stored, orders, items))
-    lost = failed_claims(_claims(stored, orders, items), faults, replay_limit)
-    rejections = faults.unionByName(checkpoint(_as_violations(lost)), allowMissingColumns=True)
-
+    orders, items = _conform(orders, items, as_of)
+    rejections = find_rejections([{ORDERS: orders, ORDER_ITEMS: items}], stored, [STOCK_DEMAND], replay_limit)
     posted_items = without_batches(items, rejections).select(*ORDER_ITEMS.columns, "batch_id")
     sold = stored[PRODUCTS].join(_units_ordered(posted_items), "product_id")
     return Posting(
@@ -114,53 +121,6 @@ def _units_ordered(items: DataFrame, *keys: str) -> DataFrame:
     return items.where("quantity > 0").groupBy(*keys, "product_id").agg(F.sum("quantity").alias("units_ordered"))
 
 
-def _faults(stored: Shop, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The violations that no other transaction can cause or cure."""
-    return union_all(
-        [
-            constraints.check_rows(orders, ORDERS),
-            constraints.check_rows(items, ORDER_ITEMS),
-            constraints.check_not_stored(orders, ORDERS, ORDERS.key, stored[ORDERS]),
-            constraints.check_not_stored(items, ORDER_ITEMS, ORDER_ITEMS.key, stored[ORDER_ITEMS]),
-            constraints.check_foreign_key(orders, ORDERS, ORDERS["customer_id"], stored[CUSTOMERS]),
-            constraints.check_foreign_key(items, ORDER_ITEMS, ORDER_ITEMS["product_id"], stored[PRODUCTS]),
-        ]
-    )
-
-
-def _claims(stored: Shop, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """What each transaction competes for: its keys, orders that are not stored yet, and stock.
-
-    An item claims 0 units of its order's key. If the same transaction adds that order the two claims
-    sum to 1, and otherwise the transaction waits for an earlier one to have added it.
-    """
-    unparented = constraints.orphans(items, ORDER_ITEMS["order_id"], stored[ORDERS])
-    stocked = items.where("quantity > 0").join(stored[PRODUCTS].select("product_id", "stock_qty"), "product_id")
-    wants = union_all(
-        rows.selectExpr("batch_id", f"'{column}' AS resource", f"{column} AS key", f"{free} AS free", f"{units} AS units")
-        for rows, column, free, units in (
-            (orders, "order_id", 1, 1),
-            (items, "item_id", 1, 1),
-            (unparented, "order_id", 1, 0),
-            (stocked, "product_id", "stock_qty", "quantity"),
-        )
-    )
-    grouped = wants.where("key IS NOT NULL").groupBy("batch_id", "resource", "key")
-    return grouped.agg(F.expr("bigint(min(free)) AS free"), F.expr("sum(units) AS units"))
-
-
-def _as_violations(claims: DataFrame) -> DataFrame:
-    return claims.selectExpr(
-        f"IF(resource = 'order_id' AND units > 0, '{ORDERS.name}', '{ORDER_ITEMS.name}') AS table_name",
-        "batch_id",
-        f"""CASE WHEN resource = 'product_id' THEN '{SHORT_STOCK}'
-                 WHEN units = 0 THEN '{constraints.ORPHAN}'
-                 ELSE '{constraints.TAKEN_KEY}' END AS rule""",
-        "resource AS column_name",
-        "string(key) AS value_text",
-    )
-
-
 def _key_conflicts(rows: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
     """The rows whose key is stored or occurs again in their own batch."""
     key = table.key.name

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -45,6 +46,10 @@ class Field:
     unique: bool = False
     parent: Table | None = None
 
+    @property
+    def is_text(self) -> bool:
+        return self.type == StringType()
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -92,6 +97,9 @@ class Table:
         return struct_of(row_id=LongType(), batch_id=LongType(), sent_at=TimestampType(), **as_sent)
 
 
+# Rows by the table that they belong to.
+Shop = dict[Table, DataFrame]
+
 CUSTOMERS = Table(
     "customers",
     (

@@ -35,11 +35,13 @@ class Journal:
 
     def read(self, table: str) -> DataFrame:
         """All rows that published steps added to a table."""
-        return self._with_steps(table).drop("step")
+        return self._scan(table, self._folders(table)).drop("step")
 
     def read_latest(self, table: str, *keys: str) -> DataFrame:
-        """The current rows of a table in which a step's row replaces earlier ones with the same keys."""
-        return dedup_keep_last(self._with_steps(table), keys, "step").drop("step")
+        """The current rows of a table in which each step holds a key once, replacing its earlier rows."""
+        steps = self._folders(table)
+        rows = self._scan(table, steps)
+        return (dedup_keep_last(rows, keys, "step") if len(steps) > 1 else rows).drop("step")
 
     def commit(self, label: str, changes: Mapping[str, DataFrame]) -> None:
         """Write the next step and publish it."""
@@ -54,11 +56,13 @@ class Journal:
     def _write(self, table: str, rows: DataFrame) -> None:
         rows.to(self.schemas[table]).write.mode("overwrite").parquet(f"{self.location}/{table}/step={len(self.labels)}")
 
-    def _with_steps(self, table: str) -> DataFrame:
-        folder = f"{self.location}/{table}"
-        schema = StructType([*self.schemas[table], StructField("step", IntegerType())])
+    def _folders(self, table: str) -> list[str]:
         published = {f"step={step}" for step in range(len(self.labels))}
-        paths = [f"{folder}/{name}" for name in folders.names_in(self.spark, folder) if name in published]
-        if not paths:
+        root = f"{self.location}/{table}"
+        return [f"{root}/{name}" for name in folders.names_in(self.spark, root) if name in published]
+
+    def _scan(self, table: str, steps: list[str]) -> DataFrame:
+        schema = StructType([*self.schemas[table], StructField("step", IntegerType())])
+        if not steps:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", f"{self.location}/{table}").parquet(*steps)

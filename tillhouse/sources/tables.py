@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, LongType, StructType
 
-from tillhouse.schema import LISTING_TYPES, TABLES, Table, struct_of
+from tillhouse.schema import LISTING_TYPES, TABLES, Shop, Table, struct_of
 from tillhouse.workspace import concurrently
 
-Shop = dict[Table, DataFrame]
-
 
 def scan_table(spark: SparkSession, location: str, name: str, schema: StructType | None = None) -> DataFrame:
     """All rows of a table. A declared schema saves the job that would infer it."""

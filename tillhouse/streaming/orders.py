@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType, StringType
 
-from tillhouse.jobs.posting import draft_posting, open_books
-from tillhouse.schema import ORDER_ITEMS, ORDERS, struct_of
+from tillhouse.jobs.posting import current_shop, open_books
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.posting import post_transactions
+from tillhouse.schema import ORDER_ITEMS, ORDERS, Shop, struct_of
 from tillhouse.sources.journal import Journal
 from tillhouse.streaming.deliveries import publish_deliveries, stream_table
 from tillhouse.workspace import checkpoint
 
 # A row of a transaction is either an order or an item. One feed for both keeps a transaction in one delivery.
 TRANSACTION_ROWS = struct_of(batch_id=LongType(), order=ORDERS.incoming_schema, item=ORDER_ITEMS.incoming_schema)
+# The keys of a delivery of up to this many rows are broadcast, which spares the stored tables a shuffle.
+SMALL_DELIVERY = 1_000_000
 
 DAILY_REVENUE = {
     "days": struct_of(order_date=DateType(), status=StringType(), order_count=LongType(), total_revenue=DecimalType(22, 2))
@@ -44,7 +48,10 @@ def stream_post_orders(spark: SparkSession, landing: str, source: str, output: s
 
     def post(books: Journal, delivery: DataFrame) -> dict[str, DataFrame]:
         orders, items = (delivery.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in ("order", "item"))
-        return draft_posting(books, orders, items)._asdict()
+        shop = current_shop(books)
+        if delivery.count() <= SMALL_DELIVERY:
+            shop = _mentioned_rows(shop, {ORDERS: orders, ORDER_ITEMS: items})
+        return post_transactions(shop, orders, items)._asdict()
 
     return publish_deliveries(stream_table(spark, landing, TRANSACTION_ROWS), open_books(spark, source, output), post, every)
 
@@ -100,6 +107,18 @@ def report_unmatched_items(spark: SparkSession, output: str, sent_before: dateti
     return matching.read("matches")
 
 
+def _mentioned_rows(shop: Shop, delivery: Shop) -> Shop:
+    """The stored rows whose keys a small delivery uses or refers to. No others can affect it."""
+    mentions = {table: [] for table in shop}
+    for table, rows in delivery.items():
+        for field in (table.key, *table.foreign_keys):
+            mentions[field.parent or table].append(rows.select(F.col(field.name).alias("mentioned")))
+    return {
+        table: rows.join(F.broadcast(union_all(mentions[table])), F.expr(f"{table.key.name} = mentioned"), "left_semi")
+        for table, rows in shop.items()
+    }
+
+
 def _draft_matches(reach: int, matching: Journal, delivery: DataFrame) -> dict[str, DataFrame]:
     """The pairs of which at least one side is in this delivery."""
     delivery = checkpoint(delivery)

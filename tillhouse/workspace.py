@@ -45,6 +45,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table in files of a good size.
+
+    That costs more to write. In return later steps read only the columns they need, and Spark knows
+    the true size when it chooses how to join.
+    """
+    table = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.hint("rebalance").write.parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
