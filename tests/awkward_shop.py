@@ -16,11 +16,33 @@ NAN = float("nan")
 TEXTS = ["plain", "", " ", " padded ", 'say "hi"', '"', "a,b", "two\nlines", "back\\", "N/A", "nan", "#tag", "🧵", "कमल"]
 STATES = ["Maharashtra", "maharashtra", "Maharashtra ", "", "a/b=c%", "007", "गोवा", "__HIVE_DEFAULT_PARTITION__"]
 CATEGORIES = ["Electronics", "electronics", "Décor", "DÉCOR", "decor", "Décor ", ""]
-DAYS = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 12, 2), date(2024, 12, 3), date(2024, 12, 31), date(2025, 1, 1)]
+DAYS = [
+    date(2023, 12, 31),
+    date(2024, 1, 1),
+    date(2024, 12, 2),
+    date(2024, 12, 3),
+    date(2024, 12, 31),
+    date(2025, 1, 1),
+]
 DAYS += [date(2024, 8, day) for day in (9, 10, 15, 25, 26)]
 PRICES = [Decimal(text) for text in ("0.05", "999.99", "1000.00", "2000.00", "2000.01", "3000.00", "3000.01")]
 DISCOUNTS = [None, Decimal(0), Decimal(10), Decimal("33.33"), Decimal(100)]
-PRICE_TEXTS = ['"₹3,995.00"', "₹1,23,456", "₹\xa012", "\t-7 ", "1e3", "5.", ".5", "0", "-0.0", "", "₹", "Rs. 5", "1 2", "12d"]
+PRICE_TEXTS = [
+    '"₹3,995.00"',
+    "₹1,23,456",
+    "₹\xa012",
+    "\t-7 ",
+    "1e3",
+    "5.",
+    ".5",
+    "0",
+    "-0.0",
+    "",
+    "₹",
+    "Rs. 5",
+    "1 2",
+    "12d",
+]
 PRICE_TEXTS += ["0x1p3", "inf", "٣", "7\n", None]
 
 ODD_WHOLE = ["0", "-1", " 2 ", "+1", "2147483647", "2147483648", "1.0", "", "two", "1\n", "\t1", "default", None]
@@ -39,24 +61,28 @@ def tables(seed: int) -> dict[str, list[tuple]]:
 
 def _stored(draw: random.Random) -> dict[str, list[tuple]]:
     pick = draw.choice
-    statuses = [*STATUSES, "Delivered", "delivered", "Cancelled "]
+
+    def customer(key):
+        names, place = (pick(TEXTS), pick(TEXTS), _email(draw, 15)), (pick(TEXTS), pick(STATES))
+        return key, *names, *place, pick(DAYS), pick([True, False, None])
+
+    def product(key):
+        return key, pick(TEXTS), pick(CATEGORIES), pick(TEXTS), pick(PRICES), pick([-1, 0, 5, 12, 12, 20, 2**31 - 1])
+
+    def order(key):
+        buyer, day = pick([7, draw.randrange(-2, 25)]), pick(DAYS)
+        status = pick([*STATUSES, "Delivered", "delivered", "Cancelled "])
+        return key, buyer, day, status, pick([*PRICES, Decimal(0), Decimal(-5)])
+
+    def item(key):
+        parents = draw.randrange(-3, 90), draw.randrange(-1, 22)
+        return key, *parents, pick([1, 1, 2, 2**31 - 1]), pick(PRICES), pick(DISCOUNTS)
+
     return {
-        "shop_customers": [
-            (key, pick(TEXTS), pick(TEXTS), _email(draw, 15), pick(TEXTS), pick(STATES), pick(DAYS), pick([True, False, None]))
-            for key in range(30)
-        ],
-        "shop_products": [
-            (key, pick(TEXTS), pick(CATEGORIES), pick(TEXTS), pick(PRICES), pick([-1, 0, 5, 12, 12, 20, 2**31 - 1]))
-            for key in range(25)
-        ],
-        "shop_orders": [
-            (key, pick([7, draw.randrange(-2, 25)]), pick(DAYS), pick(statuses), pick([*PRICES, Decimal(0), Decimal(-5)]))
-            for key in range(100)
-        ],
-        "shop_order_items": [
-            (key, draw.randrange(-3, 90), draw.randrange(-1, 22), pick([1, 1, 2, 2**31 - 1]), pick(PRICES), pick(DISCOUNTS))
-            for key in range(200)
-        ],
+        "shop_customers": [customer(key) for key in range(30)],
+        "shop_products": [product(key) for key in range(25)],
+        "shop_orders": [order(key) for key in range(100)],
+        "shop_order_items": [item(key) for key in range(200)],
     }
 
 
@@ -108,10 +134,15 @@ def _collected(draw: random.Random) -> dict[str, list[tuple]]:
     def listing(products, ratings):
         title = pick([text(), f"Lamp {draw.randrange(60)}", f" LAMP {draw.randrange(60)} "])
         product = pick([None, *products])
-        return product, title, pick(ratings), pick([None, 0, 8]), text(), text(), pick([None, NAN, 0.0, -0.0, 1e21]), pick(PRICE_TEXTS), text()
+        described = product, title, pick(ratings), pick([None, 0, 8]), text(), text()
+        return *described, pick([None, NAN, 0.0, -0.0, 1e21]), pick(PRICE_TEXTS), text()
+
+    def listed_in_file():
+        return listing([*range(70, 140), "7.0"], ["NA", " 4", "4d", "1.5", "2", ".2e1"])
 
     def sale():
-        return draw.randrange(99), *(text() for _ in range(5)), pick(["-3", "NA", None]), pick(["1", "2e3"]), None, pick(["tRue", "False", "null"])
+        described = draw.randrange(99), *(text() for _ in range(5))
+        return *described, pick(["-3", "NA", None]), pick(["1", "2e3"]), None, pick(["tRue", "False", "null"])
 
     def archive(header, record):
         files = []
@@ -126,10 +157,11 @@ def _collected(draw: random.Random) -> dict[str, list[tuple]]:
     positions = draw.sample(range(-10, 900), len(listings))
     return {
         "listings": [(position, *values) for position, values in zip(positions, listings)],
-        "listing_files": archive(LISTING_COLUMNS, lambda: listing([*range(70, 140), "7.0"], ["NA", " 4", "4d", "1.5", "2", ".2e1"])),
+        "listing_files": archive(LISTING_COLUMNS, listed_in_file),
         "sheet_files": archive(list(SHEET_TYPES), sale),
     }
 
 
 def _email(draw: random.Random, different: int) -> str:
-    return draw.choice(["rene{}@post.example", "RENÉ{}@Post.Example", "rené{}@post.example "]).format(draw.randrange(different))
+    spelling = draw.choice(["rene{}@post.example", "RENÉ{}@Post.Example", "rené{}@post.example "])
+    return spelling.format(draw.randrange(different))

@@ -23,7 +23,9 @@ class Database:
         for table, batches in self.batches.items():
             for row in table_rows(location, f"incoming_{table}"):
                 batches[row["batch_id"]].append(row)
-        self.taken = {value for table, rows in self.stored.items() for row in rows for value in _unique_values(table, row)}
+        self.taken = {
+            value for table, rows in self.stored.items() for row in rows for value in _unique_values(table, row)
+        }
         self.stock = {row["product_id"]: row["stock_qty"] for row in self.stored["products"]}
         self.added = {table: [] for table in KEYS}
 

@@ -7,7 +7,7 @@ import csv
 import io
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -27,7 +27,7 @@ SCHEMAS = {
     "listing_files": ARCHIVE,
     "sheet_files": ARCHIVE,
 }
-SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
+SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
@@ -92,8 +92,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, location: str) -> None:
         for name in SCHEMAS:
             database.read_parquet(f"{location}/{name}.parquet").create_view(name)
         expected = database.sql(sql)
-        types = [str(kind).lower() for kind in expected.types]
-        assert actual.dtypes == [(name, SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
+        types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert actual.dtypes == list(zip(expected.columns, types))
         assert_same_rows(actual, expected.fetchall())
 
 
@@ -103,18 +103,6 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
-@contextlib.contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def _close(row: tuple, other: tuple) -> bool:
     return len(row) == len(other) and all(
         a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-11))

@@ -2,7 +2,16 @@ import json
 from collections import Counter
 from dataclasses import asdict
 
-from tests.support import assert_same_rows, csv_text, file_contents, frame, table_rows, tuples, write_files, write_location
+from tests.support import (
+    assert_same_rows,
+    csv_text,
+    file_contents,
+    frame,
+    table_rows,
+    tuples,
+    write_files,
+    write_location,
+)
 from tillhouse.jobs import catalogue, listings
 from tillhouse.operators import cleaning, dedup
 from tillhouse.schema import LISTING_COLUMNS
@@ -26,7 +35,9 @@ def test_the_cleaning_job_reports_what_it_found_and_passes_other_columns_through
     assert (report.high_rated, report.duplicates, report.zero_prices, report.rows, report.columns) == (3, 1, 1, 3, 13)
     assert [json.loads(part.read_text()) for part in (output / "report").glob("part-*")] == [asdict(report)]
     # The repeated 5 weighs on the median, and the low rating is not filtered out.
-    saved = listings.read_cleaned_csv(spark, str(output)).select("row_index", "product_id", "rating", "`Ship. Days`", "price")
+    saved = listings.read_cleaned_csv(spark, str(output)).select(
+        "row_index", "product_id", "rating", "`Ship. Days`", "price"
+    )
     assert tuples(saved) == [(0, 1, 5, " 02", 10), (1, 2, 1, " 02", 0), (2, 3, 5, " 02", 10)]
 
 

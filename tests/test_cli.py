@@ -17,6 +17,18 @@ def test_running_the_reports_replaces_each_with_its_current_rows(spark, awkward,
             assert_matches_sql(scan_table(spark, str(tmp_path), name), sql, source)
 
 
+def test_a_named_query_is_written_under_its_name(spark, awkward, tmp_path):
+    cli.main(["run-query", "join_left", awkward, "--output", str(tmp_path)])
+    assert_matches_sql(scan_table(spark, str(tmp_path), "join_left"), STANDING_REPORTS["join_left"], awkward)
+
+
+def test_sql_compares_text_exactly_unless_any_spelling_is_asked_for(spark, awkward, capsys):
+    statement = "SELECT category FROM products WHERE category = 'decor'"
+    for options, finds_other_spellings in (([], False), (["--any-spelling"], True)):
+        cli.main(["run-sql", awkward, statement, *options])
+        assert ("DÉCOR" in capsys.readouterr().out) is finds_other_spellings
+
+
 def test_options_are_read_into_their_types():
     parser = cli.build_parser()
     posting = parser.parse_args(["post-orders", "in", "out", "--steps", "4", "--as-of", "2025-04-01"])

@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import DoubleType, LongType
 
-from tests.support import ARCHIVE, assert_same_rows, csv_text, frame, plan_of, settings, tuples, write_files
+from tests.support import ARCHIVE, assert_same_rows, csv_text, frame, plan_of, tuples, write_files
 from tillhouse.jobs import reports, sheets
 from tillhouse.plans import files
 from tillhouse.schema import SHEET_TYPES
+from tillhouse.session import settings
 from tillhouse.sources import csv_files
 from tillhouse.sources.archives import SHEET_FILES, unpack_archive, unpack_files
 from tillhouse.sources.clustered import CUSTOMERS_BY_STATE, ORDERS_BY_STATUS, read_clustered
@@ -28,7 +29,9 @@ def random_text(draw, extra=""):
 
 def test_any_quoted_text_is_read_exactly_and_files_go_by_their_numbers(spark, tmp_path):
     draw = random.Random(5)
-    records = {number: [(random_text(draw), random_text(draw)) for _ in range(draw.randrange(200))] for number in range(12)}
+    records = {
+        number: [(random_text(draw), random_text(draw)) for _ in range(draw.randrange(200))] for number in range(12)
+    }
     texts = {f"{number}_day.csv": csv_text("ab", rows, draw.choice(["\n", "\r\n"])) for number, rows in records.items()}
     expected = [(number, a or None, b or None) for number, rows in records.items() for a, b in rows]
     with settings(spark, MANY_PARTITIONS):
@@ -57,7 +60,7 @@ def test_a_file_split_over_tasks_keeps_its_order(spark, tmp_path):
 def test_saved_rows_survive_in_order_and_replace_earlier_ones(spark, tmp_path):
     draw, columns = random.Random(8), "row_ord bigint, text string, amount double"
     amounts = [None, 0.1, -1e-9, 1e300, float("inf")]
-    rows = [(7 * n, draw.choice(["N/A", random_text(draw, "\r")]), draw.choice(amounts)) for n in range(2000)]
+    rows = [(7 * n, draw.choice(["N/A", random_text(draw, "\r\0")]), draw.choice(amounts)) for n in range(2000)]
     csv_files.write_csv(frame(spark, columns, [(0, "earlier", 1.0)]), str(tmp_path))
     with settings(spark, MANY_PARTITIONS):
         csv_files.write_csv(frame(spark, columns, draw.sample(rows, len(rows))), str(tmp_path))
@@ -80,7 +83,9 @@ def test_an_archive_is_unpacked_byte_for_byte_whatever_its_names(spark, tmp_path
 
 def test_inferred_sheet_types_give_the_same_records_as_declared_ones(spark, sample):
     declared = files.import_sales_sheet(spark, sample).orderBy("file_id", "record_no").drop("record_no")
-    assert tuples(files.read_csv(spark, sample)) == [(position, *row) for position, row in enumerate(declared.collect())]
+    assert tuples(files.read_csv(spark, sample)) == [
+        (position, *row) for position, row in enumerate(declared.collect())
+    ]
 
 
 def test_the_imported_sheet_keeps_its_exact_column_names(spark, awkward, tmp_path):

@@ -20,34 +20,76 @@ def assert_maps(spark, function, expected, from_type="string"):
 
 
 def test_price_text_is_read_through_its_decoration(spark):
-    prices = {'"₹3,995.00"': 3995, "₹1,23,456": 123456, "₹ 12": 12, '\t"₹5"\xa0': 5, "-7": -7, "1e3": 1000, "5.": 5, ".5": 0.5}
+    prices = {
+        '"₹3,995.00"': 3995,
+        "₹1,23,456": 123456,
+        "₹ 12": 12,
+        '\t"₹5"\xa0': 5,
+        "-7": -7,
+        "1e3": 1000,
+        "5.": 5,
+        ".5": 0.5,
+    }
     assert_maps(spark, parse_price, prices)
 
 
 def test_junk_is_a_price_of_zero(spark):
-    junk = [None, "", "₹", "Rs. 5", "$5", "1 2", "12d", "0x1p3", "inf", "nan", "1_000", "٣", ".", "1e", "9" * 50_000 + "x"]
+    junk = [
+        None,
+        "",
+        "₹",
+        "Rs. 5",
+        "$5",
+        "1 2",
+        "12d",
+        "0x1p3",
+        "inf",
+        "nan",
+        "1_000",
+        "٣",
+        ".",
+        "1e",
+        "9" * 50_000 + "x",
+    ]
     assert_maps(spark, parse_price, dict.fromkeys(junk, 0))
 
 
 @pytest.mark.parametrize(
     ("data_type", "readable", "unreadable"),
     [
-        (IntegerType(), {" +7 ": 7, "-2147483648": -(2**31), "0" * 30 + "7": 7}, ["2147483648", "7.0", "\t7", "7\n", "1e2"]),
+        (
+            IntegerType(),
+            {" +7 ": 7, "-2147483648": -(2**31), "0" * 30 + "7": 7},
+            ["2147483648", "7.0", "\t7", "7\n", "1e2"],
+        ),
         (
             DecimalType(5, 2),
             {"0.005": Decimal("0.01"), "-0.005": Decimal("-0.01"), "999.994" + "9" * 50: Decimal("999.99")},
             ["999.995", "5.", ".5", "1e1", "1,0", "9" * 50],
         ),
-        (DateType(), {" 2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "2025-4-1", "2025", "2025-04-01T10", "0000-01-01"]),
+        (
+            DateType(),
+            {" 2024-02-29": date(2024, 2, 29)},
+            ["2025-02-29", "2025-4-1", "2025", "2025-04-01T10", "0000-01-01"],
+        ),
         (BooleanType(), {"tRuE": True, " 1": True, "0": False, "FALSE": False}, ["yes", "t", "2"]),
     ],
 )
 def test_inserted_text_is_read_strictly(spark, data_type, readable, unreadable):
-    assert_maps(spark, lambda text: read_inserted(text, data_type), readable | dict.fromkeys([*unreadable, "", " ", None]))
+    assert_maps(
+        spark, lambda text: read_inserted(text, data_type), readable | dict.fromkeys([*unreadable, "", " ", None])
+    )
 
 
 def test_folding_drops_case_and_accents_and_nothing_else(spark):
-    folded = {"DÉCOR ": "decor ", "De\N{COMBINING ACUTE ACCENT}cor": "decor", "A.b@C": "a.b@c", "Ấ": "a", "किताब": "किताब", None: None}
+    folded = {
+        "DÉCOR ": "decor ",
+        "De\N{COMBINING ACUTE ACCENT}cor": "decor",
+        "A.b@C": "a.b@c",
+        "Ấ": "a",
+        "किताब": "किताब",
+        None: None,
+    }
     assert_maps(spark, fold, folded)
 
 
@@ -57,7 +99,9 @@ def test_a_status_takes_its_declared_spelling(spark):
 
 def test_both_bounds_belong_to_the_middle_tier(spark):
     tiers = {"999.99": "Budget", "1000.00": "Mid-Range", "3000.00": "Mid-Range", "3000.01": "Premium"}
-    assert_maps(spark, price_tier, {Decimal(price): tier for price, tier in tiers.items()} | {None: "Premium"}, "decimal(10,2)")
+    assert_maps(
+        spark, price_tier, {Decimal(price): tier for price, tier in tiers.items()} | {None: "Premium"}, "decimal(10,2)"
+    )
 
 
 def test_an_average_on_an_exact_half_rounds_away_from_zero(spark):

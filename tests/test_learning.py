@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
@@ -24,6 +25,7 @@ PREDICTIONS = {
     models.segment_customers: "segment BETWEEN 0 AND 4",
     models.recommend_products: "score BETWEEN 0 AND 1",
     models.match_sheet_customers: "(candidates = 1) = (customer_id IS NOT NULL)",
+    models.sales_by_state_and_source: "buyers_in_both <= least(sheet_buyers, shop_buyers)",
 }
 
 
@@ -67,11 +69,15 @@ def test_cancellation_risk_ranks_and_is_calibrated_on_later_orders(spark, sample
 def test_the_status_of_a_scored_order_moves_no_risk(spark, awkward):
     orders, customers = read_each(spark, awkward, ORDERS, CUSTOMERS)
     altered = orders.withColumn("status", F.expr("IF(order_date >= '2024-10-01', 'Cancelled', status)"))
-    first, second = (cancellations.predict_cancellations(rows, customers).drop("was_cancelled") for rows in (orders, altered))
+    first, second = (
+        cancellations.predict_cancellations(rows, customers).drop("was_cancelled") for rows in (orders, altered)
+    )
     assert dict(first.collect()) == pytest.approx(dict(second.collect()))
 
 
-@pytest.mark.parametrize(("training", "risk"), [("false", 0.5), ("status != 'Cancelled'", 0), ("status = 'Cancelled'", 1)])
+@pytest.mark.parametrize(
+    ("training", "risk"), [("false", 0.5), ("status != 'Cancelled'", 0), ("status = 'Cancelled'", 1)]
+)
 def test_one_sided_history_still_gives_a_risk(spark, awkward, training, risk):
     orders, customers = read_each(spark, awkward, ORDERS, CUSTOMERS)
     scored = cancellations.predict_cancellations(orders.where(f"order_date >= '2024-10-01' OR {training}"), customers)
@@ -89,13 +95,16 @@ def test_the_forecast_beats_each_category_s_mean(spark, large_sample):
     assert len(forecast) == 28 * products.select("category").distinct().count()
     assert forecast.actual_units.sum() == sales.where(F.col("order_date") >= start).agg(F.sum("quantity")).first()[0]
     means = forecast.category.map(earlier).fillna(0) / (start - first_day).days
-    assert (forecast.actual_units - forecast.forecast_units).abs().sum() <= 0.8 * (forecast.actual_units - means).abs().sum()
+    error = (forecast.actual_units - forecast.forecast_units).abs().sum()
+    assert error <= 0.8 * (forecast.actual_units - means).abs().sum()
 
 
 def test_sales_of_the_test_period_move_no_forecast(spark, awkward):
     orders, items, products = read_each(spark, awkward, ORDERS, ORDER_ITEMS, PRODUCTS)
     altered = orders.withColumn("status", F.expr("IF(order_date >= '2024-12-05', 'Cancelled', status)"))
-    first, second = (demand.forecast_category_demand(rows, items, products).drop("actual_units") for rows in (orders, altered))
+    first, second = (
+        demand.forecast_category_demand(rows, items, products).drop("actual_units") for rows in (orders, altered)
+    )
     assert_same_rows(first, second.collect())
 
 
@@ -124,7 +133,9 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark, a
 
     def score(owned, product):
         category = products[product]["category"]
-        taste = Fraction(sum(products[other]["category"] == category for other in owned), category_buyers[category] or 1)
+        taste = Fraction(
+            sum(products[other]["category"] == category for other in owned), category_buyers[category] or 1
+        )
         return float(buyers[product] * (taste + Fraction(5, buyers.total())) / (len(owned) + 5))
 
     offers = defaultdict(list)
@@ -188,3 +199,21 @@ def test_nearly_every_named_sheet_record_is_linked(spark, sample):
     linked = models.match_sheet_customers(spark, sample).toPandas().dropna(subset="customer_name")
     assert not linked.duplicated(["file_id", "record_no"]).any()
     assert linked.customer_id.notna().mean() >= 0.97
+
+
+def test_both_sources_are_reported_per_state_and_nothing_is_lost(spark):
+    linked = frame(
+        spark, "customer_id bigint, net_amount double", [(1, 5.0), (1, -2.0), (2, None), (None, 7.0), (None, 1.0)]
+    )
+    orders = [
+        (1, "Delivered", Decimal(10)),
+        (2, "Cancelled", Decimal(20)),
+        (3, "Pending", Decimal(30)),
+        (9, "Shipped", Decimal(40)),
+    ]
+    report = linkage.sales_by_state_and_source(
+        linked,
+        frame(spark, "customer_id bigint, status string, total_amount decimal(12,2)", orders),
+        frame(spark, "customer_id bigint, state string", [(1, "North"), (2, "North"), (3, "South"), (4, "West")]),
+    )
+    assert_same_rows(report, [("North", 2, 1, 1, 3, 10), ("South", 0, 1, 0, 0, 30), (None, 0, 1, 0, 8, 40)])

@@ -69,7 +69,9 @@ def test_a_corrected_resend_passes_and_a_replay_fails(spark, tmp_path):
     ]
     source, output = write_location(tmp_path / "in", incoming_customers=batches), str(tmp_path / "out")
 
-    assert_same_rows(loading.append_validated(spark, source, output).select("customer_id", "batch_id"), [(1, 20), (2, 20)])
+    assert_same_rows(
+        loading.append_validated(spark, source, output).select("customer_id", "batch_id"), [(1, 20), (2, 20)]
+    )
     assert_same_rows(
         scan_table(spark, output, "rejections").select("batch_id", "rule", "column_name", "value_text"),
         [

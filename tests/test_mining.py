@@ -51,7 +51,9 @@ def sets_by_intersection(pairs):
 
 
 def test_duplicate_groups_equal_flooding_the_links(spark, location):
-    assert_same_rows(listings.listing_duplicate_groups(spark, location), groups_by_flooding(table_rows(location, "listings")))
+    assert_same_rows(
+        listings.listing_duplicate_groups(spark, location), groups_by_flooding(table_rows(location, "listings"))
+    )
 
 
 @pytest.mark.parametrize("last_edges", [0, 60])
@@ -95,7 +97,8 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, location):
         amounts[row["status"]].append(row["total_amount"])
     quantiles = analytics.approx_order_quantiles(spark, location).collect()
 
-    assert sorted(row[:2] for row in quantiles) == [(status, p) for status in sorted(amounts) for p in (25, 50, 75, 90, 99)]
+    wanted = [(status, percent) for status in sorted(amounts) for percent in (25, 50, 75, 90, 99)]
+    assert sorted(row[:2] for row in quantiles) == wanted
     for status, percent, count, amount in quantiles:
         assert count == len(amounts[status]) and amount in amounts[status]
         assert bisect_left(amounts[status], amount) <= (percent / 100 + 0.001) * count + 1
@@ -108,9 +111,11 @@ def test_best_sellers_miss_nothing_and_count_closely(spark, request, shop):
     counts = Counter(row["product_id"] for row in table_rows(location, "shop_order_items"))
     reported, total = analytics.approx_best_sellers(spark, location).collect(), counts.total()
 
-    assert {row.product_id for row in reported} >= {product for product, count in counts.items() if count >= 0.005 * total}
+    dominant = {product for product, count in counts.items() if count >= 0.005 * total}
+    assert dominant <= {row.product_id for row in reported}
     for product, estimate, total_items in reported:
-        assert total_items == total and counts[product] >= 0.004 * total and abs(estimate - counts[product]) <= 0.001 * total
+        assert total_items == total and counts[product] >= 0.004 * total
+        assert abs(estimate - counts[product]) <= 0.001 * total
 
 
 def test_distinct_estimates_are_within_five_percent(spark, location):

@@ -6,9 +6,10 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, settings, tuples
+from tests.support import assert_same_rows, frame, tuples
 from tillhouse.operators import medians, ordering
 from tillhouse.plans import listings, reports
+from tillhouse.session import settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -39,7 +40,12 @@ def test_head_and_tail_overlap_in_a_short_table(spark):
 def test_totals_before_carry_across_the_slices_of_a_hot_group(spark, keys):
     draw, start = random.Random(3), datetime(2025, 1, 1, tzinfo=timezone.utc)
     rows = [
-        (turn, draw.choice(["hot", None, str(draw.randrange(50))]), start + timedelta(microseconds=turn), draw.choice([None, -4, turn]))
+        (
+            turn,
+            draw.choice(["hot", None, str(draw.randrange(50))]),
+            start + timedelta(microseconds=turn),
+            draw.choice([None, -4, turn]),
+        )
         for turn in range(1500)
     ]
     seen, expected = defaultdict(list), []

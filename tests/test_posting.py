@@ -5,13 +5,15 @@ from decimal import Decimal
 import pytest
 
 from tests.one_by_one import Database
-from tests.support import assert_same_rows, file_contents, settings, write_location
+from tests.support import assert_same_rows, file_contents, write_location
 from tillhouse.jobs import posting
 from tillhouse.operators.posting import post_transactions
 from tillhouse.plans import streams, writes
 from tillhouse.schema import ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
+from tillhouse.session import settings
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.tables import read_incoming, read_shop
+from tillhouse.streaming.posting import as_transaction_rows, stream_post_orders
 
 LATE_EVENING = datetime(2025, 4, 1, 23, 30, tzinfo=timezone.utc)
 
@@ -90,6 +92,33 @@ def test_each_rejection_has_its_reason_however_the_run_is_cut(spark, small_shop,
     assert shop[PRODUCTS].first().stock_qty == 0
 
 
+def test_reasons_are_counted_once_per_transaction(spark, small_shop):
+    assert_same_rows(
+        writes.rejection_reasons(spark, small_shop),
+        [
+            ("orders", "taken_key", "order_id", 1, 0),
+            ("order_items", "taken_key", "item_id", 1, 0),
+            ("order_items", "short_stock", "product_id", 1, 1),
+            ("order_items", "orphan", "order_id", 1, 1),
+        ],
+    )
+
+
+def test_large_deliveries_are_posted_without_a_broadcast_to_the_same_effect(spark, small_shop, monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.posting.SMALL_DELIVERY", 0)
+    posted = streams.stream_post_orders(spark, small_shop)
+    assert_same_rows(posted.select("order_id", "batch_id", "item_count"), [(10, 1, 2), (12, 6, 0)])
+
+
+def test_transactions_that_land_twice_are_run_once(spark, small_shop, tmp_path):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "books")
+    rows = as_transaction_rows(read_incoming(spark, small_shop, ORDERS), read_incoming(spark, small_shop, ORDER_ITEMS))
+    for delivery in (rows.where("batch_id <= 4"), rows):
+        delivery.write.mode("append").parquet(landing)
+        stream_post_orders(spark, landing, small_shop, output).awaitTermination()
+    assert_same_rows(Journal(spark, output, posting.BOOKS).read("transactions"), Database(small_shop).post())
+
+
 def test_readers_never_see_a_half_written_step(spark, small_shop, tmp_path):
     output, stored = str(tmp_path / "books"), file_contents(small_shop)
     stopped = posting.open_books(spark, small_shop, output)
@@ -100,7 +129,9 @@ def test_readers_never_see_a_half_written_step(spark, small_shop, tmp_path):
     assert seen[ORDERS].isEmpty() and seen[PRODUCTS].first().stock_qty == 3
 
     books = posting.post_orders(spark, small_shop, output, as_of=date(2030, 1, 2))
-    assert_same_rows(books.read("orders").select("order_id", "order_date"), [(10, date(2030, 1, 2)), (12, date(2030, 1, 2))])
+    assert_same_rows(
+        books.read("orders").select("order_id", "order_date"), [(10, date(2030, 1, 2)), (12, date(2030, 1, 2))]
+    )
 
     finished = file_contents(output)
     posting.post_orders(spark, small_shop, output)
@@ -108,4 +139,6 @@ def test_readers_never_see_a_half_written_step(spark, small_shop, tmp_path):
 
     posting.export_books(spark, output, str(tmp_path / "export"))
     for table in TABLES:
-        assert_same_rows(read_shop(spark, str(tmp_path / "export"))[table], posting.current_shop(books)[table].collect())
+        assert_same_rows(
+            read_shop(spark, str(tmp_path / "export"))[table], posting.current_shop(books)[table].collect()
+        )

@@ -1,36 +1,13 @@
 """Every query whose result SQL can state, compared with DuckDB on ordinary, awkward and empty tables."""
 
-import inspect
+from importlib import import_module
 
 import pytest
 
 from tests.support import assert_matches_sql
-from tillhouse.plans import (
-    analytics,
-    analytics_sql,
-    files,
-    files_sql,
-    listings,
-    listings_sql,
-    quality,
-    quality_sql,
-    reports,
-    reports_sql,
-    streams,
-    streams_sql,
-    writes,
-    writes_sql,
-)
+from tillhouse.plans import models
+from tillhouse.plans.directory import QUERIES
 
-MODULES = {
-    reports: reports_sql,
-    analytics: analytics_sql,
-    quality: quality_sql,
-    writes: writes_sql,
-    listings: listings_sql,
-    files: files_sql,
-    streams: streams_sql,
-}
 # These are tested against brute force or their error bounds in other modules.
 WITHOUT_SQL = {
     "append_validated",
@@ -43,16 +20,14 @@ WITHOUT_SQL = {
     "post_orders_restart",
     "products_bought_together",
     "read_csv",
+    "rejection_reasons",
     "stream_post_orders",
 }
-QUERIES = [
-    pytest.param(query, getattr(statements, name.upper()), id=name)
-    for module, statements in MODULES.items()
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_") and name not in WITHOUT_SQL
-]
+WITH_SQL = [name for name, query in QUERIES.items() if name not in WITHOUT_SQL and query.__module__ != models.__name__]
 
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_query_matches_its_sql(spark, location, query, sql):
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(spark, location, name):
+    query = QUERIES[name]
+    sql = getattr(import_module(f"{query.__module__}_sql"), name.upper())
     assert_matches_sql(query(spark, location), sql, location)

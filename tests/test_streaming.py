@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, frame
 from tillhouse.plans import streams
 from tillhouse.schema import ORDER_ITEMS, ORDERS
 from tillhouse.sources import folders
-from tillhouse.streaming import orders
+from tillhouse.streaming import matching
 from tillhouse.streaming.replay import Replay
 
 STREAMS = [
@@ -58,11 +58,12 @@ def test_an_order_that_lands_days_late_still_finds_its_item(spark, tmp_path):
         sent_items = [(row, 0, moment, None, order, None, None, None, None) for row, moment, order in item_rows]
         for table, rows in ((ORDERS, sent_orders), (ORDER_ITEMS, sent_items)):
             frame(spark, table.incoming_schema, rows).write.mode("append").parquet(f"{tmp_path}/{table.name}")
-        orders.stream_match_items_to_orders(spark, f"{tmp_path}/orders", f"{tmp_path}/order_items", output).awaitTermination()
+        landings = f"{tmp_path}/orders", f"{tmp_path}/order_items"
+        matching.stream_match_items_to_orders(spark, *landings, output).awaitTermination()
 
     deliver([(1, friday, 50)], [(1, monday, 51), (2, monday, 52), (3, friday, 53)])
     deliver([(2, monday + timedelta(hours=1), 51), (3, monday + timedelta(hours=1, microseconds=1), 52)], [])
 
     settled = [(1, 2, 51, -3_600_000_000), (2, None, 52, None)]
-    assert_same_rows(orders.report_unmatched_items(spark, output, sent_before=friday), settled)
-    assert_same_rows(orders.report_unmatched_items(spark, output), [*settled, (3, None, 53, None)])
+    assert_same_rows(matching.report_unmatched_items(spark, output, sent_before=friday), settled)
+    assert_same_rows(matching.report_unmatched_items(spark, output), [*settled, (3, None, 53, None)])

@@ -5,19 +5,34 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs import catalogue, listings, loading, posting, reports, sheets
-from tillhouse.schema import TABLES, Table
+from tillhouse.plans.directory import QUERIES, Query
+from tillhouse.schema import TABLES
 from tillhouse.session import build_session
-from tillhouse.streaming import items, orders
+from tillhouse.sources.folders import require_apart
+from tillhouse.sources.tables import write_table
+from tillhouse.streaming import items, matching, revenue
 from tillhouse.streaming.listings import stream_clean_listings
+from tillhouse.streaming.posting import stream_post_orders
+
+
+def run_query(spark: SparkSession, query: Query, source: str, output: str | None = None) -> DataFrame:
+    """Run a ready-made query, and with ``output`` write its result there as a table of the query's name."""
+    if not output:
+        return query(spark, source)
+    require_apart(spark, source, output)
+    return write_table(query(spark, source), output, query.__name__)
+
 
 COMMANDS = (
+    run_query,
+    reports.run_sql,
     reports.run_shop_reports,
     reports.cluster_tables,
     loading.load_shop_database,
@@ -32,31 +47,42 @@ COMMANDS = (
     catalogue.start_catalogue,
     catalogue.merge_new_listings,
     sheets.import_sales_sheet,
-    orders.stream_post_orders,
-    orders.stream_status_revenue,
-    orders.stream_match_items_to_orders,
-    orders.report_unmatched_items,
+    stream_post_orders,
+    revenue.stream_status_revenue,
+    matching.stream_match_items_to_orders,
+    matching.report_unmatched_items,
     items.stream_validate_items,
     items.stream_stock_alerts,
     stream_clean_listings,
 )
 
 
-def table_named(name: str) -> Table:
-    """The declared table with this name."""
-    tables = {table.name: table for table in TABLES}
-    if name not in tables:
-        raise argparse.ArgumentTypeError(f"choose from {', '.join(tables)}")
-    return tables[name]
+def _one_of(choices: Mapping[str, object]) -> Callable[[str], object]:
+    def read(name: str) -> object:
+        if name not in choices:
+            raise argparse.ArgumentTypeError(f"choose from {', '.join(choices)}")
+        return choices[name]
+
+    return read
 
 
 # How to read the parameters that are not text.
-_READERS = {"steps": int, "seed": int, "within_minutes": int, "as_of": date.fromisoformat, "sent_before": datetime.fromisoformat, "table": table_named}
+_READERS = {
+    "steps": int,
+    "seed": int,
+    "within_minutes": int,
+    "as_of": date.fromisoformat,
+    "sent_before": datetime.fromisoformat,
+    "table": _one_of({table.name: table for table in TABLES}),
+    "query": _one_of(QUERIES),
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job. A job's required parameters are its arguments, and the others are its options."""
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Batch and streaming jobs for an online shop's data.")
+    parser = argparse.ArgumentParser(
+        prog="tillhouse", description="Batch and streaming jobs for an online shop's data."
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in COMMANDS:
         manual = inspect.getdoc(job).replace("``", "")
@@ -64,7 +90,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             if parameter.default is parameter.empty:
-                command.add_argument(name)
+                command.add_argument(name, type=_READERS.get(name, str))
+            elif parameter.default is False:
+                command.add_argument(f"--{_dashed(name)}", action="store_true")
             else:
                 command.add_argument(f"--{_dashed(name)}", type=_READERS.get(name, str), default=parameter.default)
     return parser

@@ -43,12 +43,14 @@ def start_catalogue(spark: SparkSession, source: str, output: str) -> Journal:
 def merge_new_listings(spark: SparkSession, source: str, output: str) -> Journal:
     """Merge a folder of listing files into the catalogue at ``output``.
 
+    The result is that of cleaning the table and then all files so far, in the order of their numbers.
     A delivery is known by its content, so merging it again, even from another folder, changes nothing.
     """
     require_apart(spark, source, output)
     catalogue = Journal(spark, output, CATALOGUE)
     records = checkpoint(scan_csv(spark, source, LISTING_TYPES))
-    size, checksum = records.agg(F.count("*"), F.sum(F.xxhash64(f"{SOURCE}.file_id", *LISTING_COLUMNS).cast("decimal(28,0)"))).first()
+    record_hash = F.xxhash64(f"{SOURCE}.file_id", *LISTING_COLUMNS).cast("decimal(28,0)")
+    size, checksum = records.agg(F.count("*"), F.sum(record_hash)).first()
     label = f"files-{size}-{checksum}"
     if label not in catalogue.labels:
         catalogue.commit(label, draft_merge(catalogue, records))
@@ -69,13 +71,12 @@ def draft_merge(catalogue: Journal, records: DataFrame) -> dict[str, DataFrame]:
     median has moved, the products whose filled rating must follow it.
     """
     seen, delivered = catalogue.read("ratings"), value_counts(records, "rating")
-    old_median, median = concurrently(catalogue.spark, [partial(_median, seen), partial(_median, seen.union(delivered))])
+    medians = [partial(_median, counts) for counts in (seen, seen.union(delivered))]
+    old_median, median = concurrently(catalogue.spark, medians)
 
     known = catalogue.read("listings").selectExpr("product_id AS known_id", f"{SOURCE} AS known_source")
-    changed = (
-        dedup_keep_first(records.select(*LISTING_COLUMNS, SOURCE), order=SOURCE)
-        .join(known, F.expr(f"product_id <=> known_id AND known_source <= {SOURCE}"), "left_anti")
-    )
+    firsts = dedup_keep_first(records.select(*LISTING_COLUMNS, SOURCE), order=SOURCE)
+    changed = firsts.join(known, F.expr(f"product_id <=> known_id AND known_source <= {SOURCE}"), "left_anti")
     if median != old_median:
         stale = catalogue.read_latest("listings", "product_id").where("rating_filled").withColumn("rating", F.lit(None))
         changed = dedup_keep_first(changed.union(stale.select(*changed.columns)), order=SOURCE)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import cleaning
+from tillhouse.operators.frames import one_row
 from tillhouse.operators.ordering import head_and_tail_rows
 from tillhouse.operators.profiling import describe_text, null_counts
 from tillhouse.schema import LISTING_TYPES
@@ -35,7 +36,9 @@ class CleaningReport:
     columns: int
 
 
-def clean_listings_csv(spark: SparkSession, source: str, output: str, seed: int = cleaning.QUANTITY_SEED) -> CleaningReport:
+def clean_listings_csv(
+    spark: SparkSession, source: str, output: str, seed: int = cleaning.QUANTITY_SEED
+) -> CleaningReport:
     """Clean a folder of listing files into ``cleaned``, as CSV in the original order, and write a ``report``.
 
     Both replace those of an earlier run, so a run that stopped can simply be repeated.
@@ -44,24 +47,12 @@ def clean_listings_csv(spark: SparkSession, source: str, output: str, seed: int
     raw = checkpoint(scan_csv(spark, source, LISTING_TYPES))
     filled = cleaning.fill_missing_values(raw)
     cleaned = checkpoint(cleaning.price_products(filled, seed, order=SOURCE))
+    save = partial(write_csv, cleaned, f"{output}/cleaned", order=SOURCE)
+    measure = partial(_measure, *(rows.drop(SOURCE) for rows in (raw, filled, cleaned)))
+    _, report = concurrently(spark, [save, measure])
 
-    def missing(rows: DataFrame) -> dict[str, int]:
-        return dict(null_counts(rows.drop(SOURCE)).collect())
-
-    _, before, after, records, high_rated, (products, zero_prices) = concurrently(
-        spark,
-        [
-            partial(write_csv, cleaned, f"{output}/cleaned", SOURCE),
-            partial(missing, raw),
-            partial(missing, filled),
-            raw.count,
-            cleaning.filter_high_rated(filled).count,
-            cleaned.selectExpr("count(*)", "count_if(price = 0)").first,
-        ],
-    )
-    report = CleaningReport(before, after, high_rated, records - products, zero_prices, products, len(cleaned.columns) - 1)
     log.info("Cleaned %s: %s", source, report)
-    spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(report)))).write.mode("overwrite").text(f"{output}/report")
+    one_row(spark).select(F.lit(json.dumps(asdict(report)))).write.mode("overwrite").text(f"{output}/report")
     return report
 
 
@@ -80,3 +71,23 @@ def explore_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
     records = scan_csv(spark, source, {})
     findings = {"columns": describe_text(records.drop(SOURCE)), "sample": head_and_tail_rows(records, order=SOURCE)}
     return write_tables(findings, output)["columns"]
+
+
+def _measure(raw: DataFrame, filled: DataFrame, cleaned: DataFrame) -> CleaningReport:
+    counts = [
+        null_counts(raw).collect,
+        null_counts(filled).collect,
+        cleaning.filter_high_rated(filled).count,
+        raw.count,
+        cleaned.selectExpr("count(*)", "count_if(price = 0)").first,
+    ]
+    before, after, high_rated, records, (products, zero_prices) = concurrently(raw.sparkSession, counts)
+    return CleaningReport(
+        missing_before=dict(before),
+        missing_after=dict(after),
+        high_rated=high_rated,
+        duplicates=records - products,
+        zero_prices=zero_prices,
+        rows=products,
+        columns=len(cleaned.columns),
+    )

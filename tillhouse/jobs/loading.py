@@ -9,7 +9,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators import inserts, posting
 from tillhouse.operators.conform import conform_schema
@@ -33,34 +32,34 @@ def load_shop_database(spark: SparkSession, source: str, output: str) -> DataFra
     loaded = inserts.append_validated(read_feeds(spark, source), read_shop(spark, source))
     for stage in LOAD_STAGES:
         write_tables({table.stored_name: loaded[table].rows.drop("batch_id") for table in stage}, output)
-    reports = {
-        "batches": union_all(loaded[table].batches.select(F.lit(table.name).alias("table_name"), "*") for table in TABLES),
-        "rejections": union_all(loaded[table].rejections for table in TABLES),
-    }
-    return write_tables(reports, output)["batches"]
+    batches = union_all(loaded[table].batches.selectExpr(f"'{table.name}' AS table_name", "*") for table in TABLES)
+    rejections = union_all(loaded[table].rejections for table in TABLES)
+    return write_tables({"batches": batches, "rejections": rejections}, output)["batches"]
 
 
 def append_validated(spark: SparkSession, source: str, output: str, table: Table = CUSTOMERS) -> DataFrame:
     """Append the incoming batches of one table, and return its next state. Also writes ``rejections``."""
     require_apart(spark, source, output)
-    needed = [table, *(field.parent for field in table.foreign_keys)]
-    stored = {each: read_stored(spark, source, each) for each in needed}
+    stored = {each: read_stored(spark, source, each) for each in (table, *table.parents)}
     insertion = inserts.append_validated({table: read_incoming(spark, source, table)}, stored)[table]
-    return write_tables({table.stored_name: insertion.rows, "rejections": insertion.rejections}, output)[table.stored_name]
+    written = write_tables({table.stored_name: insertion.rows, "rejections": insertion.rejections}, output)
+    return written[table.stored_name]
 
 
 def upsert_products(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Merge incoming products into the catalogue and return it. Rows that break a rule go to ``quarantine``."""
     require_apart(spark, source, output)
     merged = inserts.upsert_rows(PRODUCTS, read_incoming(spark, source, PRODUCTS), read_stored(spark, source, PRODUCTS))
-    return write_tables({PRODUCTS.stored_name: merged.rows, "quarantine": merged.quarantine}, output)[PRODUCTS.stored_name]
+    written = write_tables({PRODUCTS.stored_name: merged.rows, "quarantine": merged.quarantine}, output)
+    return written[PRODUCTS.stored_name]
 
 
 def decrement_stock(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Subtract all incoming quantities from stock, and return the products with what was asked of each."""
     require_apart(spark, source, output)
     items = conform_schema(read_incoming(spark, source, ORDER_ITEMS), ORDER_ITEMS)
-    return write_table(posting.decrement_stock(read_stored(spark, source, PRODUCTS), items), output, PRODUCTS.stored_name)
+    products = posting.decrement_stock(read_stored(spark, source, PRODUCTS), items)
+    return write_table(products, output, PRODUCTS.stored_name)
 
 
 def quarantine_incoming_rows(spark: SparkSession, source: str, output: str) -> Shop:

@@ -26,7 +26,9 @@ BOOKS = {
     PRODUCTS.name: PRODUCTS.schema,
     ORDERS.name: ORDERS.schema.add("batch_id", LongType()),
     ORDER_ITEMS.name: ORDER_ITEMS.schema.add("batch_id", LongType()),
-    "transactions": struct_of(batch_id=LongType(), order_rows=LongType(), item_rows=LongType(), committed=BooleanType()),
+    "transactions": struct_of(
+        batch_id=LongType(), order_rows=LongType(), item_rows=LongType(), committed=BooleanType()
+    ),
     "rejections": VIOLATION,
 }
 OPENING, POSTING = "opening", "posting"
@@ -56,7 +58,9 @@ def open_books(spark: SparkSession, source: str, output: str) -> Journal:
 def pending_transactions(books: Journal, source: str, steps: int = 1) -> list[tuple[DataFrame, DataFrame]]:
     """The incoming orders and items without an outcome in the books, in ``steps`` rising ranges of ``batch_id``."""
     done = books.read("transactions")
-    orders, items = (read_incoming(books.spark, source, table).join(done, "batch_id", "left_anti") for table in (ORDERS, ORDER_ITEMS))
+    orders, items = (
+        read_incoming(books.spark, source, table).join(done, "batch_id", "left_anti") for table in (ORDERS, ORDER_ITEMS)
+    )
     batches = orders.select("batch_id").union(items.select("batch_id"))
     if batches.isEmpty():
         return []

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import reports
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import one_row, union_all
 from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Shop
 from tillhouse.sources.clustered import LAYOUTS, Layout, read_clustered, write_clustered
 from tillhouse.sources.folders import require_apart
@@ -21,11 +21,21 @@ def run_shop_reports(spark: SparkSession, source: str, output: str) -> DataFrame
     require_apart(spark, source, output)
     written = write_tables(shop_reports(read_shop(spark, source)), output)
     # The zeros keep an empty report in the result.
-    zeros = spark.range(1).select(F.explode(F.lit(list(written))).alias("report"), F.lit(0).alias("rows"))
+    zeros = one_row(spark).select(F.explode(F.lit(list(written))).alias("report"), F.lit(0).alias("rows"))
     ones = [rows.selectExpr(f"'{name}' AS report", "1 AS rows") for name, rows in written.items()]
     return union_all([zeros, *ones]).groupBy("report").agg(F.sum("rows").alias("row_count"))
 
 
+def run_sql(spark: SparkSession, source: str, statement: str, any_spelling: bool = False) -> DataFrame:
+    """Run a SQL query over the views ``customers``, ``products``, ``orders`` and ``order_items``.
+
+    With ``any_spelling``, text is compared ignoring case and accents.
+    """
+    for table, rows in read_shop(spark, source).items():
+        (reports.ignoring_case_and_accents(rows) if any_spelling else rows).createOrReplaceTempView(table.name)
+    return spark.sql(statement)
+
+
 def shop_reports(shop: Shop) -> dict[str, DataFrame]:
     """The standing reports, by name."""
     customers, products, orders, items = shop[CUSTOMERS], shop[PRODUCTS], shop[ORDERS], shop[ORDER_ITEMS]
@@ -57,7 +67,7 @@ def shop_reports(shop: Shop) -> dict[str, DataFrame]:
 def primary_keys(spark: SparkSession) -> DataFrame:
     """Each table's name and the column declared as its primary key."""
     keys = F.create_map(*(F.lit(name) for table in TABLES for name in (table.name, table.key.name)))
-    return spark.range(1).select(F.explode(keys).alias("table_name", "column_name"))
+    return one_row(spark).select(F.explode(keys).alias("table_name", "column_name"))
 
 
 def cluster_tables(spark: SparkSession, source: str, output: str) -> dict[Layout, DataFrame]:

@@ -25,7 +25,10 @@ def predict_cancellations(orders: DataFrame, customers: DataFrame, scored_from:
     the optimiser's many passes never touch the orders again.
     """
     traits = customers.select(
-        "customer_id", "join_date", F.col("is_premium").cast("string").alias("membership"), fold(F.trim("state")).alias("region")
+        "customer_id",
+        "join_date",
+        F.col("is_premium").cast("string").alias("membership"),
+        fold(F.trim("state")).alias("region"),
     )
     described = orders.join(traits, "customer_id", "left").withColumns(
         {

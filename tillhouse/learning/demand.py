@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import one_row
 from tillhouse.operators.sales import not_cancelled
 from tillhouse.workspace import checkpoint
 
@@ -19,34 +20,41 @@ def forecast_category_demand(
     to follow growth, long enough not to take one festival for the new normal. Sharing the weekly
     pattern keeps the forecasts of small categories steady.
     """
-    first_day, last_day = orders.agg(F.min("order_date"), F.max("order_date")).first()
-    last_day = F.lit(last_day).cast("date")
+    first_day, last_day = map(F.lit, orders.agg(F.min("order_date"), F.max("order_date")).first())
     demand = checkpoint(
         items.join(products.select("product_id", "category"), "product_id")
         .join(not_cancelled(orders), "order_id")
-        .groupBy("category", F.datediff(last_day, "order_date").alias("age"))
+        .groupBy("category", F.datediff(last_day, "order_date").alias("days_ago"))
         .agg(F.sum("quantity").alias("units"))
     )
+    days_ago = F.col("days_ago")
+    weight, weekday = F.pow(0.5, days_ago / half_life_days), (days_ago % 7).alias("weekday")
+    history, weighted_units = demand.where(days_ago >= test_days), F.sum(F.col("units") * weight)
 
-    weight, weekday = F.pow(0.5, F.col("age") / half_life_days), (F.col("age") % 7).alias("weekday")
-    history = demand.where(F.col("age") >= test_days).select("category", weekday, (F.col("units") * weight).alias("units"))
-    # Days without any sale count too, so the weights come from the calendar and not from the history.
-    calendar = orders.sparkSession.range(1).select(F.explode(F.sequence(F.lit(0), F.datediff(last_day, F.lit(first_day)))).alias("age"))
-    exposure = calendar.where(F.col("age") >= test_days).groupBy(weekday).agg(F.sum(weight).alias("days"))
-    usual = history.groupBy("weekday").agg(F.sum("units").alias("units")).join(exposure, "weekday").selectExpr("weekday", "units / days AS usual")
-    shares = history.groupBy("category").agg(F.sum("units").alias("units"))
-    shares = shares.select("category", F.try_divide("units", history.agg(F.sum("units")).scalar()).alias("share"))
+    # Days without any sale count too, so the days are taken from the calendar and not from the history.
+    calendar = one_row(orders.sparkSession).select(_counting_back(F.datediff(last_day, first_day)))
+    days = calendar.where(days_ago >= test_days).groupBy(weekday).agg(F.sum(weight).alias("days"))
+    weekdays = history.groupBy(weekday).agg(weighted_units.alias("sold")).join(days, "weekday")
+    share = F.try_divide(weighted_units, history.agg(weighted_units).scalar())
+    shares = history.groupBy("category").agg(share.alias("share"))
 
-    test_period = products.select("category").distinct().withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(test_days - 1))))
     return (
-        test_period.select("*", weekday)
-        .join(demand, ["category", "age"], "left")
+        products.select("category")
+        .distinct()
+        .select("category", _counting_back(F.lit(test_days - 1)))
+        .select("*", weekday)
+        .join(demand, ["category", "days_ago"], "left")
         .join(shares, "category", "left")
-        .join(usual, "weekday", "left")
+        .join(weekdays, "weekday", "left")
         .select(
             "category",
-            F.date_sub(last_day, "age").alias("demand_date"),
+            F.date_sub(last_day, "days_ago").alias("demand_date"),
             F.zeroifnull("units").alias("actual_units"),
-            F.greatest(F.col("usual") * F.col("share"), F.lit(0.0)).alias("forecast_units"),
+            F.expr("greatest(sold / days * share, 0D) AS forecast_units"),
         )
     )
+
+
+def _counting_back(furthest: Column) -> Column:
+    """One row for each ``days_ago`` from 0 to ``furthest``."""
+    return F.explode(F.sequence(F.lit(0), furthest)).alias("days_ago")

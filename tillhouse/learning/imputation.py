@@ -25,7 +25,10 @@ def is_held_out(one_in: int = 5) -> Column:
 
 
 def predict_ratings(
-    training: DataFrame, listings: DataFrame, factors: Sequence[str] = ("category", "seller_name"), prior_weight: float = 3.0
+    training: DataFrame,
+    listings: DataFrame,
+    factors: Sequence[str] = ("category", "seller_name"),
+    prior_weight: float = 3.0,
 ) -> DataFrame:
     """Add ``predicted_rating``: the mean training rating plus one effect for each factor.
 
@@ -33,18 +36,15 @@ def predict_ratings(
     average listings had been seen too. So a seller with one rating moves the prediction little and an
     unseen one not at all. The model is tables joined to the rows, and so holds any number of sellers.
     """
-    start = F.lit(training.agg(F.avg("rating")).first()[0]).cast("double")
-    training, listings = (rows.withColumn("predicted_rating", start) for rows in (training, listings))
+    mean = F.lit(training.agg(F.avg("rating")).first()[0]).cast("double")
+    training, listings = (rows.withColumn("predicted_rating", mean) for rows in (training, listings))
+    predicted = F.col("predicted_rating")
+    effect = F.sum(F.col("rating") - predicted) / (F.count("*") + prior_weight)
     for factor in factors:
-        effect = F.sum(F.col("rating") - F.col("predicted_rating")) / (F.count("*") + prior_weight)
         effects = training.groupBy(factor).agg(effect.alias("effect"))
-        training, listings = (
-            lookup(rows, effects, factor, "left").withColumn("predicted_rating", F.expr("predicted_rating + coalesce(effect, 0)")).drop("effect")
-            for rows in (training, listings)
-        )
-    rating = F.col("predicted_rating")
-    in_range = F.when(rating < LOWEST_RATING, LOWEST_RATING).when(rating > HIGHEST_RATING, HIGHEST_RATING).otherwise(rating)
-    return listings.withColumn("predicted_rating", in_range)
+        training, listings = _add_effect(training, effects, factor), _add_effect(listings, effects, factor)
+    in_range = F.least(F.greatest(predicted, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+    return listings.withColumn("predicted_rating", F.when(predicted.isNotNull(), in_range))
 
 
 def predict_categories(training: DataFrame, listings: DataFrame) -> DataFrame:
@@ -57,13 +57,19 @@ def predict_categories(training: DataFrame, listings: DataFrame) -> DataFrame:
     categories = labels.labels
     if not categories:
         return listings.withColumn("predicted_category", F.lit(None).cast("string"))
-    hashing = HashingTF(inputCol="words", outputCol="features", binary=True, numFeatures=min(_MAX_WORD_SLOTS, _MAX_WEIGHTS // len(categories)))
+    slots = min(_MAX_WORD_SLOTS, _MAX_WEIGHTS // len(categories))
+    hashing = HashingTF(inputCol="words", outputCol="features", binary=True, numFeatures=slots)
     training, hashed = (hashing.transform(rows.withColumn("words", _words())) for rows in (training, listings))
     model = NaiveBayes(modelType="complement", rawPredictionCol="", probabilityCol="").fit(labels.transform(training))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
     return naming.transform(model.transform(hashed)).select(*listings.columns, "predicted_category")
 
 
+def _add_effect(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
+    adjusted = F.expr("predicted_rating + coalesce(effect, 0)")
+    return lookup(rows, effects, factor, "left").withColumn("predicted_rating", adjusted).select(*rows.columns)
+
+
 def _words() -> Column:
     title_words = F.regexp_extract_all(F.coalesce(fold(F.col("title")), F.lit("")), F.lit(r"[\p{L}\p{M}]+"), 0)
     price_band = F.concat(F.lit("price "), F.round(F.log2("initial_price")))

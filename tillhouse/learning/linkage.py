@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import REVENUE, total
 from tillhouse.functions.text import fold
 from tillhouse.operators.dedup import dedup_keep_first
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sales import not_cancelled
 from tillhouse.workspace import checkpoint
 
 # The ways in which a written name can stand for a stored one, from the strongest evidence to the weakest.
@@ -26,7 +28,8 @@ def match_sheet_customers(sheet: DataFrame, customers: DataFrame) -> DataFrame:
     equals, customers who live in the record's ``ship_to_city``. ``candidates`` counts the customers
     still tied then. Unless that is 1, the record stays unlinked rather than guessed at.
     """
-    records = checkpoint(sheet.withColumns({"written": _normal(F.col("customer_name")), "town": _normal(F.col("ship_to_city"))}))
+    written_as = {"written": _normal(F.col("customer_name")), "town": _normal(F.col("ship_to_city"))}
+    records = checkpoint(sheet.withColumns(written_as))
     mentions = records.where("written != ''").select("written", "town").distinct()
     name = F.struct(_normal(F.col("first_name")).alias("first"), _normal(F.col("last_name")).alias("last"))
     namesakes = checkpoint(
@@ -50,6 +53,27 @@ def match_sheet_customers(sheet: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_state_and_source(linked: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per state, the buyers and revenue of the linked sheet and of the orders that were not cancelled.
+
+    Sales without a stored customer are reported under a null state, so that both revenues add up.
+    """
+    on_sheet = linked.groupBy("customer_id").agg(F.zeroifnull(F.sum("net_amount")).alias("sheet_revenue"))
+    in_shop = not_cancelled(orders).groupBy("customer_id").agg(F.sum("total_amount").alias("shop_revenue"))
+    return (
+        on_sheet.join(in_shop, "customer_id", "full")
+        .join(customers, "customer_id", "left")
+        .groupBy("state")
+        .agg(
+            F.expr("count_if(customer_id IS NOT NULL AND sheet_revenue IS NOT NULL) AS sheet_buyers"),
+            F.expr("count(shop_revenue) AS shop_buyers"),
+            F.expr("count(sheet_revenue, shop_revenue) AS buyers_in_both"),
+            F.zeroifnull(F.sum("sheet_revenue")).alias("sheet_revenue"),
+            total(F.col("shop_revenue"), REVENUE).alias("shop_revenue"),
+        )
+    )
+
+
 def _links(written: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored names that each written name can stand for, with the position in ``LIKENESSES`` as ``strength``."""
     first, last = F.col("name.first"), F.col("name.last")
@@ -72,7 +96,8 @@ def _links(written: DataFrame, stored: DataFrame) -> DataFrame:
 def _with_a_letter_dropped(rows: DataFrame, text: Column, position: str) -> DataFrame:
     """One row for each letter, with the ``remainder`` of the text without it, and one at position 0 with all of it."""
     letters = rows.withColumn("whole", text).withColumn(position, F.expr("explode(sequence(0, length(whole)))"))
-    return letters.withColumn("remainder", F.expr(f"left(whole, {position} - 1) || substr(whole, {position} + 1)")).drop("whole")
+    remainder = F.expr(f"left(whole, {position} - 1) || substr(whole, {position} + 1)")
+    return letters.withColumn("remainder", remainder).drop("whole")
 
 
 def _normal(text: Column) -> Column:

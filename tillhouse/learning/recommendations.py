@@ -24,13 +24,14 @@ _WHOLE_SHOP = "shop"
 _PLACES_PER_BLOCK = 1_000
 
 
-def recommend_products(orders: DataFrame, items: DataFrame, products: DataFrame, n: int = 5, prior_weight: float = 5.0) -> DataFrame:
+def recommend_products(
+    orders: DataFrame, items: DataFrame, products: DataFrame, n: int = 5, prior_weight: float = 5.0
+) -> DataFrame:
     """For each customer with an order, the ``n`` likeliest products that are in stock and that they have not bought.
 
     Returns ``customer_id``, ``offer_rank``, ``product_id`` and ``score``, the chance that their next
     purchase is that product. Cancelled orders are no purchases.
     """
-    shelf = F.explode(F.array(F.lit(_WHOLE_SHOP), F.concat(F.lit("category "), "category"))).alias("shelf")
     bought = checkpoint(
         items.join(not_cancelled(orders), "order_id")
         .select("customer_id", "product_id")
@@ -38,34 +39,43 @@ def recommend_products(orders: DataFrame, items: DataFrame, products: DataFrame,
         .join(products.select("product_id", "category"), "product_id")
     )
     tastes = checkpoint(
-        bought.select("customer_id", shelf, F.lit(1).alias("purchases"))
+        bought.select("customer_id", _on_shelves(), F.lit(1).alias("purchases"))
         .union(orders.select("customer_id", F.lit(_WHOLE_SHOP), F.lit(0)))
         .groupBy("customer_id", "shelf")
         .agg(F.sum("purchases").alias("purchases"))
     )
-    buyers = bought.groupBy("product_id").count()
-    shelves = _ranked(products.join(buyers, "product_id", "left").select("product_id", "stock_qty", shelf, F.zeroifnull("count").alias("buyers")))
-
-    weight = F.when(F.col("shelf") == _WHOLE_SHOP, prior_weight).otherwise(F.col("purchases") + prior_weight * F.col("shelf_share"))
+    is_category = F.col("shelf") != _WHOLE_SHOP
+    pull = F.when(is_category, F.col("purchases")).otherwise(0) + prior_weight * F.col("shelf_share")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("appeal"), "product_id")
     offers = (
         _leading_places(tastes, n)
-        .join(shelves, ["shelf", "place"])
+        .join(_ranked_shelves(products, bought), ["place", "shelf"])
         .join(bought, ["customer_id", "product_id"], "left_anti")
         .groupBy("customer_id", "product_id")
-        .agg(F.max(weight * F.col("share")).alias("appeal"))
-        .withColumn("offer_rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("appeal"), "product_id")))
+        .agg(F.max(pull * F.col("share")).alias("appeal"))
+        .withColumn("offer_rank", F.row_number().over(best_first))
         .where(F.col("offer_rank") <= n)
     )
-    return offers.join(tastes.where(F.col("shelf") == _WHOLE_SHOP), "customer_id").select(
-        "customer_id", "offer_rank", "product_id", (F.col("appeal") / (F.col("purchases") + prior_weight)).alias("score")
+    score = (F.col("appeal") / (F.col("purchases") + prior_weight)).alias("score")
+    return offers.join(tastes.where(~is_category), "customer_id").select(
+        "customer_id", "offer_rank", "product_id", score
     )
 
 
-def _ranked(shelved: DataFrame) -> DataFrame:
-    """The products in stock with their ``place`` on each shelf from 0, their ``share`` of it and its share of the shop."""
-    shelved = checkpoint(shelved.withColumn("obscurity", -F.col("buyers")))
-    all_buyers = shelved.where(F.col("shelf") == _WHOLE_SHOP).agg(F.sum("buyers")).first()[0] or 1
-    sizes = shelved.groupBy("shelf").agg(F.greatest(F.sum("buyers"), F.lit(1)).alias("shelf_buyers"))
+def _on_shelves() -> Column:
+    """One row for each of the two shelves that a product is on."""
+    return F.explode(F.array(F.lit(_WHOLE_SHOP), F.concat(F.lit("category "), "category"))).alias("shelf")
+
+
+def _ranked_shelves(products: DataFrame, bought: DataFrame) -> DataFrame:
+    """Each product in stock, per shelf: its ``place`` from 0, its ``share`` of the buyers and the shelf's own share."""
+    shelved = checkpoint(
+        products.join(bought.groupBy("product_id").count(), "product_id", "left")
+        .select("product_id", "stock_qty", _on_shelves(), F.zeroifnull("count").alias("buyers"))
+        .withColumn("obscurity", -F.col("buyers"))
+    )
+    all_buyers = max(bought.count(), 1)
+    sizes = shelved.groupBy("shelf").agg(F.expr("greatest(sum(buyers), 1) AS shelf_buyers"))
     placed = totals_before(shelved.where("stock_qty > 0"), ["shelf"], ["obscurity", "product_id"], {"place": F.lit(1)})
     return lookup(placed, sizes, "shelf").selectExpr(
         "shelf", "place", "product_id", "buyers / shelf_buyers AS share", f"shelf_buyers / {all_buyers} AS shelf_share"
@@ -75,5 +85,8 @@ def _ranked(shelved: DataFrame) -> DataFrame:
 def _leading_places(tastes: DataFrame, n: int) -> DataFrame:
     """One row per ``place`` that can hold an offer. Blocks spread a customer who has bought very much over tasks."""
     last = f"purchases + {n - 1}"
-    blocks = tastes.selectExpr("*", f"explode(sequence(0, {last}, {_PLACES_PER_BLOCK})) AS block").repartition("customer_id", "shelf", "block")
-    return blocks.selectExpr("*", f"explode(sequence(block, least(block + {_PLACES_PER_BLOCK - 1}, {last}))) AS place")
+    return (
+        tastes.selectExpr("*", f"explode(sequence(0, {last}, {_PLACES_PER_BLOCK})) AS block")
+        .repartition("customer_id", "shelf", "block")
+        .selectExpr("*", f"explode(sequence(block, least(block + {_PLACES_PER_BLOCK - 1}, {last}))) AS place")
+    )

@@ -23,11 +23,16 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 42) -> D
     buyers = checkpoint(
         not_cancelled(orders)
         .groupBy("customer_id")
-        .agg(F.max("order_date").alias("latest"), F.count("*").alias("order_count"), F.sum("total_amount").alias("total_spent"))
+        .agg(
+            F.max("order_date").alias("latest"),
+            F.count("*").alias("order_count"),
+            F.sum("total_amount").alias("total_spent"),
+        )
         .select("customer_id", F.datediff(last_day, "latest").alias("recency_days"), "order_count", "total_spent")
     )
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]
-    size, means, spreads = buyers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
+    size, means, spreads = buyers.agg(*moments).first()
     if not size:
         return buyers.withColumn("segment", F.lit(0))
     point = F.array(*((value - mean) / (spread or 1.0) for value, mean, spread in zip(logs, means, spreads)))

@@ -129,7 +129,9 @@ def _verdicts(undecided: DataFrame, replay_limit: int) -> DataFrame:
     # Both broadcasts have at most ``replay_limit`` rows.
     broken = _replay(undecided.join(F.broadcast(earliest), TURN, "left_semi"))
     verdicts = batches.join(F.broadcast(_flag(earliest, broken, "failed")), TURN, "left")
-    return checkpoint(verdicts.selectExpr(*TURN, "coalesce(failed, doomed) AS rejected", "IF(replayed, 0, doubts) AS doubts"))
+    return checkpoint(
+        verdicts.selectExpr(*TURN, "coalesce(failed, doomed) AS rejected", "IF(replayed, 0, doubts) AS doubts")
+    )
 
 
 def _units_if(condition: str) -> Column:

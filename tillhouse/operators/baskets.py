@@ -34,6 +34,7 @@ SETS_PER_SCAN = 200_000
 # Small inputs are split further only while a part's threshold stays this high, or chance sets would reach it.
 _LOWEST_PART_THRESHOLD = 20
 _COUNTED_SETS = struct_of(products=ArrayType(LongType()), baskets=LongType())
+_ID_LIST = pa.list_(pa.int64())
 
 ProductSet = tuple[int, ...]
 # Given a set, the products that follow it in some basket and how often each does: which of them to add.
@@ -88,7 +89,7 @@ def _count(wanted: set[ProductSet], part: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _grow_sets(part: Iterator[pa.RecordBatch], choose: Chooser) -> dict[ProductSet, int]:
     """Grow sets one product at a time, in rising order, and count the baskets of the part that hold each."""
-    baskets = pa.chunked_array([chunk["products"] for chunk in part] or [pa.array([], pa.list_(pa.int64()))]).combine_chunks()
+    baskets = pa.chunked_array([chunk["products"].cast(_ID_LIST) for chunk in part], _ID_LIST).combine_chunks()
     products, sizes = baskets.flatten().to_numpy(), baskets.value_lengths().to_numpy()
     basket_end = np.repeat(sizes.cumsum(), sizes)
     counted = {}
@@ -114,5 +115,5 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _as_batch(counted: dict[ProductSet, int]) -> pa.RecordBatch:
-    columns = [pa.array(list(counted), pa.list_(pa.int64())), pa.array(list(counted.values()), pa.int64())]
+    columns = [pa.array(list(counted), _ID_LIST), pa.array(list(counted.values()), pa.int64())]
     return pa.record_batch(columns, names=_COUNTED_SETS.names)

@@ -62,6 +62,18 @@ def find_rejections(
     return materialize(_as_violations(failed_claims(checkpoint(claims), supplies, replay_limit), demands))
 
 
+def summarize_rejections(rejections: DataFrame) -> DataFrame:
+    """Per rule and column: how many ``batches`` broke it, and of how many it was the ``only_reason``."""
+    reason = F.struct("table_name", "rule", "column_name")
+    # A batch has at most as many different reasons as there are rules.
+    per_batch = rejections.groupBy("batch_id").agg(F.collect_set(reason).alias("reasons"))
+    return (
+        per_batch.selectExpr("inline(reasons)", "size(reasons) = 1 AS is_alone")
+        .groupBy("table_name", "rule", "column_name")
+        .agg(F.count("*").alias("batches"), F.count_if("is_alone").alias("only_reason"))
+    )
+
+
 def without_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
     """The rows whose ``batch_id`` does not occur in ``batches``."""
     return lookup(rows, batches.select("batch_id").distinct(), "batch_id", "left_anti")
@@ -69,13 +81,15 @@ def without_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
 
 def batch_outcomes(counted: dict[str, DataFrame], rejections: DataFrame, verdict: str) -> DataFrame:
     """Per batch, its number of rows in each of ``counted``, and under ``verdict`` whether it had no rejection."""
-    counts = count_by_batch({**counted, "rejections": rejections})
+    counts = count_by_batch({name: [rows] for name, rows in counted.items()} | {"rejections": [rejections]})
     return counts.selectExpr("batch_id", *counted, f"rejections = 0 AS {verdict}")
 
 
-def count_by_batch(counted: dict[str, DataFrame]) -> DataFrame:
-    """Per batch, its number of rows in each of the named DataFrames, with one shuffle in all."""
-    tagged = union_all(rows.selectExpr("batch_id", f"'{name}' AS counted_as") for name, rows in counted.items())
+def count_by_batch(counted: dict[str, list[DataFrame]]) -> DataFrame:
+    """Per batch and under each name, its number of rows in that name's DataFrames, with one shuffle in all."""
+    tagged = union_all(
+        rows.selectExpr("batch_id", f"'{name}' AS counted_as") for name, frames in counted.items() for rows in frames
+    )
     return tagged.groupBy("batch_id").agg(*(F.expr(f"count_if(counted_as = '{name}') AS {name}") for name in counted))
 
 

@@ -22,7 +22,9 @@ def is_left_out(field: Field) -> Column:
 def apply_defaults(rows: DataFrame, table: Table) -> DataFrame:
     """Supply the declared defaults, still as text, for values and whole columns that were left out."""
     rows = _with_all_columns(rows, table)
-    return rows.withColumns({field.name: _or_default(field, rows.schema[field.name].dataType) for field in table.fields})
+    return rows.withColumns(
+        {field.name: _or_default(field, rows.schema[field.name].dataType) for field in table.fields}
+    )
 
 
 def conform_schema(rows: DataFrame, table: Table) -> DataFrame:

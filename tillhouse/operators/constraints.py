@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tillhouse.functions.text import fold
-from tillhouse.operators.frames import no_rows
+from tillhouse.operators.conform import conform_schema
+from tillhouse.operators.frames import no_rows, union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.schema import Field, Table, struct_of
+from tillhouse.schema import Field, Shop, Table, struct_of
 
 BAD_TYPE, NULL_VALUE, TOO_LONG, FAILED_CHECK = ROW_RULES = ("bad_type", "null_value", "too_long", "failed_check")
 TAKEN_KEY = "taken_key"
@@ -98,17 +99,22 @@ def check_predicates(rows: DataFrame, table: Table) -> DataFrame:
 
 def check_primary_key(rows: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
     """Rows whose key is null, stored or held by another row too, with ``key_value`` and that ``reason``."""
-    key = F.col(table.key.name)
-    null_keys = _as_violations(rows.where(key.isNull()), table, table.key, NULL_VALUE)
-    reason = F.when(F.col("stored_matches") > 0, "stored_key").otherwise("repeated_key")
-    taken_keys = check_unique(rows, table, table.key, stored).select(*VIOLATION.names, reason.alias("reason"))
-    failing = taken_keys.union(null_keys.withColumn("reason", F.lit("null_key")))
-    return failing.withColumn("key_value", F.col("value_text").try_cast(table.key.type))
+    key_value = f"{table.key.name} AS key_value"
+    null_keys = rows.where(F.isnull(table.key.name))
+    taken_keys = sharing_a_value(rows, table.key, stored)
+    why_taken = "IF(stored_matches > 0, 'stored_key', 'repeated_key') AS reason"
+    return union_all(
+        [
+            _as_violations(null_keys, table, table.key, NULL_VALUE, key_value, "'null_key' AS reason"),
+            _as_violations(taken_keys, table, table.key, TAKEN_KEY, key_value, why_taken),
+        ]
+    )
 
 
 def check_unique(rows: DataFrame, table: Table, field: Field, stored: DataFrame) -> DataFrame:
     """Every row whose value in a unique column is stored or held by another row too, the first copy included."""
-    return _as_violations(sharing_a_value(rows, field, stored), table, field, taken_rule(table, field), "stored_matches")
+    clashing = sharing_a_value(rows, field, stored)
+    return _as_violations(clashing, table, field, taken_rule(table, field))
 
 
 def sharing_a_value(rows: DataFrame, field: Field, stored: DataFrame) -> DataFrame:
@@ -118,9 +124,10 @@ def sharing_a_value(rows: DataFrame, field: Field, stored: DataFrame) -> DataFra
     costs no more than any other.
     """
     incoming = rows.where(F.col(field.name).isNotNull()).withColumn("identity", identity(field))
-    holders = incoming.select("identity", F.lit(False).alias("is_stored")).union(stored.select(identity(field), F.lit(True)))
     shared = (
-        holders.groupBy("identity")
+        incoming.select("identity", F.lit(False).alias("is_stored"))
+        .union(stored.select(identity(field), F.lit(True)))
+        .groupBy("identity")
         .agg(F.expr("count_if(is_stored) AS stored_matches"), F.expr("count_if(NOT is_stored) - 1 AS incoming_matches"))
         .where("incoming_matches >= 0 AND stored_matches + incoming_matches > 0")
     )
@@ -138,6 +145,26 @@ def orphans(rows: DataFrame, field: Field, parents: DataFrame) -> DataFrame:
     return rows.where(F.col(field.name).isNotNull()).join(keys, field.name, "left_anti")
 
 
+def audit_stored(stored: Shop) -> DataFrame:
+    """All violations in tables that were stored without being checked. A row's key serves as its ``row_id``."""
+    checks = []
+    for table, rows in stored.items():
+        as_if_sent = rows.selectExpr("bigint(NULL) AS batch_id", f"{table.key.name} AS row_id", "*")
+        checks.append(check_every_rule(conform_schema(as_if_sent, table), table, rows.limit(0), stored))
+    return union_all(checks)
+
+
+def check_every_rule(rows: DataFrame, table: Table, stored: DataFrame, parents: Shop) -> DataFrame:
+    """The violations of all of a table's rules, with each row judged regardless of its batch."""
+    return union_all(
+        [
+            check_rows(rows, table),
+            *(check_unique(rows, table, field, stored) for field in table.unique_fields),
+            *(check_foreign_key(rows, table, field, parents[field.parent]) for field in table.foreign_keys),
+        ]
+    )
+
+
 def known_keys(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The primary keys of a table that are stored or incoming."""
     return stored.select(table.key.name).union(incoming.select(table.key.name).distinct())

@@ -28,7 +28,7 @@ def customer_demographics(customers: DataFrame, orders: DataFrame) -> DataFrame:
         )
     )
     areas = cities.rollup("state", "city").agg(
-        F.when(F.grouping("state") == 1, "all").when(F.grouping("city") == 1, "state").otherwise("city").alias("area_level"),
+        F.expr("CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'all' END AS area_level"),
         *(F.sum(name).alias(name) for name in measures),
         total(F.col("delivered"), REVENUE).alias("delivered_revenue"),
     )
@@ -72,4 +72,6 @@ def join_cohort_activity(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("cohort_month", calendar_months(F.col("cohort_month"), F.col("order_date")).alias("months_after"))
         .agg(F.count_distinct("customer_id").alias("active_customers"), total(F.col("spent"), REVENUE).alias("revenue"))
     )
-    return activity.join(sizes, "cohort_month").select("cohort_month", "months_after", "cohort_size", "active_customers", "revenue")
+    return activity.join(sizes, "cohort_month").select(
+        "cohort_month", "months_after", "cohort_size", "active_customers", "revenue"
+    )

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.names import column_named
 
 
-def dedup_keep_first(rows: DataFrame, keys: Sequence[str] = ("product_id",), order: str | Column = "row_ord") -> DataFrame:
+def dedup_keep_first(
+    rows: DataFrame, keys: Sequence[str] = ("product_id",), order: str | Column = "row_ord"
+) -> DataFrame:
     """Each key's whole row with the lowest ``order``. ``dropDuplicates`` would keep an arbitrary one."""
     return _pick_row(rows, keys, order, F.min_by)
 

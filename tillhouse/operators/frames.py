@@ -15,6 +15,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).drop("id")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return one_row(spark).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

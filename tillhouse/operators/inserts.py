@@ -12,7 +12,6 @@ from tillhouse.operators.admission import REPLAY_LIMIT
 from tillhouse.operators.batches import batch_outcomes, find_rejections, without_batches
 from tillhouse.operators.conform import conform_schema
 from tillhouse.operators.dedup import dedup_keep_last
-from tillhouse.operators.frames import union_all
 from tillhouse.schema import Shop, Table
 from tillhouse.workspace import checkpoint
 
@@ -30,7 +29,7 @@ class Insertion(NamedTuple):
     rejections: DataFrame
 
 
-class Sorting(NamedTuple):
+class Screening(NamedTuple):
     """Rows that go on, in their declared types, and rows set aside as they were sent, with ``reasons``."""
 
     rows: DataFrame
@@ -60,25 +59,19 @@ def append_validated(incoming: Shop, stored: Shop, replay_limit: int = REPLAY_LI
     return {table: insertion(table, rows) for table, rows in conformed.items()}
 
 
-def audit_rows(table: Table, incoming: Shop, stored: Shop) -> Sorting:
+def audit_rows(table: Table, incoming: Shop, stored: Shop) -> Screening:
     """Judge each incoming row by every rule, regardless of batches.
 
     Other incoming rows count whether they are valid or not. So every copy of a repeated key fails,
     and a child does not fail because its parent did.
     """
     rows = conform_schema(incoming[table], table)
-    checks = [
-        constraints.check_rows(rows, table),
-        *(constraints.check_unique(rows, table, field, stored[table]) for field in table.unique_fields),
-    ]
-    for field in table.foreign_keys:
-        parents = constraints.known_keys(field.parent, stored[field.parent], incoming[field.parent])
-        checks.append(constraints.check_foreign_key(rows, table, field, parents))
-    reasons = checkpoint(_reasons(union_all(check.select("row_id", "rule", "column_name") for check in checks)))
-    return Sorting(rows.drop("sent").join(reasons, "row_id", "left_anti"), incoming[table].join(reasons, "row_id"))
-
-
-def upsert_rows(table: Table, incoming: DataFrame, stored: DataFrame) -> Sorting:
+    parents = {parent: constraints.known_keys(parent, stored[parent], incoming[parent]) for parent in table.parents}
+    reasons = checkpoint(_reasons(constraints.check_every_rule(rows, table, stored[table], parents)))
+    return Screening(rows.drop("sent").join(reasons, "row_id", "left_anti"), incoming[table].join(reasons, "row_id"))
+
+
+def upsert_rows(table: Table, incoming: DataFrame, stored: DataFrame) -> Screening:
     """Add or replace each key's row with its latest version that keeps the row rules.
 
     Versions are ordered by ``sent_at`` and then ``row_id``, so a late arrival never replaces a newer
@@ -91,7 +84,7 @@ def upsert_rows(table: Table, incoming: DataFrame, stored: DataFrame) -> Sorting
     whole_row = F.struct(*table.columns)
     merged = stored.select(key, whole_row.alias("old")).join(latest.select(key, whole_row.alias("new")), key, "full")
     outcome = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
-    return Sorting(
+    return Screening(
         merged.select(F.coalesce("new", "old").alias("row"), outcome.alias("outcome")).select("row.*", "outcome"),
         incoming.join(_reasons(constraints.check_rows(rows, table)), "row_id"),
     )
@@ -99,4 +92,5 @@ def upsert_rows(table: Table, incoming: DataFrame, stored: DataFrame) -> Sorting
 
 def _reasons(violations: DataFrame) -> DataFrame:
     """Per ``row_id``, the rules it broke and where: at most one entry for each rule of its table."""
-    return violations.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("rule", "column_name"))).alias("reasons"))
+    reasons = F.sort_array(F.collect_list(F.struct("rule", "column_name")))
+    return violations.groupBy("row_id").agg(reasons.alias("reasons"))

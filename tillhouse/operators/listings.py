@@ -75,8 +75,13 @@ def listing_duplicate_groups(listings: DataFrame, last_edges: int = LAST_EDGES)
     """
     node = F.expr("coalesce('product ' || product_id, 'row ' || row_ord) AS node")
     name = ["title", "seller_name"]
-    named = listings.select(node, *(F.lower(F.trim(part)).alias(part) for part in name)).where("title != '' AND seller_name != ''")
-    shared_names = named.groupBy(*name).agg(F.min("node").alias("lowest"), F.max("node").alias("highest")).where("lowest != highest")
+    compared = listings.select(node, *(F.lower(F.trim(part)).alias(part) for part in name))
+    named = compared.where("title != '' AND seller_name != ''")
+    shared_names = (
+        named.groupBy(*name)
+        .agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
+        .where("lowest != highest")
+    )
     edges = lookup(named, shared_names, name).selectExpr("node AS a", "lowest AS b")
 
     members = listings.select("row_ord", node).join(connected_components(edges, last_edges), "node", "left")

@@ -47,4 +47,5 @@ def grouped_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     ranked = lookup(totals_before(counts, ["group"], ["value"], {"below": F.col("copies")}), sizes, "group")
     # One value covers the midpoint of a group, or two meet exactly at it.
     middle = ranked.where("size BETWEEN 2 * below AND 2 * (below + copies)")
-    return middle.groupBy(*(f"group.{key}" for key in keys)).agg(F.avg("value").alias("median"), F.max("size").alias("size"))
+    groups = middle.groupBy(*(f"group.{key}" for key in keys))
+    return groups.agg(F.avg("value").alias("median"), F.max("size").alias("size"))

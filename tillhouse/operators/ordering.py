@@ -96,9 +96,9 @@ def totals_before(
     subtotals = sliced.groupBy("_slice").agg(
         *(combine(F.when(group == last_group, value)).alias(name) for name, (combine, value) in measures.items())
     )
-    slices_so_far = Window.partitionBy(last_group).orderBy("_slice")
-    carried = subtotals.select(
-        last_group.alias("_group"),
+    slices_so_far = Window.partitionBy("_group").orderBy("_slice")
+    carried = subtotals.withColumn("_group", last_group).select(
+        "_group",
         F.expr("_slice + 1 AS _into"),
         *(combine(name).over(slices_so_far).alias(name) for name, (combine, _) in measures.items()),
     )

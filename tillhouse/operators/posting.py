@@ -94,8 +94,7 @@ def precheck_transactions(stored: Shop, orders: DataFrame, items: DataFrame) ->
         "orphan_rows": [orphan_orders, orphan_items],
         "short_products": [demand.where("units_ordered > stock_qty")],
     }
-    counted = {**obstacles, "all_rows": [orders, items]}
-    counts = count_by_batch({name: union_all(rows.select("batch_id") for rows in parts) for name, parts in counted.items()})
+    counts = count_by_batch({**obstacles, "all_rows": [orders, items]})
     return counts.select("batch_id", *obstacles, (F.greatest(*obstacles) == 0).alias("would_commit"))
 
 
@@ -125,5 +124,6 @@ def _key_conflicts(rows: DataFrame, table: Table, stored: DataFrame) -> DataFram
     """The rows whose key is stored or occurs again in their own batch."""
     key = table.key.name
     keyed = rows.select("batch_id", key).where(F.col(key).isNotNull())
-    holders = keyed.groupBy("batch_id", key).count().join(stored.select(key, F.lit(True).alias("is_stored")), key, "left")
+    stored_keys = stored.select(key, F.lit(True).alias("is_stored"))
+    holders = keyed.groupBy("batch_id", key).count().join(stored_keys, key, "left")
     return lookup(keyed, holders.where("count > 1 OR is_stored"), ["batch_id", key], "left_semi")

@@ -72,7 +72,10 @@ def approx_distinct_profile(rows: DataFrame) -> DataFrame:
         value = _present(field)
         # Hashing lets the sketch take any type, and keeps it from skipping empty text.
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        return {"present_count": F.count(value), "distinct_estimate": F.least(F.hll_sketch_estimate(sketch), F.count(value))}
+        return {
+            "present_count": F.count(value),
+            "distinct_estimate": F.least(F.hll_sketch_estimate(sketch), F.count(value)),
+        }
 
     return _per_column(rows, measures).drop("position")
 

@@ -16,6 +16,14 @@ from tillhouse.operators.joins import parents_with_children
 from tillhouse.schema import CANCELLED, DELIVERED
 
 
+def ignoring_case_and_accents(rows: DataFrame) -> DataFrame:
+    """The same rows, but any report or SQL over them compares text as many databases do by default.
+
+    This has a price: conditions on text no longer reach the scan, and grouping by text needs a sort.
+    """
+    return rows.withColumns({name: F.collate(name, "UNICODE_CI_AI") for name, kind in rows.dtypes if kind == "string"})
+
+
 def project_columns(rows: DataFrame, columns: Sequence[str] = ("first_name", "last_name", "city")) -> DataFrame:
     """Chosen columns of every row; by default each customer's name and city."""
     return rows.select(*columns)

@@ -75,29 +75,32 @@ def monthly_order_funnel(orders: DataFrame) -> DataFrame:
 
     Months without orders are included. The windows see one row per calendar month.
     """
-    counts = {"order_count": F.count("*")} | {status.lower(): F.count_if(F.col("status") == status) for status in STATUSES}
-    measures = counts | {"delivered_revenue": total(F.when(F.col("status") == DELIVERED, F.col("total_amount")), REVENUE)}
-    busy_months = orders.groupBy(F.trunc("order_date", "month").alias("busy_month")).agg(
-        *(measure.alias(name) for name, measure in measures.items())
-    )
+    measures = {
+        "order_count": F.count("*"),
+        **{status.lower(): F.count_if(F.col("status") == status) for status in STATUSES},
+        "delivered_revenue": total(F.when(F.col("status") == DELIVERED, F.col("total_amount")), REVENUE),
+    }
     before_next = F.add_months(F.lead("busy_month").over(Window.orderBy("busy_month")), -1)
-    months = busy_months.withColumn("until", F.coalesce(before_next, "busy_month")).withColumn(
-        "order_month", F.explode(F.sequence("busy_month", "until", F.expr("INTERVAL 1 MONTH")))
-    )
     is_busy = F.col("order_month") == F.col("busy_month")
-    by_month = Window.orderBy("order_month")
-    return months.select("order_month", *(F.when(is_busy, F.col(name)).otherwise(0).alias(name) for name in measures)).withColumns(
-        {
-            "revenue_change": (F.col("delivered_revenue") - F.lag("delivered_revenue").over(by_month)).cast(REVENUE),
-            "revenue_to_date": F.sum("delivered_revenue").over(by_month).cast(REVENUE),
-        }
+    months = (
+        orders.groupBy(F.trunc("order_date", "month").alias("busy_month"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .withColumn("until", F.coalesce(before_next, "busy_month"))
+        .withColumn("order_month", F.expr("explode(sequence(busy_month, until, INTERVAL 1 MONTH))"))
+        .select("order_month", *(F.when(is_busy, F.col(name)).otherwise(0).alias(name) for name in measures))
+    )
+    revenue, by_month = F.col("delivered_revenue"), Window.orderBy("order_month")
+    return months.select(
+        "*",
+        (revenue - F.lag(revenue).over(by_month)).cast(REVENUE).alias("revenue_change"),
+        F.sum(revenue).over(by_month).cast(REVENUE).alias("revenue_to_date"),
     )
 
 
 def inventory_status(products: DataFrame, orders: DataFrame, items: DataFrame, recent_days: int = 30) -> DataFrame:
     """Every product's stock value, its sales in the last ``recent_days`` of the orders, and its days of cover."""
     last_day = orders.agg(F.max("order_date")).scalar()
-    sales = not_cancelled(orders).select("order_id", "order_date", (F.datediff(last_day, "order_date") < recent_days).alias("is_recent"))
+    sales = not_cancelled(orders).withColumn("is_recent", F.datediff(last_day, "order_date") < recent_days)
     sold = (
         items.join(sales, "order_id")
         .groupBy("product_id")

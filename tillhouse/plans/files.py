@@ -23,7 +23,8 @@ def clean_listings_csv(spark: SparkSession, location: str) -> DataFrame:
 
 def explore_listings_csv(spark: SparkSession, location: str) -> DataFrame:
     """The shape of the raw listing files, and each column's implied type and gaps."""
-    return listings.explore_csv(spark, unpack_archive(spark, location, LISTING_FILES), scratch_folder(spark, "explored"))
+    folder = unpack_archive(spark, location, LISTING_FILES)
+    return listings.explore_csv(spark, folder, scratch_folder(spark, "explored"))
 
 
 def read_listings_csv(spark: SparkSession, location: str) -> DataFrame:
@@ -60,8 +61,8 @@ def write_csv(spark: SparkSession, location: str) -> DataFrame:
 
 def import_sales_sheet(spark: SparkSession, location: str) -> DataFrame:
     """Store the sales sheet as one table under its exact column names, and scan it under plain ones."""
-    stored = sheets.import_sales_sheet(spark, unpack_archive(spark, location, SHEET_FILES), scratch_folder(spark, "sheet"))
-    return sheets.with_plain_names(stored)
+    folder = unpack_archive(spark, location, SHEET_FILES)
+    return sheets.with_plain_names(sheets.import_sales_sheet(spark, folder, scratch_folder(spark, "sheet")))
 
 
 def import_sheet(spark: SparkSession, location: str) -> DataFrame:

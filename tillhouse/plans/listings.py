@@ -50,7 +50,8 @@ def head_and_tail_rows(spark: SparkSession, location: str) -> DataFrame:
 
 def agg_median(spark: SparkSession, location: str) -> DataFrame:
     """The exact median rating, and the number of listings that have a rating."""
-    return medians.agg_median(medians.value_counts(read_listings(spark, location), "rating")).toDF("median_rating", "rated_rows")
+    ratings = medians.value_counts(read_listings(spark, location), "rating")
+    return medians.agg_median(ratings).toDF("median_rating", "rated_rows")
 
 
 def fill_constants(spark: SparkSession, location: str) -> DataFrame:

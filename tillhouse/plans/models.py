@@ -52,8 +52,15 @@ def match_sheet_customers(spark: SparkSession, location: str) -> DataFrame:
     return linkage.match_sheet_customers(sheet, read_stored(spark, location, CUSTOMERS))
 
 
+def sales_by_state_and_source(spark: SparkSession, location: str) -> DataFrame:
+    """Each state's buyers and revenue from the sales sheet beside those from the stored orders."""
+    linked = match_sheet_customers(spark, location)
+    return linkage.sales_by_state_and_source(linked, *read_each(spark, location, ORDERS, CUSTOMERS))
+
+
 def _split_products(spark: SparkSession, location: str, target: str, *features: str) -> tuple[DataFrame, DataFrame]:
     """Each product's first listing, as those that train and those whose ``target`` is predicted."""
-    products = checkpoint(dedup_keep_first(read_listings(spark, location).select("row_ord", "product_id", target, *features)))
+    listings = read_listings(spark, location).select("row_ord", "product_id", target, *features)
+    products = checkpoint(dedup_keep_first(listings))
     is_predicted = F.isnull(target) | imputation.is_held_out()
     return products.where(~is_predicted), products.where(is_predicted)

@@ -1,4 +1,4 @@
-"""Checks of the incoming rows against the declared rules. None of them changes a stored table."""
+"""Checks of rows against the declared rules. None of them changes a stored table."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from tillhouse.jobs import loading
 from tillhouse.operators import conform, constraints, profiling
 from tillhouse.operators.frames import union_all
 from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Table
-from tillhouse.sources.tables import read_incoming, read_stored
+from tillhouse.sources.tables import read_feeds, read_incoming, read_shop, read_stored
 from tillhouse.workspace import scratch_folder
 
 _QUARANTINE_FLAGS = (*constraints.ROW_RULES, constraints.TAKEN_KEY, "taken_email", constraints.ORPHAN)
@@ -21,27 +21,33 @@ def quarantine_incoming_rows(spark: SparkSession, location: str) -> DataFrame:
     """Split all incoming rows into passed rows and a quarantine, and flag the rules each quarantined row broke."""
     quarantines = loading.quarantine_incoming_rows(spark, location, scratch_folder(spark, "quarantine"))
     flags = [f"array_contains(reasons.rule, '{rule}') AS {rule}" for rule in _QUARANTINE_FLAGS]
-    return union_all(rows.selectExpr(f"'{table.name}' AS table_name", "row_id", *flags) for table, rows in quarantines.items())
+    return union_all(
+        rows.selectExpr(f"'{table.name}' AS table_name", "row_id", *flags) for table, rows in quarantines.items()
+    )
 
 
 def conform_schema(spark: SparkSession, location: str) -> DataFrame:
     """Incoming orders in their declared types, with flags for a date or amount that could not be read."""
-    unreadable = {rule.column: F.expr(rule.broken_if) for rule in constraints.row_rules(ORDERS, [constraints.BAD_TYPE])}
-    return _conformed(spark, location, ORDERS).select(
-        "row_id", *ORDERS.columns, unreadable["order_date"].alias("bad_date"), unreadable["total_amount"].alias("bad_amount")
-    )
+    flag_of = {"order_date": "bad_date", "total_amount": "bad_amount"}
+    unreadable = {rule.column: rule.broken_if for rule in constraints.row_rules(ORDERS, [constraints.BAD_TYPE])}
+    flags = [f"{unreadable[column]} AS {flag}" for column, flag in flag_of.items()]
+    return _conformed(spark, location, ORDERS).selectExpr("row_id", *ORDERS.columns, *flags)
 
 
 def apply_defaults(spark: SparkSession, location: str) -> DataFrame:
     """For each incoming row, its column that has a default, after the default was supplied where it applies."""
-    return union_all(
-        conform.apply_defaults(read_incoming(spark, location, table).withColumn("defaulted", conform.is_left_out(field)), table).selectExpr(
-            f"'{table.name}' AS table_name", "row_id", f"'{field.name}' AS column_name", f"{field.name} AS value_text", "defaulted"
+
+    def supplied(table: Table, field: Field) -> DataFrame:
+        rows = read_incoming(spark, location, table).withColumn("defaulted", conform.is_left_out(field))
+        return conform.apply_defaults(rows, table).select(
+            F.lit(table.name).alias("table_name"),
+            "row_id",
+            F.lit(field.name).alias("column_name"),
+            F.col(field.name).alias("value_text"),
+            "defaulted",
         )
-        for table in TABLES
-        for field in table.fields
-        if field.default is not None
-    )
+
+    return union_all(supplied(table, field) for table in TABLES for field in table.fields if field.default is not None)
 
 
 def check_not_null(spark: SparkSession, location: str) -> DataFrame:
@@ -63,14 +69,15 @@ def check_predicates(spark: SparkSession, location: str) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, location: str) -> DataFrame:
     """Incoming rows whose primary key is null, stored or repeated."""
-    return union_all(
-        constraints.check_primary_key(read_incoming(spark, location, table), table, read_stored(spark, location, table)) for table in TABLES
-    ).select("table_name", "row_id", "key_value", "reason")
+    shop, feeds = read_shop(spark, location), read_feeds(spark, location)
+    violations = union_all(constraints.check_primary_key(feeds[table], table, shop[table]) for table in TABLES)
+    return violations.select("table_name", "row_id", "key_value", "reason")
 
 
 def check_unique(spark: SparkSession, location: str) -> DataFrame:
     """Incoming customers whose email is stored or shared with another incoming row, ignoring case and accents."""
-    clashing = constraints.sharing_a_value(read_incoming(spark, location, CUSTOMERS), CUSTOMERS["email"], read_stored(spark, location, CUSTOMERS))
+    incoming, stored = read_incoming(spark, location, CUSTOMERS), read_stored(spark, location, CUSTOMERS)
+    clashing = constraints.sharing_a_value(incoming, CUSTOMERS["email"], stored)
     return clashing.select("row_id", "customer_id", "email", "stored_matches", "incoming_matches")
 
 
@@ -87,6 +94,12 @@ def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
     ).selectExpr("table_name", "row_id", "column_name", "bigint(value_text) AS missing_id")
 
 
+def audit_stored_tables(spark: SparkSession, location: str) -> DataFrame:
+    """The stored rows that break a declared rule. Tables exported one at a time can lack parents, for one."""
+    violations = constraints.audit_stored(read_shop(spark, location))
+    return violations.selectExpr("table_name", "row_id AS key_value", "rule", "column_name")
+
+
 def key_profile(spark: SparkSession, location: str) -> DataFrame:
     """Each stored and incoming table's primary key, and how well its rows keep it."""
     return union_all(
@@ -100,5 +113,7 @@ def _conformed(spark: SparkSession, location: str, table: Table) -> DataFrame:
     return conform.conform_schema(read_incoming(spark, location, table), table)
 
 
-def _check(spark: SparkSession, location: str, check: Callable[[DataFrame, Table], DataFrame], *tables: Table) -> DataFrame:
+def _check(
+    spark: SparkSession, location: str, check: Callable[[DataFrame, Table], DataFrame], *tables: Table
+) -> DataFrame:
     return union_all(check(_conformed(spark, location, table), table) for table in tables)

@@ -176,6 +176,38 @@ FROM (
 ) GROUP BY ALL
 """
 
+_STORED_RULES = [
+    *(
+        (table, "null_value", name, f"{name} IS NULL")
+        for table, key in _KEYS.items()
+        for name in (key, *_REQUIRED[table])
+    ),
+    *(
+        (table, "too_long", name, f"length({name}) > {longest}")
+        for table, limits in _LONGEST.items()
+        for name, longest in limits.items()
+    ),
+    *(
+        (table, "failed_check", name, f"NOT ({_READINGS[table][name] if name == 'status' else name} {check})")
+        for table, checks in _CHECKS.items()
+        for name, check in checks.items()
+    ),
+    *((table, "taken_key", key, f"count({key}) OVER (PARTITION BY {key}) > 1") for table, key in _KEYS.items()),
+    ("customers", "taken_email", "email", "count(email) OVER (PARTITION BY lower(strip_accents(email))) > 1"),
+    *(
+        (table, "orphan", _KEYS[parent], f"{_KEYS[parent]} NOT IN (SELECT {_KEYS[parent]} FROM shop_{parent})")
+        for table, parents in _PARENTS.items()
+        for parent in parents
+    ),
+]
+
+AUDIT_STORED_TABLES = _union(
+    f"""
+    SELECT '{table}' AS table_name, {_KEYS[table]} AS key_value, '{rule}' AS rule, '{column}' AS column_name
+    FROM (SELECT *, {broken_if} AS broken FROM shop_{table}) WHERE broken"""
+    for table, rule, column, broken_if in _STORED_RULES
+)
+
 KEY_PROFILE = _union(
     f"""
     SELECT '{name}' AS table_name, '{key}' AS column_name, count(*) AS row_count,

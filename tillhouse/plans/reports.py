@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.jobs import reports as jobs
 from tillhouse.operators import ordering, reports
 from tillhouse.operators.frames import union_all
 from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.sources.clustered import summarize_clusters
 from tillhouse.sources.tables import read_each, read_stored
 from tillhouse.workspace import scratch_folder
 
@@ -20,12 +20,8 @@ def run_shop_reports(spark: SparkSession, location: str) -> DataFrame:
 
 def write_clustered(spark: SparkSession, location: str) -> DataFrame:
     """Write orders and customers in their clustered layouts, and summarise each cluster that was written."""
-    return union_all(
-        rows.groupBy(
-            F.lit(table.name).alias("table_name"), F.col(outer).alias("outer_value"), F.col(inner).cast("string").alias("inner_value")
-        ).agg(F.count("*").alias("row_count"), F.min(table.key.name).alias("min_id"), F.max(table.key.name).alias("max_id"))
-        for (table, outer, inner), rows in jobs.cluster_tables(spark, location, scratch_folder(spark, "clustered")).items()
-    )
+    written = jobs.cluster_tables(spark, location, scratch_folder(spark, "clustered"))
+    return union_all(summarize_clusters(rows, layout) for layout, rows in written.items())
 
 
 def scan_table(spark: SparkSession, location: str) -> DataFrame:

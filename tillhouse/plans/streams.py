@@ -12,7 +12,7 @@ from tillhouse.schema import ORDER_ITEMS, ORDERS
 from tillhouse.sources.archives import LISTING_FILES, read_archive
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.tables import read_incoming, read_stored
-from tillhouse.streaming import items, listings, orders
+from tillhouse.streaming import items, listings, matching, posting, revenue
 from tillhouse.streaming.replay import Replay
 from tillhouse.workspace import scratch_folder
 
@@ -20,9 +20,9 @@ from tillhouse.workspace import scratch_folder
 def stream_post_orders(spark: SparkSession, location: str) -> DataFrame:
     """Post the incoming transactions as a stream, and return the orders it added with their numbers of items."""
     replay, output = _backfill(spark)
-    rows = orders.as_transaction_rows(read_incoming(spark, location, ORDERS), read_incoming(spark, location, ORDER_ITEMS))
+    rows = posting.as_transaction_rows(*(read_incoming(spark, location, table) for table in (ORDERS, ORDER_ITEMS)))
     landing = replay.in_order("transactions", rows, "batch_id")
-    replay.run(lambda: orders.stream_post_orders(spark, landing, location, output))
+    replay.run(lambda: posting.stream_post_orders(spark, landing, location, output))
 
     books = Journal(spark, output, BOOKS)
     new_orders, new_items = (books.read(table.name).where("batch_id IS NOT NULL") for table in (ORDERS, ORDER_ITEMS))
@@ -34,16 +34,18 @@ def stream_status_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Each day's order count and revenue per status, from the orders streamed in no particular order."""
     replay, output = _backfill(spark)
     landing = replay.scattered("orders", read_stored(spark, location, ORDERS), "order_id")
-    replay.run(lambda: orders.stream_status_revenue(spark, landing, output))
-    return orders.daily_revenue(spark, output)
+    replay.run(lambda: revenue.stream_status_revenue(spark, landing, output))
+    return revenue.daily_revenue(spark, output)
 
 
 def stream_match_items_to_orders(spark: SparkSession, location: str) -> DataFrame:
     """Each streamed item with the rows of its order sent within an hour of it, or with nulls if there is none."""
     replay, output = _backfill(spark)
-    landings = [replay.in_order(table.name, read_incoming(spark, location, table), "row_id") for table in (ORDERS, ORDER_ITEMS)]
-    replay.run(lambda: orders.stream_match_items_to_orders(spark, *landings, output))
-    return orders.report_unmatched_items(spark, output)
+    landings = [
+        replay.in_order(table.name, read_incoming(spark, location, table), "row_id") for table in (ORDERS, ORDER_ITEMS)
+    ]
+    replay.run(lambda: matching.stream_match_items_to_orders(spark, *landings, output))
+    return matching.report_unmatched_items(spark, output)
 
 
 def stream_validate_items(spark: SparkSession, location: str) -> DataFrame:

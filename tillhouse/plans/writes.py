@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs import loading
 from tillhouse.jobs import posting as bookkeeping
-from tillhouse.operators import posting
+from tillhouse.operators import batches, posting
 from tillhouse.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.sources.tables import read_incoming, read_shop, read_stored
 from tillhouse.workspace import scratch_folder
@@ -45,6 +45,12 @@ def post_orders(spark: SparkSession, location: str) -> DataFrame:
     return bookkeeping.post_orders(spark, location, scratch_folder(spark, "books")).read("transactions")
 
 
+def rejection_reasons(spark: SparkSession, location: str) -> DataFrame:
+    """Which rules would stop how many of the incoming transactions: where to start mending the feed."""
+    orders, items = read_incoming(spark, location, ORDERS), read_incoming(spark, location, ORDER_ITEMS)
+    return batches.summarize_rejections(posting.post_transactions(read_shop(spark, location), orders, items).rejections)
+
+
 def post_orders_restart(spark: SparkSession, location: str) -> DataFrame:
     """Rehearse recovery from a stop in the middle of posting, and show each product's stock afterwards.
 
@@ -60,11 +66,22 @@ def post_orders_restart(spark: SparkSession, location: str) -> DataFrame:
     bookkeeping.post_orders(spark, location, output)
     books = bookkeeping.post_orders(spark, location, output)
 
-    posted = books.read(ORDER_ITEMS.name).where("batch_id IS NOT NULL").groupBy("product_id").agg(F.count("*").alias("items"), F.sum("quantity").alias("units"))
+    posted = (
+        books.read(ORDER_ITEMS.name)
+        .where("batch_id IS NOT NULL")
+        .groupBy("product_id")
+        .agg(F.count("*").alias("items"), F.sum("quantity").alias("units"))
+    )
     return (
         read_stored(spark, location, PRODUCTS)
         .selectExpr("product_id", "stock_qty AS stock_before")
         .join(books.read_latest(PRODUCTS.name, "product_id"), "product_id")
         .join(posted, "product_id", "left")
-        .selectExpr("product_id", "stock_before", "coalesce(items, 0) AS items_posted", "coalesce(units, 0) AS units_posted", "stock_qty AS stock_after")
+        .selectExpr(
+            "product_id",
+            "stock_before",
+            "coalesce(items, 0) AS items_posted",
+            "coalesce(units, 0) AS units_posted",
+            "stock_qty AS stock_after",
+        )
     )

@@ -78,6 +78,10 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def parents(self) -> list[Table]:
+        return [field.parent for field in self.foreign_keys]
+
     @property
     def stored_name(self) -> str:
         return f"shop_{self.name}"

@@ -54,6 +54,16 @@ def read_clustered(spark: SparkSession, path: str, layout: Layout, outer_value:
     return rows.select(*layout.table.columns)
 
 
+def summarize_clusters(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The number of rows and the range of keys for each pair of outer and inner values."""
+    key = layout.table.key.name
+    return rows.groupBy(
+        F.lit(layout.table.name).alias("table_name"),
+        F.col(layout.outer).alias("outer_value"),
+        F.col(layout.inner).cast("string").alias("inner_value"),
+    ).agg(F.count("*").alias("row_count"), F.min(key).alias("min_id"), F.max(key).alias("max_id"))
+
+
 def _folder_name(value: Column) -> Column:
     """A readable name that any store accepts. Values that get the same name just share a folder."""
     plain = F.regexp_replace(F.coalesce(value, F.lit("")), r"[^A-Za-z0-9]+|\A\z", "-")

@@ -50,7 +50,13 @@ MISSING_MARKS = (
 SOURCE = "_source"
 SOURCE_TYPE = struct_of(file_id=LongType(), file_path=StringType(), block=LongType(), sequence=LongType())
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _SAVED_DIALECT = {**_DIALECT, "lineSep": "\n", "emptyValue": ""}
 # Spark pads the numbers of part files to five digits, so more of them would not sort by name.
 _MAX_PART_FILES = 100_000
@@ -84,8 +90,8 @@ def scan_csv(spark: SparkSession, path: str, types: Mapping[str, DataType], mult
 
 def stream_csv(spark: SparkSession, folder: str, types: Mapping[str, DataType]) -> DataFrame:
     """The records of files as they land anywhere under a folder. Give each delivery to ``in_reading_order``."""
-    reader = spark.readStream.schema(_all_text(list(types))).options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
-    return _typed(_as_records(reader.csv(folder)), types)
+    reader = spark.readStream.options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
+    return _typed(_as_records(reader.schema(_all_text(list(types))).csv(folder)), types)
 
 
 def in_reading_order(records: DataFrame) -> DataFrame:
@@ -134,7 +140,8 @@ def _as_records(fields: DataFrame) -> DataFrame:
 
 
 def _typed(records: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
-    return records.withColumns({name: read_field(column_named(name), types[name]) for name in records.columns if name in types})
+    values = {name: read_field(column_named(name), types[name]) for name in records.columns if name in types}
+    return records.withColumns(values)
 
 
 def _source() -> Column:

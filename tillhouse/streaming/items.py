@@ -31,7 +31,9 @@ STOCK_WATCH = {
 }
 
 
-def stream_validate_items(spark: SparkSession, landing: str, source: str, output: str, every: str | None = None) -> StreamingQuery:
+def stream_validate_items(
+    spark: SparkSession, landing: str, source: str, output: str, every: str | None = None
+) -> StreamingQuery:
     """Judge each landing item alone, against the products at ``source``.
 
     Good rows go to ``valid`` in their declared types. Others go to ``quarantine`` as they were sent,
@@ -51,7 +53,9 @@ def stream_validate_items(spark: SparkSession, landing: str, source: str, output
     return publish_deliveries(items, Journal(spark, output, VALIDATED_ITEMS), sort_items, every)
 
 
-def stream_stock_alerts(spark: SparkSession, landing: str, source: str, output: str, every: str | None = None) -> StreamingQuery:
+def stream_stock_alerts(
+    spark: SparkSession, landing: str, source: str, output: str, every: str | None = None
+) -> StreamingQuery:
     """Write one alert per product, at the item that first takes its demand above its stock at ``source``.
 
     Items must land in rising ``row_id``. Running totals are kept as a table rather than as state per

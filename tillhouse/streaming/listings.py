@@ -22,4 +22,5 @@ def stream_clean_listings(spark: SparkSession, landing: str, output: str, every:
     def merge(catalogue: Journal, delivery: DataFrame) -> dict[str, DataFrame]:
         return draft_merge(catalogue, checkpoint(in_reading_order(delivery)))
 
-    return publish_deliveries(stream_csv(spark, landing, LISTING_TYPES), Journal(spark, output, CATALOGUE), merge, every)
+    records = stream_csv(spark, landing, LISTING_TYPES)
+    return publish_deliveries(records, Journal(spark, output, CATALOGUE), merge, every)

@@ -38,11 +38,13 @@ class Replay:
 
     def scattered_files(self, feed: str, archive: DataFrame) -> str:
         """Deliver the CSV files of an archive in no particular order. Returns their landing folder."""
-        return self._add(feed, partial(unpack_files, archive, subfolder=F.format_string("delivery=%d", self._by_hash("file_id"))))
+        subfolder = F.format_string("delivery=%d", self._by_hash("file_id"))
+        return self._add(feed, partial(unpack_files, archive, subfolder=subfolder))
 
     def run(self, start: Callable[[], StreamingQuery]) -> None:
         """Land each delivery of every feed and run the stream that ``start`` starts until it has taken them."""
-        concurrently(self.spark, [partial(stage, f"{self.folder}/waiting/{feed}") for feed, stage in self._staging.items()])
+        cutting = [partial(stage, f"{self.folder}/waiting/{feed}") for feed, stage in self._staging.items()]
+        concurrently(self.spark, cutting)
         for delivery in (f"delivery={number}" for number in range(self.deliveries)):
             for feed in self._staging:
                 waiting = f"{self.folder}/waiting/{feed}"
