@@ -54,6 +54,11 @@ def test_a_long_chain_is_replayed_in_pieces_that_respect_the_limit(spark, monkey
     assert max(sizes) <= 100 and len(sizes) <= 3
 
 
+def test_planning_keeps_up_over_many_passes(spark):
+    overlapping = [(batch, "order", key, 1, 1) for batch in range(12) for key in (batch, batch + 1)]
+    assert_admits_one_by_one(spark, overlapping, replay_limit=0)
+
+
 def test_a_batch_larger_than_the_limit_is_settled_without_replay(spark):
     claims = [(batch, "item", key, 1, 1) for batch in (1, 2, 3) for key in range(40)]
     assert_admits_one_by_one(spark, [*claims, bad_row(1)], replay_limit=10)

@@ -59,6 +59,13 @@ def test_totals_before_carry_across_the_slices_of_a_hot_group(spark, keys):
     assert_same_rows(totals.select("turn", "total", "best"), expected)
 
 
+def test_totals_over_as_many_slices_as_on_a_large_cluster_can_be_filtered(spark):
+    rows = spark.range(90_000).selectExpr("id", "id % 3 AS team")
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        totals = ordering.totals_before(rows, ["team"], ["id"], {"earlier": F.lit(1)})
+    assert totals.where("team = 1 AND earlier = id DIV 3").count() == 30_000
+
+
 @pytest.mark.parametrize("few_values", [0, 100])
 @pytest.mark.parametrize("values", [[1, 2, 4, 10], [5, 5, 1], [1, 1, 9, 9], [3.3], []])
 def test_the_median_is_exact_by_either_way(spark, values, few_values):

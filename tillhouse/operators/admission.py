@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import totals_before
-from tillhouse.workspace import checkpoint
+from tillhouse.workspace import checkpoint, materialize
 
 # The most claims that are ever given to one task.
 REPLAY_LIMIT = 250_000
@@ -106,7 +106,7 @@ def _bounded(claims: DataFrame) -> DataFrame:
         "gone": _units_if("only_doubt AND units = 1"),
     }
     undecided = totals_before(claims, THING, TURN, before).where("NOT accepted")
-    return checkpoint(
+    return materialize(
         undecided.withColumn("free", F.expr("free - taken")).selectExpr(
             *_CLAIM,
             "IF(units > 0, free - asked >= units, free - gone <= 0) AS must_hold",

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.workspace import checkpoint
+from tillhouse.workspace import checkpoint, materialize
 
 # Once the graph has been counted at no more than this many edges, one task finishes it.
 LAST_EDGES = 200_000
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> Data
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -127,7 +127,8 @@ def _slice(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Column]:
     for level in reversed(range(len(cuts).bit_length())):
         pivot = at_slice(cuts[2**level - 1 :: 2 ** (level + 1)])
         sliced = sliced.withColumn("_slice", doubled + F.when(pivot <= place, 1).otherwise(0))
-    return sliced.drop("_place"), at_slice(cuts)
+    # No filter is pushed past a generator. One pushed through the levels would double in size at each.
+    return sliced.withColumn("_slice", F.explode(F.array("_slice"))).drop("_place"), at_slice(cuts)
 
 
 def _sample_cuts(places: DataFrame) -> list[str]:

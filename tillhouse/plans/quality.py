@@ -14,13 +14,13 @@ from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, T
 from tillhouse.sources.tables import read_feeds, read_incoming, read_shop, read_stored
 from tillhouse.workspace import scratch_folder
 
-_QUARANTINE_FLAGS = (*constraints.ROW_RULES, constraints.TAKEN_KEY, "taken_email", constraints.ORPHAN)
+_RULES = (*constraints.ROW_RULES, constraints.TAKEN_KEY, "taken_email", constraints.ORPHAN)
 
 
 def quarantine_incoming_rows(spark: SparkSession, location: str) -> DataFrame:
     """Split all incoming rows into passed rows and a quarantine, and flag the rules each quarantined row broke."""
     quarantines = loading.quarantine_incoming_rows(spark, location, scratch_folder(spark, "quarantine"))
-    flags = [f"array_contains(reasons.rule, '{rule}') AS {rule}" for rule in _QUARANTINE_FLAGS]
+    flags = [f"array_contains(reasons.rule, '{rule}') AS {rule}" for rule in _RULES]
     return union_all(
         rows.selectExpr(f"'{table.name}' AS table_name", "row_id", *flags) for table, rows in quarantines.items()
     )
@@ -95,9 +95,15 @@ def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
 
 
 def audit_stored_tables(spark: SparkSession, location: str) -> DataFrame:
-    """The stored rows that break a declared rule. Tables exported one at a time can lack parents, for one."""
-    violations = constraints.audit_stored(read_shop(spark, location))
-    return violations.selectExpr("table_name", "row_id AS key_value", "rule", "column_name")
+    """How often each stored table breaks each kind of rule. Tables exported one at a time can lack parents."""
+    shop = read_shop(spark, location)
+    checked = union_all(rows.select(F.lit(table.name).alias("table_name")) for table, rows in shop.items())
+    counts = [F.count_if(F.col("rule") == rule).alias(rule) for rule in _RULES if rule != constraints.BAD_TYPE]
+    return (
+        checked.unionByName(constraints.audit_stored(shop), allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(F.count_if(F.isnull("rule")).alias("row_count"), *counts)
+    )
 
 
 def key_profile(spark: SparkSession, location: str) -> DataFrame:

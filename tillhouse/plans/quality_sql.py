@@ -3,6 +3,8 @@
 The rules are written out again here rather than taken from ``schema``, so that a slip there shows up.
 """
 
+from collections.abc import Iterable
+
 
 def _read(text: str, form: str, as_type: str) -> str:
     return f"IF(regexp_full_match({text}, ' *({form}) *'), try_cast(trim({text}, ' ') AS {as_type}), NULL)"
@@ -24,7 +26,7 @@ def _or_default(column: str, default: str) -> str:
     return f"IF({column} = 'DEFAULT', '{default}', {column})"
 
 
-def _union(selects) -> str:
+def _union(selects: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(selects)
 
 
@@ -176,37 +178,29 @@ FROM (
 ) GROUP BY ALL
 """
 
-_STORED_RULES = [
-    *(
-        (table, "null_value", name, f"{name} IS NULL")
-        for table, key in _KEYS.items()
-        for name in (key, *_REQUIRED[table])
-    ),
-    *(
-        (table, "too_long", name, f"length({name}) > {longest}")
-        for table, limits in _LONGEST.items()
-        for name, longest in limits.items()
-    ),
-    *(
-        (table, "failed_check", name, f"NOT ({_READINGS[table][name] if name == 'status' else name} {check})")
-        for table, checks in _CHECKS.items()
-        for name, check in checks.items()
-    ),
-    *((table, "taken_key", key, f"count({key}) OVER (PARTITION BY {key}) > 1") for table, key in _KEYS.items()),
-    ("customers", "taken_email", "email", "count(email) OVER (PARTITION BY lower(strip_accents(email))) > 1"),
-    *(
-        (table, "orphan", _KEYS[parent], f"{_KEYS[parent]} NOT IN (SELECT {_KEYS[parent]} FROM shop_{parent})")
-        for table, parents in _PARENTS.items()
-        for parent in parents
-    ),
-]
-
-AUDIT_STORED_TABLES = _union(
-    f"""
-    SELECT '{table}' AS table_name, {_KEYS[table]} AS key_value, '{rule}' AS rule, '{column}' AS column_name
-    FROM (SELECT *, {broken_if} AS broken FROM shop_{table}) WHERE broken"""
-    for table, rule, column, broken_if in _STORED_RULES
-)
+
+def _audit(table: str) -> str:
+    def counted(conditions: Iterable[str]) -> str:
+        return " + ".join(f"count(*) FILTER ({condition})" for condition in conditions) or "0::BIGINT"
+
+    email = "lower(strip_accents(email))" if table == "customers" else "NULL"
+    respelled = f"REPLACE ({_READINGS['orders']['status']} AS status)" if table == "orders" else ""
+    parent_keys = {_KEYS[parent]: f"SELECT {_KEYS[parent]} FROM shop_{parent}" for parent in _PARENTS.get(table, ())}
+    return f"""
+    SELECT '{table}' AS table_name, count(*) AS row_count,
+        {counted(f"{name} IS NULL" for name in (_KEYS[table], *_REQUIRED[table]))} AS null_value,
+        {counted(f"length({name}) > {longest}" for name, longest in _LONGEST.get(table, {}).items())} AS too_long,
+        {counted(f"NOT ({name} {check})" for name, check in _CHECKS.get(table, {}).items())} AS failed_check,
+        count(*) FILTER (key_copies > 1) AS taken_key, count(*) FILTER (email_copies > 1) AS taken_email,
+        {counted(f"{name} NOT IN ({keys})" for name, keys in parent_keys.items())} AS orphan
+    FROM (
+        SELECT * {respelled}, count(*) OVER (PARTITION BY {_KEYS[table]}) AS key_copies,
+            count({email}) OVER (PARTITION BY {email}) AS email_copies
+        FROM shop_{table}
+    )"""
+
+
+AUDIT_STORED_TABLES = _union(map(_audit, _KEYS))
 
 KEY_PROFILE = _union(
     f"""

@@ -46,13 +46,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table in files of a good size.
+    """Like ``checkpoint``, but as a Parquet table, so that Spark knows its true size and can prune columns.
 
-    That costs more to write. In return later steps read only the columns they need, and Spark knows
-    the true size when it chooses how to join.
+    Every loop needs this once per pass. A checkpoint keeps the estimated size of its plan, which each
+    join multiplies, and after a few passes that number has so many digits that planning stalls.
     """
     table = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.hint("rebalance").write.parquet(table)
+    rows.write.parquet(table)
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
