@@ -40,6 +40,12 @@ def empty(tmp_path_factory) -> str:
     return write_location(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def thin_slices(monkeypatch) -> None:
+    """Have running totals cut even a few rows into slices, as they do with many."""
+    monkeypatch.setattr("tillhouse.operators.ordering.UNSLICED_ROWS", 0)
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def location(request) -> str:
     return request.getfixturevalue(request.param)

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
 from tillhouse.operators import admission
@@ -22,8 +23,8 @@ def failing_one_by_one(claims):
 
 def failed_claims(spark, claims, replay_limit):
     rows = frame(spark, CLAIMS, claims).selectExpr("*", "0 AS phase", "'' AS text", "0 AS origin")
-    supplies = rows.select(*admission.THING, "free").distinct()
-    failed = admission.failed_claims(rows.drop("free"), supplies, replay_limit)
+    stock = rows.where("resource = 'stock'").select(*admission.THING, "free").distinct()
+    failed = admission.failed_claims(rows.withColumn("free", F.lit(1)), stock, replay_limit)
     return failed.select("batch_id", "resource", "key", "free", "units")
 
 
@@ -36,7 +37,7 @@ def bad_row(batch):
 
 
 @pytest.mark.parametrize("replay_limit", [0, 25, 10_000])
-def test_competing_batches_end_as_if_applied_in_order(spark, replay_limit):
+def test_competing_batches_end_as_if_applied_in_order(spark, thin_slices, replay_limit):
     draw = random.Random(replay_limit)
     claims = []
     for batch in range(80):

@@ -75,6 +75,13 @@ def test_saved_rows_survive_in_order_and_replace_earlier_ones(spark, tmp_path):
     assert len(parts) > 1 and texts == [text for _, text, _ in rows]
 
 
+def test_a_folder_that_holds_other_files_is_never_replaced(spark, tmp_path):
+    folder = write_files(tmp_path, {"notes.txt": "keep"})
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        csv_files.write_csv(frame(spark, "row_ord bigint, text string", [(0, "new")]), folder)
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_an_archive_is_unpacked_byte_for_byte_whatever_its_names(spark, tmp_path):
     folder = tmp_path / "with space"
     unpack_files(frame(spark, ARCHIVE, [(1, "../up.csv", "a\r\n₹"), (2, "../up.csv", "a\n")]), str(folder))

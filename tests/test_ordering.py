@@ -37,7 +37,7 @@ def test_head_and_tail_overlap_in_a_short_table(spark):
 
 
 @pytest.mark.parametrize("keys", [["team"], []])
-def test_totals_before_carry_across_the_slices_of_a_hot_group(spark, keys):
+def test_totals_before_carry_across_the_slices_of_a_hot_group(spark, thin_slices, keys):
     draw, start = random.Random(3), datetime(2025, 1, 1, tzinfo=timezone.utc)
     rows = [
         (
@@ -59,7 +59,7 @@ def test_totals_before_carry_across_the_slices_of_a_hot_group(spark, keys):
     assert_same_rows(totals.select("turn", "total", "best"), expected)
 
 
-def test_totals_over_as_many_slices_as_on_a_large_cluster_can_be_filtered(spark):
+def test_totals_over_as_many_slices_as_on_a_large_cluster_can_be_filtered(spark, thin_slices):
     rows = spark.range(90_000).selectExpr("id", "id % 3 AS team")
     with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
         totals = ordering.totals_before(rows, ["team"], ["id"], {"earlier": F.lit(1)})

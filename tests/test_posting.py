@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tests.one_by_one import Database
-from tests.support import assert_same_rows, file_contents, write_location
+from tests.support import assert_same_rows, file_contents, frame, write_location
 from tillhouse.jobs import posting
 from tillhouse.operators.posting import post_transactions
 from tillhouse.plans import streams, writes
@@ -104,6 +104,25 @@ def test_reasons_are_counted_once_per_transaction(spark, small_shop):
     )
 
 
+def test_an_unknown_product_is_an_orphan_and_a_bad_row_is_named(spark, small_shop):
+    items = [(5, 1, LATE_EVENING, 1, 10, 99, "4", "40", None), (6, 1, LATE_EVENING, 2, 10, 7, "many", None, None)]
+    orders = frame(spark, ORDERS.incoming_schema, [order(1, 10)])
+    posted = post_transactions(read_shop(spark, small_shop), orders, frame(spark, ORDER_ITEMS.incoming_schema, items))
+    assert_same_rows(
+        posted.rejections,
+        [
+            ("order_items", 1, None, "orphan", "product_id", "99"),
+            ("order_items", 1, 6, "bad_type", "quantity", "many"),
+            ("order_items", 1, 6, "null_value", "unit_price", None),
+        ],
+    )
+
+
+def test_posting_in_no_steps_is_an_error_and_not_a_silent_success(spark, small_shop, tmp_path):
+    with pytest.raises(ValueError, match="0 ranges"):
+        posting.post_orders(spark, small_shop, str(tmp_path / "books"), steps=0)
+
+
 def test_large_deliveries_are_posted_without_a_broadcast_to_the_same_effect(spark, small_shop, monkeypatch):
     monkeypatch.setattr("tillhouse.streaming.posting.SMALL_DELIVERY", 0)
     posted = streams.stream_post_orders(spark, small_shop)

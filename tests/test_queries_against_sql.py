@@ -26,8 +26,17 @@ WITHOUT_SQL = {
 WITH_SQL = [name for name, query in QUERIES.items() if name not in WITHOUT_SQL and query.__module__ != models.__name__]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, location, name):
+def assert_query_matches_its_sql(spark, name, location):
     query = QUERIES[name]
     sql = getattr(import_module(f"{query.__module__}_sql"), name.upper())
     assert_matches_sql(query(spark, location), sql, location)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(spark, location, name):
+    assert_query_matches_its_sql(spark, name, location)
+
+
+@pytest.mark.parametrize("name", ["customer_order_history", "listing_category_summary", "stream_stock_alerts"])
+def test_slicing_the_running_totals_changes_no_result(spark, awkward, thin_slices, name):
+    assert_query_matches_its_sql(spark, name, awkward)

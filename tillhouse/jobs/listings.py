@@ -16,7 +16,7 @@ from tillhouse.operators.ordering import head_and_tail_rows
 from tillhouse.operators.profiling import describe_text, null_counts
 from tillhouse.schema import LISTING_TYPES
 from tillhouse.sources.csv_files import SOURCE, read_saved_csv, scan_csv, write_csv
-from tillhouse.sources.folders import require_apart
+from tillhouse.sources.folders import replacing_output, require_apart
 from tillhouse.sources.tables import write_tables
 from tillhouse.workspace import checkpoint, concurrently
 
@@ -52,7 +52,8 @@ def clean_listings_csv(
     _, report = concurrently(spark, [save, measure])
 
     log.info("Cleaned %s: %s", source, report)
-    one_row(spark).select(F.lit(json.dumps(asdict(report)))).write.mode("overwrite").text(f"{output}/report")
+    as_json, folder = one_row(spark).select(F.lit(json.dumps(asdict(report)))), f"{output}/report"
+    replacing_output(as_json, folder).text(folder)
     return report
 
 
@@ -64,13 +65,16 @@ def read_cleaned_csv(spark: SparkSession, output: str) -> DataFrame:
 def explore_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Look at a folder of CSV files before cleaning, taking nothing about them for granted.
 
-    Writes ``sample``, the first and last five records, and ``columns``, which is returned: the shape,
-    and each column's implied type and gaps.
+    Writes and logs ``sample``, the first and last five records. Writes and returns ``columns``: the
+    shape, and each column's implied type and gaps.
     """
     require_apart(spark, source, output)
     records = scan_csv(spark, source, {})
     findings = {"columns": describe_text(records.drop(SOURCE)), "sample": head_and_tail_rows(records, order=SOURCE)}
-    return write_tables(findings, output)["columns"]
+    written = write_tables(findings, output)
+    for record in written["sample"].drop(SOURCE).collect():
+        log.info("%s", record)
+    return written["columns"]
 
 
 def _measure(raw: DataFrame, filled: DataFrame, cleaned: DataFrame) -> CleaningReport:

@@ -10,6 +10,8 @@ product has so much stock. Their rows state what they want of these things as *c
 ``units``
     how much of it the row takes; a batch's claims on one thing add up. A batch that takes 0 needs
     the thing to be used up already, the way an item needs its order's key to be taken.
+``free``
+    how many units of it there are at the start, unless the supplies say otherwise.
 ``origin``
     anything that tells the caller where the claim came from.
 
@@ -47,8 +49,8 @@ _CLAIM = [*TURN, *THING, "units", "origin", "free"]
 def failed_claims(claims: DataFrame, supplies: DataFrame, replay_limit: int = REPLAY_LIMIT) -> DataFrame:
     """The claims that do not hold at their turn: one row per batch and thing, with the lowest ``origin``.
 
-    ``supplies`` says, once per thing, how many units are ``free`` at the start; of any other there is one.
-    All claims of a rejected batch are judged, so that it can be told all its reasons.
+    ``supplies`` has at most one row per thing, with what stored rows have left ``free`` of it. All
+    claims of a rejected batch are judged, so that it can be told all its reasons.
     """
     contested = checkpoint(_contested(claims, supplies))
     if contested.count() <= replay_limit:
@@ -61,16 +63,17 @@ def failed_claims(claims: DataFrame, supplies: DataFrame, replay_limit: int = RE
 def _contested(claims: DataFrame, supplies: DataFrame) -> DataFrame:
     """The claims on things that could run out, or that a batch needs another batch to take."""
     things = claims.groupBy(*THING).agg(
+        F.expr("min(free) AS if_unlisted"),
         F.expr("sum(units) AS asked"),
         F.expr("min(units) = 0 AS needed"),
         F.expr("min(phase) < max(phase) OR min(batch_id) < max(batch_id) AS shared"),
     )
     contested = (
         things.join(supplies, THING, "left")
-        .withColumn("free", F.expr("coalesce(free, 1L)"))
+        .withColumn("free", F.expr("coalesce(free, if_unlisted)"))
         .where("asked > greatest(free, 0) OR (needed AND free > 0 AND (asked = 0 OR shared))")
     )
-    by_batch = lookup(claims, contested, THING).groupBy(*TURN, *THING, "free")
+    by_batch = lookup(claims.drop("free"), contested, THING).groupBy(*TURN, *THING, "free")
     return by_batch.agg(F.expr("sum(units) AS units"), F.expr("min(origin) AS origin"))
 
 

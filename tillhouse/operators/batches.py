@@ -1,8 +1,8 @@
 """Judging whole batches of rows by the declared rules, as if they were inserted one by one.
 
 Every rule becomes a claim for ``admission``. A key or an email takes the one unit there is of it, a
-foreign key needs its parent's key to be taken, and a row that breaks a row rule asks for two units of
-itself, which can never hold.
+foreign key needs its parent's key to be taken, and a row that breaks a row rule asks for something of
+which there is none.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ from tillhouse.workspace import checkpoint, materialize
 
 
 class Resource(NamedTuple):
-    """The values of one column of a table. ``free`` is SQL for the units that a stored row leaves of its value."""
+    """The values of one column of a table, and SQL for how many units of a value are free at the start."""
 
     table: Table
     field: Field
-    free: str = "0"
+    free_if_stored: str = "0L"
+    free_otherwise: str = "1L"
 
 
 class Demand(NamedTuple):
@@ -95,7 +96,7 @@ def count_by_batch(counted: dict[str, list[DataFrame]]) -> DataFrame:
 
 def _declared_demands(table: Table) -> Iterator[Demand]:
     for rule in constraints.row_rules(table):
-        yield Demand(rule.name, table, table[rule.column], None, units=f"IF({rule.broken_if}, 2, NULL)")
+        yield Demand(rule.name, table, table[rule.column], None, units=f"IF({rule.broken_if}, 1, NULL)")
     for field in table.unique_fields:
         yield Demand(constraints.taken_rule(table, field), table, field, Resource(table, field), units="1")
     for field in table.foreign_keys:
@@ -110,16 +111,17 @@ def _claims(rows: DataFrame, table: Table, demands: list[Demand], resources: lis
             thing = _thing(demand.field, resources.index(demand.resource))
         else:
             thing = ["row_id", f"coalesce(string(sent.{demand.field.name}), '')", str(len(resources) + origin)]
-        return ", ".join([*thing, demand.units, str(origin)])
+        free = demand.resource.free_otherwise if demand.resource else "0L"
+        return ", ".join([*thing, demand.units, free, str(origin)])
 
     own = [claim(origin, demand) for origin, demand in enumerate(demands) if demand.table is table]
     compared = rows.withColumns({field.name: constraints.identity(field) for field in table.unique_fields})
-    stacked = f"stack({len(own)}, {', '.join(own)}) AS (key, text, resource, units, origin)"
+    stacked = f"stack({len(own)}, {', '.join(own)}) AS (key, text, resource, units, free, origin)"
     return compared.selectExpr("batch_id", stacked).dropna(subset=["units", "key", "text"])
 
 
 def _supplies(stored: Shop, resource: Resource, number: int) -> DataFrame:
-    table, field, free = resource
+    table, field, free, _ = resource
     compared = stored[table].withColumn(field.name, constraints.identity(field))
     supplies = compared.selectExpr(*_thing(field, number), free).toDF(*THING, "free")
     # Stored keys are known to be unique, but no other stored value has ever been judged.

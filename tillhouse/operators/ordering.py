@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,8 @@ from tillhouse.workspace import checkpoint, shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 50_000
+# Slicing no more rows than this would cost more than it balances.
+UNSLICED_ROWS = 10_000
 
 # ``monotonically_increasing_id`` keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
@@ -22,6 +24,9 @@ _EXACT_TIMESTAMPS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# By name: an aggregate function that can also combine its own results, and the value it is applied to.
+Measures = Mapping[str, tuple[Callable[..., Column], Column]]
+
 
 def head_rows(rows: DataFrame, n: int = 5, order: str = "row_ord") -> DataFrame:
     """The first ``n`` rows."""
@@ -66,6 +71,8 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, start
 
 def range_number(rows: DataFrame, column: str, ranges: int) -> Column:
     """Which of a few rising ranges of ``column``, with about as many rows in each, a row lies in; from 0."""
+    if ranges < 1:
+        raise ValueError(f"Rows cannot be cut into {ranges} ranges.")
     shares = [boundary / ranges for boundary in range(1, ranges)]
     bounds = rows.agg(F.percentile_approx(column, shares)).first()[0] if shares else None
     return sum(((F.col(column) > bound).cast("int") for bound in bounds or []), F.lit(0))
@@ -88,41 +95,42 @@ def totals_before(
     """
     measures = {name: (F.sum, value) for name, value in sums.items()}
     measures |= {name: (F.max, value) for name, value in (maxima or {}).items()}
-    group = F.struct(*keys, F.lit(0))
-    sliced, closing_cut = _slice(rows, [*keys, *order])
-
-    # Only a slice's last group can run on into the next, so this has one row per slice.
-    last_group = F.when(closing_cut.isNotNull(), F.struct(*(closing_cut[key].alias(key) for key in keys), F.lit(0)))
-    subtotals = sliced.groupBy("_slice").agg(
-        *(combine(F.when(group == last_group, value)).alias(name) for name, (combine, value) in measures.items())
-    )
-    slices_so_far = Window.partitionBy("_group").orderBy("_slice")
-    carried = subtotals.withColumn("_group", last_group).select(
-        "_group",
-        F.expr("_slice + 1 AS _into"),
-        *(combine(name).over(slices_so_far).alias(name) for name, (combine, _) in measures.items()),
-    )
+    if cuts := _sample_cuts(rows, [*keys, *order]):
+        sliced = _with_carried_totals(*_slice(rows, [*keys, *order], cuts), keys, measures)
+        carried = {name: F.col(name) for name in measures}
+    else:
+        sliced, carried = rows.withColumn("_slice", F.lit(0)), dict.fromkeys(measures, F.lit(None))
 
     earlier = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    totals = {name: F.zeroifnull(name) + F.zeroifnull(F.sum(value).over(earlier)) for name, value in sums.items()}
-    totals |= {name: F.greatest(name, F.max(value).over(earlier)) for name, value in (maxima or {}).items()}
-    continued = sliced.join(F.broadcast(carried), F.expr("_slice = _into") & (group == F.col("_group")), "left")
-    return continued.withColumns(totals).drop("_slice", "_group", "_into")
+    in_slice = {name: combine(value).over(earlier) for name, (combine, value) in measures.items()}
+    totals = {name: F.zeroifnull(in_slice[name]) + F.zeroifnull(carried[name]) for name in sums}
+    totals |= {name: F.greatest(in_slice[name], carried[name]) for name in maxima or {}}
+    return sliced.withColumns(totals).drop("_slice")
+
+
+def _sample_cuts(rows: DataFrame, order: Sequence[str]) -> list[str]:
+    """The ``order`` columns of at most ``MAX_SLICES`` random rows, sorted and written as JSON."""
+    size = rows.count()
+    if size <= UNSLICED_ROWS:
+        return []
+    wanted = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES // 2, size)
+    sample = rows.select(F.struct(*order).alias("cut")).sample(wanted / size, seed=0).limit(MAX_SLICES)
+    in_order = sample.selectExpr("sort_array(collect_set(cut)) AS cuts").selectExpr("explode(cuts) AS cut")
+    return [cut for (cut,) in in_order.select(F.to_json("cut", _EXACT_TIMESTAMPS)).collect()]
 
 
-def _slice(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Column]:
-    """Add ``_slice``, the number of sampled cuts at or below a row in ``order``. Also gives the cut above it.
+def _slice(rows: DataFrame, order: Sequence[str], cuts: list[str]) -> tuple[DataFrame, Column]:
+    """Add ``_slice``, the number of cuts at or below a row in ``order``. Also gives the cut above it.
 
     The binary search is unrolled into one projection per level, which keeps it in generated code.
     """
     place_type = rows.select(*order).schema.toNullable()
-    sliced = rows.withColumns({"_place": F.struct(*order).cast(place_type), "_slice": F.lit(0)})
-    cuts = _sample_cuts(sliced.select("_place"))
 
     def at_slice(some_cuts: list[str]) -> Column:
         constant = F.from_json(F.lit(f"[{','.join(some_cuts)}]"), ArrayType(place_type), _EXACT_TIMESTAMPS)
         return F.get(constant, "_slice")
 
+    sliced = rows.withColumns({"_place": F.struct(*order).cast(place_type), "_slice": F.lit(0)})
     doubled, place = F.expr("2 * _slice"), F.col("_place")
     for level in reversed(range(len(cuts).bit_length())):
         pivot = at_slice(cuts[2**level - 1 :: 2 ** (level + 1)])
@@ -131,9 +139,19 @@ def _slice(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Column]:
     return sliced.withColumn("_slice", F.explode(F.array("_slice"))).drop("_place"), at_slice(cuts)
 
 
-def _sample_cuts(places: DataFrame) -> list[str]:
-    """At most ``MAX_SLICES`` random places, sorted and written as JSON."""
-    wanted = min(SLICES_PER_PARTITION * shuffle_partitions(places.sparkSession), MAX_SLICES // 2)
-    sample = places.sample(min(1.0, wanted / max(places.count(), 1)), seed=0).limit(MAX_SLICES)
-    in_order = sample.selectExpr("sort_array(collect_set(_place)) AS cuts").selectExpr("explode(cuts) AS cut")
-    return [cut for (cut,) in in_order.select(F.to_json("cut", _EXACT_TIMESTAMPS)).collect()]
+def _with_carried_totals(sliced: DataFrame, closing_cut: Column, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """Add each measure over the rows that a row's group has in earlier slices; null if there are none."""
+    group = F.struct(*keys, F.lit(0))
+    last_group = F.when(closing_cut.isNotNull(), F.struct(*(closing_cut[key].alias(key) for key in keys), F.lit(0)))
+    # Only a slice's last group can run on into the next, so what is broadcast has one row per slice.
+    subtotals = sliced.groupBy("_slice").agg(
+        *(combine(F.when(group == last_group, value)).alias(name) for name, (combine, value) in measures.items())
+    )
+    slices_so_far = Window.partitionBy("_group").orderBy("_slice")
+    carried = subtotals.withColumn("_group", last_group).select(
+        "_group",
+        F.expr("_slice + 1 AS _into"),
+        *(combine(name).over(slices_so_far).alias(name) for name, (combine, _) in measures.items()),
+    )
+    continues = F.expr("_slice = _into") & (group == F.col("_group"))
+    return sliced.join(F.broadcast(carried), continues, "left").drop("_group", "_into")

@@ -28,7 +28,8 @@ STOCK_DEMAND = Demand(
     rule="short_stock",
     table=ORDER_ITEMS,
     field=ORDER_ITEMS["product_id"],
-    resource=Resource(PRODUCTS, PRODUCTS.key, free="stock_qty"),
+    # An unknown product is reported as an orphan, and not as short of stock too.
+    resource=Resource(PRODUCTS, PRODUCTS.key, free_if_stored="stock_qty", free_otherwise=f"{2**63 - 1}L"),
     units="IF(quantity > 0, quantity, NULL)",
 )
 

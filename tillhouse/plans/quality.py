@@ -97,12 +97,14 @@ def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
 def audit_stored_tables(spark: SparkSession, location: str) -> DataFrame:
     """How often each stored table breaks each kind of rule. Tables exported one at a time can lack parents."""
     shop = read_shop(spark, location)
-    checked = union_all(rows.select(F.lit(table.name).alias("table_name")) for table, rows in shop.items())
+    sizes = union_all(
+        rows.selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count") for table, rows in shop.items()
+    )
     counts = [F.count_if(F.col("rule") == rule).alias(rule) for rule in _RULES if rule != constraints.BAD_TYPE]
     return (
-        checked.unionByName(constraints.audit_stored(shop), allowMissingColumns=True)
+        sizes.unionByName(constraints.audit_stored(shop), allowMissingColumns=True)
         .groupBy("table_name")
-        .agg(F.count_if(F.isnull("rule")).alias("row_count"), *counts)
+        .agg(F.max("row_count").alias("row_count"), *counts)
     )
 
 

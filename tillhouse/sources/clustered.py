@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schema import CUSTOMERS, ORDERS, Table
+from tillhouse.sources.folders import replacing_output
 
 _FOLDER_NAME_LENGTH = 60
 
@@ -37,8 +38,8 @@ def write_clustered(rows: DataFrame, path: str, layout: Layout) -> None:
     """
     order = [layout.folder_column, layout.outer, layout.inner, layout.table.key.name]
     filed = rows.withColumn(layout.folder_column, _folder_name(F.col(layout.outer)))
-    writer = filed.repartitionByRange(*order).sortWithinPartitions(*order).write
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(layout.folder_column).parquet(path)
+    clustered = filed.repartitionByRange(*order).sortWithinPartitions(*order)
+    replacing_output(clustered, path).partitionBy(layout.folder_column).parquet(path)
 
 
 def read_clustered(spark: SparkSession, path: str, layout: Layout, outer_value: str | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from tillhouse.functions.parsing import read_field
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.profiling import implied_types
 from tillhouse.schema import struct_of
+from tillhouse.sources.folders import replacing_output
 from tillhouse.workspace import shuffle_partitions
 
 # Fields that stand for a missing value, quoted or not.
@@ -118,7 +119,7 @@ def write_csv(rows: DataFrame, folder: str, order: str = "row_ord") -> None:
         ordered = rows.orderBy(order)
     else:
         ordered = rows.repartitionByRange(_MAX_PART_FILES, order).sortWithinPartitions(order)
-    ordered.drop(order).write.mode("overwrite").options(**_SAVED_DIALECT, maxRecordsPerFile=0).csv(folder)
+    replacing_output(ordered.drop(order), folder).options(**_SAVED_DIALECT, maxRecordsPerFile=0).csv(folder)
 
 
 def read_saved_csv(spark: SparkSession, folder: str, types: Mapping[str, DataType]) -> DataFrame:

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# Part files, markers and partition folders.
+_WRITTEN_BY_SPARK = re.compile(r"\.?part-|\.?_|\.spark-staging-|\w+=")
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -52,6 +57,13 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"The output location {output} must not contain the input {source}.")
 
 
+def replacing_output(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces ``folder``, provided that it holds nothing but what such a writer leaves."""
+    if foreign := [name for name in names_in(rows.sparkSession, folder) if not _WRITTEN_BY_SPARK.match(name)]:
+        raise FileExistsError(f"Not replacing {folder}: {foreign[0]} in it is no earlier output.")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def _open(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -54,7 +54,8 @@ class Journal:
         concurrently(self.spark, [partial(self._write, table, rows) for table, rows in changes.items()])
 
     def _write(self, table: str, rows: DataFrame) -> None:
-        rows.to(self.schemas[table]).write.mode("overwrite").parquet(f"{self.location}/{table}/step={len(self.labels)}")
+        folder = f"{self.location}/{table}/step={len(self.labels)}"
+        folders.replacing_output(rows.to(self.schemas[table]), folder).parquet(folder)
 
     def _folders(self, table: str) -> list[str]:
         published = {f"step={step}" for step in range(len(self.labels))}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, LongType, StructType
 
 from tillhouse.schema import LISTING_TYPES, TABLES, Shop, Table, struct_of
+from tillhouse.sources.folders import replacing_output
 from tillhouse.workspace import concurrently
 
 
@@ -21,7 +22,8 @@ def scan_table(spark: SparkSession, location: str, name: str, schema: StructType
 
 def write_table(rows: DataFrame, location: str, name: str) -> DataFrame:
     """Write a table in place of an earlier one of that name, and return a scan of what was written."""
-    rows.write.mode("overwrite").parquet(f"{location}/{name}.parquet")
+    path = f"{location}/{name}.parquet"
+    replacing_output(rows, path).parquet(path)
     return scan_table(rows.sparkSession, location, name, rows.schema)
 
 
