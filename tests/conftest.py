@@ -1,4 +1,5 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from tests import awkward_shop
 from tests.support import write_location
 from tillhouse.session import build_session
+from tillhouse.workspace import concurrently
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +48,7 @@ def thin_slices(monkeypatch) -> None:
     monkeypatch.setattr("tillhouse.operators.ordering.UNSLICED_ROWS", 0)
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def location(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def on_every_shop(spark, sample, awkward, empty):
+    """Runs a check of one location on the ordinary, the awkward and the empty shop, side by side."""
+    return lambda check: concurrently(spark, [partial(check, location) for location in (sample, awkward, empty)])

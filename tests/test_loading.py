@@ -20,8 +20,11 @@ def new_customer(row_id, batch_id, customer_id, email, join_date="2025-04-01"):
     return row_id, batch_id, NOON, customer_id, "First", "Last", email, "City", "State", join_date, "DEFAULT"
 
 
-def test_batches_are_accepted_as_if_loaded_one_by_one(spark, location):
-    assert_same_rows(writes.load_shop_database(spark, location), Database(location).load())
+def test_batches_are_accepted_as_if_loaded_one_by_one(spark, on_every_shop):
+    def check(location):
+        assert_same_rows(writes.load_shop_database(spark, location), Database(location).load())
+
+    on_every_shop(check)
 
 
 def test_loading_writes_the_tables_and_a_reason_for_every_rejection(spark, awkward, tmp_path):
@@ -37,11 +40,14 @@ def test_loading_writes_the_tables_and_a_reason_for_every_rejection(spark, awkwa
     assert file_contents(awkward) == before
 
 
-def test_appended_customers_equal_those_of_inserting_one_by_one(spark, location):
-    model = Database(location)
-    model.load()
-    rows = [row | {"batch_id": None} for row in model.stored["customers"]] + model.added["customers"]
-    assert_same_rows(writes.append_validated(spark, location), [row.values() for row in rows])
+def test_appended_customers_equal_those_of_inserting_one_by_one(spark, on_every_shop):
+    def check(location):
+        model = Database(location)
+        model.load()
+        rows = [row | {"batch_id": None} for row in model.stored["customers"]] + model.added["customers"]
+        assert_same_rows(writes.append_validated(spark, location), [row.values() for row in rows])
+
+    on_every_shop(check)
 
 
 def test_appending_the_same_batches_again_adds_nothing(spark, awkward, tmp_path):

@@ -50,10 +50,13 @@ def sets_by_intersection(pairs):
     return list(grow([], sorted(orders_of.items())))
 
 
-def test_duplicate_groups_equal_flooding_the_links(spark, location):
-    assert_same_rows(
-        listings.listing_duplicate_groups(spark, location), groups_by_flooding(table_rows(location, "listings"))
-    )
+def test_duplicate_groups_equal_flooding_the_links(spark, on_every_shop):
+    def check(location):
+        assert_same_rows(
+            listings.listing_duplicate_groups(spark, location), groups_by_flooding(table_rows(location, "listings"))
+        )
+
+    on_every_shop(check)
 
 
 @pytest.mark.parametrize("last_edges", [0, 60])
@@ -70,9 +73,12 @@ def test_contraction_follows_long_chains_and_large_stars(spark, last_edges):
     assert_same_rows(listing_duplicate_groups(table, last_edges), expected)
 
 
-def test_product_sets_equal_intersecting_the_baskets(spark, location):
-    pairs = [(row["order_id"], row["product_id"]) for row in table_rows(location, "shop_order_items")]
-    assert_same_rows(analytics.products_bought_together(spark, location), sets_by_intersection(pairs))
+def test_product_sets_equal_intersecting_the_baskets(spark, on_every_shop):
+    def check(location):
+        pairs = [(row["order_id"], row["product_id"]) for row in table_rows(location, "shop_order_items")]
+        assert_same_rows(analytics.products_bought_together(spark, location), sets_by_intersection(pairs))
+
+    on_every_shop(check)
 
 
 def test_one_order_of_nearly_every_product_counts_like_any_other(spark):
@@ -91,18 +97,21 @@ def test_sets_are_counted_exactly_over_several_parts_and_scans(spark):
     assert_same_rows(products_bought_together(table, min_baskets=80, sets_per_scan=15), expected)
 
 
-def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, location):
-    amounts = defaultdict(list)
-    for row in sorted(table_rows(location, "shop_orders"), key=lambda row: row["total_amount"]):
-        amounts[row["status"]].append(row["total_amount"])
-    quantiles = analytics.approx_order_quantiles(spark, location).collect()
+def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, on_every_shop):
+    def check(location):
+        amounts = defaultdict(list)
+        for row in sorted(table_rows(location, "shop_orders"), key=lambda row: row["total_amount"]):
+            amounts[row["status"]].append(row["total_amount"])
+        quantiles = analytics.approx_order_quantiles(spark, location).collect()
 
-    wanted = [(status, percent) for status in sorted(amounts) for percent in (25, 50, 75, 90, 99)]
-    assert sorted(row[:2] for row in quantiles) == wanted
-    for status, percent, count, amount in quantiles:
-        assert count == len(amounts[status]) and amount in amounts[status]
-        assert bisect_left(amounts[status], amount) <= (percent / 100 + 0.001) * count + 1
-        assert bisect_right(amounts[status], amount) >= (percent / 100 - 0.001) * count - 1
+        wanted = [(status, percent) for status in sorted(amounts) for percent in (25, 50, 75, 90, 99)]
+        assert sorted(row[:2] for row in quantiles) == wanted
+        for status, percent, count, amount in quantiles:
+            assert count == len(amounts[status]) and amount in amounts[status]
+            assert bisect_left(amounts[status], amount) <= (percent / 100 + 0.001) * count + 1
+            assert bisect_right(amounts[status], amount) >= (percent / 100 - 0.001) * count - 1
+
+    on_every_shop(check)
 
 
 @pytest.mark.parametrize("shop", ["large_sample", "awkward", "empty"])
@@ -118,11 +127,14 @@ def test_best_sellers_miss_nothing_and_count_closely(spark, request, shop):
         assert abs(estimate - counts[product]) <= 0.001 * total
 
 
-def test_distinct_estimates_are_within_five_percent(spark, location):
-    rows, profile = table_rows(location, "listings"), listings.approx_distinct_profile(spark, location).collect()
-    assert [row.column_name for row in profile] == LISTING_COLUMNS
-    for name, present_count, estimate in profile:
-        values = [row[name] for row in rows if row[name] is not None]
-        present = [value for value in values if not (isinstance(value, float) and math.isnan(value))]
-        assert estimate <= present_count == len(present) and bool(estimate) == bool(present)
-        assert estimate == pytest.approx(len(set(present)), rel=0.05, abs=2)
+def test_distinct_estimates_are_within_five_percent(spark, on_every_shop):
+    def check(location):
+        rows, profile = table_rows(location, "listings"), listings.approx_distinct_profile(spark, location).collect()
+        assert [row.column_name for row in profile] == LISTING_COLUMNS
+        for name, present_count, estimate in profile:
+            values = [row[name] for row in rows if row[name] is not None]
+            present = [value for value in values if not (isinstance(value, float) and math.isnan(value))]
+            assert estimate <= present_count == len(present) and bool(estimate) == bool(present)
+            assert estimate == pytest.approx(len(set(present)), rel=0.05, abs=2)
+
+    on_every_shop(check)

@@ -45,8 +45,11 @@ def small_shop(tmp_path):
     )
 
 
-def test_transactions_commit_as_if_run_one_by_one(spark, location):
-    assert_same_rows(writes.post_orders(spark, location), Database(location).post())
+def test_transactions_commit_as_if_run_one_by_one(spark, on_every_shop):
+    def check(location):
+        assert_same_rows(writes.post_orders(spark, location), Database(location).post())
+
+    on_every_shop(check)
 
 
 def test_deciding_in_passes_gives_the_same_commits(spark, awkward):
@@ -55,21 +58,27 @@ def test_deciding_in_passes_gives_the_same_commits(spark, awkward):
     assert_same_rows(posted.transactions, Database(awkward).post())
 
 
-def test_a_restarted_run_leaves_the_stock_of_an_uninterrupted_one(spark, location):
-    model = Database(location)
-    before = dict(model.stock)
-    model.post()
-    items = Counter(row["product_id"] for row in model.added["order_items"])
-    expected = [(key, before[key], items[key], before[key] - after, after) for key, after in model.stock.items()]
-    assert_same_rows(writes.post_orders_restart(spark, location), expected)
+def test_a_restarted_run_leaves_the_stock_of_an_uninterrupted_one(spark, on_every_shop):
+    def check(location):
+        model = Database(location)
+        before = dict(model.stock)
+        model.post()
+        items = Counter(row["product_id"] for row in model.added["order_items"])
+        expected = [(key, before[key], items[key], before[key] - after, after) for key, after in model.stock.items()]
+        assert_same_rows(writes.post_orders_restart(spark, location), expected)
+
+    on_every_shop(check)
+
 
+def test_streamed_transactions_add_the_same_orders(spark, on_every_shop):
+    def check(location):
+        model = Database(location)
+        model.post()
+        items = Counter(row["order_id"] for row in model.added["order_items"])
+        expected = [(*row.values(), items[row["order_id"]]) for row in model.added["orders"]]
+        assert_same_rows(streams.stream_post_orders(spark, location), expected)
 
-def test_streamed_transactions_add_the_same_orders(spark, location):
-    model = Database(location)
-    model.post()
-    items = Counter(row["order_id"] for row in model.added["order_items"])
-    expected = [(*row.values(), items[row["order_id"]]) for row in model.added["orders"]]
-    assert_same_rows(streams.stream_post_orders(spark, location), expected)
+    on_every_shop(check)
 
 
 @pytest.mark.parametrize("steps", [1, 3])

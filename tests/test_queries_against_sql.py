@@ -1,5 +1,6 @@
 """Every query whose result SQL can state, compared with DuckDB on ordinary, awkward and empty tables."""
 
+from functools import partial
 from importlib import import_module
 
 import pytest
@@ -33,8 +34,8 @@ def assert_query_matches_its_sql(spark, name, location):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, location, name):
-    assert_query_matches_its_sql(spark, name, location)
+def test_query_matches_its_sql(spark, on_every_shop, name):
+    on_every_shop(partial(assert_query_matches_its_sql, spark, name))
 
 
 @pytest.mark.parametrize("name", ["customer_order_history", "listing_category_summary", "stream_stock_alerts"])
