@@ -22,7 +22,7 @@ def failing_one_by_one(claims):
 
 
 def failed_claims(spark, claims, replay_limit):
-    rows = frame(spark, CLAIMS, claims).selectExpr("*", "0 AS phase", "'' AS text", "0 AS origin")
+    rows = frame(spark, CLAIMS, claims).selectExpr("*", "'' AS text", "0 AS origin")
     stock = rows.where("resource = 'stock'").select(*admission.THING, "free").distinct()
     failed = admission.failed_claims(rows.withColumn("free", F.lit(1)), stock, replay_limit)
     return failed.select("batch_id", "resource", "key", "free", "units")

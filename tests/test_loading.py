@@ -11,7 +11,7 @@ from tillhouse.operators.conform import apply_defaults, conform_schema
 from tillhouse.operators.constraints import check_rows
 from tillhouse.plans import writes
 from tillhouse.schema import CUSTOMERS, PRODUCTS, TABLES
-from tillhouse.sources.tables import read_feeds, read_incoming, read_shop, read_stored, scan_table
+from tillhouse.sources.tables import read_incoming, read_shop, read_stored, scan_table
 
 NOON = datetime(2025, 4, 1, 12, tzinfo=timezone.utc)
 
@@ -53,14 +53,15 @@ def test_appended_customers_equal_those_of_inserting_one_by_one(spark, on_every_
 def test_appending_the_same_batches_again_adds_nothing(spark, awkward, tmp_path):
     size = loading.append_validated(spark, awkward, str(tmp_path)).count()
     stored = {CUSTOMERS: read_stored(spark, str(tmp_path), CUSTOMERS)}
-    again = inserts.append_validated({CUSTOMERS: read_incoming(spark, awkward, CUSTOMERS)}, stored)
-    assert again[CUSTOMERS].rows.count() == size
+    again = inserts.append_validated(CUSTOMERS, read_incoming(spark, awkward, CUSTOMERS), stored)
+    assert again.rows.count() == size
 
 
-def test_deciding_in_passes_accepts_the_same_batches(spark, awkward):
-    loaded = inserts.append_validated(read_feeds(spark, awkward), read_shop(spark, awkward), replay_limit=100)
-    outcomes = [(table.name, *batch) for table in TABLES for batch in loaded[table].batches.collect()]
-    assert sorted(outcomes) == sorted(Database(awkward).load())
+@pytest.mark.parametrize("table", [CUSTOMERS, PRODUCTS], ids=lambda table: table.name)
+def test_deciding_in_passes_accepts_the_same_batches(spark, awkward, table):
+    incoming, stored = read_incoming(spark, awkward, table), read_shop(spark, awkward)
+    expected = [outcome for name, *outcome in Database(awkward).load() if name == table.name]
+    assert_same_rows(inserts.append_validated(table, incoming, stored, replay_limit=20).batches, expected)
 
 
 def test_a_corrected_resend_passes_and_a_replay_fails(spark, tmp_path):

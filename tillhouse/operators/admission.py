@@ -1,10 +1,10 @@
-"""Which batches get in, when the outcome must equal applying them one by one.
+"""Which batches get in, when the outcome must equal applying them one by one in rising ``batch_id``.
 
 Batches affect each other only through things in short supply: a key or an email exists once, and a
 product has so much stock. Their rows state what they want of these things as *claims*:
 
-``phase``, ``batch_id``
-    the batch's turn.
+``batch_id``
+    the batch, and so its turn.
 ``key``, ``text``, ``resource``
     the thing. None of them may be null.
 ``units``
@@ -41,9 +41,8 @@ from tillhouse.workspace import checkpoint, materialize
 # The most claims that are ever given to one task.
 REPLAY_LIMIT = 250_000
 
-TURN = ["phase", "batch_id"]
 THING = ["key", "text", "resource"]
-_CLAIM = [*TURN, *THING, "units", "origin", "free"]
+_CLAIM = ["batch_id", *THING, "units", "origin", "free"]
 
 
 def failed_claims(claims: DataFrame, supplies: DataFrame, replay_limit: int = REPLAY_LIMIT) -> DataFrame:
@@ -56,7 +55,7 @@ def failed_claims(claims: DataFrame, supplies: DataFrame, replay_limit: int = RE
     if contested.count() <= replay_limit:
         return _replay(contested)
     decided = checkpoint(_flag(contested, _rejected_in_passes(contested, replay_limit), "rejected"))
-    at_turn = totals_before(decided, THING, TURN, {"taken": _units_if("NOT rejected")})
+    at_turn = totals_before(decided, THING, ["batch_id"], {"taken": _units_if("NOT rejected")})
     return at_turn.where("IF(units > 0, free - taken < units, free - taken > 0)").select(*_CLAIM)
 
 
@@ -66,35 +65,35 @@ def _contested(claims: DataFrame, supplies: DataFrame) -> DataFrame:
         F.expr("min(free) AS if_unlisted"),
         F.expr("sum(units) AS asked"),
         F.expr("min(units) = 0 AS needed"),
-        F.expr("min(phase) < max(phase) OR min(batch_id) < max(batch_id) AS shared"),
+        F.expr("min(batch_id) < max(batch_id) AS shared"),
     )
     contested = (
         things.join(supplies, THING, "left")
         .withColumn("free", F.expr("coalesce(free, if_unlisted)"))
         .where("asked > greatest(free, 0) OR (needed AND free > 0 AND (asked = 0 OR shared))")
     )
-    by_batch = lookup(claims.drop("free"), contested, THING).groupBy(*TURN, *THING, "free")
+    by_batch = lookup(claims.drop("free"), contested, THING).groupBy("batch_id", *THING, "free")
     return by_batch.agg(F.expr("sum(units) AS units"), F.expr("min(origin) AS origin"))
 
 
 def _flag(rows: DataFrame, batches: DataFrame, name: str) -> DataFrame:
-    """Add a flag that says whether a row's turn occurs in ``batches``."""
-    listed = batches.selectExpr(*TURN, f"true AS {name}").distinct()
-    return lookup(rows, listed, TURN, "left").fillna({name: False})
+    """Add a flag that says whether a row's batch occurs in ``batches``."""
+    listed = batches.selectExpr("batch_id", f"true AS {name}").distinct()
+    return lookup(rows, listed, "batch_id", "left").fillna({name: False})
 
 
 def _rejected_in_passes(claims: DataFrame, replay_limit: int) -> DataFrame:
-    """The turns of the rejected batches. Every pass settles at least the earliest undecided one."""
+    """The ids of the rejected batches. Every pass settles at least the earliest undecided one."""
     rejected = []
     undecided = _bounded(claims.selectExpr("*", "false AS accepted", "false AS only_doubt"))
     while undecided.count() > replay_limit:
         verdicts = _verdicts(undecided, replay_limit)
         rejected.append(verdicts.where("rejected"))
-        standing = undecided.join(verdicts.where("NOT rejected"), TURN).selectExpr(
+        standing = undecided.join(verdicts.where("NOT rejected"), "batch_id").selectExpr(
             *_CLAIM, "doubts = 0 AS accepted", "doubts = 1 AND NOT must_hold AS only_doubt"
         )
         undecided = _bounded(checkpoint(standing))
-    return union_all(batches.select(*TURN) for batches in [*rejected, _replay(undecided)])
+    return union_all(batches.select("batch_id") for batches in [*rejected, _replay(undecided)])
 
 
 def _bounded(claims: DataFrame) -> DataFrame:
@@ -108,7 +107,7 @@ def _bounded(claims: DataFrame) -> DataFrame:
         "asked": _units_if("NOT accepted"),
         "gone": _units_if("only_doubt AND units = 1"),
     }
-    undecided = totals_before(claims, THING, TURN, before).where("NOT accepted")
+    undecided = totals_before(claims, THING, ["batch_id"], before).where("NOT accepted")
     return materialize(
         undecided.withColumn("free", F.expr("free - taken")).selectExpr(
             *_CLAIM,
@@ -121,19 +120,19 @@ def _bounded(claims: DataFrame) -> DataFrame:
 def _verdicts(undecided: DataFrame, replay_limit: int) -> DataFrame:
     """Per batch: whether it is ``rejected``, and otherwise how many of its claims are still ``doubts``."""
     batches = checkpoint(
-        undecided.groupBy(*TURN).agg(
+        undecided.groupBy("batch_id").agg(
             F.expr("count(*) AS claims"),
             F.expr("bool_or(NOT can_hold) AS doomed"),
             F.expr("count_if(NOT must_hold) AS doubts"),
         )
     )
-    queue = totals_before(batches, [], TURN, {"ahead": F.col("claims")})
-    earliest = checkpoint(queue.where(f"ahead + claims <= {replay_limit}").selectExpr(*TURN, "true AS replayed"))
+    queue = totals_before(batches, [], ["batch_id"], {"ahead": F.col("claims")})
+    earliest = checkpoint(queue.where(f"ahead + claims <= {replay_limit}").selectExpr("batch_id", "true AS replayed"))
     # Both broadcasts have at most ``replay_limit`` rows.
-    broken = _replay(undecided.join(F.broadcast(earliest), TURN, "left_semi"))
-    verdicts = batches.join(F.broadcast(_flag(earliest, broken, "failed")), TURN, "left")
+    broken = _replay(undecided.join(F.broadcast(earliest), "batch_id", "left_semi"))
+    verdicts = batches.join(F.broadcast(_flag(earliest, broken, "failed")), "batch_id", "left")
     return checkpoint(
-        verdicts.selectExpr(*TURN, "coalesce(failed, doomed) AS rejected", "IF(replayed, 0, doubts) AS doubts")
+        verdicts.selectExpr("batch_id", "coalesce(failed, doomed) AS rejected", "IF(replayed, 0, doubts) AS doubts")
     )
 
 
@@ -143,7 +142,7 @@ def _units_if(condition: str) -> Column:
 
 def _replay(claims: DataFrame) -> DataFrame:
     """The failed ones among a counted, bounded number of claims that no undecided batch precedes."""
-    in_order = claims.repartition(1).sortWithinPartitions(*TURN)
+    in_order = claims.repartition(1).sortWithinPartitions("batch_id")
     return in_order.mapInArrow(_replay_in_order, in_order.schema).select(*_CLAIM)
 
 
@@ -155,7 +154,7 @@ def _replay_in_order(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     def values(name: str) -> list:
         return claims[name].to_numpy().tolist()
 
-    turns, things = list(zip(*map(values, TURN))), list(zip(*map(values, THING)))
+    batches, things = values("batch_id"), list(zip(*map(values, THING)))
     units, free = values("units"), values("free")
     taken, failed = dict.fromkeys(things, 0), []
 
@@ -163,7 +162,7 @@ def _replay_in_order(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         left = free[row] - taken[things[row]]
         return left >= units[row] if units[row] else left <= 0
 
-    for _, rows in groupby(range(len(claims)), turns.__getitem__):
+    for _, rows in groupby(range(len(claims)), batches.__getitem__):
         batch = list(rows)
         broken = [row for row in batch if not holds(row)]
         failed += broken

@@ -44,21 +44,17 @@ class Demand(NamedTuple):
 
 
 def find_rejections(
-    phases: Sequence[Shop], stored: Shop, further_demands: Sequence[Demand] = (), replay_limit: int = REPLAY_LIMIT
+    incoming: Shop, stored: Shop, further_demands: Sequence[Demand] = (), replay_limit: int = REPLAY_LIMIT
 ) -> DataFrame:
-    """The violations that batches meet at their turn. A batch without any is accepted.
+    """The violations that batches meet at their turn, in rising ``batch_id``. A batch without any is accepted.
 
-    Each phase maps tables, parents first, to their conformed rows, and within it the rows that share
-    a ``batch_id`` are one batch. Phases run one after another, and their batches in rising ``batch_id``.
-    Only violations of row rules have a ``row_id``; the others are given once per batch and value.
+    ``incoming`` maps tables, parents first, to their conformed rows, and all rows that share a
+    ``batch_id`` are one batch. Only violations of row rules have a ``row_id``; the others are given
+    once per batch and value.
     """
-    feeds = [(number, table, rows) for number, phase in enumerate(phases) for table, rows in phase.items()]
-    demands = [*(demand for _, table, _ in feeds for demand in _declared_demands(table)), *further_demands]
+    demands = [*(demand for table in incoming for demand in _declared_demands(table)), *further_demands]
     resources = list(dict.fromkeys(demand.resource for demand in demands if demand.resource))
-
-    claims = union_all(
-        _claims(rows, table, demands, resources).withColumn("phase", F.lit(number)) for number, table, rows in feeds
-    )
+    claims = union_all(_claims(rows, table, demands, resources) for table, rows in incoming.items())
     supplies = union_all(_supplies(stored, resource, number) for number, resource in enumerate(resources))
     return materialize(_as_violations(failed_claims(checkpoint(claims), supplies, replay_limit), demands))
 

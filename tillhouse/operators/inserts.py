@@ -36,27 +36,20 @@ class Screening(NamedTuple):
     quarantine: DataFrame
 
 
-def append_validated(incoming: Shop, stored: Shop, replay_limit: int = REPLAY_LIMIT) -> dict[Table, Insertion]:
-    """Insert batches as if one by one, each whole or not at all: table after table, in rising ``batch_id``.
+def append_validated(table: Table, incoming: DataFrame, stored: Shop, replay_limit: int = REPLAY_LIMIT) -> Insertion:
+    """Insert batches as if one by one in rising ``batch_id``, each whole or not at all.
 
-    ``incoming`` lists parents before children, and ``stored`` holds those tables and their parents.
-    One bad row rejects its batch. A rejected batch reserves no key, so its corrected resend can pass,
-    while the replay of an accepted batch fails.
+    ``stored`` holds the table and its parents. One bad row rejects its batch. A rejected batch
+    reserves no key, so its corrected resend can pass, while the replay of an accepted batch fails.
     """
-    conformed = {table: conform_schema(rows, table) for table, rows in incoming.items()}
-    phases = [{table: rows} for table, rows in conformed.items()]
-    all_rejections = find_rejections(phases, stored, replay_limit=replay_limit)
-
-    def insertion(table: Table, rows: DataFrame) -> Insertion:
-        rejections = all_rejections.where(F.col("table_name") == table.name)
-        added = without_batches(rows, rejections).select(*table.columns, "batch_id")
-        return Insertion(
-            rows=stored[table].select(*table.columns).unionByName(added, allowMissingColumns=True),
-            batches=batch_outcomes({"row_count": rows}, rejections, "accepted"),
-            rejections=rejections,
-        )
-
-    return {table: insertion(table, rows) for table, rows in conformed.items()}
+    rows = conform_schema(incoming, table)
+    rejections = find_rejections({table: rows}, stored, replay_limit=replay_limit)
+    added = without_batches(rows, rejections).select(*table.columns, "batch_id")
+    return Insertion(
+        rows=stored[table].select(*table.columns).unionByName(added, allowMissingColumns=True),
+        batches=batch_outcomes({"row_count": rows}, rejections, "accepted"),
+        rejections=rejections,
+    )
 
 
 def audit_rows(table: Table, incoming: Shop, stored: Shop) -> Screening:

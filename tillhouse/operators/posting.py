@@ -59,7 +59,7 @@ def post_transactions(
     ignored. Totals are taken as sent and never compared with the items.
     """
     orders, items = _conform(orders, items, as_of)
-    rejections = find_rejections([{ORDERS: orders, ORDER_ITEMS: items}], stored, [STOCK_DEMAND], replay_limit)
+    rejections = find_rejections({ORDERS: orders, ORDER_ITEMS: items}, stored, [STOCK_DEMAND], replay_limit)
     posted_items = without_batches(items, rejections).select(*ORDER_ITEMS.columns, "batch_id")
     sold = stored[PRODUCTS].join(_units_ordered(posted_items), "product_id")
     return Posting(
