@@ -51,9 +51,13 @@ def failed_claims(claims: DataFrame, supplies: DataFrame, replay_limit: int = RE
     ``supplies`` has at most one row per thing, with what stored rows have left ``free`` of it. All
     claims of a rejected batch are judged, so that it can be told all its reasons.
     """
-    contested = checkpoint(_contested(claims, supplies))
-    if contested.count() <= replay_limit:
+    # Spark would not split a hot thing in a join that feeds straight into the aggregate below.
+    rows = checkpoint(_contested(claims, supplies))
+    by_batch = rows.groupBy("batch_id", *THING, "free")
+    contested = by_batch.agg(F.expr("sum(units) AS units"), F.expr("min(origin) AS origin"))
+    if rows.count() <= replay_limit:
         return _replay(contested)
+    contested = checkpoint(contested)
     decided = checkpoint(_flag(contested, _rejected_in_passes(contested, replay_limit), "rejected"))
     at_turn = totals_before(decided, THING, ["batch_id"], {"taken": _units_if("NOT rejected")})
     return at_turn.where("IF(units > 0, free - taken < units, free - taken > 0)").select(*_CLAIM)
@@ -72,8 +76,7 @@ def _contested(claims: DataFrame, supplies: DataFrame) -> DataFrame:
         .withColumn("free", F.expr("coalesce(free, if_unlisted)"))
         .where("asked > greatest(free, 0) OR (needed AND free > 0 AND (asked = 0 OR shared))")
     )
-    by_batch = lookup(claims.drop("free"), contested, THING).groupBy("batch_id", *THING, "free")
-    return by_batch.agg(F.expr("sum(units) AS units"), F.expr("min(origin) AS origin"))
+    return lookup(claims.drop("free"), contested, THING).select(*_CLAIM)
 
 
 def _flag(rows: DataFrame, batches: DataFrame, name: str) -> DataFrame:
