@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tillhouse.schema import struct_of
-from tillhouse.sources import folders
+from tillhouse.sources import folders, task_files
 from tillhouse.sources.tables import scan_table
 from tillhouse.workspace import scratch_folder
 
@@ -49,17 +46,8 @@ def unpack_files(archive: DataFrame, folder: str, subfolder: Column | None = Non
 
 
 def _write_files(folder: str, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if folder.startswith("file:"):
-        store, root = fs.LocalFileSystem(), folder.removeprefix("file:")
-    else:
-        store, root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
     for chunk in chunks:
         for path, text in zip(chunk["path"], chunk["csv_text"]):
-            parent, _, name = f"{root}/{path}".rpartition("/")
-            # Readers skip names that start with a dot, so a task that dies here leaves no half file to be read.
-            unfinished = f"{parent}/.{uuid.uuid4().hex}"
-            store.create_dir(parent)
-            with store.open_output_stream(unfinished) as file:
+            with task_files.creating(f"{folder}/{path}") as file:
                 file.write(text.as_buffer())
-            store.move(unfinished, f"{parent}/{name}")
         yield chunk.select(["path"])

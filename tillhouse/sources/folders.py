@@ -57,6 +57,13 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"The output location {output} must not contain the input {source}.")
 
 
+def require_empty(spark: SparkSession, folder: str) -> str:
+    """Refuse a folder that already holds something. Returns it as an absolute path with its scheme."""
+    if names := names_in(spark, folder):
+        raise FileExistsError(f"{folder} must be new or empty, but holds {names[0]}.")
+    return qualified(spark, folder)
+
+
 def replacing_output(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces ``folder``, provided that it holds nothing but what such a writer leaves."""
     if foreign := [name for name in names_in(rows.sparkSession, folder) if not _WRITTEN_BY_SPARK.match(name)]:
