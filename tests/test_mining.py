@@ -59,8 +59,7 @@ def test_duplicate_groups_equal_flooding_the_links(spark, on_every_shop):
     on_every_shop(check)
 
 
-@pytest.mark.parametrize("last_edges", [0, 60])
-def test_contraction_follows_long_chains_and_large_stars(spark, last_edges):
+def test_contraction_follows_long_chains_and_large_stars(spark):
     draw = random.Random(2)
     ids = draw.sample(range(10_000), 400)
     chains = [(ids[step + hop], f"name {step}") for step in range(299) for hop in (0, 1) if step != 200]
@@ -70,7 +69,7 @@ def test_contraction_follows_long_chains_and_large_stars(spark, last_edges):
 
     expected = groups_by_flooding(table.collect())
     assert len({group for _, group, _ in expected}) == 3
-    assert_same_rows(listing_duplicate_groups(table, last_edges), expected)
+    assert_same_rows(listing_duplicate_groups(table), expected)
 
 
 def test_product_sets_equal_intersecting_the_baskets(spark, on_every_shop):

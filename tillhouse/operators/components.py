@@ -1,70 +1,52 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each pass every node merges into whichever of itself and its neighbours has the lowest hash. That
-shrinks any graph, long chains included, by a constant factor on average, so the passes are
-logarithmic in number. A pass is aggregates and joins only; no node's neighbours are ever gathered.
+In each pass every node merges into the node with the lowest hash within two steps of it. That ends
+stars and cliques at once and shrinks any other graph, long chains included, by a constant factor on
+average, so the passes are logarithmic in number. A pass is aggregates and joins only; no node's
+neighbours are ever gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.workspace import checkpoint, materialize
-
-# Once the graph has been counted at no more than this many edges, one task finishes it.
-LAST_EDGES = 200_000
+from tillhouse.operators.joins import lookup
+from tillhouse.workspace import materialize
 
 
-def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the nodes that edges ``a`` to ``b`` link to another node.
 
-    A component is named after one of its nodes.
+    Nodes are whole numbers. A component is named after one of its nodes.
     """
     edges = _simplified(edges)
     merges = []
-    while edges.count() > last_edges:
-        merged = checkpoint(_merge_neighbours(edges, seed=len(merges)))
-        merges.append(merged)
-        edges = _simplified(_renamed(_renamed(edges, "a", merged), "b", merged))
-    remainder = edges.toDF("node", "component").repartition(1)
-    components = checkpoint(remainder.mapInArrow(_union_find, remainder.schema))
+    while not edges.isEmpty():
+        merges.append(materialize(_merge_neighbours(edges, seed=len(merges))))
+        edges = _simplified(in_components(in_components(edges, "a", merges[-1]), "b", merges[-1]))
+    components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
-        components = checkpoint(_renamed(merged, "component", components))
+        components = materialize(in_components(merged, "component", components))
     return components
 
 
+def in_components(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their components. A node without one stays as it is."""
+    joined = rows.join(components.toDF(column, "_component"), column, "left")
+    return joined.withColumn(column, F.coalesce("_component", column)).select(*rows.columns)
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
-    return ends.groupBy("node").agg(F.min("lower_end")["id"].alias("component"))
-
-
-def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by what they were merged into, if anything."""
-    joined = rows.join(merged.toDF(column, "merged_into"), column, "left")
-    return joined.withColumn(column, F.coalesce("merged_into", column)).select(*rows.columns)
-
-
-def _union_find(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunks = list(chunks)
-    parent = {}
-
-    def root(node: Hashable) -> Hashable:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for chunk in chunks:
-        for a, b in zip(*chunk.to_pydict().values()):
-            parent[root(a)] = root(b)
-    if nodes := list(parent):
-        yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=chunks[0].schema)
+    def rank(node: str | Column) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    lower_end = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
+    one_step = both_ways.groupBy("neighbour").agg(F.min_by(lower_end, rank(lower_end)).alias("lowest"))
+    two_steps = lookup(both_ways, one_step, "neighbour")
+    return two_steps.groupBy("node").agg(F.min_by("lowest", rank("lowest")).alias("component"))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_price
 from tillhouse.operators.cleaning import HIGH_RATING, fill_missing_values
-from tillhouse.operators.components import LAST_EDGES, connected_components
+from tillhouse.operators.components import connected_components, in_components
 from tillhouse.operators.dedup import dedup_keep_first
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.medians import grouped_medians, value_counts
 from tillhouse.schema import LISTING_COLUMNS
-from tillhouse.workspace import checkpoint
+from tillhouse.workspace import checkpoint, materialize
 
 
 def listing_category_summary(listings: DataFrame) -> DataFrame:
@@ -64,28 +64,31 @@ def duplicate_listing_conflicts(listings: DataFrame) -> DataFrame:
     return products.where("copies > 1")
 
 
-def listing_duplicate_groups(listings: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+def listing_duplicate_groups(listings: DataFrame) -> DataFrame:
     """Group the listings that are one product, through any chain of renamings and relistings.
 
     Rows are linked by a shared product id, or by a shared title and seller, ignoring case and outer
     spaces. Each row gets its group's lowest ``row_ord`` as ``group_id``, and the ``group_size``.
 
-    All rows of a product are one node of the graph, and the nodes that share a name are linked only
-    to the lowest among them. So there are fewer edges than rows, however large a group is.
+    All rows of a product are one node of the graph, named after the first of them, and the nodes that
+    share a name are linked only to the lowest among them. So there are fewer edges than rows, however
+    large a group is.
     """
-    node = F.expr("coalesce('product ' || product_id, 'row ' || row_ord) AS node")
     name = ["title", "seller_name"]
-    compared = listings.select(node, *(F.lower(F.trim(part)).alias(part) for part in name))
-    named = compared.where("title != '' AND seller_name != ''")
+    compared = listings.select("row_ord", "product_id", *(F.lower(F.trim(part)).alias(part) for part in name))
+    first_rows = compared.groupBy("product_id").agg(F.min("row_ord").alias("first_row"))
+    with_first = lookup(compared, first_rows, "product_id", "left")
+    nodes = materialize(with_first.select("row_ord", F.coalesce("first_row", "row_ord").alias("node"), *name))
+
+    named = nodes.where("title != '' AND seller_name != ''")
     shared_names = (
         named.groupBy(*name)
         .agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
         .where("lowest != highest")
     )
-    edges = lookup(named, shared_names, name).selectExpr("node AS a", "lowest AS b")
+    components = connected_components(lookup(named, shared_names, name).selectExpr("node AS a", "lowest AS b"))
 
-    members = listings.select("row_ord", node).join(connected_components(edges, last_edges), "node", "left")
-    members = members.select("row_ord", F.coalesce("component", "node").alias("component"))
+    members = materialize(in_components(nodes.selectExpr("row_ord", "node AS component"), "component", components))
     groups = members.groupBy("component").agg(F.min("row_ord").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(members, groups, "component").select("row_ord", "group_id", "group_size")
 
