@@ -61,7 +61,7 @@ class LanguageIdentifier:
                 hits[:, row] += by_mask.reshape(-1, 256) @ bits
             totals[:, 0] += np.diff(np.searchsorted(text, np.arange(len(texts) + 1)))
         shares = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(totals, 1)
-        corrected = (shares - self.false_positive_rates) / (1 - self.false_positive_rates)
+        corrected = (shares - self.false_positive_rates).clip(min=0) / (1 - self.false_positive_rates)
         winners = np.hstack([corrected, np.where(totals, -np.inf, np.inf)]).argmax(axis=1)
         return winners, corrected.max(axis=1, initial=0)
 

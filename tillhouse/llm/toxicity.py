@@ -23,7 +23,9 @@ from tillhouse.llm.languages import LanguageIdentifier
 from tillhouse.llm.training import SampleBound, Weights, random_weights, sigmoid
 
 FILTER_WIDTHS = (1, 2, 3)
-STEM_CHARS = (4, 6)
+STEM_CHARS = (4, 5, 7)
+# In setting thresholds, passing a toxic text weighs this many times as much as flagging a clean one.
+MISS_COST = 3
 
 _SLOT_BITS, _DIMENSIONS, _FILTERS = 20, 4, 4
 # The embedding row, always zero, of the blank words that keep texts apart.
@@ -31,7 +33,9 @@ _BLANK = 2**_SLOT_BITS
 _GAP = max(FILTER_WIDTHS)
 _CHUNK_BYTES = 2**18
 _DOCUMENTS_PER_STEP = 32
-_EMBEDDING_RATE = 0.3
+_RATE, _EMBEDDING_RATE, _DECAY = 0.02, 0.05, 0.01
+# Labels are trusted only this far, so that a wrong one is not learned by heart.
+_LABEL_DOUBT = 0.02
 _CALIBRATION_EVERY = 6
 
 
@@ -88,8 +92,8 @@ def fit_toxicity_model(
 def calibrate(logits: np.ndarray, targets: np.ndarray, language: np.ndarray, languages: int) -> np.ndarray:
     """The threshold with the least log loss in each language, drawn toward that of all where examples are few."""
     candidates = np.linspace(-8, 8, 321)
-    signs = np.where(targets == 1, 1, -1)[:, None]
-    losses = np.logaddexp(0, signs * (candidates - logits.clip(-50, 50)[:, None]))
+    shortfall = candidates - logits.clip(-50, 50)[:, None]
+    losses = np.where(targets[:, None] == 1, MISS_COST * np.logaddexp(0, shortfall), np.logaddexp(0, -shortfall))
 
     def best(rows: np.ndarray | slice, expected: float) -> float:
         return candidates[np.argmin(losses[rows].sum(axis=0) + (candidates - expected) ** 2 / 2)]
@@ -115,8 +119,7 @@ def loss_gradients(
     weights: Weights, rows: np.ndarray, bounds: np.ndarray, targets: np.ndarray
 ) -> tuple[float, Weights, np.ndarray]:
     """The mean log loss, its gradients for the dense weights, and its gradient for each word's vector."""
-    vectors = _word_vectors(weights, rows)
-    responses = _convolve(weights, vectors)
+    vectors, responses = _convolve(weights, rows)
     peaks = np.stack([start + responses[:, start:stop].argmax(axis=1) for start, stop in zip(bounds, bounds[1:])])
     pooled = responses[np.arange(len(responses)), peaks].clip(min=0)
     logits = pooled @ weights["output"] + weights["output_bias"]
@@ -139,11 +142,13 @@ def _fit_network(texts: pa.Array, targets: np.ndarray, steps: int, random: np.ra
         rows, bounds = embedding_rows(texts[some])
         examples += np.split(rows, bounds[1:-1], axis=1)
     weights = _initial_weights(examples, targets, random)
-    optimizer = training.Adam(weights, 0.02, steps)
+    optimizer, trusted = training.Adam(weights, _RATE, steps), targets.clip(_LABEL_DOUBT, 1 - _LABEL_DOUBT)
     for batch in training.balanced_batches(targets, steps, _DOCUMENTS_PER_STEP, random):
         rows = np.hstack([examples[number] for number in batch])
         bounds = bounds_of([examples[number].shape[1] for number in batch])
-        _, gradients, at_vectors = loss_gradients(weights, rows, bounds, targets[batch])
+        _, gradients, at_vectors = loss_gradients(weights, rows, bounds, trusted[batch])
+        for name in gradients.keys() - {"bias", "output_bias"}:
+            gradients[name] += _DECAY * weights[name]
         optimizer.descend(gradients)
         moved = np.flatnonzero((at_vectors[:, 0] != 0) & (rows[0] != _BLANK))
         np.subtract.at(weights["embedding"], rows[:, moved], _EMBEDDING_RATE * at_vectors[moved])
@@ -167,10 +172,10 @@ def _initial_weights(examples: list[np.ndarray], targets: np.ndarray, random: np
 
 
 def _evidence(examples: list[np.ndarray], targets: np.ndarray) -> np.ndarray:
-    """For each embedding row, a cautious log ratio of the shares of toxic and of clean texts that use it."""
+    """For each embedding row, a cautious log ratio of how many different words use it in toxic and in clean texts."""
     clean, toxic = counts = np.zeros((2, _BLANK + 1), np.float32)
     for rows, target in zip(examples, targets):
-        counts[int(target), rows.ravel()] += 1
+        np.add.at(counts[int(target)], rows[:, np.unique(rows[0], return_index=True)[1]], np.float32(1))
     odds = (len(targets) - targets.sum()) / max(targets.sum(), 1)
     # Both counts are moved by a standard deviation or more, so that what occurs by chance counts for nothing.
     return np.log(np.maximum(odds * (toxic - 1.5 * np.sqrt(toxic)) / (clean + np.sqrt(clean) + 2), 1))
@@ -178,21 +183,16 @@ def _evidence(examples: list[np.ndarray], targets: np.ndarray) -> np.ndarray:
 
 def _logits(weights: Weights, texts: pa.Array) -> np.ndarray:
     rows, bounds = embedding_rows(texts)
-    pooled = np.maximum.reduceat(_convolve(weights, _word_vectors(weights, rows)), bounds[:-1], axis=1).clip(min=0)
+    pooled = np.maximum.reduceat(_convolve(weights, rows)[1], bounds[:-1], axis=1).clip(min=0)
     logits = weights["output"] @ pooled.astype(float) + weights["output_bias"]
     return np.where(np.diff(bounds) > _GAP, logits, -np.inf)
 
 
-def _word_vectors(weights: Weights, rows: np.ndarray) -> np.ndarray:
-    """One vector for each word, and blank ones after them for the last filters to end on."""
-    return np.pad(weights["embedding"].take(rows, axis=0).sum(axis=0), ((0, _GAP), (0, 0)))
-
-
-def _convolve(weights: Weights, vectors: np.ndarray) -> np.ndarray:
-    """The response of each filter at each word."""
-    words = len(vectors) - _GAP
+def _convolve(weights: Weights, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words' vectors, and the response of each filter from each word on. None starts at a blank word."""
+    vectors = np.pad(weights["embedding"].take(rows, axis=0).sum(axis=0), ((0, _GAP), (0, 0)))
     by_width = [
-        sum(tap.T @ vectors[offset : offset + words].T for offset, tap in enumerate(weights[f"filters{width}"]))
+        sum(tap.T @ vectors[offset : offset - _GAP].T for offset, tap in enumerate(weights[f"filters{width}"]))
         for width in FILTER_WIDTHS
     ]
-    return np.vstack(by_width) + weights["bias"][:, None]
+    return vectors, (np.vstack(by_width) + weights["bias"][:, None]) * (rows[0] != _BLANK)
