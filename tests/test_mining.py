@@ -87,13 +87,19 @@ def test_one_order_of_nearly_every_product_counts_like_any_other(spark):
     assert_same_rows(found, sets_by_intersection(pairs))
 
 
-def test_sets_are_counted_exactly_over_several_parts_and_scans(spark):
+def test_sets_of_many_sizes_are_counted_exactly(spark):
     draw = random.Random(4)
     pairs = [(order, 2**60 + int(draw.expovariate(0.25))) for order in range(3000) for _ in range(draw.randrange(1, 7))]
     table = frame(spark, "order_id bigint, product_id bigint", pairs)
     expected = [found for found in sets_by_intersection(pairs) if found[2] >= 80]
     assert len(expected) > 30
-    assert_same_rows(products_bought_together(table, min_baskets=80, sets_per_scan=15), expected)
+    assert_same_rows(products_bought_together(table, min_baskets=80), expected)
+
+
+def test_a_large_bundle_just_below_the_threshold_costs_no_more_than_its_pairs(spark):
+    singles = spark.range(120_000).selectExpr("id AS order_id", "id % 500 AS product_id")
+    bundles = spark.range(58).selectExpr("-1 - id", "explode(sequence(0L, 29L))")
+    assert products_bought_together(singles.union(bundles)).isEmpty()
 
 
 def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, on_every_shop):

@@ -1,119 +1,60 @@
-"""Sets of products that are often ordered together (Savasere, Omiecinski and Navathe, VLDB 1995).
+"""Sets of products that are often ordered together, grown one product at a time (Agrawal and Srikant, 1994).
 
-Baskets are dealt at random into parts of bounded size. A set that is frequent overall must reach its
-share of the threshold in at least one part, so a first pass collects the sets that do, and a second
-counts just those in all baskets. The result is exact, no task emits a basket's pairs, and a best
-seller is spread over all parts. MLlib's FP-growth instead gathers all baskets of a product in one
-task, and overflows its stack on an order of a few thousand products.
+A set is counted only if the two sets that it is made from are frequent over all baskets, so the work
+follows the size of the answer. Counts are combined within each task, so a best seller is spread over all
+of them. MLlib's FP-growth instead gathers all baskets of a product in one task, and overflows its stack on
+an order of a few thousand products.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import partial
-from itertools import islice
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
-from tillhouse.operators.frames import no_rows, union_all
-from tillhouse.operators.joins import lookup
-from tillhouse.schema import struct_of
-from tillhouse.workspace import checkpoint, shuffle_partitions
+from tillhouse.operators.frames import union_all
+from tillhouse.workspace import materialize
 
-BASKETS_PER_PART = 500_000
-# The most candidate sets that are sent to the tasks at once. More take further scans.
-SETS_PER_SCAN = 200_000
 
-# Small inputs are split further only while a part's threshold stays this high, or chance sets would reach it.
-_LOWEST_PART_THRESHOLD = 20
-_COUNTED_SETS = struct_of(products=ArrayType(LongType()), baskets=LongType())
-_ID_LIST = pa.list_(pa.int64())
-
-ProductSet = tuple[int, ...]
-# Given a set, the products that follow it in some basket and how often each does: which of them to add.
-Chooser = Callable[[ProductSet, np.ndarray, np.ndarray], np.ndarray]
-
-
-def products_bought_together(
-    items: DataFrame, min_baskets: int = 5, min_share: float = 0.0005, sets_per_scan: int = SETS_PER_SCAN
-) -> DataFrame:
+def products_bought_together(items: DataFrame, min_baskets: int = 5, min_share: float = 0.0005) -> DataFrame:
     """Every set of two or more products that lies in at least ``min_baskets`` and ``min_share`` of all baskets.
 
     A basket is the different products of one order. Rare products can be in no such set and are removed
     first, which bounds a basket by the number of frequent ones: the mean basket size over ``min_share``.
     """
-    spark = items.sparkSession
-    contents = checkpoint(items.select("order_id", "product_id").distinct())
-    all_baskets = contents.select("order_id").distinct().count()
-    needed = max(min_baskets, math.ceil(all_baskets * Fraction(str(min_share))))
-    parts = max(1 + all_baskets // BASKETS_PER_PART, min(shuffle_partitions(spark), needed // _LOWEST_PART_THRESHOLD))
+    contents = materialize(items.select("order_id", "product_id").distinct())
+    needed = max(min_baskets, math.ceil(contents.select("order_id").distinct().count() * Fraction(str(min_share))))
 
-    frequent = contents.groupBy("product_id").count().where(F.col("count") >= needed)
-    baskets = checkpoint(
-        lookup(contents, frequent, "product_id", "left_semi")
-        .repartition(parts, "order_id")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-        .where("size(products) > 1")
-        .select("products")
+    # A set is its ``last`` product after a ``stem`` of lower ones. A row stands for ``copies`` equal baskets.
+    held = contents.selectExpr(
+        "order_id AS basket", "CAST(array() AS array<bigint>) AS stem", "product_id AS last", "1L AS copies"
     )
-    nominated = baskets.mapInArrow(partial(_nominate, math.ceil(needed / parts)), _COUNTED_SETS)
-    candidates = (tuple(row.products) for row in nominated.select("products").distinct().toLocalIterator())
-    counts = [no_rows(spark, _COUNTED_SETS)]
-    while some := set(islice(candidates, sets_per_scan)):
-        counts.append(baskets.mapInArrow(partial(_count, some), _COUNTED_SETS))
-    found = union_all(counts).groupBy("products").agg(F.sum("baskets").alias("basket_count"))
-    return found.where(F.col("basket_count") >= needed).selectExpr(
-        "array_join(CAST(products AS array<string>), ',') AS product_ids", "size(products) AS set_size", "basket_count"
+    levels = [_frequent(held, needed)]
+    while not levels[-1].isEmpty():
+        held = _extended(held.join(levels[-1], ["stem", "last"], "left_semi"))
+        levels.append(_frequent(held, needed))
+    return (
+        union_all(levels)
+        .selectExpr("CAST(array_append(stem, last) AS array<string>) AS products", "basket_count")
+        .selectExpr("array_join(products, ',') AS product_ids", "size(products) AS set_size", "basket_count")
+        .where("set_size > 1")
     )
 
 
-def _nominate(threshold: int, part: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _as_batch(_grow_sets(part, lambda chosen, following, counts: counts >= threshold))
-
-
-def _count(wanted: set[ProductSet], part: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    steps = defaultdict(list)
-    for start in {products[:size] for products in wanted for size in range(1, len(products) + 1)}:
-        steps[start[:-1]].append(start[-1])
-    reached = _grow_sets(part, lambda chosen, following, counts: np.isin(following, steps[chosen]))
-    yield _as_batch({products: count for products, count in reached.items() if products in wanted})
-
+def _frequent(held: DataFrame, needed: int) -> DataFrame:
+    counts = held.groupBy("stem", "last").agg(F.sum("copies").alias("basket_count"))
+    return materialize(counts.where(F.col("basket_count") >= needed))
 
-def _grow_sets(part: Iterator[pa.RecordBatch], choose: Chooser) -> dict[ProductSet, int]:
-    """Grow sets one product at a time, in rising order, and count the baskets of the part that hold each."""
-    baskets = pa.chunked_array([chunk["products"].cast(_ID_LIST) for chunk in part], _ID_LIST).combine_chunks()
-    products, sizes = baskets.flatten().to_numpy(), baskets.value_lengths().to_numpy()
-    basket_end = np.repeat(sizes.cumsum(), sizes)
-    counted = {}
 
-    def grow(chosen: ProductSet, positions: np.ndarray) -> None:
-        positions = positions[products[positions].argsort()]
-        following, firsts, counts = np.unique(products[positions], return_index=True, return_counts=True)
-        for index in np.flatnonzero(choose(chosen, following, counts)):
-            grown = (*chosen, int(following[index]))
-            if chosen:
-                counted[grown] = int(counts[index])
-            found_at = positions[firsts[index] : firsts[index] + counts[index]]
-            grow(grown, _ranges(found_at + 1, basket_end[found_at]))
-
-    grow((), np.arange(len(products)))
-    return counted
-
-
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The numbers from each start up to its end, one range after another."""
-    lengths = ends - starts
-    return np.repeat(ends - lengths.cumsum(), lengths) + np.arange(lengths.sum())
-
-
-def _as_batch(counted: dict[ProductSet, int]) -> pa.RecordBatch:
-    columns = [pa.array(list(counted), _ID_LIST), pa.array(list(counted.values()), pa.int64())]
-    return pa.record_batch(columns, names=_COUNTED_SETS.names)
+def _extended(held: DataFrame) -> DataFrame:
+    """The unions of two sets of a basket that have the same stem. Baskets that agree in these become one."""
+    endings = held.groupBy("basket", "stem", "copies").agg(F.sort_array(F.collect_list("last")).alias("lasts"))
+    merged = endings.where("size(lasts) > 1").groupBy("stem", "lasts").agg(F.sum("copies").alias("copies"))
+    return (
+        materialize(merged.withColumn("basket", F.monotonically_increasing_id()))
+        .selectExpr("*", "posexplode(lasts) AS (place, lower)")
+        .selectExpr("basket", "array_append(stem, lower) AS stem", "copies", "lasts", "place")
+        .selectExpr("basket", "stem", "explode(slice(lasts, place + 2, size(lasts))) AS last", "copies")
+    )
