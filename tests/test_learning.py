@@ -52,6 +52,23 @@ def test_most_held_out_categories_are_predicted_right(spark, sample):
     assert (held_out.actual_category == held_out.predicted_category).mean() >= 0.75
 
 
+def test_thousands_of_categories_are_told_apart(spark):
+    title = "concat('new brand', pmod(hash(id), 40), ' style', id % 60, ' kind', id % 4020 DIV 60, ' pack') AS title"
+    listings = spark.range(24_120).selectExpr("id AS row_ord", title, "9.0D AS initial_price", "string(id % 4020) AS category")
+    predicted = imputation.predict_categories(listings.where("row_ord % 7 != 0"), listings.where("row_ord % 7 = 0"))
+    assert predicted.selectExpr("avg(int(category = predicted_category))").first()[0] > 0.95
+
+
+@pytest.mark.parametrize(
+    ("query", "target", "other"),
+    [(models.learn_missing_ratings, "rating", 1.0), (models.learn_missing_categories, "category", "other")],
+)
+def test_held_out_values_influence_no_prediction(spark, awkward, tmp_path, query, target, other):
+    altered = F.when(imputation.is_held_out() & F.col(target).isNotNull(), other).otherwise(F.col(target))
+    read_listings(spark, awkward).withColumn(target, altered).write.parquet(f"{tmp_path}/listings.parquet")
+    assert_same_rows(query(spark, str(tmp_path)).drop(f"actual_{target}"), query(spark, awkward).drop(f"actual_{target}").collect())
+
+
 def test_with_nothing_to_train_on_predictions_are_null(spark, awkward):
     listings = read_listings(spark, awkward)
     for predict in (imputation.predict_ratings, imputation.predict_categories):

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,8 @@ from tillhouse.operators.joins import lookup
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 
-# The category model has one weight per category and hashed word. These bound it, whatever the vocabulary.
-_MAX_WORD_SLOTS = 2**14
-_MAX_WEIGHTS = 2**24
+# A clue speaks only for the categories that have this share of its listings, and so for at most 20.
+MIN_CLUE_SHARE = 0.05
 
 
 def is_held_out(one_in: int = 5) -> Column:
@@ -48,21 +45,23 @@ def predict_ratings(
 
 
 def predict_categories(training: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add ``predicted_category``, by naive Bayes over the words of the title and the order of magnitude of the price.
+    """Add ``predicted_category`` by a vote of clues: the title's words and word pairs, and the size of the price.
 
-    The complement form (Rennie et al., ICML 2003) keeps large categories from swallowing small ones.
-    Training takes one pass. A listing with nothing to go by gets the most common category.
+    A clue gives each category the square of that category's share among the training listings that have
+    the clue, so one telling clue outweighs many vague ones. The model is a table joined to the rows, and
+    holds any number of words and categories. A listing with nothing to go by gets the most common category.
     """
-    labels = StringIndexer(inputCol="category", outputCol="label").fit(training)
-    categories = labels.labels
-    if not categories:
-        return listings.withColumn("predicted_category", F.lit(None).cast("string"))
-    slots = min(_MAX_WORD_SLOTS, _MAX_WEIGHTS // len(categories))
-    hashing = HashingTF(inputCol="words", outputCol="features", binary=True, numFeatures=slots)
-    training, hashed = (hashing.transform(rows.withColumn("words", _words())) for rows in (training, listings))
-    model = NaiveBayes(modelType="complement", rawPredictionCol="", probabilityCol="").fit(labels.transform(training))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
-    return naming.transform(model.transform(hashed)).select(*listings.columns, "predicted_category")
+    commonest = training.groupBy("category").count().orderBy(F.desc("count"), "category").first()
+    counts = training.select("category", _clues()).groupBy("clue", "category").agg(F.count("*").alias("listings"))
+    # One unseen listing is added to each clue, which makes a rare one count for less.
+    totals = counts.groupBy("clue").agg(F.expr("sum(listings) + 1 AS with_clue"))
+    shares = lookup(counts, totals, "clue").selectExpr("clue", "category AS vote", "listings / with_clue AS share")
+    votes = lookup(listings.select("row_ord", _clues()), shares.where(F.col("share") >= MIN_CLUE_SHARE), "clue")
+    # Rounded, the sums do not depend on the order in which they were added.
+    scores = votes.groupBy("row_ord", "vote").agg(F.expr("-round(sum(share * share), 9) AS against"))
+    winners = scores.groupBy("row_ord").agg(F.expr("min(struct(against, vote)).vote AS vote"))
+    predicted = F.coalesce("vote", F.lit(commonest and commonest.category)).alias("predicted_category")
+    return listings.join(winners, "row_ord", "left").select(*listings.columns, predicted)
 
 
 def _add_effect(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
@@ -70,7 +69,10 @@ def _add_effect(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
     return lookup(rows, effects, factor, "left").withColumn("predicted_rating", adjusted).select(*rows.columns)
 
 
-def _words() -> Column:
-    title_words = F.regexp_extract_all(F.coalesce(fold(F.col("title")), F.lit("")), F.lit(r"[\p{L}\p{M}]+"), 0)
-    price_band = F.concat(F.lit("price "), F.round(F.log2("initial_price")))
-    return F.array_compact(F.array_append(title_words, price_band))
+def _clues() -> Column:
+    """One row for each different clue of a listing."""
+    title, word = F.coalesce(fold(F.col("title")), F.lit("")), r"[\p{L}\p{M}\p{N}]++"
+    words = F.regexp_extract_all(title, F.lit(word), 0)
+    pairs = F.regexp_extract_all(F.array_join(words, " "), F.lit(r"(?=(\S++ \S++))\S++"), 1)
+    price_band = F.concat(F.lit("price:"), F.round(F.log2("initial_price")))
+    return F.explode(F.array_distinct(F.array_compact(F.concat(words, pairs, F.array(price_band))))).alias("clue")

@@ -12,7 +12,7 @@ bought from it. Scoring just those gives exactly the result of scoring every pro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -48,8 +48,7 @@ def recommend_products(
     pull = F.when(is_category, F.col("purchases")).otherwise(0) + prior_weight * F.col("shelf_share")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("appeal"), "product_id")
     offers = (
-        _leading_places(tastes, n)
-        .join(_ranked_shelves(products, bought), ["place", "shelf"])
+        shelf_candidates(tastes, _ranked_shelves(products, bought), n)
         .join(bought, ["customer_id", "product_id"], "left_anti")
         .groupBy("customer_id", "product_id")
         .agg(F.max(pull * F.col("share")).alias("appeal"))
@@ -62,6 +61,11 @@ def recommend_products(
     )
 
 
+def shelf_candidates(tastes: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
+    """Each customer with the leading products of their shelves. All customers meet the shop's first ``n``."""
+    return lookup(_leading_places(tastes, n), shelves, ["place", "shelf"])
+
+
 def _on_shelves() -> Column:
     """One row for each of the two shelves that a product is on."""
     return F.explode(F.array(F.lit(_WHOLE_SHOP), F.concat(F.lit("category "), "category"))).alias("shelf")
