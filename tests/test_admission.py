@@ -1,70 +1,108 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
 from tillhouse.operators import admission
+from tillhouse.session import settings
 
 CLAIMS = "batch_id bigint, resource string, key bigint, free bigint, units bigint"
 
 
 def failing_one_by_one(claims):
-    taken, failed = Counter(), []
-    for batch in sorted({claim[0] for claim in claims}):
-        own = {claim: claim[3] - taken[claim[1:3]] for claim in claims if claim[0] == batch}
-        broken = [claim for claim, left in own.items() if (left < claim[4] if claim[4] else left > 0)]
+    batches, taken, failed = defaultdict(list), Counter(), []
+    for claim in sorted(claims):
+        batches[claim[0]].append(claim)
+    for batch in batches.values():
+        own = {claim: claim[3] - taken[claim[1:3]] for claim in batch}
+        broken = [claim[:3] for claim, left in own.items() if (left < claim[4] if claim[4] else left > 0)]
         failed += broken
         if not broken:
             taken.update({claim[1:3]: claim[4] for claim in own})
     return failed
 
 
-def failed_claims(spark, claims, replay_limit):
+def failed_claims(spark, claims):
     rows = frame(spark, CLAIMS, claims).selectExpr("*", "'' AS text", "0 AS origin")
     stock = rows.where("resource = 'stock'").select(*admission.THING, "free").distinct()
-    failed = admission.failed_claims(rows.withColumn("free", F.lit(1)), stock, replay_limit)
-    return failed.select("batch_id", "resource", "key", "free", "units")
+    return admission.failed_claims(rows.withColumn("free", F.lit(1)), stock).select("batch_id", "resource", "key")
 
 
-def assert_admits_one_by_one(spark, claims, replay_limit):
-    assert_same_rows(failed_claims(spark, claims, replay_limit), failing_one_by_one(claims))
+def assert_admits_one_by_one(spark, claims):
+    assert_same_rows(failed_claims(spark, claims), failing_one_by_one(claims))
 
 
 def bad_row(batch):
     return batch, "row", batch, 1, 2
 
 
-@pytest.mark.parametrize("replay_limit", [0, 25, 10_000])
-def test_competing_batches_end_as_if_applied_in_order(spark, thin_slices, replay_limit):
-    draw = random.Random(replay_limit)
+def chains(count, length):
+    """Interleaved chains, in which each batch shares one key with the one before it and one with the next."""
+    links = [(chain, link) for chain in range(count) for link in range(length)]
+    return [(link * count + chain, "order", 10**6 * chain + key, 1, 1) for chain, link in links for key in (link, link + 1)]
+
+
+@pytest.fixture
+def passes(monkeypatch) -> list[list[int]]:
+    """The sizes of the cells that each pass replays."""
+    replayed, sizes = admission._replayed, []
+
+    def counted(claims):
+        sizes.append([row["count"] for row in claims.groupBy("conflict", "cell").count().collect()])
+        return replayed(claims)
+
+    monkeypatch.setattr(admission, "_replayed", counted)
+    return sizes
+
+
+@pytest.mark.parametrize("cell_claims", [25, admission.CELL_CLAIMS])
+def test_competing_batches_end_as_if_applied_in_order(spark, thin_slices, monkeypatch, cell_claims):
+    monkeypatch.setattr(admission, "CELL_CLAIMS", cell_claims)
+    draw = random.Random(cell_claims)
     claims = []
     for batch in range(80):
         claims.append((batch, "order", draw.randrange(70), 1, draw.choice([0, 1, 1, 1, 1, 2])))
         claims += [(batch, "stock", key, key, draw.choice([1, 1, 2, 4])) for key in draw.sample(range(20), 2)]
     claims += map(bad_row, set(draw.choices(range(80), k=10)))
-    assert_admits_one_by_one(spark, claims, replay_limit)
+    assert_admits_one_by_one(spark, claims)
+
+
+def test_many_long_chains_are_settled_side_by_side_in_one_pass(spark, passes):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_admits_one_by_one(spark, chains(count=20, length=200))
+    # Nobody competes for the keys at the two ends of a chain.
+    assert passes == [[400 - 2] * 20]
+
+
+def test_a_chain_longer_than_a_cell_is_settled_in_pieces(spark, monkeypatch, passes):
+    monkeypatch.setattr(admission, "CELL_CLAIMS", 100)
+    assert_admits_one_by_one(spark, chains(count=1, length=150))
+    assert max(map(max, passes)) <= 100 and len(passes) <= 4
 
 
-def test_a_long_chain_is_replayed_in_pieces_that_respect_the_limit(spark, monkeypatch):
-    replay, sizes = admission._replay, []
-    monkeypatch.setattr(admission, "_replay", lambda claims: sizes.append(claims.count()) or replay(claims))
-    overlapping = [(batch, "order", key, 1, 1) for batch in range(150) for key in (batch, batch + 1)]
-    assert_admits_one_by_one(spark, overlapping, replay_limit=100)
-    assert max(sizes) <= 100 and len(sizes) <= 3
+def test_a_best_seller_that_sells_out_is_spread_over_cells_and_settled_in_few_passes(spark, monkeypatch, passes):
+    monkeypatch.setattr(admission, "CELL_CLAIMS", 200)
+    draw = random.Random(1)
+    claims = [(batch, "stock", 0, 3001, draw.choice([2, 2, 3, 7])) for batch in range(3000)]
+    claims += [(batch, "stock", 1 + batch // 7, 9, draw.choice([1, 2])) for batch in range(3000)]
+    assert_admits_one_by_one(spark, [*claims, *map(bad_row, range(0, 3000, 50))])
+    assert len(passes[0]) > 20 and max(map(max, passes)) <= 200 and len(passes) <= 5
 
 
-def test_planning_keeps_up_over_many_passes(spark):
-    overlapping = [(batch, "order", key, 1, 1) for batch in range(12) for key in (batch, batch + 1)]
-    assert_admits_one_by_one(spark, overlapping, replay_limit=0)
+def test_batches_that_fail_alone_are_never_replayed(spark, passes):
+    orphans = [(batch, "order", batch, 1, 0) for batch in range(50, 100)]
+    assert_admits_one_by_one(spark, [*map(bad_row, range(50)), *orphans])
+    assert passes == [[]]
 
 
-def test_a_batch_larger_than_the_limit_is_settled_without_replay(spark):
-    claims = [(batch, "item", key, 1, 1) for batch in (1, 2, 3) for key in range(40)]
-    assert_admits_one_by_one(spark, [*claims, bad_row(1)], replay_limit=10)
+def test_a_batch_larger_than_a_cell_is_still_all_or_nothing(spark, monkeypatch):
+    monkeypatch.setattr(admission, "CELL_CLAIMS", 10)
+    claims = [(batch, "item", key, 1, 1) for batch in (2, 3, 4) for key in range(45 - batch)]
+    assert_admits_one_by_one(spark, [(1, "item", 42, 1, 1), *claims])
 
 
 def test_a_small_order_can_take_what_a_refused_large_one_left(spark):
     claims = [(1, "stock", 7, 5, 3), (2, "stock", 7, 5, 3), (3, "stock", 7, 5, 2), (4, "stock", 7, 5, 1)]
-    assert_same_rows(failed_claims(spark, claims, replay_limit=100).select("batch_id"), [(2,), (4,)])
+    assert_same_rows(failed_claims(spark, claims).select("batch_id"), [(2,), (4,)])

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of
 from tillhouse import workspace
-from tillhouse.operators import constraints, customers, reports
+from tillhouse.learning.recommendations import shelf_candidates
+from tillhouse.operators import batches, constraints, customers, reports
+from tillhouse.operators.conform import conform_schema
 from tillhouse.operators.ordering import sort_desc
 from tillhouse.plans.directory import QUERIES
 from tillhouse.schema import ORDERS
 from tillhouse.session import settings
+from tillhouse.sources.tables import read_incoming, read_shop
 
 # Nothing is broadcast, and partitions count as large at a few kilobytes.
 LIKE_A_CLUSTER = {
@@ -30,6 +33,11 @@ HOT_KEY_CASES = {
     "sort": lambda orders, people: sort_desc(orders, "customer_id", "order_id"),
     "shared values": lambda orders, people: constraints.sharing_a_value(orders, ORDERS["customer_id"], people),
     "orphans": lambda orders, people: constraints.orphans(orders, ORDERS["customer_id"], people.where("id > 4900")),
+    "best seller offered to all": lambda orders, people: shelf_candidates(
+        orders.selectExpr("order_id AS customer_id", "'shop' AS shelf", "0L AS purchases"),
+        people.groupBy(F.lit("shop").alias("shelf"), F.col("id").alias("place")).count(),
+        n=1,
+    ),
 }
 
 
@@ -89,6 +97,20 @@ def test_simple_work_stays_in_the_jvm_and_shuffles_no_more_than_it_must(spark, s
     assert plan.count("Exchange") == shuffles and not re.search("Python|Arrow|NestedLoop|Cartesian", plan)
 
 
+def test_the_precheck_scans_no_table_more_than_twice(spark, sample):
+    with settings(spark, LIKE_A_CLUSTER):
+        plan = plan_of(QUERIES["precheck_transactions"](spark, sample), "simple")
+    assert plan.count("FileScan") <= 8 and plan.count("Exchange") <= 15
+
+
+def test_a_small_feed_lets_few_stored_keys_into_the_shuffle(spark, sample, monkeypatch):
+    failed_claims, shuffled = batches.failed_claims, []
+    monkeypatch.setattr(batches, "failed_claims", lambda *both: shuffled.append(both[1]) or failed_claims(*both))
+    feed = read_incoming(spark, sample, ORDERS).orderBy("row_id").limit(5)
+    batches.find_rejections({ORDERS: conform_schema(feed, ORDERS)}, read_shop(spark, sample))
+    assert 0 < shuffled[0].count() <= 10 and "Exchange hashpartitioning" not in plan_of(shuffled[0], "simple")
+
+
 def test_the_top_products_are_cut_down_before_the_shuffle(spark, sample):
     assert re.search(
         "WindowGroupLimit .* Partial", plan_of(QUERIES["top_products_per_category"](spark, sample), "simple")

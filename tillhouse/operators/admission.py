@@ -17,159 +17,132 @@ product has so much stock. Their rows state what they want of these things as *c
 
 A batch is accepted if all its claims hold at its turn, and only then takes anything.
 
-Most things are never fought over, and one aggregation sets their claims aside. The rest are decided
-in passes. Running totals give every claim a best and a worst case over the undecided batches before
-it, and each batch whose fate is the same in both is settled. A long chain, in which every batch
-hinges on the one before, would gain little from that. So each pass also replays the earliest
-``REPLAY_LIMIT`` undecided claims in order, and the passes end when no more than that are left.
+Most things are never fought over, and one aggregation sets their claims aside. Another rejects the
+batches that would fail even alone. The others fall into *conflicts*, groups linked by what they compete
+for, which cannot affect one another. Each conflict is cut into *cells* of consecutive claims, and all
+cells are replayed at once. A cell knows only the most that earlier cells could take, so it leaves open
+what depends on more than that, and the next pass takes up what is open. Only a conflict of several
+cells, such as a best seller's, needs a second pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.components import components_of_many_edges
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import totals_before
 from tillhouse.workspace import checkpoint, materialize
 
-# The most claims that are ever given to one task.
-REPLAY_LIMIT = 250_000
+CELL_CLAIMS = 200_000
 
 THING = ["key", "text", "resource"]
 _CLAIM = ["batch_id", *THING, "units", "origin", "free"]
+_JUDGED = [*_CLAIM, "rejected", "holds"]
 
 
-def failed_claims(claims: DataFrame, supplies: DataFrame, replay_limit: int = REPLAY_LIMIT) -> DataFrame:
+def failed_claims(claims: DataFrame, supplies: DataFrame) -> DataFrame:
     """The claims that do not hold at their turn: one row per batch and thing, with the lowest ``origin``.
 
-    ``supplies`` has at most one row per thing, with what stored rows have left ``free`` of it. All
-    claims of a rejected batch are judged, so that it can be told all its reasons.
+    ``supplies`` gives what stored rows have left ``free`` of a thing. All claims of a rejected batch are
+    judged, so that it can be told all its reasons. ``claims`` is read twice.
     """
-    # Spark would not split a hot thing in a join that feeds straight into the aggregate below.
-    rows = checkpoint(_contested(claims, supplies))
-    by_batch = rows.groupBy("batch_id", *THING, "free")
-    contested = by_batch.agg(F.expr("sum(units) AS units"), F.expr("min(origin) AS origin"))
-    if rows.count() <= replay_limit:
-        return _replay(contested)
-    contested = checkpoint(contested)
-    decided = checkpoint(_flag(contested, _rejected_in_passes(contested, replay_limit), "rejected"))
-    at_turn = totals_before(decided, THING, ["batch_id"], {"taken": _units_if("NOT rejected")})
-    return at_turn.where("IF(units > 0, free - taken < units, free - taken > 0)").select(*_CLAIM)
-
-
-def _contested(claims: DataFrame, supplies: DataFrame) -> DataFrame:
-    """The claims on things that could run out, or that a batch needs another batch to take."""
-    things = claims.groupBy(*THING).agg(
-        F.expr("min(free) AS if_unlisted"),
+    decided, failed = _with_verdicts(_judged_alone(claims, supplies)), []
+    while True:
+        judged = materialize(_replayed(_in_cells(decided)))
+        failed.append(decided.where("NOT holds"))
+        if judged.where("holds IS NULL").isEmpty():
+            return union_all(rows.select(*_CLAIM).drop("free") for rows in [*failed, judged.where("NOT holds")])
+        decided = _with_verdicts(judged)
+
+
+def _judged_alone(claims: DataFrame, supplies: DataFrame) -> DataFrame:
+    """The claims that could fail. ``holds`` is false for those that fail whatever other batches do, else null."""
+    stored = supplies.withColumnRenamed("free", "if_stored")
+    things = claims.unionByName(stored, allowMissingColumns=True).groupBy(*THING)
+    contested = things.agg(
+        F.expr("coalesce(min(if_stored), min(free)) AS free"),
         F.expr("sum(units) AS asked"),
         F.expr("min(units) = 0 AS needed"),
         F.expr("min(batch_id) < max(batch_id) AS shared"),
+    ).where("asked > greatest(free, 0) OR (needed AND free > 0 AND (asked = 0 OR shared))")
+    # Spark would not split a hot thing in a join that feeds straight into the aggregate below.
+    rows = checkpoint(lookup(claims.drop("free"), contested, THING).select(*_CLAIM, "asked"))
+    return (
+        rows.groupBy("batch_id", *THING, "free", "asked")
+        .agg(F.expr("sum(units) AS units"), F.expr("min(origin) AS origin"))
+        .withColumn("rejected", F.expr("IF(units > 0, units > free, asked < free)"))
+        .selectExpr(*_CLAIM, "rejected", "IF(rejected, false, NULL) AS holds")
     )
-    contested = (
-        things.join(supplies, THING, "left")
-        .withColumn("free", F.expr("coalesce(free, if_unlisted)"))
-        .where("asked > greatest(free, 0) OR (needed AND free > 0 AND (asked = 0 OR shared))")
-    )
-    return lookup(claims.drop("free"), contested, THING).select(*_CLAIM)
 
 
-def _flag(rows: DataFrame, batches: DataFrame, name: str) -> DataFrame:
-    """Add a flag that says whether a row's batch occurs in ``batches``."""
-    listed = batches.selectExpr("batch_id", f"true AS {name}").distinct()
-    return lookup(rows, listed, "batch_id", "left").fillna({name: False})
-
-
-def _rejected_in_passes(claims: DataFrame, replay_limit: int) -> DataFrame:
-    """The ids of the rejected batches. Every pass settles at least the earliest undecided one."""
-    rejected = []
-    undecided = _bounded(claims.selectExpr("*", "false AS accepted", "false AS only_doubt"))
-    while undecided.count() > replay_limit:
-        verdicts = _verdicts(undecided, replay_limit)
-        rejected.append(verdicts.where("rejected"))
-        standing = undecided.join(verdicts.where("NOT rejected"), "batch_id").selectExpr(
-            *_CLAIM, "doubts = 0 AS accepted", "doubts = 1 AND NOT must_hold AS only_doubt"
-        )
-        undecided = _bounded(checkpoint(standing))
-    return union_all(batches.select("batch_id") for batches in [*rejected, _replay(undecided)])
+def _with_verdicts(judged: DataFrame) -> DataFrame:
+    """Add to every claim whether its batch is ``rejected``, and whether it is still ``undecided``."""
+    verdicts = judged.groupBy("batch_id").agg(
+        F.expr("bool_or(rejected) AS rejected"), F.expr("bool_or(holds IS NULL) AND NOT bool_or(rejected) AS undecided")
+    )
+    return checkpoint(lookup(judged.drop("rejected"), verdicts, "batch_id"))
 
 
-def _bounded(claims: DataFrame) -> DataFrame:
-    """Book the accepted claims into ``free``, and say of the others whether they must and can hold.
+def _in_cells(decided: DataFrame) -> DataFrame:
+    """The claims that still matter, each with its ``conflict`` and ``cell``.
 
-    ``asked`` is the most that earlier undecided batches could take. ``gone`` is what they are sure
-    not to leave: a batch whose only doubt is a single unit either takes it or finds none left.
+    What accepted batches took before a claim is taken off its ``free``, and ``asked`` is the most that
+    undecided ones could take before it. ``at_edge`` marks the claims whose batch may go on in another cell.
     """
-    before = {
-        "taken": _units_if("accepted"),
-        "asked": _units_if("NOT accepted"),
-        "gone": _units_if("only_doubt AND units = 1"),
-    }
-    undecided = totals_before(claims, THING, ["batch_id"], before).where("NOT accepted")
-    return materialize(
-        undecided.withColumn("free", F.expr("free - taken")).selectExpr(
-            *_CLAIM,
-            "IF(units > 0, free - asked >= units, free - gone <= 0) AS must_hold",
-            "IF(units > 0, free - gone >= units, free - asked <= 0) AS can_hold",
-        )
+    thing = F.xxhash64(*THING)
+    links = decided.where("undecided").select(thing.alias("a"), F.xxhash64("batch_id").alias("b"))
+    before = {"taken": F.expr("IF(rejected OR undecided, 0, units)"), "asked": F.expr("IF(undecided, units, 0)")}
+    grouped = checkpoint(
+        totals_before(decided, THING, ["batch_id"], before)
+        .where("undecided OR holds IS NULL")
+        .join(components_of_many_edges(links), thing == F.col("node"), "left")
+        .withColumn("free", F.expr("free - taken"))
+        .select(*_JUDGED, "asked", F.coalesce("component", thing).alias("conflict"))
     )
-
-
-def _verdicts(undecided: DataFrame, replay_limit: int) -> DataFrame:
-    """Per batch: whether it is ``rejected``, and otherwise how many of its claims are still ``doubts``."""
-    batches = checkpoint(
-        undecided.groupBy("batch_id").agg(
-            F.expr("count(*) AS claims"),
-            F.expr("bool_or(NOT can_hold) AS doomed"),
-            F.expr("count_if(NOT must_hold) AS doubts"),
-        )
-    )
-    queue = totals_before(batches, [], ["batch_id"], {"ahead": F.col("claims")})
-    earliest = checkpoint(queue.where(f"ahead + claims <= {replay_limit}").selectExpr("batch_id", "true AS replayed"))
-    # Both broadcasts have at most ``replay_limit`` rows.
-    broken = _replay(undecided.join(F.broadcast(earliest), "batch_id", "left_semi"))
-    verdicts = batches.join(F.broadcast(_flag(earliest, broken, "failed")), "batch_id", "left")
-    return checkpoint(
-        verdicts.selectExpr("batch_id", "coalesce(failed, doomed) AS rejected", "IF(replayed, 0, doubts) AS doubts")
+    return totals_before(grouped, ["conflict"], ["batch_id", *THING], {"place": F.lit(1)}).selectExpr(
+        "* EXCEPT (place)", f"place DIV {CELL_CLAIMS} AS cell", f"place > 0 AND (place + 1) % {CELL_CLAIMS} < 2 AS at_edge"
     )
 
 
-def _units_if(condition: str) -> Column:
-    return F.expr(f"IF({condition}, units, 0)")
-
-
-def _replay(claims: DataFrame) -> DataFrame:
-    """The failed ones among a counted, bounded number of claims that no undecided batch precedes."""
-    in_order = claims.repartition(1).sortWithinPartitions("batch_id")
-    return in_order.mapInArrow(_replay_in_order, in_order.schema).select(*_CLAIM)
+def _replayed(claims: DataFrame) -> DataFrame:
+    cells = claims.repartition("conflict", "cell").sortWithinPartitions("conflict", "cell", "batch_id")
+    return cells.mapInArrow(_replay_cells, claims.select(*_JUDGED).schema.toNullable())
 
 
-def _replay_in_order(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _replay_cells(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Judge the first batch of every cell in the partition, then the second, and so on."""
     if not (chunks := list(chunks)):
         return
-    claims = pa.Table.from_batches(chunks)
-
-    def values(name: str) -> list:
-        return claims[name].to_numpy().tolist()
-
-    batches, things = values("batch_id"), list(zip(*map(values, THING)))
-    units, free = values("units"), values("free")
-    taken, failed = dict.fromkeys(things, 0), []
-
-    def holds(row: int) -> bool:
-        left = free[row] - taken[things[row]]
-        return left >= units[row] if units[row] else left <= 0
-
-    for _, rows in groupby(range(len(claims)), batches.__getitem__):
-        batch = list(rows)
-        broken = [row for row in batch if not holds(row)]
-        failed += broken
-        if not broken:
-            for row in batch:
-                taken[things[row]] += units[row]
-    yield from claims.take(pa.array(failed, pa.int64())).to_batches()
+    claims = pa.Table.from_batches(chunks).combine_chunks()
+    cell, batch, thing = (_numbered(claims, "conflict", "cell", *within) for within in ([], ["batch_id"], THING))
+    units, free, asked, was_rejected = (claims[name].to_numpy() for name in ("units", "free", "asked", "rejected"))
+    rejected, doubtful = (np.bincount(batch, flag) > 0 for flag in (was_rejected, claims["at_edge"].to_numpy()))
+    must_hold, can_hold = np.zeros((2, len(claims)), bool)
+    taken, given_up = np.zeros((2, len(claims)), np.int64)
+
+    turn = batch - batch[np.searchsorted(cell, cell)]
+    for rows in np.split(np.argsort(turn), np.bincount(turn).cumsum()[:-1]):
+        whose, what, wanted = batch[rows], thing[rows], units[rows]
+        most, least = free[rows] - taken[what], free[rows] - asked[rows] + given_up[what]
+        must_hold[rows] = must = np.where(wanted > 0, least >= wanted, most <= 0)
+        can_hold[rows] = can = np.where(wanted > 0, most >= wanted, least <= 0)
+        rejected[whose[~can]] = doubtful[whose[~must]] = True
+        taken[what] += wanted * ~(rejected[whose] | doubtful[whose])
+        given_up[what] += wanted * (rejected[whose] & ~was_rejected[rows])
+
+    holds = pa.array(must_hold, mask=can_hold & ~must_hold)
+    yield from pa.table([*claims.select(_CLAIM).columns, rejected[batch], holds], _JUDGED).to_batches()
+
+
+def _numbered(claims: pa.Table, *columns: str) -> np.ndarray:
+    """A number for each combination of values, counting up in the order in which they first occur."""
+    codes = pd.DataFrame({name: claims[name].combine_chunks().dictionary_encode().indices for name in columns})
+    return codes.groupby(list(columns), sort=False).ngroup().to_numpy()

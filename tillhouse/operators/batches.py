@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import constraints
-from tillhouse.operators.admission import REPLAY_LIMIT, THING, failed_claims
+from tillhouse.operators.admission import THING, failed_claims
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, narrowed
 from tillhouse.schema import Field, Shop, Table
 from tillhouse.workspace import checkpoint, materialize
 
@@ -43,9 +43,7 @@ class Demand(NamedTuple):
     units: str
 
 
-def find_rejections(
-    incoming: Shop, stored: Shop, further_demands: Sequence[Demand] = (), replay_limit: int = REPLAY_LIMIT
-) -> DataFrame:
+def find_rejections(incoming: Shop, stored: Shop, further_demands: Sequence[Demand] = ()) -> DataFrame:
     """The violations that batches meet at their turn, in rising ``batch_id``. A batch without any is accepted.
 
     ``incoming`` maps tables, parents first, to their conformed rows, and all rows that share a
@@ -54,9 +52,9 @@ def find_rejections(
     """
     demands = [*(demand for table in incoming for demand in _declared_demands(table)), *further_demands]
     resources = list(dict.fromkeys(demand.resource for demand in demands if demand.resource))
-    claims = union_all(_claims(rows, table, demands, resources) for table, rows in incoming.items())
+    claims = checkpoint(union_all(_claims(rows, table, demands, resources) for table, rows in incoming.items()))
     supplies = union_all(_supplies(stored, resource, number) for number, resource in enumerate(resources))
-    return materialize(_as_violations(failed_claims(checkpoint(claims), supplies, replay_limit), demands))
+    return materialize(_as_violations(failed_claims(claims, narrowed(supplies, claims.select(THING))), demands))
 
 
 def summarize_rejections(rejections: DataFrame) -> DataFrame:
@@ -119,9 +117,7 @@ def _claims(rows: DataFrame, table: Table, demands: list[Demand], resources: lis
 def _supplies(stored: Shop, resource: Resource, number: int) -> DataFrame:
     table, field, free, _ = resource
     compared = stored[table].withColumn(field.name, constraints.identity(field))
-    supplies = compared.selectExpr(*_thing(field, number), free).toDF(*THING, "free")
-    # Stored keys are known to be unique, but no other stored value has ever been judged.
-    return supplies if field is table.key else supplies.distinct()
+    return compared.selectExpr(*_thing(field, number), free).toDF(*THING, "free")
 
 
 def _thing(field: Field, resource: int) -> list[str]:

@@ -8,11 +8,15 @@ neighbours are ever gathered.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.workspace import materialize
+from tillhouse.workspace import checkpoint, materialize, shuffle_partitions
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,12 +29,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merges.append(materialize(_merge_neighbours(edges, seed=len(merges))))
         edges = _simplified(in_components(in_components(edges, "a", merges[-1]), "b", merges[-1]))
-    components = merges.pop() if merges else edges.toDF("node", "component")
+    components = merges.pop() if merges else edges.toDF("node", "component").limit(0)
     for merged in reversed(merges):
         components = materialize(in_components(merged, "component", components))
     return components
 
 
+def components_of_many_edges(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for every node. Each task first contracts its own edges, so that fewer are shuffled."""
+    parts = checkpoint(edges.mapInArrow(_contract_partition, "node bigint, part bigint"))
+    lowest = parts.groupBy("node").agg(F.min("part").alias("component"))
+    across_tasks = connected_components(lookup(parts, lowest, "node").selectExpr("part AS a", "component AS b"))
+    return in_components(lowest, "component", across_tasks).coalesce(shuffle_partitions(edges.sparkSession))
+
+
 def in_components(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components. A node without one stays as it is."""
     joined = rows.join(components.toDF(column, "_component"), column, "left")
@@ -50,3 +62,15 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     one_step = both_ways.groupBy("neighbour").agg(F.min_by(lower_end, rank(lower_end)).alias("lowest"))
     two_steps = lookup(both_ways, one_step, "neighbour")
     return two_steps.groupBy("node").agg(F.min_by("lowest", rank("lowest")).alias("component"))
+
+
+def _contract_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if edges := [np.stack([chunk["a"], chunk["b"]]) for chunk in chunks]:
+        nodes, ends = np.unique(np.hstack(edges), return_inverse=True)
+        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(root[root], root):
+                root = root[root]
+            ends = root[ends]
+        yield pa.record_batch({"node": nodes, "part": nodes[root]})

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import constraints
-from tillhouse.operators.admission import REPLAY_LIMIT
 from tillhouse.operators.batches import batch_outcomes, find_rejections, without_batches
 from tillhouse.operators.conform import conform_schema
 from tillhouse.operators.dedup import dedup_keep_last
@@ -36,14 +35,14 @@ class Screening(NamedTuple):
     quarantine: DataFrame
 
 
-def append_validated(table: Table, incoming: DataFrame, stored: Shop, replay_limit: int = REPLAY_LIMIT) -> Insertion:
+def append_validated(table: Table, incoming: DataFrame, stored: Shop) -> Insertion:
     """Insert batches as if one by one in rising ``batch_id``, each whole or not at all.
 
     ``stored`` holds the table and its parents. One bad row rejects its batch. A rejected batch
     reserves no key, so its corrected resend can pass, while the replay of an accepted batch fails.
     """
     rows = conform_schema(incoming, table)
-    rejections = find_rejections({table: rows}, stored, replay_limit=replay_limit)
+    rejections = find_rejections({table: rows}, stored)
     added = without_batches(rows, rejections).select(*table.columns, "batch_id")
     return Insertion(
         rows=stored[table].select(*table.columns).unionByName(added, allowMissingColumns=True),

@@ -9,9 +9,13 @@ checks the size first.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.workspace import shuffle_partitions
 
+# The most rows of a few narrow columns that are broadcast by hand, after they have been counted.
+BROADCAST_ROWS = 1_000_000
+
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a summary that was computed per join key.
@@ -27,3 +31,11 @@ def parents_with_children(parents: DataFrame, children: DataFrame, key: str) ->
     """A left outer join whose hot keys are on the right: the inner join plus the childless parents."""
     childless = parents.join(children.select(key).distinct(), key, "left_anti")
     return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows``, or if ``keys`` are few only about those that match one, which spares a large table its shuffle."""
+    if keys.count() > BROADCAST_ROWS:
+        return rows
+    key = F.xxhash64(*keys.columns)
+    return rows.join(F.broadcast(keys.select(key.alias("_wanted"))), key == F.col("_wanted"), "left_semi")

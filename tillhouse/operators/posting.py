@@ -10,18 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.operators import constraints
-from tillhouse.operators.admission import REPLAY_LIMIT
-from tillhouse.operators.batches import (
-    Demand,
-    Resource,
-    batch_outcomes,
-    count_by_batch,
-    find_rejections,
-    without_batches,
-)
+from tillhouse.operators.batches import Demand, Resource, batch_outcomes, find_rejections, without_batches
 from tillhouse.operators.conform import conform_schema
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, narrowed
 from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Shop, Table
 
 STOCK_DEMAND = Demand(
@@ -49,9 +40,7 @@ class Posting(NamedTuple):
     rejections: DataFrame
 
 
-def post_transactions(
-    stored: Shop, orders: DataFrame, items: DataFrame, as_of: date | None = None, replay_limit: int = REPLAY_LIMIT
-) -> Posting:
+def post_transactions(stored: Shop, orders: DataFrame, items: DataFrame, as_of: date | None = None) -> Posting:
     """Run transactions as if one by one in rising ``batch_id``, each all or nothing.
 
     One commits if its rows keep every rule and stock suffices, given the stored tables and earlier
@@ -59,9 +48,9 @@ def post_transactions(
     ignored. Totals are taken as sent and never compared with the items.
     """
     orders, items = _conform(orders, items, as_of)
-    rejections = find_rejections({ORDERS: orders, ORDER_ITEMS: items}, stored, [STOCK_DEMAND], replay_limit)
+    rejections = find_rejections({ORDERS: orders, ORDER_ITEMS: items}, stored, [STOCK_DEMAND])
     posted_items = without_batches(items, rejections).select(*ORDER_ITEMS.columns, "batch_id")
-    sold = stored[PRODUCTS].join(_units_ordered(posted_items), "product_id")
+    sold = narrowed(stored[PRODUCTS], items.select("product_id")).join(_units_ordered(posted_items), "product_id")
     return Posting(
         orders=without_batches(orders, rejections).select(*ORDERS.columns, "batch_id"),
         order_items=posted_items,
@@ -78,25 +67,32 @@ def precheck_transactions(stored: Shop, orders: DataFrame, items: DataFrame) ->
     transaction, ``orphan_rows`` lack a parent, and ``short_products`` have too little stock.
     """
     orders, items = _conform(orders, items)
-    feeds = {ORDERS: orders, ORDER_ITEMS: items}
-    without_order = lookup(
-        constraints.orphans(items, ORDER_ITEMS["order_id"], stored[ORDERS]),
-        orders.select("batch_id", "order_id").distinct(),
-        ["batch_id", "order_id"],
-        "left_anti",
+    own_orders = orders.selectExpr("batch_id", "order_id", "true AS own_order").distinct()
+    items = lookup(_with_stored_keys(items, stored, ORDER_ITEMS, ORDERS), own_orders, ["batch_id", "order_id"], "left")
+    items = items.join(stored[PRODUCTS].select("product_id", "stock_qty"), "product_id", "left")
+    without_order = "order_id IS NOT NULL AND in_orders IS NULL AND own_order IS NULL"
+    # An item is counted once under its key, and once more with its units under its product.
+    item_rows = items.withColumn("bad", constraints.breaks_row_rule(ORDER_ITEMS)).selectExpr(
+        "batch_id",
+        f"""stack(2,
+            'item', item_id, in_order_items, bad, {without_order} OR product_id IS NOT NULL AND stock_qty IS NULL, NULL, NULL,
+            'product', product_id, NULL, false, false, IF(quantity > 0, quantity, NULL), stock_qty
+        ) AS (kind, key, is_stored, bad, orphan, units, stock)""",
     )
-    without_product = constraints.orphans(items, ORDER_ITEMS["product_id"], stored[PRODUCTS])
-    orphan_items = union_all(rows.select("batch_id", "row_id") for rows in (without_order, without_product)).distinct()
-    orphan_orders = constraints.orphans(orders, ORDERS["customer_id"], stored[CUSTOMERS])
-    demand = _units_ordered(items, "batch_id").join(stored[PRODUCTS], "product_id")
+    order_rows = _with_stored_keys(orders, stored, ORDERS, CUSTOMERS).withColumn("bad", constraints.breaks_row_rule(ORDERS))
+    without_customer = "customer_id IS NOT NULL AND in_customers IS NULL"
+    order_rows = order_rows.selectExpr("batch_id", "'order'", "order_id", "in_orders", "bad", without_customer, "NULL", "NULL")
+
     obstacles = {
-        "bad_rows": [rows.where(constraints.breaks_row_rule(table)) for table, rows in feeds.items()],
-        "key_conflicts": [_key_conflicts(rows, table, stored[table]) for table, rows in feeds.items()],
-        "orphan_rows": [orphan_orders, orphan_items],
-        "short_products": [demand.where("units_ordered > stock_qty")],
+        "bad_rows": "count_if(bad)",
+        "key_conflicts": "IF(kind != 'product' AND (count(key) > 1 OR bool_or(is_stored)), count(*), 0)",
+        "orphan_rows": "count_if(orphan)",
+        "short_products": "IF(sum(units) > max(stock), 1, 0)",
     }
-    counts = count_by_batch({**obstacles, "all_rows": [orders, items]})
-    return counts.select("batch_id", *obstacles, (F.greatest(*obstacles) == 0).alias("would_commit"))
+    by_key = item_rows.union(order_rows).groupBy("batch_id", "kind", "key")
+    counts = by_key.agg(*(F.expr(count).alias(name) for name, count in obstacles.items()))
+    totals = counts.groupBy("batch_id").agg(*(F.sum(name).alias(name) for name in obstacles))
+    return totals.withColumn("would_commit", F.greatest(*obstacles) == 0)
 
 
 def decrement_stock(products: DataFrame, items: DataFrame) -> DataFrame:
@@ -117,14 +113,12 @@ def _conform(orders: DataFrame, items: DataFrame, as_of: date | None = None) ->
     return conform_schema(orders.withColumn("order_date", day), ORDERS), conform_schema(items, ORDER_ITEMS)
 
 
-def _units_ordered(items: DataFrame, *keys: str) -> DataFrame:
-    return items.where("quantity > 0").groupBy(*keys, "product_id").agg(F.sum("quantity").alias("units_ordered"))
+def _units_ordered(items: DataFrame) -> DataFrame:
+    return items.where("quantity > 0").groupBy("product_id").agg(F.sum("quantity").alias("units_ordered"))
 
 
-def _key_conflicts(rows: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
-    """The rows whose key is stored or occurs again in their own batch."""
-    key = table.key.name
-    keyed = rows.select("batch_id", key).where(F.col(key).isNotNull())
-    stored_keys = stored.select(key, F.lit(True).alias("is_stored"))
-    holders = keyed.groupBy("batch_id", key).count().join(stored_keys, key, "left")
-    return lookup(keyed, holders.where("count > 1 OR is_stored"), ["batch_id", key], "left_semi")
+def _with_stored_keys(rows: DataFrame, stored: Shop, *tables: Table) -> DataFrame:
+    """For each table add ``in_<table>``: true where it holds the row's value of its key, else null."""
+    for table in tables:
+        rows = rows.join(stored[table].selectExpr(table.key.name, f"true AS in_{table.name}"), table.key.name, "left")
+    return rows
