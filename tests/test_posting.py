@@ -52,9 +52,10 @@ def test_transactions_commit_as_if_run_one_by_one(spark, on_every_shop):
     on_every_shop(check)
 
 
-def test_deciding_in_passes_gives_the_same_commits(spark, awkward):
+def test_deciding_in_passes_gives_the_same_commits(spark, awkward, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.admission.CELL_CLAIMS", 20)
     orders, items = read_incoming(spark, awkward, ORDERS), read_incoming(spark, awkward, ORDER_ITEMS)
-    posted = post_transactions(read_shop(spark, awkward), orders, items, replay_limit=20)
+    posted = post_transactions(read_shop(spark, awkward), orders, items)
     assert_same_rows(posted.transactions, Database(awkward).post())
 
 
@@ -133,7 +134,7 @@ def test_posting_in_no_steps_is_an_error_and_not_a_silent_success(spark, small_s
 
 
 def test_large_deliveries_are_posted_without_a_broadcast_to_the_same_effect(spark, small_shop, monkeypatch):
-    monkeypatch.setattr("tillhouse.streaming.posting.SMALL_DELIVERY", 0)
+    monkeypatch.setattr("tillhouse.operators.joins.BROADCAST_ROWS", 0)
     posted = streams.stream_post_orders(spark, small_shop)
     assert_same_rows(posted.select("order_id", "batch_id", "item_count"), [(10, 1, 2), (12, 6, 0)])
 
@@ -147,11 +148,30 @@ def test_transactions_that_land_twice_are_run_once(spark, small_shop, tmp_path):
     assert_same_rows(Journal(spark, output, posting.BOOKS).read("transactions"), Database(small_shop).post())
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_an_item_that_comes_after_its_transaction_is_rejected_once(spark, small_shop, tmp_path, streamed):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "books")
+    posting.open_books(spark, small_shop, output)
+    for run, items in enumerate(([], [item(1, 1, 10)], [item(1, 1, 10)])):
+        feed = write_location(tmp_path / f"feed{run}", incoming_orders=[order(1, 10)], incoming_order_items=items)
+        if streamed:
+            rows = as_transaction_rows(read_incoming(spark, feed, ORDERS), read_incoming(spark, feed, ORDER_ITEMS))
+            rows.write.mode("append").parquet(landing)
+            stream_post_orders(spark, landing, small_shop, output).awaitTermination()
+        else:
+            posting.post_orders(spark, feed, output)
+
+    books = Journal(spark, output, posting.BOOKS)
+    assert_same_rows(books.read("transactions"), [(1, 1, 0, True)])
+    assert_same_rows(books.read("rejections"), [("order_items", 1, 101, "late_row", "batch_id", "1")])
+    assert books.read("products").isEmpty() and not (tmp_path / "books" / "customers").exists()
+
+
 def test_readers_never_see_a_half_written_step(spark, small_shop, tmp_path):
     output, stored = str(tmp_path / "books"), file_contents(small_shop)
     stopped = posting.open_books(spark, small_shop, output)
     draft = posting.draft_posting(stopped, *posting.pending_transactions(stopped, small_shop)[0])
-    stopped.stage({"orders": draft.orders, "products": draft.products})
+    stopped.stage({"orders": draft["orders"], "products": draft["products"]})
 
     seen = posting.current_shop(Journal(spark, output, posting.BOOKS))
     assert seen[ORDERS].isEmpty() and seen[PRODUCTS].first().stock_qty == 3

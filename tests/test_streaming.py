@@ -1,6 +1,7 @@
 """Stops at the worst moments. The streams' final results are compared with SQL and brute force elsewhere."""
 
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,8 +10,11 @@ from tests.support import assert_same_rows, frame
 from tillhouse.plans import streams
 from tillhouse.schema import ORDER_ITEMS, ORDERS
 from tillhouse.sources import folders
+from tillhouse.sources.journal import Journal, keyed
 from tillhouse.streaming import matching
+from tillhouse.streaming.deliveries import publish_deliveries
 from tillhouse.streaming.replay import Replay
+from tillhouse.workspace import concurrently, scratch_folder
 
 STREAMS = [
     streams.stream_post_orders,
@@ -62,8 +66,34 @@ def test_an_order_that_lands_days_late_still_finds_its_item(spark, tmp_path):
         matching.stream_match_items_to_orders(spark, *landings, output).awaitTermination()
 
     deliver([(1, friday, 50)], [(1, monday, 51), (2, monday, 52), (3, friday, 53)])
+    assert_same_rows(matching.matched_items(spark, output), [(1, None, 51, None), (2, None, 52, None)])
     deliver([(2, monday + timedelta(hours=1), 51), (3, monday + timedelta(hours=1, microseconds=1), 52)], [])
 
     settled = [(1, 2, 51, -3_600_000_000), (2, None, 52, None)]
+    assert_same_rows(matching.matched_items(spark, output), settled)
     assert_same_rows(matching.report_unmatched_items(spark, output, sent_before=friday), settled)
-    assert_same_rows(matching.report_unmatched_items(spark, output), [*settled, (3, None, 53, None)])
+
+    deliver([], [(4, friday + timedelta(hours=2), 54)])
+    assert_same_rows(matching.matched_items(spark, output), settled := [*settled, (3, None, 53, None)])
+    assert_same_rows(matching.report_unmatched_items(spark, output), [*settled, (4, None, 54, None)])
+
+
+def test_many_deliveries_leave_few_folders_to_read_and_no_scratch_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.journal.SNAPSHOT_EVERY", 3)
+    spark.range(0, 11, 1, 11).selectExpr("id % 2 AS key", "id").write.parquet(f"{tmp_path}/landing")
+    rows = spark.read.parquet(f"{tmp_path}/landing")
+    journal = Journal(spark, f"{tmp_path}/output", {"all": rows.schema, "latest": keyed(rows.schema, "key")})
+    arrived, scratch = [], []
+
+    def draft(_, delivery):
+        scratch.extend(concurrently(spark, [partial(scratch_folder, spark, "delivery")]))
+        arrived.extend(delivery.collect())
+        return {"all": delivery, "latest": delivery}
+
+    landing = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/landing")
+    publish_deliveries(landing, journal, draft).awaitTermination()
+
+    assert len(journal.labels) == 11 and len(journal.folders("all")) == 3 and journal.read("latest").count() == 4
+    assert_same_rows(journal.read("all"), rows.collect())
+    assert_same_rows(journal.read_latest("latest"), dict(arrived).items())
+    assert not any(folders.exists(spark, folder) for folder in scratch)

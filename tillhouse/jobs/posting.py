@@ -1,9 +1,10 @@
-"""Posting order transactions to the *books*: a journal of the shop's tables.
+"""Posting order transactions to the *books*: a journal of what changes in the shop's tables.
 
-The first step of the books copies the stored tables. Every later one appends the committed orders and
-items, the new versions of the products whose stock fell, the outcome of each transaction and the
-reasons for each rejection. The outcomes are the record of progress: a transaction that has one is
-never run again.
+The books name the stored tables that they start from and never copy them, so those must stay as they
+are. Every step appends the committed orders and items, the new versions of the products whose stock
+fell, the outcome of each transaction, the reasons for each rejection, and which incoming rows it judged.
+These rows are the record of progress: none is ever judged again. A row that comes after its transaction
+has an outcome cannot change it, and is rejected as a ``late_row``.
 """
 
 from __future__ import annotations
@@ -11,27 +12,32 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, LongType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType
 
 from tillhouse.operators.constraints import VIOLATION
+from tillhouse.operators.joins import narrowed
 from tillhouse.operators.ordering import range_number
-from tillhouse.operators.posting import Posting, post_transactions
-from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Shop, struct_of
-from tillhouse.sources.folders import require_apart
-from tillhouse.sources.journal import Journal
+from tillhouse.operators.posting import post_transactions
+from tillhouse.schema import ORDER_ITEMS, ORDERS, PRODUCTS, Shop, struct_of
+from tillhouse.sources import folders
+from tillhouse.sources.journal import Journal, keyed
 from tillhouse.sources.tables import read_incoming, read_shop, write_tables
 
 BOOKS = {
-    CUSTOMERS.name: CUSTOMERS.schema,
-    PRODUCTS.name: PRODUCTS.schema,
+    PRODUCTS.name: keyed(PRODUCTS.schema, PRODUCTS.key.name),
     ORDERS.name: ORDERS.schema.add("batch_id", LongType()),
     ORDER_ITEMS.name: ORDER_ITEMS.schema.add("batch_id", LongType()),
     "transactions": struct_of(
         batch_id=LongType(), order_rows=LongType(), item_rows=LongType(), committed=BooleanType()
     ),
     "rejections": VIOLATION,
+    "judged_rows": struct_of(table_name=StringType(), row_id=LongType()),
 }
 OPENING, POSTING = "opening", "posting"
+LATE_ROW = "late_row"
+
+_STORED_AT = "_stored_at"
 
 
 def post_orders(spark: SparkSession, source: str, output: str, steps: int = 1, as_of: date | None = None) -> Journal:
@@ -42,47 +48,76 @@ def post_orders(spark: SparkSession, source: str, output: str, steps: int = 1, a
     """
     books = open_books(spark, source, output)
     for orders, items in pending_transactions(books, source, steps):
-        books.commit(POSTING, draft_posting(books, orders, items, as_of)._asdict())
+        books.commit(POSTING, draft_posting(books, orders, items, as_of))
     return books
 
 
 def open_books(spark: SparkSession, source: str, output: str) -> Journal:
-    """The books at ``output``. If there are none yet, they are opened with the tables stored at ``source``."""
-    require_apart(spark, source, output)
+    """The books at ``output``. If there are none yet, they start from the tables stored at ``source``."""
+    folders.require_apart(spark, source, output)
     books = Journal(spark, output, BOOKS)
     if not books.labels:
-        books.commit(OPENING, {table.name: rows for table, rows in read_shop(spark, source).items()})
+        folders.write_note(spark, f"{output}/{_STORED_AT}", folders.qualified(spark, source))
+        books.commit(OPENING, {})
     return books
 
 
 def pending_transactions(books: Journal, source: str, steps: int = 1) -> list[tuple[DataFrame, DataFrame]]:
-    """The incoming orders and items without an outcome in the books, in ``steps`` rising ranges of ``batch_id``."""
-    done = books.read("transactions")
-    orders, items = (
-        read_incoming(books.spark, source, table).join(done, "batch_id", "left_anti") for table in (ORDERS, ORDER_ITEMS)
-    )
-    batches = orders.select("batch_id").union(items.select("batch_id"))
+    """The incoming orders and items that the books have not judged, in ``steps`` rising ranges of ``batch_id``."""
+    orders, items = unjudged(books, *(read_incoming(books.spark, source, table) for table in (ORDERS, ORDER_ITEMS)))
+    batches = _row_ids(orders, items)
     if batches.isEmpty():
         return []
     part = range_number(batches, "batch_id", steps)
     return [(orders.where(part == step), items.where(part == step)) for step in range(steps)]
 
 
-def draft_posting(books: Journal, orders: DataFrame, items: DataFrame, as_of: date | None = None) -> Posting:
-    """What posting these transactions would add to the books."""
-    return post_transactions(current_shop(books), orders, items, as_of)
+def unjudged(books: Journal, orders: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """These incoming rows without the ones that the books have judged before."""
+    judged = _earlier(books, "judged_rows", _row_ids(orders, items).select("table_name", "row_id"))
+    return tuple(
+        rows.join(judged.where(F.col("table_name") == table.name), "row_id", "left_anti")
+        for table, rows in ((ORDERS, orders), (ORDER_ITEMS, items))
+    )
+
+
+def draft_posting(
+    books: Journal, orders: DataFrame, items: DataFrame, as_of: date | None = None
+) -> dict[str, DataFrame]:
+    """What judging these incoming rows would add to each table of the books."""
+    row_ids = _row_ids(orders, items)
+    decided = _earlier(books, "transactions", row_ids.select("batch_id"))
+    late = row_ids.join(decided, "batch_id", "left_semi").selectExpr(
+        "*", f"'{LATE_ROW}' AS rule", "'batch_id' AS column_name", "string(batch_id) AS value_text"
+    )
+    shop = current_shop(books, items.select("product_id"))
+    posting = post_transactions(shop, *(rows.join(decided, "batch_id", "left_anti") for rows in (orders, items)), as_of)
+    return posting._asdict() | {"rejections": posting.rejections.unionByName(late), "judged_rows": row_ids}
 
 
-def current_shop(books: Journal) -> Shop:
-    """The four tables as of the last published step."""
-    shop = {table: books.read(table.name).select(*table.columns) for table in TABLES if table is not PRODUCTS}
-    return shop | {PRODUCTS: books.read_latest(PRODUCTS.name, PRODUCTS.key.name)}
+def current_shop(books: Journal, product_ids: DataFrame | None = None) -> Shop:
+    """The four tables as of the last published step. Given ``product_ids``, other products may be out of date."""
+    shop = read_shop(books.spark, folders.read_note(books.spark, f"{books.location}/{_STORED_AT}"))
+    for table in (ORDERS, ORDER_ITEMS):
+        shop[table] = shop[table].union(books.read(table.name).select(*table.columns))
+    restocked = books.read_latest(PRODUCTS.name, product_ids)
+    return shop | {PRODUCTS: shop[PRODUCTS].join(restocked, PRODUCTS.key.name, "left_anti").union(restocked)}
 
 
 def export_books(spark: SparkSession, source: str, output: str) -> None:
     """Write the current tables of the books at ``source`` as plain tables, which any other job can read."""
-    require_apart(spark, source, output)
     books = Journal(spark, source, BOOKS)
     if not books.labels:
         raise FileNotFoundError(f"There are no books in {source}.")
+    for location in (source, folders.read_note(spark, f"{source}/{_STORED_AT}")):
+        folders.require_apart(spark, location, output)
     write_tables({table.stored_name: rows for table, rows in current_shop(books).items()}, output)
+
+
+def _row_ids(orders: DataFrame, items: DataFrame) -> DataFrame:
+    order_rows = orders.selectExpr(f"'{ORDERS.name}' AS table_name", "batch_id", "row_id")
+    return order_rows.union(items.selectExpr(f"'{ORDER_ITEMS.name}'", "batch_id", "row_id"))
+
+
+def _earlier(books: Journal, table: str, keys: DataFrame) -> DataFrame:
+    return narrowed(books.read(table), keys) if books.folders(table) else books.read(table)

@@ -61,21 +61,20 @@ def post_orders_restart(spark: SparkSession, location: str) -> DataFrame:
     output = scratch_folder(spark, "books")
     stopped = bookkeeping.open_books(spark, location, output)
     if halves := bookkeeping.pending_transactions(stopped, location, steps=2):
-        stopped.commit(bookkeeping.POSTING, bookkeeping.draft_posting(stopped, *halves[0])._asdict())
-        stopped.stage({ORDERS.name: bookkeeping.draft_posting(stopped, *halves[1]).orders})
+        stopped.commit(bookkeeping.POSTING, bookkeeping.draft_posting(stopped, *halves[0]))
+        stopped.stage({ORDERS.name: bookkeeping.draft_posting(stopped, *halves[1])[ORDERS.name]})
     bookkeeping.post_orders(spark, location, output)
     books = bookkeeping.post_orders(spark, location, output)
 
     posted = (
         books.read(ORDER_ITEMS.name)
-        .where("batch_id IS NOT NULL")
         .groupBy("product_id")
         .agg(F.count("*").alias("items"), F.sum("quantity").alias("units"))
     )
     return (
         read_stored(spark, location, PRODUCTS)
         .selectExpr("product_id", "stock_qty AS stock_before")
-        .join(books.read_latest(PRODUCTS.name, "product_id"), "product_id")
+        .join(bookkeeping.current_shop(books)[PRODUCTS], "product_id")
         .join(posted, "product_id", "left")
         .selectExpr(
             "product_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -16,6 +17,20 @@ def qualified(spark: SparkSession, location: str) -> str:
     return store.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    store, path = _open(spark, location)
+    return store.exists(path)
+
+
+def file_size(spark: SparkSession, file: str) -> int:
+    """The bytes of a file."""
+    store, path = _open(spark, file)
+    if not (status := store.getFileStatus(path)).isFile():
+        raise IsADirectoryError(file)
+    return status.getLen()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it does not exist."""
     store, path = _open(spark, folder)
@@ -34,10 +49,31 @@ def make_temporary(spark: SparkSession, parent: str, name: str) -> str:
     if store.exists(path):
         raise FileExistsError(f"{parent}/{name}")
     store.mkdirs(path)
-    store.deleteOnExit(path)
+    store.deleteOnExit(store.makeQualified(path))
     return store.makeQualified(path).toString()
 
 
+def remove_temporary(spark: SparkSession, folder: str) -> None:
+    """Remove a folder now if ``make_temporary`` made it in this application. Any other is left alone."""
+    store, path = _open(spark, folder)
+    if store.cancelDeleteOnExit(path):
+        store.delete(path, True)
+
+
+def write_note(spark: SparkSession, file: str, text: str) -> None:
+    """Write a short text."""
+    store, path = _open(spark, file)
+    with closing(store.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, file: str) -> str:
+    """Read a short text."""
+    store, path = _open(spark, file)
+    with closing(store.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. Having no content, it can never be seen half written."""
     store, path = _open(spark, location)

@@ -4,21 +4,33 @@ A step writes each of its tables to ``<table>/step=<n>`` and then creates one em
 ``_published``. Readers see only steps that have a marker, so they get all of a step's tables or none.
 Whatever a stopped writer left behind is replaced when the step is tried again. There must be only
 one writer at a time.
+
+Every 8th step is a snapshot that also holds the 7 before it, every 64th the 63 before it, and so on.
+Readers so open at most 42 folders of a table in a million steps, and a row is rewritten at most 6 times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillhouse.operators.dedup import dedup_keep_last
 from tillhouse.operators.frames import no_rows
+from tillhouse.operators.joins import narrowed
 from tillhouse.sources import folders
 from tillhouse.workspace import concurrently
 
+SNAPSHOT_EVERY = 8
+
+
+def keyed(schema: StructType, *keys: str) -> StructType:
+    """The schema of a table in which each step holds a key once, replacing its earlier rows."""
+    return StructType([StructField(f.name, f.dataType, metadata={"key": True} if f.name in keys else {}) for f in schema])
+
 
 class Journal:
     """The tables at a location, as of the steps that were published when it was opened.
@@ -30,18 +42,20 @@ class Journal:
     def __init__(self, spark: SparkSession, location: str, schemas: Mapping[str, StructType]) -> None:
         self.spark = spark
         self.location = location
-        self.schemas = schemas
+        self.schemas = dict(schemas)
         self.labels = [marker.partition("-")[2] for marker in folders.names_in(spark, f"{location}/_published")]
 
     def read(self, table: str) -> DataFrame:
-        """All rows that published steps added to a table."""
-        return self._scan(table, self._folders(table)).drop("step")
+        """The rows that published steps added to a table. Those of a ``keyed`` table may include replaced ones."""
+        return self._scan(table, self.folders(table)).drop("step")
 
-    def read_latest(self, table: str, *keys: str) -> DataFrame:
-        """The current rows of a table in which each step holds a key once, replacing its earlier rows."""
-        steps = self._folders(table)
+    def read_latest(self, table: str, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows of a ``keyed`` table. Given ``wanted`` keys, rows with other keys may be left out."""
+        steps = self.folders(table)
         rows = self._scan(table, steps)
-        return (dedup_keep_last(rows, keys, "step") if len(steps) > 1 else rows).drop("step")
+        if steps and wanted is not None:
+            rows = narrowed(rows, wanted)
+        return (self._latest(table, rows) if len(steps) > 1 else rows).drop("step")
 
     def commit(self, label: str, changes: Mapping[str, DataFrame]) -> None:
         """Write the next step and publish it."""
@@ -51,19 +65,39 @@ class Journal:
 
     def stage(self, changes: Mapping[str, DataFrame]) -> None:
         """Write tables of the next step without publishing it."""
-        concurrently(self.spark, [partial(self._write, table, rows) for table, rows in changes.items()])
-
-    def _write(self, table: str, rows: DataFrame) -> None:
-        folder = f"{self.location}/{table}/step={len(self.labels)}"
-        folders.replacing_output(rows.to(self.schemas[table]), folder).parquet(folder)
-
-    def _folders(self, table: str) -> list[str]:
-        published = {f"step={step}" for step in range(len(self.labels))}
-        root = f"{self.location}/{table}"
-        return [f"{root}/{name}" for name in folders.names_in(self.spark, root) if name in published]
-
-    def _scan(self, table: str, steps: list[str]) -> DataFrame:
+        tables = self.schemas if _steps_held(len(self.labels)) > 1 else changes
+        concurrently(self.spark, [partial(self._write, table, changes.get(table)) for table in tables])
+
+    def folders(self, table: str, first_step: int = 0) -> list[str]:
+        """The folders that hold a table's published rows from a step on, the latest first."""
+        step, paths = len(self.labels) - 1, []
+        while step >= first_step:
+            paths.append(f"{self.location}/{table}/step={step}")
+            step -= _steps_held(step)
+        return [path for path in paths if folders.exists(self.spark, path)]
+
+    def _write(self, table: str, rows: DataFrame | None) -> None:
+        step, schema = len(self.labels), self.schemas[table]
+        rows = no_rows(self.spark, schema) if rows is None else rows.to(schema)
+        if earlier := self.folders(table, step + 1 - _steps_held(step)):
+            rows = self._latest(table, self._scan(table, earlier).union(rows.withColumn("step", F.lit(step))))
+        folder = f"{self.location}/{table}/step={step}"
+        folders.replacing_output(rows.drop("step"), folder).parquet(folder)
+
+    def _latest(self, table: str, rows: DataFrame) -> DataFrame:
+        keys = [field.name for field in self.schemas[table] if field.metadata.get("key")]
+        return dedup_keep_last(rows, keys, "step") if keys else rows
+
+    def _scan(self, table: str, steps: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schemas[table], StructField("step", IntegerType())])
         if not steps:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", f"{self.location}/{table}").parquet(*steps)
+
+
+def _steps_held(step: int) -> int:
+    """How many steps' rows a step holds, its own included."""
+    held = 1
+    while (step + 1) % (held * SNAPSHOT_EVERY) == 0:
+        held *= SNAPSHOT_EVERY
+    return held

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.journal import Journal
+from tillhouse.workspace import scratch_scope
 
 Draft = Callable[[Journal, DataFrame], Mapping[str, DataFrame]]
 
@@ -34,7 +35,8 @@ def publish_deliveries(
             # A stateful stream saves its state only while its rows are being read.
             delivery.write.format("noop").mode("append").save()
         else:
-            journal.commit(label, draft(journal, delivery))
+            with scratch_scope(journal.spark):
+                journal.commit(label, draft(journal, delivery))
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{journal.location}/_stream")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

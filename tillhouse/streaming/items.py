@@ -13,7 +13,7 @@ from tillhouse.operators.conform import conform_schema
 from tillhouse.operators.constraints import BAD_TYPE, FAILED_CHECK, NULL_VALUE, breaks_row_rule
 from tillhouse.operators.ordering import totals_before
 from tillhouse.schema import ORDER_ITEMS, PRODUCTS, struct_of
-from tillhouse.sources.journal import Journal
+from tillhouse.sources.journal import Journal, keyed
 from tillhouse.sources.tables import read_stored
 from tillhouse.streaming.deliveries import publish_deliveries, stream_table
 from tillhouse.workspace import checkpoint
@@ -26,7 +26,7 @@ VALIDATED_ITEMS = {
 }
 
 STOCK_WATCH = {
-    "demand": struct_of(product_id=LongType(), demand=LongType()),
+    "demand": keyed(struct_of(product_id=LongType(), demand=LongType()), "product_id"),
     "alerts": struct_of(product_id=LongType(), stock_qty=IntegerType(), row_id=LongType(), demand_at_alert=LongType()),
 }
 
@@ -69,11 +69,12 @@ def stream_stock_alerts(
 
 def _draft_alerts(stock: DataFrame, watch: Journal, delivery: DataFrame) -> dict[str, DataFrame]:
     """Sums show which products run out in this delivery, and only their items are then put in order."""
+    earlier = watch.read_latest("demand", delivery.select("product_id")).withColumnRenamed("demand", "earlier")
     demand = checkpoint(
         delivery.groupBy("product_id")
         .agg(F.sum("quantity").alias("delivered"))
         .join(stock, "product_id")
-        .join(watch.read_latest("demand", "product_id").withColumnRenamed("demand", "earlier"), "product_id", "left")
+        .join(earlier, "product_id", "left")
         .selectExpr(
             "product_id",
             "stock_qty",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType
@@ -15,10 +15,15 @@ from tillhouse.sources.journal import Journal
 from tillhouse.streaming.deliveries import publish_deliveries, stream_table
 from tillhouse.workspace import checkpoint
 
+# Every table has the time of its row or item as ``micros``, by which a delivery skips what it cannot touch.
+_ITEM = {"item_row_id": LongType(), "order_id": LongType(), "micros": LongType()}
 MATCHING = {
     "seen": struct_of(is_order=BooleanType(), row_id=LongType(), order_id=LongType(), micros=LongType()),
-    "matches": struct_of(item_row_id=LongType(), order_row_id=LongType(), order_id=LongType(), lag_micros=LongType()),
+    "pairs": struct_of(**_ITEM, order_row_id=LongType(), lag_micros=LongType()),
+    "overdue": struct_of(**_ITEM),
+    "clock": struct_of(micros=LongType()),
 }
+_RESULT = ["item_row_id", "order_row_id", "order_id", "lag_micros"]
 _MICROS_PER_MINUTE = 60_000_000
 
 
@@ -30,6 +35,9 @@ def stream_match_items_to_orders(
     Nothing bounds how late a row may come, so a watermark would lose pairs, and a stream join without
     one would hold every row in executor state. Instead the rows seen so far are kept in Parquet, and a
     delivery reads back only the span of time that it can match.
+
+    An item without a pair is published as overdue as soon as any row has been sent more than
+    ``within_minutes`` after it. Read the result with ``matched_items``.
     """
     order_rows, item_rows = (
         stream_table(spark, landing, table.incoming_schema).select(
@@ -41,27 +49,46 @@ def stream_match_items_to_orders(
     return publish_deliveries(order_rows.union(item_rows), Journal(spark, output, MATCHING), match, every)
 
 
+def matched_items(spark: SparkSession, output: str) -> DataFrame:
+    """The pairs published so far, and a row without an order for each overdue item that still has no pair."""
+    matching = Journal(spark, output, MATCHING)
+    unmatched = matching.read("overdue").join(matching.read("pairs"), "item_row_id", "left_anti")
+    return matching.read("pairs").unionByName(unmatched, allowMissingColumns=True).select(_RESULT)
+
+
 def report_unmatched_items(spark: SparkSession, output: str, sent_before: datetime | None = None) -> DataFrame:
-    """Add a row without an order for each item that has no row yet, and return all rows.
+    """Declare the items that are still waiting overdue, or those sent before a time, and return ``matched_items``.
 
-    Call it while the stream is stopped: at its end, or with a time before which no more orders are expected.
+    This is for the end of a stream, when no later row will come to do it. The stream must be stopped.
     """
     matching = Journal(spark, output, MATCHING)
-    items = matching.read("seen").where("NOT is_order")
-    if sent_before:
-        items = items.where(F.col("micros") < F.unix_micros(F.lit(sent_before)))
-    item_rows = items.selectExpr("row_id AS item_row_id", "order_id")
-    matching.commit("unmatched", {"matches": item_rows.join(matching.read("matches"), "item_row_id", "left_anti")})
-    return matching.read("matches")
+    due = F.col("micros") < F.unix_micros(F.lit(sent_before)) if sent_before else F.lit(True)
+    matching.commit("unmatched", {"overdue": _unreported(matching, matching.read("seen"), due)})
+    return matched_items(spark, output)
 
 
 def _draft_matches(reach: int, matching: Journal, delivery: DataFrame) -> dict[str, DataFrame]:
-    """The pairs of which at least one side is in this delivery."""
+    """The pairs of which at least one side is in this delivery, and the items that it makes overdue."""
     delivery = checkpoint(delivery)
-    earliest, latest = delivery.agg(F.min("micros") - reach, F.max("micros") + reach).first()
-    earlier = matching.read("seen").where(F.col("micros").between(earliest, latest))
-    pairs = _pairs(delivery, earlier.union(delivery), reach).union(_pairs(earlier, delivery, reach))
-    return {"seen": delivery, "matches": pairs}
+    earliest, latest = delivery.agg(F.min("micros"), F.max("micros")).first()
+    if latest is None:
+        return {}
+    micros = F.col("micros")
+    earlier = matching.read("seen").where(micros.between(earliest - reach, latest + reach))
+    pairs = checkpoint(_pairs(delivery, earlier.union(delivery), reach).union(_pairs(earlier, delivery, reach)))
+
+    (before,) = matching.read("clock").agg(F.coalesce(F.max("micros"), F.lit(earliest))).first()
+    waiting = matching.read("seen").where(micros >= before - reach).union(delivery)
+    due = (micros >= min(before - reach, earliest)) & (micros < max(before, latest) - reach)
+    overdue = _unreported(matching, waiting, due).join(pairs, "item_row_id", "left_anti")
+    return {"seen": delivery, "pairs": pairs, "overdue": overdue, "clock": delivery.selectExpr("max(micros) AS micros")}
+
+
+def _unreported(matching: Journal, rows: DataFrame, due: Column) -> DataFrame:
+    """The items among ``rows`` whose time is ``due`` and that have been published neither in a pair nor as overdue."""
+    reported = matching.read("pairs").select(*_ITEM).union(matching.read("overdue")).where(due)
+    items = rows.where("NOT is_order").where(due).selectExpr("row_id AS item_row_id", "order_id", "micros")
+    return items.join(reported, "item_row_id", "left_anti")
 
 
 def _pairs(items_from: DataFrame, orders_from: DataFrame, reach: int) -> DataFrame:
@@ -70,8 +97,8 @@ def _pairs(items_from: DataFrame, orders_from: DataFrame, reach: int) -> DataFra
     items = items_from.where("NOT is_order").withColumn("slot", slot)
     orders = orders_from.where("is_order").withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
     return (
-        items.selectExpr("order_id", "slot", "row_id AS item_row_id", "micros AS item_micros")
-        .join(orders.selectExpr("order_id", "slot", "row_id AS order_row_id", "micros"), ["order_id", "slot"])
-        .selectExpr("item_row_id", "order_row_id", "order_id", "item_micros - micros AS lag_micros")
+        items.selectExpr("order_id", "slot", "row_id AS item_row_id", "micros")
+        .join(orders.selectExpr("order_id", "slot", "row_id AS order_row_id", "micros AS sent"), ["order_id", "slot"])
+        .selectExpr(*_ITEM, "order_row_id", "micros - sent AS lag_micros")
         .where(F.abs("lag_micros") <= reach)
     )

@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
-from tillhouse.jobs.posting import current_shop, open_books
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.posting import post_transactions
-from tillhouse.schema import ORDER_ITEMS, ORDERS, Shop, struct_of
+from tillhouse.jobs.posting import draft_posting, open_books, unjudged
+from tillhouse.schema import ORDER_ITEMS, ORDERS, struct_of
 from tillhouse.sources.journal import Journal
 from tillhouse.streaming.deliveries import publish_deliveries, stream_table
 from tillhouse.workspace import checkpoint
 
 # A row of a transaction is either an order or an item. One feed for both keeps a transaction in one delivery.
 TRANSACTION_ROWS = struct_of(batch_id=LongType(), order=ORDERS.incoming_schema, item=ORDER_ITEMS.incoming_schema)
-# The keys of a delivery of up to this many rows are broadcast, which spares the stored tables a shuffle.
-SMALL_DELIVERY = 1_000_000
 
 
 def as_transaction_rows(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -34,30 +30,12 @@ def stream_post_orders(
     """Post transactions to the books at ``output`` as they land, starting from the tables at ``source``.
 
     Transactions must land whole and in rising ``batch_id``, for instance by moving in finished folders.
-    One that lands a second time is passed over.
+    A row that lands a second time is passed over, and one that lands after its transaction is rejected.
     """
     transactions = stream_table(spark, landing, TRANSACTION_ROWS)
     return publish_deliveries(transactions, open_books(spark, source, output), _draft_posting, every)
 
 
 def _draft_posting(books: Journal, delivery: DataFrame) -> dict[str, DataFrame]:
-    size, first_batch = delivery.agg(F.count("*"), F.min("batch_id")).first()
-    done = books.read("transactions").where(F.col("batch_id") >= first_batch)
-    pending = checkpoint(delivery.join(done, "batch_id", "left_anti"))
-    orders, items = (pending.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in ("order", "item"))
-    shop = current_shop(books)
-    if size <= SMALL_DELIVERY:
-        shop = _mentioned_rows(shop, {ORDERS: orders, ORDER_ITEMS: items})
-    return post_transactions(shop, orders, items)._asdict()
-
-
-def _mentioned_rows(shop: Shop, delivery: Shop) -> Shop:
-    """The stored rows whose keys a small delivery uses or refers to. No others can affect it."""
-    mentions = {table: [] for table in shop}
-    for table, rows in delivery.items():
-        for field in (table.key, *table.foreign_keys):
-            mentions[field.parent or table].append(rows.select(F.col(field.name).alias("mentioned")))
-    return {
-        table: rows.join(F.broadcast(union_all(mentions[table])), F.expr(f"{table.key.name} = mentioned"), "left_semi")
-        for table, rows in shop.items()
-    }
+    landed = (delivery.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in ("order", "item"))
+    return draft_posting(books, *map(checkpoint, unjudged(books, *landed)))

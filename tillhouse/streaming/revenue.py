@@ -9,14 +9,11 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType
 
 from tillhouse.schema import ORDERS, struct_of
 from tillhouse.session import settings
-from tillhouse.sources.journal import Journal
+from tillhouse.sources.journal import Journal, keyed
 from tillhouse.streaming.deliveries import publish_deliveries, stream_table
 
-DAILY_REVENUE = {
-    "days": struct_of(
-        order_date=DateType(), status=StringType(), order_count=LongType(), total_revenue=DecimalType(22, 2)
-    )
-}
+_DAYS = struct_of(order_date=DateType(), status=StringType(), order_count=LongType(), total_revenue=DecimalType(22, 2))
+DAILY_REVENUE = {"days": keyed(_DAYS, "order_date", "status")}
 _STATE_STORES = 4
 
 
@@ -38,4 +35,4 @@ def stream_status_revenue(spark: SparkSession, landing: str, output: str, every:
 
 def daily_revenue(spark: SparkSession, output: str) -> DataFrame:
     """The summary that ``stream_status_revenue`` has published so far."""
-    return Journal(spark, output, DAILY_REVENUE).read_latest("days", "order_date", "status")
+    return Journal(spark, output, DAILY_REVENUE).read_latest("days")

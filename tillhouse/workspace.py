@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +22,8 @@ from tillhouse.sources import folders
 CONCURRENT_ACTIONS = 8
 
 _choosing_folder = threading.Lock()
+_known_to_be_shared: set[str] = set()
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,18 +32,37 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+        is_local = re.fullmatch(r"local(\[.*\])?", context.master)
         if not folder:
-            if not context.master.startswith("local"):
+            if not is_local:
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            folder = tempfile.mkdtemp(prefix="tillhouse-")
+            folder = folders.make_temporary(spark, f"file:{tempfile.gettempdir()}", f"tillhouse-{uuid.uuid4().hex}")
+        if not is_local and folder not in _known_to_be_shared:
+            _require_shared(spark, folder)
+            _known_to_be_shared.add(folder)
         if not in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside the shared one. It lasts as long as the application."""
-    return folders.make_temporary(spark, shared_folder(spark), f"tillhouse-{purpose}-{uuid.uuid4().hex}")
+    """Make a new folder inside the shared one. It lasts as long as the application, or its ``scratch_scope``."""
+    folder = folders.make_temporary(spark, shared_folder(spark), f"tillhouse-{purpose}-{uuid.uuid4().hex}")
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends. No DataFrame that reads them may outlive it."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folders.remove_temporary(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -60,10 +86,24 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many pieces the session cuts a shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _require_shared(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder on the machines' own file systems unless tasks see what is made in it from here."""
+    if re.match(r"(?!file:)\w+:", folder) or not folders.qualified(spark, folder).startswith("file:"):
+        return
+    probe = folders.make_temporary(spark, folder, f"tillhouse-probe-{uuid.uuid4().hex}").removeprefix("file:")
+
+    def look(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"seen": [Path(probe).exists()]})
+
+    tasks = spark.sparkContext.defaultParallelism
+    if not all(seen for (seen,) in spark.range(0, tasks, 1, tasks).mapInArrow(look, "seen boolean").collect()):
+        raise RuntimeError(f"spark.checkpoint.dir names {folder}, which the executors do not share.")
