@@ -2,6 +2,8 @@ import json
 from collections import Counter
 from dataclasses import asdict
 
+import pytest
+
 from tests.support import (
     assert_same_rows,
     csv_text,
@@ -14,8 +16,10 @@ from tests.support import (
 )
 from tillhouse.jobs import catalogue, listings
 from tillhouse.operators import cleaning, dedup
+from tillhouse.plans.listings import assign_quantity
 from tillhouse.schema import LISTING_COLUMNS
 from tillhouse.sources.tables import read_listings
+from tillhouse.streaming.listings import stream_clean_listings
 
 
 def listing(product_id, rating, final_price="₹10"):
@@ -28,7 +32,7 @@ def test_the_cleaning_job_reports_what_it_found_and_passes_other_columns_through
     source, output = write_files(tmp_path / "raw", {"listings.csv": text}), tmp_path / "out"
 
     listings.clean_listings_csv(spark, source, str(output))
-    report = listings.clean_listings_csv(spark, source, str(output))
+    report = listings.clean_listings_csv(spark, source, str(output), multi_line=False)
 
     assert {name: gaps for name, gaps in report.missing_before.items() if gaps} == {"rating": 1, "ratings_count": 4}
     assert not any(report.missing_after.values())
@@ -38,7 +42,7 @@ def test_the_cleaning_job_reports_what_it_found_and_passes_other_columns_through
     saved = listings.read_cleaned_csv(spark, str(output)).select(
         "row_index", "product_id", "rating", "`Ship. Days`", "price"
     )
-    assert tuples(saved) == [(0, 1, 5, " 02", 10), (1, 2, 1, " 02", 0), (2, 3, 5, " 02", 10)]
+    assert sorted(tuples(saved)) == [(0, 1, 5, " 02", 10), (1, 2, 1, " 02", 0), (2, 3, 5, " 02", 10)]
 
 
 def test_exploring_shows_the_first_and_last_five_records_in_file_order(spark, tmp_path):
@@ -94,3 +98,32 @@ def test_a_delivery_refreshes_filled_ratings_writes_only_changes_and_counts_once
     catalogue.start_catalogue(spark, source, output)
     catalogue.merge_new_listings(spark, write_files(tmp_path / "resent", delivery), output)
     assert file_contents(output) == written
+
+
+def test_repeats_of_a_product_do_not_tilt_the_quantities_of_all_listings(spark, sample):
+    drawn = Counter(row.quantity for row in assign_quantity(spark, sample).collect())
+    assert len(drawn) == 5 and all(0.17 < count / drawn.total() < 0.23 for count in drawn.values())
+
+
+def test_merging_a_folder_again_counts_only_its_new_files(spark, tmp_path):
+    source = write_location(tmp_path / "shop", listings=[(0, *listing(1, 1.0)), (1, *listing(2, None))])
+    catalogue.start_catalogue(spark, source, output := str(tmp_path / "catalogue"))
+    for name, rating in (("1.csv", 5), ("2 [new] 100%.csv", 1)):
+        folder = write_files(tmp_path / "landing", {name: csv_text(LISTING_COLUMNS, [listing(3, rating)] * 2)})
+        merged = catalogue.merge_new_listings(spark, folder, output)
+    assert catalogue.current_listings(merged).where("product_id = 2").first().rating == 1.0
+
+
+def test_further_columns_survive_the_stream_and_a_missing_one_is_named(spark, tmp_path):
+    output = str(tmp_path / "catalogue")
+    deliveries = {
+        "1.csv": csv_text(["Ship. Days", *reversed(LISTING_COLUMNS)], [(" 2", *reversed(listing(1, None)))]),
+        "2.csv": csv_text([*LISTING_COLUMNS, "Colour"], [(*listing(2, 3), "red")]),
+    }
+    for name, text in deliveries.items():
+        stream_clean_listings(spark, write_files(tmp_path / "landing", {name: text}), output).awaitTermination()
+    current = catalogue.current_listings(catalogue.open_catalogue(spark, output))
+    assert_same_rows(current.select("product_id", "rating", "`Ship. Days`", "Colour"), [(1, 3, " 2", None), (2, 3, None, "red")])
+
+    with pytest.raises(ValueError, match="3.csv lacks category"):
+        catalogue.merge_new_listings(spark, write_files(tmp_path / "more", {"3.csv": csv_text(LISTING_COLUMNS[:-1], [])}), output)

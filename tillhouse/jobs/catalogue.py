@@ -2,7 +2,8 @@
 
 The catalogue is a journal. ``listings`` holds each product's first row, cleaned, and remembers where
 it came from and whether its rating was filled. ``ratings`` counts every rating ever seen, which is all
-that the exact median needs. A delivery writes only the rows that it changes.
+that the exact median needs, and ``files`` lists what has been merged. A delivery writes only the rows
+that it changes. Further columns of a file are kept as text, under their names in its header.
 """
 
 from __future__ import annotations
@@ -11,78 +12,103 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
 
 from tillhouse.operators import cleaning
 from tillhouse.operators.dedup import dedup_keep_first
 from tillhouse.operators.medians import exact_median, value_counts
 from tillhouse.schema import LISTING_COLUMNS, LISTING_TYPES, struct_of
-from tillhouse.sources.csv_files import SOURCE, SOURCE_TYPE, scan_csv
+from tillhouse.sources.csv_files import SOURCE, SOURCE_TYPE
+from tillhouse.sources.csv_layouts import describe_files, scan_layouts, with_file_details
 from tillhouse.sources.folders import require_apart
-from tillhouse.sources.journal import Journal
+from tillhouse.sources.journal import Journal, keyed
 from tillhouse.sources.tables import read_listings
-from tillhouse.workspace import checkpoint, concurrently
+from tillhouse.workspace import checkpoint, concurrently, materialize
 
-CATALOGUE = {
-    "listings": struct_of(**LISTING_TYPES, price=DoubleType(), rating_filled=BooleanType()).add(SOURCE, SOURCE_TYPE),
-    "ratings": struct_of(value=DoubleType(), copies=LongType()),
+_LISTINGS = struct_of(**LISTING_TYPES, price=DoubleType(), rating_filled=BooleanType()).add(SOURCE, SOURCE_TYPE)
+_TABLES = {
+    "listings": keyed(_LISTINGS, "product_id"),
+    "ratings": keyed(struct_of(value=DoubleType(), copies=LongType()), "value"),
+    "files": struct_of(file_name=StringType(), checksum=StringType()),
 }
-_FROM_TABLE = "table"
+_OWN_NAMES = {*_LISTINGS.names, "file_id", "origin", "step"}
+_FROM_TABLE, _FROM_FILES = "table", "files"
+
+
+def open_catalogue(spark: SparkSession, location: str) -> Journal:
+    """The catalogue at a location, with the further columns that its files have brought."""
+    catalogue = Journal(spark, location, _TABLES)
+    if steps := catalogue.folders("listings"):
+        _add_columns(catalogue, spark.read.parquet(steps[0]).columns)
+    return catalogue
 
 
 def start_catalogue(spark: SparkSession, source: str, output: str) -> Journal:
     """Clean the ``listings`` table into the catalogue at ``output``, once. Its rows come before any file's."""
     require_apart(spark, source, output)
-    catalogue = Journal(spark, output, CATALOGUE)
+    catalogue = open_catalogue(spark, output)
     if _FROM_TABLE not in catalogue.labels:
         place = F.expr("struct(NULL, NULL, NULL, row_ord)").cast(SOURCE_TYPE)
-        catalogue.commit(_FROM_TABLE, draft_merge(catalogue, read_listings(spark, source).withColumn(SOURCE, place)))
+        catalogue.commit(_FROM_TABLE, _draft_merge(catalogue, read_listings(spark, source).withColumn(SOURCE, place)))
     return catalogue
 
 
-def merge_new_listings(spark: SparkSession, source: str, output: str) -> Journal:
+def merge_new_listings(spark: SparkSession, source: str, output: str, multi_line: bool = True) -> Journal:
     """Merge a folder of listing files into the catalogue at ``output``.
 
     The result is that of cleaning the table and then all files so far, in the order of their numbers.
-    A delivery is known by its content, so merging it again, even from another folder, changes nothing.
+    A file is known by its name and content, so merging it again, even from another folder, changes
+    nothing. Each file's columns go by its own header, which must name all listing columns.
     """
     require_apart(spark, source, output)
-    catalogue = Journal(spark, output, CATALOGUE)
-    records = checkpoint(scan_csv(spark, source, LISTING_TYPES))
-    record_hash = F.xxhash64(f"{SOURCE}.file_id", *LISTING_COLUMNS).cast("decimal(28,0)")
-    size, checksum = records.agg(F.count("*"), F.sum(record_hash)).first()
-    label = f"files-{size}-{checksum}"
-    if label not in catalogue.labels:
-        catalogue.commit(label, draft_merge(catalogue, records))
+    catalogue = open_catalogue(spark, output)
+    if changes := draft_delivery(catalogue, with_file_details(spark.read.text(source)), multi_line):
+        catalogue.commit(_FROM_FILES, changes)
     return catalogue
 
 
 def current_listings(catalogue: Journal) -> DataFrame:
     """One cleaned row per product, with its ``price``, its ``file_id`` and its ``origin``: table or files."""
-    return catalogue.read_latest("listings", "product_id").selectExpr(
-        *LISTING_COLUMNS, "price", f"{SOURCE}.file_id", f"IF({SOURCE}.file_path IS NULL, 'table', 'files') AS origin"
-    )
+    origin = F.expr(f"IF({SOURCE}.file_path IS NULL, '{_FROM_TABLE}', '{_FROM_FILES}')")
+    listings = catalogue.read_latest("listings").withColumns({"file_id": F.col(SOURCE)["file_id"], "origin": origin})
+    return listings.drop("rating_filled", SOURCE)
+
+
+def draft_delivery(catalogue: Journal, lines: DataFrame, multi_line: bool = True) -> dict[str, DataFrame]:
+    """What the files that these lines come from would add to the catalogue; nothing if all are known."""
+    new_files = checkpoint(describe_files(lines).join(catalogue.read("files"), ["file_name", "checksum"], "left_anti"))
+    records = scan_layouts(new_files, LISTING_TYPES, multi_line)
+    if records is None:
+        return {}
+    further = [name for name in records.columns if name not in (*LISTING_COLUMNS, SOURCE)]
+    if clashing := [name for name in further if name.lower() in _OWN_NAMES]:
+        raise ValueError(f"A file has the column {clashing[0]!r}, a name that the catalogue uses itself.")
+    _add_columns(catalogue, further)
+    return _draft_merge(catalogue, materialize(records)) | {"files": new_files}
 
 
-def draft_merge(catalogue: Journal, records: DataFrame) -> dict[str, DataFrame]:
+def _add_columns(catalogue: Journal, names: list[str]) -> None:
+    known = catalogue.schemas["listings"]
+    added = struct_of(**{name: StringType() for name in names if name not in known.names})
+    catalogue.schemas["listings"] = StructType([*known, *added])
+
+
+def _draft_merge(catalogue: Journal, records: DataFrame) -> dict[str, DataFrame]:
     """What merging these records would add to the catalogue.
 
-    That is their ratings, the products that are new or now have an earlier record, and, only if the
-    median has moved, the products whose filled rating must follow it.
+    That is the new counts of their ratings, the products that are new or now have an earlier record,
+    and, only if the median has moved, the products whose filled rating must follow it.
     """
-    seen, delivered = catalogue.read("ratings"), value_counts(records, "rating")
-    medians = [partial(_median, counts) for counts in (seen, seen.union(delivered))]
-    old_median, median = concurrently(catalogue.spark, medians)
-
-    known = catalogue.read("listings").selectExpr("product_id AS known_id", f"{SOURCE} AS known_source")
-    firsts = dedup_keep_first(records.select(*LISTING_COLUMNS, SOURCE), order=SOURCE)
-    changed = firsts.join(known, F.expr(f"product_id <=> known_id AND known_source <= {SOURCE}"), "left_anti")
+    seen = catalogue.read_latest("ratings")
+    counts = checkpoint(seen.union(value_counts(records, "rating")).groupBy("value").agg(F.expr("sum(copies) copies")))
+    old_median, median = concurrently(catalogue.spark, [partial(exact_median, each) for each in (seen, counts)])
+
+    known = catalogue.read_latest("listings", records.select("product_id"))
+    known = known.selectExpr("product_id AS _known_id", f"{SOURCE} AS _known_source")
+    firsts = dedup_keep_first(records.drop("row_ord"), order=SOURCE)
+    changed = firsts.join(known, F.expr(f"product_id <=> _known_id AND _known_source <= {SOURCE}"), "left_anti")
     if median != old_median:
-        stale = catalogue.read_latest("listings", "product_id").where("rating_filled").withColumn("rating", F.lit(None))
-        changed = dedup_keep_first(changed.union(stale.select(*changed.columns)), order=SOURCE)
+        stale = catalogue.read_latest("listings").where("rating_filled").drop("rating", "rating_filled", "price")
+        changed = dedup_keep_first(changed.unionByName(stale, allowMissingColumns=True), order=SOURCE)
     filled = cleaning.fill_number(changed.withColumn("rating_filled", F.isnull("rating")), "rating", median)
-    return {"listings": cleaning.derive_price(cleaning.fill_constants(filled)), "ratings": delivered}
-
-
-def _median(counts: DataFrame) -> float | None:
-    return exact_median(counts.groupBy("value").agg(F.sum("copies").alias("copies")))
+    return {"listings": cleaning.derive_price(cleaning.fill_constants(filled)), "ratings": counts}

@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import json
-import logging
+import textwrap
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.names import column_named
 from tillhouse.operators import cleaning
 from tillhouse.operators.frames import one_row
 from tillhouse.operators.ordering import head_and_tail_rows
-from tillhouse.operators.profiling import describe_text, null_counts
+from tillhouse.operators.profiling import describe_text
+from tillhouse.reporting import report
 from tillhouse.schema import LISTING_TYPES
-from tillhouse.sources.csv_files import SOURCE, read_saved_csv, scan_csv, write_csv
+from tillhouse.sources.csv_files import SOURCE, number_records, read_saved_csv, scan_csv, write_csv
 from tillhouse.sources.folders import replacing_output, require_apart
+from tillhouse.sources.large_csv import scan_large_csv
 from tillhouse.sources.tables import write_tables
-from tillhouse.workspace import checkpoint, concurrently
+from tillhouse.workspace import checkpoint, concurrently, materialize
 
-log = logging.getLogger(__name__)
+_WAS_MISSING = "_was_missing"
 
 
 @dataclass(frozen=True)
@@ -37,24 +40,25 @@ class CleaningReport:
 
 
 def clean_listings_csv(
-    spark: SparkSession, source: str, output: str, seed: int = cleaning.QUANTITY_SEED
+    spark: SparkSession, source: str, output: str, seed: int = cleaning.QUANTITY_SEED, multi_line: bool = True
 ) -> CleaningReport:
     """Clean a folder of listing files into ``cleaned``, as CSV in the original order, and write a ``report``.
 
-    Both replace those of an earlier run, so a run that stopped can simply be repeated.
+    Both replace those of an earlier run, so a run that stopped can simply be repeated. Without
+    ``multi_line`` no field may hold a line break, and large files are shared among many tasks.
     """
     require_apart(spark, source, output)
-    raw = checkpoint(scan_csv(spark, source, LISTING_TYPES))
-    filled = cleaning.fill_missing_values(raw)
-    cleaned = checkpoint(cleaning.price_products(filled, seed, order=SOURCE))
-    save = partial(write_csv, cleaned, f"{output}/cleaned", order=SOURCE)
-    measure = partial(_measure, *(rows.drop(SOURCE) for rows in (raw, filled, cleaned)))
-    _, report = concurrently(spark, [save, measure])
+    return _clean(materialize(scan_csv(spark, source, LISTING_TYPES, multi_line)), SOURCE, output, seed)[1]
 
-    log.info("Cleaned %s: %s", source, report)
-    as_json, folder = one_row(spark).select(F.lit(json.dumps(asdict(report)))), f"{output}/report"
-    replacing_output(as_json, folder).text(folder)
-    return report
+
+def clean_large_csv(spark: SparkSession, file: str, output: str, seed: int = cleaning.QUANTITY_SEED) -> DataFrame:
+    """Clean one large file of listings with many tasks, even if its fields hold line breaks.
+
+    Writes what ``clean_listings_csv`` writes, and returns the cleaned rows after their ``record_no`` in the file.
+    """
+    require_apart(spark, file, output)
+    records = number_records(scan_large_csv(spark, file, LISTING_TYPES), "record_no").drop(SOURCE)
+    return _clean(records, "record_no", output, seed)[0].selectExpr("record_no", "* EXCEPT (record_no)")
 
 
 def read_cleaned_csv(spark: SparkSession, output: str) -> DataFrame:
@@ -62,36 +66,55 @@ def read_cleaned_csv(spark: SparkSession, output: str) -> DataFrame:
     return read_saved_csv(spark, f"{output}/cleaned", LISTING_TYPES | cleaning.DERIVED_TYPES)
 
 
-def explore_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
+def explore_csv(spark: SparkSession, source: str, output: str, multi_line: bool = True) -> DataFrame:
     """Look at a folder of CSV files before cleaning, taking nothing about them for granted.
 
-    Writes and logs ``sample``, the first and last five records. Writes and returns ``columns``: the
+    Writes and reports ``sample``, the first and last five records. Writes and returns ``columns``: the
     shape, and each column's implied type and gaps.
     """
     require_apart(spark, source, output)
-    records = scan_csv(spark, source, {})
+    records = scan_csv(spark, source, {}, multi_line)
     findings = {"columns": describe_text(records.drop(SOURCE)), "sample": head_and_tail_rows(records, order=SOURCE)}
     written = write_tables(findings, output)
     for record in written["sample"].drop(SOURCE).collect():
-        log.info("%s", record)
+        report(textwrap.shorten(str(record), 300))
     return written["columns"]
 
 
-def _measure(raw: DataFrame, filled: DataFrame, cleaned: DataFrame) -> CleaningReport:
-    counts = [
-        null_counts(raw).collect,
-        null_counts(filled).collect,
-        cleaning.filter_high_rated(filled).count,
-        raw.count,
-        cleaned.selectExpr("count(*)", "count_if(price = 0)").first,
-    ]
-    before, after, high_rated, records, (products, zero_prices) = concurrently(raw.sparkSession, counts)
-    return CleaningReport(
-        missing_before=dict(before),
-        missing_after=dict(after),
-        high_rated=high_rated,
-        duplicates=records - products,
+def _clean(raw: DataFrame, order: str, output: str, seed: int) -> tuple[DataFrame, CleaningReport]:
+    spark, filled = raw.sparkSession, cleaning.fill_missing_values(_with_gap_flags(raw, order))
+
+    def save() -> tuple[DataFrame, Row]:
+        cleaned = checkpoint(cleaning.price_products(filled.drop(_WAS_MISSING), seed, order))
+        counting = cleaned.selectExpr("count(*)", "count_if(price = 0)").first
+        return cleaned, concurrently(spark, [counting, partial(write_csv, cleaned, f"{output}/cleaned", order)])[0]
+
+    (cleaned, (products, zero_prices)), counts = concurrently(spark, [save, partial(_count_gaps, filled)])
+    found = CleaningReport(
+        missing_before=counts.before.asDict(),
+        missing_after=counts.after.asDict(),
+        high_rated=counts.high_rated,
+        duplicates=counts.records - products,
         zero_prices=zero_prices,
         rows=products,
-        columns=len(cleaned.columns),
+        columns=len(cleaned.columns) - 1,
     )
+    report(str(found))
+    replacing_output(one_row(spark).select(F.lit(json.dumps(asdict(found)))), f"{output}/report").text(f"{output}/report")
+    return cleaned, found
+
+
+def _with_gap_flags(raw: DataFrame, order: str) -> DataFrame:
+    flags = (column_named(name).isNull().alias(name) for name in raw.columns if name != order)
+    return raw.withColumn(_WAS_MISSING, F.struct(*flags))
+
+
+def _count_gaps(filled: DataFrame) -> Row:
+    """The gaps of each column before and after filling, the high ratings and the records, in one aggregate."""
+    names = filled.schema[_WAS_MISSING].dataType.names
+    return filled.agg(
+        F.struct(*(F.count_if(F.col(_WAS_MISSING)[name]).alias(name) for name in names)).alias("before"),
+        F.struct(*(F.count_if(column_named(name).isNull()).alias(name) for name in names)).alias("after"),
+        F.count_if(F.col("rating") >= cleaning.HIGH_RATING).alias("high_rated"),
+        F.count("*").alias("records"),
+    ).first()

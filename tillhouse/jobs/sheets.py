@@ -4,36 +4,85 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, StringType
 
+from tillhouse.functions.money import ITEM_TOTAL, total
 from tillhouse.functions.names import column_named, snake_case
+from tillhouse.functions.parsing import read_field
+from tillhouse.operators.joins import lookup
 from tillhouse.schema import SHEET_TYPES
-from tillhouse.sources.csv_files import SOURCE, scan_csv
+from tillhouse.sources.csv_files import SOURCE, number_records, scan_csv
 from tillhouse.sources.folders import require_apart
-from tillhouse.sources.tables import write_table
+from tillhouse.sources.tables import write_table, write_tables
+from tillhouse.workspace import materialize
 
 
-def import_sales_sheet(spark: SparkSession, source: str, output: str) -> DataFrame:
+def import_sales_sheet(spark: SparkSession, source: str, output: str, multi_line: bool = True) -> DataFrame:
     """Store a folder of sheet files as the table ``sales_sheet``, under the header's exact names, and return it."""
     require_apart(spark, source, output)
-    return write_table(read_sheet(spark, source), output, "sales_sheet")
+    return write_table(read_sheet(spark, source, multi_line=multi_line), output, "sales_sheet")
 
 
-def read_sheet(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Every record, after its ``file_id`` and its ``record_no`` in that file from 0; nothing is cleaned.
+def normalize_sales_sheet(spark: SparkSession, source: str, output: str, multi_line: bool = True) -> DataFrame:
+    """Turn a folder of sheet files into the tables ``sheet_orders``, which is returned, and ``sheet_lines``.
 
-    ``columns`` chooses among the header's names. Numbering takes one task per file, as reading it did.
+    The first record of each row key is a line, and the lines that share an order reference are an order.
+    Records that lack either, or repeat a key, go to ``set_aside`` with their ``reason``.
     """
-    records = scan_csv(spark, folder, SHEET_TYPES)
-    in_file = Window.partitionBy(f"{SOURCE}.file_path").orderBy(f"{SOURCE}.sequence")
-    return records.select(
-        f"{SOURCE}.file_id",
-        (F.row_number().over(in_file) - 1).cast("bigint").alias("record_no"),
-        *map(column_named, columns or records.drop(SOURCE).columns),
+    require_apart(spark, source, output)
+    as_written = SHEET_TYPES | {"Net Amount": StringType()}
+    records = materialize(with_plain_names(scan_csv(spark, source, as_written, multi_line)))
+    firsts = records.where("order_ref IS NOT NULL").groupBy("row_key").agg(F.min("source").alias("first"))
+    reason = F.expr(
+        "CASE WHEN row_key IS NULL THEN 'no_row_key' WHEN order_ref IS NULL THEN 'no_order_ref'"
+        " WHEN source != first THEN 'repeated_row_key' END"
     )
+    judged = materialize(lookup(records, firsts, "row_key", "left").withColumn("reason", reason).drop("first"))
+    amount = F.col("net_amount")
+    exact_amount = F.when(read_field(amount, DoubleType()).isNotNull(), amount.try_cast(ITEM_TOTAL))
+    lines = judged.where("reason IS NULL").withColumns({"sold_on": _read_day(F.col("sold_on")), "net_amount": exact_amount})
+    tables = {
+        "sheet_orders": _orders_of(lines),
+        "sheet_lines": lines.drop("reason", "source"),
+        "set_aside": judged.where("reason IS NOT NULL").selectExpr("source.file_id", "* EXCEPT (source)"),
+    }
+    return write_tables(tables, output)["sheet_orders"]
+
+
+def read_sheet(
+    spark: SparkSession, folder: str, columns: Sequence[str] | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Every record, after its ``file_id`` and its ``record_no`` in that file from 0; nothing is cleaned.
+
+    ``columns`` chooses among the header's names.
+    """
+    records = scan_csv(spark, folder, SHEET_TYPES, multi_line)
+    chosen = [column_named(name) for name in columns or records.drop(SOURCE).columns]
+    numbered = number_records(records.select(*chosen, SOURCE), "record_no", within_files=True)
+    return numbered.select(f"{SOURCE}.file_id", "record_no", *chosen)
 
 
 def with_plain_names(sheet: DataFrame) -> DataFrame:
     """Select each column by its exact name and call it by its plain one: ``Customer Name`` as ``customer_name``."""
     return sheet.select(*(column_named(name).alias(snake_case(name)) for name in sheet.columns))
+
+
+def _read_day(text: Column) -> Column:
+    """A real day written as yyyy-mm-dd or dd/mm/yyyy."""
+    return read_field(F.regexp_replace(text, r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1"), DateType())
+
+
+def _orders_of(lines: DataFrame) -> DataFrame:
+    def first_present(name: str) -> Column:
+        return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("source")))
+
+    return lines.groupBy("order_ref").agg(
+        first_present("sold_on").alias("order_date"),
+        *(first_present(name).alias(name) for name in ("customer_name", "ship_to_city")),
+        F.count("*").alias("line_count"),
+        F.count_if(F.isnull("net_amount")).alias("unpriced_lines"),
+        total(F.expr("greatest(net_amount, 0)"), ITEM_TOTAL).alias("sales_amount"),
+        total(F.expr("least(net_amount, 0)"), ITEM_TOTAL).alias("refund_amount"),
+    )

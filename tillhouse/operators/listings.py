@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_price
-from tillhouse.operators.cleaning import HIGH_RATING, fill_missing_values
+from tillhouse.operators.cleaning import HIGH_RATING, derive_price, fill_missing_values
 from tillhouse.operators.components import connected_components, in_components
 from tillhouse.operators.dedup import dedup_keep_first
+from tillhouse.operators.frames import one_row
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.medians import grouped_medians, value_counts
+from tillhouse.operators.medians import grouped_medians, grouped_summaries, value_counts
 from tillhouse.schema import LISTING_COLUMNS
 from tillhouse.workspace import checkpoint, materialize
 
@@ -93,5 +94,50 @@ def listing_duplicate_groups(listings: DataFrame) -> DataFrame:
     return lookup(members, groups, "component").select("row_ord", "group_id", "group_size")
 
 
+def cleaning_impact(listings: DataFrame) -> DataFrame:
+    """How cleaning shifts the numbers: a summary of each numeric column at the ``stage`` raw and cleaned.
+
+    Only finite values count, among them the 0 that stands for an unreadable price. A column without any
+    still has its row.
+    """
+    names, keys = ["rating", "ratings_count", "initial_price", "price"], ["stage", "column_name"]
+    raw = materialize(derive_price(listings).select("row_ord", "product_id", *names))
+    cleaned = dedup_keep_first(fill_missing_values(raw))
+    stages = raw.withColumn("stage", F.lit("raw")).union(cleaned.withColumn("stage", F.lit("cleaned")))
+    finite = stages.unpivot("stage", names, "column_name", "number").where(F.abs("number") < float("inf"))
+    wanted = one_row(listings.sparkSession).select(F.explode(F.lit(["raw", "cleaned"])).alias("stage"))
+    wanted = wanted.withColumn("column_name", F.explode(F.lit(names)))
+    summaries = grouped_summaries(value_counts(finite, "number", keys), keys)
+    return wanted.join(summaries, keys, "left").fillna({"value_count": 0})
+
+
+def diff_collections(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Compare two collections that hold each product once: its ``outcome`` is new, gone, changed or unchanged.
+
+    Null equals only null, and ``final_price`` is compared by the price that it stands for, which is also
+    given as ``old_price`` and ``new_price``. ``changed_columns`` names what differs in a changed product.
+    """
+    compared = LISTING_COLUMNS[1:]
+    old, new = (
+        rows.withColumn("final_price", parse_price(F.col("final_price"))).select(
+            "product_id", F.struct(*compared).alias(side)
+        )
+        for side, rows in (("old", earlier), ("new", later))
+    )
+    differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in compared)
+    return (
+        old.join(new, "product_id", "full")
+        .withColumn("changes", F.expr(f"IF(old IS NULL OR new IS NULL, NULL, nullif(concat_ws(',', {differing}), ''))"))
+        .selectExpr(
+            "product_id",
+            "CASE WHEN old IS NULL THEN 'new' WHEN new IS NULL THEN 'gone'"
+            " WHEN changes IS NULL THEN 'unchanged' ELSE 'changed' END AS outcome",
+            "changes AS changed_columns",
+            "old.final_price AS old_price",
+            "new.final_price AS new_price",
+        )
+    )
+
+
 def _positive_price() -> Column:
     return F.nullif(F.greatest(parse_price(F.col("final_price")), F.lit(0.0)), F.lit(0.0))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -49,3 +49,27 @@ def grouped_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     middle = ranked.where("size BETWEEN 2 * below AND 2 * (below + copies)")
     groups = middle.groupBy(*(f"group.{key}" for key in keys))
     return groups.agg(F.avg("value").alias("median"), F.max("size").alias("size"))
+
+
+def grouped_summaries(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of ``value_counts``: its count, mean, sample standard deviation, extremes and exact quartiles.
+
+    A quartile that falls between two values is interpolated linearly. Keys must not be null.
+    """
+    counts = checkpoint(counts)
+    totals = counts.groupBy(*keys).agg(F.expr("sum(copies) size"), F.expr("sum(value * copies) / sum(copies) mean"))
+    ranked = lookup(totals_before(counts, keys, ["value"], {"below": F.col("copies")}), totals, list(keys))
+
+    def quartile(quarters: int) -> Column:
+        place = f"(size - 1) * {quarters}"
+        low, high = (f"max(IF(below <= ({place} + {up}) DIV 4, value, NULL))" for up in (0, 3))
+        return F.expr(f"{low} + max({place} % 4) / 4 * ({high} - {low}) AS p{25 * quarters}")
+
+    return ranked.groupBy(*keys).agg(
+        F.expr("max(size) AS value_count"),
+        F.expr("max(mean) AS mean_value"),
+        F.expr("sqrt(try_divide(sum(copies * pow(value - mean, 2)), max(size) - 1)) AS std_dev"),
+        F.expr("min(value) AS min_value"),
+        *map(quartile, (1, 2, 3)),
+        F.expr("max(value) AS max_value"),
+    )

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import catalogue, listings, sheets
 from tillhouse.operators.cleaning import DERIVED_TYPES, clean_listings
+from tillhouse.operators.dedup import dedup_keep_first
+from tillhouse.operators.listings import diff_collections
 from tillhouse.operators.profiling import describe_text
 from tillhouse.schema import LISTING_TYPES
 from tillhouse.sources import csv_files
@@ -47,6 +49,16 @@ def merge_new_listings(spark: SparkSession, location: str) -> DataFrame:
     return catalogue.current_listings(merged).drop("file_id")
 
 
+def diff_listing_collections(spark: SparkSession, location: str) -> DataFrame:
+    """Which products are new, gone or changed from the ``listings`` table to the listing files, by their first rows."""
+    earlier = csv_files.marks_as_null(read_listings(spark, location))
+    later = csv_files.scan_csv(spark, unpack_archive(spark, location, LISTING_FILES), LISTING_TYPES)
+    return diff_collections(
+        dedup_keep_first(earlier.where("product_id IS NOT NULL")),
+        dedup_keep_first(later.where("product_id IS NOT NULL"), order=csv_files.SOURCE),
+    )
+
+
 def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """All records of the sales sheet, numbered in file order, in the types that their values imply."""
     return csv_files.read_csv(spark, unpack_archive(spark, location, SHEET_FILES))
@@ -65,6 +77,12 @@ def import_sales_sheet(spark: SparkSession, location: str) -> DataFrame:
     return sheets.with_plain_names(sheets.import_sales_sheet(spark, folder, scratch_folder(spark, "sheet")))
 
 
+def normalize_sales_sheet(spark: SparkSession, location: str) -> DataFrame:
+    """Turn the sales sheet into tables of orders and lines, and return the orders."""
+    folder = unpack_archive(spark, location, SHEET_FILES)
+    return sheets.normalize_sales_sheet(spark, folder, scratch_folder(spark, "sheet"))
+
+
 def import_sheet(spark: SparkSession, location: str) -> DataFrame:
     """The column ``Customer Name`` of every record of the sales sheet."""
     return sheets.read_sheet(spark, unpack_archive(spark, location, SHEET_FILES), ["Customer Name"])

@@ -99,3 +99,41 @@ FROM {_records("sheet_files")} WHERE record_no >= 0
 IMPORT_SHEET = f"""SELECT file_id, record_no, customer_name AS "Customer Name" FROM ({IMPORT_SALES_SHEET})"""
 
 DESCRIBE_SALES_SHEET = f"SELECT * EXCLUDE (column_count) FROM ({_columns('sheet_files')})"
+
+_DAY = r"regexp_replace(fields[3], '^(\d\d)/(\d\d)/(\d{4})$', '\3-\2-\1')"
+
+NORMALIZE_SALES_SHEET = f"""
+WITH lines AS (
+    SELECT [file_id, record_no] AS place, {_read("fields[1]", _WHOLE, "BIGINT")} AS row_key, fields[2] AS order_ref,
+        {_read(_DAY, "[0-9]{4}-[0-9]{2}-[0-9]{2}", "DATE")} AS day, fields[4] AS name, fields[5] AS city,
+        {_read("fields[8]", _NUMBER, "DECIMAL(28, 2)")} AS amount
+    FROM {_records("sheet_files")} WHERE record_no >= 0 AND row_key IS NOT NULL AND order_ref IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY place) = 1
+)
+SELECT order_ref, any_value(day ORDER BY place) AS order_date, any_value(name ORDER BY place) AS customer_name,
+    any_value(city ORDER BY place) AS ship_to_city, count(*) AS line_count, count(*) - count(amount) AS unpriced_lines,
+    coalesce(sum(amount) FILTER (amount > 0), 0)::DECIMAL(28, 2) AS sales_amount,
+    coalesce(sum(amount) FILTER (amount < 0), 0)::DECIMAL(28, 2) AS refund_amount
+FROM lines GROUP BY order_ref
+"""
+
+
+def _collection(listings: str) -> str:
+    texts = ("title", "seller_name", "product_description", "category")
+    gaps = ", ".join(f"IF({name} IN {MISSING_MARKS}, NULL, {name}) AS {name}" for name in texts)
+    return f"(SELECT * REPLACE ({gaps}), {PRICE} FROM {first_rows(listings)} WHERE product_id IS NOT NULL)"
+
+
+_DIFFERING = ", ".join(
+    f"IF(earlier.{compared} IS DISTINCT FROM later.{compared}, '{name}', NULL)"
+    for name, compared in zip(COLUMNS.split(", "), COLUMNS.replace("final_price", "price").split(", "))
+)
+
+DIFF_LISTING_COLLECTIONS = f"""
+SELECT product_id,
+    CASE WHEN earlier.price IS NULL THEN 'new' WHEN later.price IS NULL THEN 'gone'
+        WHEN concat({_DIFFERING}) = '' THEN 'unchanged' ELSE 'changed' END AS outcome,
+    IF(outcome = 'changed', concat_ws(',', {_DIFFERING}), NULL) AS changed_columns,
+    earlier.price AS old_price, later.price AS new_price
+FROM {_collection(LISTINGS)} AS earlier FULL JOIN {_collection(f"({READ_LISTINGS_CSV})")} AS later USING (product_id)
+"""

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import cleaning, dedup, listings, medians, ordering, profiling
+from tillhouse.reporting import report
 from tillhouse.schema import LISTING_COLUMNS
 from tillhouse.sources.tables import read_listings
 
-log = logging.getLogger(__name__)
-
 
 def clean_listings(spark: SparkSession, location: str) -> DataFrame:
     """Each product's first listing, with gaps filled and its price, quantity and total amount added."""
@@ -70,9 +67,9 @@ def fill_missing_values(spark: SparkSession, location: str) -> DataFrame:
 
 
 def filter_high_rated(spark: SparkSession, location: str) -> DataFrame:
-    """The listings rated 4.0 or more after gaps are filled, repeats included. Their number is logged."""
+    """The listings rated 4.0 or more after gaps are filled, repeats included. Their number is reported."""
     kept = cleaning.filter_high_rated(fill_missing_values(spark, location))
-    log.info("%d listings are rated %.1f or more.", kept.count(), cleaning.HIGH_RATING)
+    report(f"{kept.count()} listings are rated {cleaning.HIGH_RATING} or more.")
     return kept
 
 
@@ -110,12 +107,12 @@ def zero_price_count(spark: SparkSession, location: str) -> DataFrame:
 
 def assign_quantity(spark: SparkSession, location: str) -> DataFrame:
     """Each listing's repeatable placeholder quantity."""
-    return cleaning.assign_quantity(read_listings(spark, location).select("row_ord", "product_id"))
+    return cleaning.assign_quantity(read_listings(spark, location).select("row_ord", "product_id"), key="row_ord")
 
 
 def derive_total_amount(spark: SparkSession, location: str) -> DataFrame:
     """Each listing's price, quantity and their product."""
-    priced = cleaning.assign_quantity(cleaning.derive_price(read_listings(spark, location)))
+    priced = cleaning.assign_quantity(cleaning.derive_price(read_listings(spark, location)), key="row_ord")
     return cleaning.derive_total_amount(priced.select("row_ord", "product_id", "price", "quantity"))
 
 
@@ -132,3 +129,8 @@ def duplicate_listing_conflicts(spark: SparkSession, location: str) -> DataFrame
 def listing_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     """Each listing's group of listings that are the same product, through renamings and relistings."""
     return listings.listing_duplicate_groups(read_listings(spark, location))
+
+
+def cleaning_impact(spark: SparkSession, location: str) -> DataFrame:
+    """The count, mean, spread and exact quartiles of each numeric listing column, before and after cleaning."""
+    return listings.cleaning_impact(read_listings(spark, location))

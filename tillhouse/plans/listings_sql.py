@@ -89,9 +89,9 @@ SELECT count(*) FILTER (number IS NULL OR number = 0) AS zero_prices, count(*) -
 FROM (SELECT final_price, {_NUMBER} AS number FROM {first_rows("listings")})
 """
 
-ASSIGN_QUANTITY = f"SELECT row_ord, product_id, {_QUANTITY} FROM listings"
+ASSIGN_QUANTITY = f"SELECT row_ord, product_id, {_QUANTITY.replace('product_id', 'row_ord')} FROM listings"
 
-DERIVE_TOTAL_AMOUNT = f"SELECT row_ord, product_id, {AMOUNTS} FROM listings"
+DERIVE_TOTAL_AMOUNT = f"SELECT row_ord, product_id, {AMOUNTS.replace('product_id', 'row_ord')} FROM listings"
 
 LISTING_CATEGORY_SUMMARY = f"""
 SELECT category, count(*) AS product_count, count(DISTINCT seller_name) AS seller_count,
@@ -111,3 +111,13 @@ SELECT product_id, count(*) AS copies, min(row_ord) AS kept_row_ord, count(DISTI
 FROM (SELECT *, {PRICE} FROM {LISTINGS})
 WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1
 """
+
+CLEANING_IMPACT = "\nUNION ALL\n".join(
+    f"""
+    SELECT '{stage}' AS stage, '{name}' AS column_name, count(*) AS value_count, avg(value) AS mean_value,
+        stddev_samp(value) AS std_dev, min(value) AS min_value, quantile_cont(value, 0.25) AS p25,
+        quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75, max(value) AS max_value
+    FROM (SELECT {name}::DOUBLE AS value FROM ({rows})) WHERE isfinite(value)"""
+    for stage, rows in (("raw", f"SELECT *, {PRICE} FROM listings"), ("cleaned", CLEAN_LISTINGS))
+    for name in ("rating", "ratings_count", "initial_price", "price")
+)

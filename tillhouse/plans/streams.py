@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.catalogue import CATALOGUE, current_listings
+from tillhouse.jobs.catalogue import current_listings, open_catalogue
 from tillhouse.jobs.posting import BOOKS
 from tillhouse.operators.conform import conform_schema
 from tillhouse.schema import ORDER_ITEMS, ORDERS
@@ -25,7 +25,7 @@ def stream_post_orders(spark: SparkSession, location: str) -> DataFrame:
     replay.run(lambda: posting.stream_post_orders(spark, landing, location, output))
 
     books = Journal(spark, output, BOOKS)
-    new_orders, new_items = (books.read(table.name).where("batch_id IS NOT NULL") for table in (ORDERS, ORDER_ITEMS))
+    new_orders, new_items = books.read(ORDERS.name), books.read(ORDER_ITEMS.name)
     item_counts = new_items.groupBy("order_id").agg(F.count("*").alias("item_count"))
     return new_orders.join(item_counts, "order_id", "left").fillna({"item_count": 0})
 
@@ -73,7 +73,7 @@ def stream_clean_listings(spark: SparkSession, location: str) -> DataFrame:
     replay, output = _backfill(spark)
     landing = replay.scattered_files("listings", read_archive(spark, location, LISTING_FILES))
     replay.run(lambda: listings.stream_clean_listings(spark, landing, output))
-    return current_listings(Journal(spark, output, CATALOGUE)).drop("origin")
+    return current_listings(open_catalogue(spark, output)).drop("origin")
 
 
 def _backfill(spark: SparkSession) -> tuple[Replay, str]:

@@ -9,7 +9,8 @@ is their ``file_id``, and otherwise in the order of their paths.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +19,12 @@ from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from tillhouse.functions.names import column_named
 from tillhouse.functions.parsing import read_field
-from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.joins import BROADCAST_ROWS
+from tillhouse.operators.ordering import totals_before
 from tillhouse.operators.profiling import implied_types
 from tillhouse.schema import struct_of
 from tillhouse.sources.folders import replacing_output
-from tillhouse.workspace import shuffle_partitions
+from tillhouse.workspace import checkpoint, materialize, shuffle_partitions
 
 # Fields that stand for a missing value, quoted or not.
 MISSING_MARKS = (
@@ -70,34 +72,61 @@ def read_csv(
 
     Without ``types``, a pass over all values infers them.
     """
-    records = scan_csv(spark, path, types or {}, multi_line)
+    records = number_records(scan_csv(spark, path, types or {}, multi_line), "row_ord")
+    fields = [column_named(name) for name in records.drop(SOURCE, "row_ord").columns]
     if types is None:
-        records = _typed(records, implied_types(records.drop(SOURCE)))
-    fields = [column_named(name) for name in records.columns if name != SOURCE]
-    return number_rows(records, [SOURCE], "row_ord").select("row_ord", f"{SOURCE}.file_id", *fields)
+        records = _typed(records, implied_types(records.select(fields)))
+    return records.select("row_ord", f"{SOURCE}.file_id", *fields)
 
 
-def scan_csv(spark: SparkSession, path: str, types: Mapping[str, DataType], multi_line: bool = True) -> DataFrame:
+def scan_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    types: Mapping[str, DataType],
+    multi_line: bool = True,
+    header: Sequence[str] | None = None,
+) -> DataFrame:
     """All records with their ``SOURCE``, without any shuffle. Missing and unreadable fields are null.
 
     The columns are those of the header, read as ``types`` says or else as text; a folder without files
-    gives the columns of ``types``. A file that may have line breaks inside fields is read by one
-    task, so turn ``multi_line`` off for very large files that have none.
+    gives the columns of ``types``. The header must name all of ``types``, and a file with another header
+    than the rest fails the scan. A file that may have line breaks inside fields is read by one task, so
+    turn ``multi_line`` off for very large files that have none, or see ``large_csv``.
     """
-    header = read_header(spark, path) or list(types)
-    fields = spark.read.schema(_all_text(header)).options(**_DIALECT, multiLine=multi_line).csv(path)
-    return in_reading_order(_typed(_as_records(fields), types))
+    header = checked_header(spark, path if isinstance(path, str) else path[0], types, header)
+    # Spark invents a name for a column that has none, and could then not find that name in any header.
+    unnamed = any(re.fullmatch(r"_c\d+", name) for name in header)
+    reader = spark.read.schema(_all_text(header)).options(**_DIALECT, multiLine=multi_line, enforceSchema=unnamed)
+    fields = reader.csv(path).select(*(_present(column_named(name)).alias(name) for name in header), _source())
+    return _typed(fields, types)
+
 
+def parse_records(texts: DataFrame, header: Sequence[str], types: Mapping[str, DataType]) -> DataFrame:
+    """What ``scan_csv`` would give for rows that hold the text of a ``record`` and its ``SOURCE``."""
+    dialect = {name: str(value) for name, value in _DIALECT.items() if name != "header"}
+    split = texts.select(F.from_csv("record", _all_text(header).toDDL(), dialect).alias("fields"), SOURCE)
+    return _typed(split.select(*(_present(F.col("fields")[name]).alias(name) for name in header), SOURCE), types)
 
-def stream_csv(spark: SparkSession, folder: str, types: Mapping[str, DataType]) -> DataFrame:
-    """The records of files as they land anywhere under a folder. Give each delivery to ``in_reading_order``."""
-    reader = spark.readStream.options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
-    return _typed(_as_records(reader.schema(_all_text(list(types))).csv(folder)), types)
 
+def marks_as_null(rows: DataFrame) -> DataFrame:
+    """``rows`` with null in place of any text that a CSV file would give as missing."""
+    return rows.withColumns({name: _present(column_named(name)) for name, kind in rows.dtypes if kind == "string"})
 
-def in_reading_order(records: DataFrame) -> DataFrame:
-    """Complete ``SOURCE`` with a number that rises through each file. This must come before any shuffle."""
-    return records.withColumn(SOURCE, F.col(SOURCE).withField("sequence", F.monotonically_increasing_id()))
+
+def number_records(records: DataFrame, name: str, within_files: bool = False) -> DataFrame:
+    """Add each record's position from 0, among all records or those of its file. Rows come in no particular order.
+
+    The records are parsed once into a table. Only the size of each file split is then sorted and summed.
+    """
+    records, split = materialize(records), ["file_id", "file_path", "block"]
+    sizes = records.select(f"{SOURCE}.*").groupBy(split).agg(F.expr("count(*) size"), F.expr("min(sequence) first"))
+    sizes = checkpoint(sizes)
+    keys, order = (["file_path"], ["block"]) if within_files else ([], split)
+    shifts = totals_before(sizes, keys, order, {"before": F.col("size")})
+    shifts = shifts.selectExpr("file_path AS _path", "block AS _block", "before - first AS _shift")
+    in_split = F.expr(f"{SOURCE}.file_path = _path AND {SOURCE}.block = _block")
+    shifted = records.join(F.broadcast(shifts) if sizes.count() <= BROADCAST_ROWS else shifts, in_split)
+    return shifted.withColumn(name, F.expr(f"{SOURCE}.sequence + _shift")).drop(*shifts.columns)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -110,6 +139,16 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
         return []
 
 
+def checked_header(
+    spark: SparkSession, path: str, required: Collection[str], header: Sequence[str] | None = None
+) -> Sequence[str]:
+    """The files' header, read unless it is given. It must name the ``required`` columns; without files it is these."""
+    header = header or read_header(spark, path) or list(required)
+    if lacking := [name for name in required if name not in header]:
+        raise ValueError(f"The header of {path} lacks {', '.join(lacking)}.")
+    return header
+
+
 def write_csv(rows: DataFrame, folder: str, order: str = "row_ord") -> None:
     """Save rows in place of earlier output, as files whose names sort in row order.
 
@@ -126,7 +165,7 @@ def read_saved_csv(spark: SparkSession, folder: str, types: Mapping[str, DataTyp
     """What ``write_csv`` saved, after ``row_index``, the position from 0. Only empty fields are null here."""
     schema = struct_of(**{name: types.get(name, StringType()) for name in read_header(spark, folder)})
     rows = spark.read.schema(schema).options(**_SAVED_DIALECT, multiLine=True).csv(folder)
-    numbered = number_rows(in_reading_order(rows.select("*", _source())), [SOURCE], "row_index")
+    numbered = number_records(rows.select("*", _source()), "row_index")
     return numbered.select("row_index", *map(column_named, schema.names))
 
 
@@ -134,10 +173,8 @@ def _all_text(header: Sequence[str]) -> StructType:
     return struct_of(**dict.fromkeys(header, StringType()))
 
 
-def _as_records(fields: DataFrame) -> DataFrame:
-    marks = [F.lit(mark) for mark in MISSING_MARKS]
-    texts = {name: column_named(name) for name in fields.columns}
-    return fields.select(*(F.when(~text.isin(marks), text).alias(name) for name, text in texts.items()), _source())
+def _present(text: Column) -> Column:
+    return F.when(~text.isin(*MISSING_MARKS), text)
 
 
 def _typed(records: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
@@ -150,4 +187,5 @@ def _source() -> Column:
         F.regexp_substr("_metadata.file_name", F.lit("^-?[0-9]+(?=[._])")).try_cast("bigint").alias("file_id"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("sequence"),
     ).alias(SOURCE)

@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.jobs.catalogue import CATALOGUE, draft_merge
-from tillhouse.schema import LISTING_TYPES
-from tillhouse.sources.csv_files import in_reading_order, stream_csv
-from tillhouse.sources.journal import Journal
+from tillhouse.jobs.catalogue import draft_delivery, open_catalogue
+from tillhouse.sources.csv_layouts import with_file_details
 from tillhouse.streaming.deliveries import publish_deliveries
-from tillhouse.workspace import checkpoint
 
 
-def stream_clean_listings(spark: SparkSession, landing: str, output: str, every: str | None = None) -> StreamingQuery:
+def stream_clean_listings(
+    spark: SparkSession, landing: str, output: str, every: str | None = None, multi_line: bool = True
+) -> StreamingQuery:
     """Merge listing files into the catalogue at ``output`` as they land, in any order.
 
-    A late file still wins the products for which it has the earliest record.
+    A late file still wins the products for which it has the earliest record. The stream brings each
+    file's lines, and its records are then read in the listing types, by its own header.
     """
-
-    def merge(catalogue: Journal, delivery: DataFrame) -> dict[str, DataFrame]:
-        return draft_merge(catalogue, checkpoint(in_reading_order(delivery)))
-
-    records = stream_csv(spark, landing, LISTING_TYPES)
-    return publish_deliveries(records, Journal(spark, output, CATALOGUE), merge, every)
+    lines = with_file_details(spark.readStream.option("recursiveFileLookup", True).text(landing))
+    return publish_deliveries(lines, open_catalogue(spark, output), partial(draft_delivery, multi_line=multi_line), every)
