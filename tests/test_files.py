@@ -2,12 +2,14 @@
 
 import csv
 import random
+import re
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import DoubleType, LongType
 
 from tests.support import ARCHIVE, assert_same_rows, csv_text, frame, plan_of, tuples, write_files
@@ -18,6 +20,7 @@ from tillhouse.session import settings
 from tillhouse.sources import csv_files
 from tillhouse.sources.archives import SHEET_FILES, unpack_archive, unpack_files
 from tillhouse.sources.clustered import CUSTOMERS_BY_STATE, ORDERS_BY_STATUS, read_clustered
+from tillhouse.sources.large_csv import scan_large_csv
 from tillhouse.sources.tables import read_stored
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -36,7 +39,7 @@ def test_any_quoted_text_is_read_exactly_and_files_go_by_their_numbers(spark, tm
     expected = [(number, a or None, b or None) for number, rows in records.items() for a, b in rows]
     with settings(spark, MANY_PARTITIONS):
         read = csv_files.read_csv(spark, write_files(tmp_path, texts), {})
-    assert tuples(read) == [(position, *record) for position, record in enumerate(expected)]
+    assert sorted(tuples(read)) == [(position, *record) for position, record in enumerate(expected)]
 
 
 def test_types_are_inferred_from_every_present_value(spark, tmp_path):
@@ -44,7 +47,7 @@ def test_types_are_inferred_from_every_present_value(spark, tmp_path):
         "a.csv": "\N{BYTE ORDER MARK}n,big,Disc. Rate,flag,day,gaps,padded\n1,1,2,TRUE,2024-01-01,NA,1\n",
         "b.csv": 'n,big,Disc. Rate,flag,day,gaps,padded\r\n\r\n"N/A",9223372036854775808,1e2,"false",,, 2',
     }
-    read = csv_files.read_csv(spark, write_files(tmp_path, texts)).drop("row_ord", "file_id")
+    read = csv_files.read_csv(spark, write_files(tmp_path, texts)).orderBy("row_ord").drop("row_ord", "file_id")
     assert [kind for _, kind in read.dtypes] == ["bigint", "double", "double", "boolean", "string", "double", "string"]
     assert read.columns[:3] == ["n", "big", "Disc. Rate"]
     assert tuples(read) == [(1, 1, 2, True, "2024-01-01", None, "1"), (None, 2**63, 100, False, None, None, " 2")]
@@ -54,7 +57,38 @@ def test_a_file_split_over_tasks_keeps_its_order(spark, tmp_path):
     folder = write_files(tmp_path, {"big.csv": csv_text(["n"], [[n] for n in range(5000)])})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         read = csv_files.read_csv(spark, folder, {"n": LongType()}, multi_line=False)
-    assert tuples(read.select("row_ord", "n")) == [(n, n) for n in range(5000)]
+    assert sorted(tuples(read.select("row_ord", "n"))) == [(n, n) for n in range(5000)]
+
+
+def test_numbering_records_shuffles_none_of_their_fields(spark, tmp_path):
+    read = csv_files.read_csv(spark, write_files(tmp_path, {"1.csv": "wide\nx\n"}), {})
+    above, exchange, _ = plan_of(read, "simple").partition("Exchange")
+    assert exchange and "FileScan parquet [wide" in above
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_files_with_another_header_are_refused(spark, tmp_path, multi_line):
+    folder = write_files(tmp_path, {"1.csv": "a,b\n1,2\n", "2.csv": "b,a\n2,1\n"})
+    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+        csv_files.read_csv(spark, folder, {}, multi_line)
+    with pytest.raises(ValueError, match="lacks c"):
+        csv_files.read_csv(spark, folder, {"c": LongType()}, multi_line)
+
+
+def test_a_column_without_a_name_is_still_read(spark, tmp_path):
+    assert tuples(csv_files.read_csv(spark, write_files(tmp_path, {"1.csv": ",a\n7,x\n"}))) == [(0, 1, 7, "x")]
+
+
+@pytest.mark.parametrize(("split_bytes", "line_end"), [(1, "\n"), (7, "\r\n"), (300, "\n"), (None, "\r\n")])
+def test_a_large_file_gives_the_same_records_wherever_it_is_split(spark, tmp_path, split_bytes, line_end):
+    draw = random.Random(6)
+    records = [(random_text(draw), random_text(draw) * draw.choice([1, 1, 40])) for _ in range(150)]
+    text = "\N{BYTE ORDER MARK}" + csv_text("ab", records, line_end) + f'{line_end}5" nail,"x\n"{line_end}short'
+    file = write_files(tmp_path, {"large.csv": text}) + "/large.csv"
+
+    read = csv_files.number_records(scan_large_csv(spark, file, {}, split_bytes), "position").select("position", "a", "b")
+    expected = [*((a or None, b or None) for a, b in records), ('5" nail', "x\n"), ("short", None)]
+    assert sorted(tuples(read)) == [(position, *record) for position, record in enumerate(expected)]
 
 
 def test_saved_rows_survive_in_order_and_replace_earlier_ones(spark, tmp_path):
@@ -66,7 +100,7 @@ def test_saved_rows_survive_in_order_and_replace_earlier_ones(spark, tmp_path):
         csv_files.write_csv(frame(spark, columns, draw.sample(rows, len(rows))), str(tmp_path))
 
     read = csv_files.read_saved_csv(spark, str(tmp_path), {"amount": DoubleType()})
-    assert tuples(read) == [(index, text or None, amount) for index, (_, text, amount) in enumerate(rows)]
+    assert sorted(tuples(read)) == [(index, text or None, amount) for index, (_, text, amount) in enumerate(rows)]
 
     parts, texts = sorted(tmp_path.glob("part-*.csv")), []
     for part in parts:
@@ -90,7 +124,7 @@ def test_an_archive_is_unpacked_byte_for_byte_whatever_its_names(spark, tmp_path
 
 def test_inferred_sheet_types_give_the_same_records_as_declared_ones(spark, sample):
     declared = files.import_sales_sheet(spark, sample).orderBy("file_id", "record_no").drop("record_no")
-    assert tuples(files.read_csv(spark, sample)) == [
+    assert sorted(tuples(files.read_csv(spark, sample))) == [
         (position, *row) for position, row in enumerate(declared.collect())
     ]
 
@@ -130,3 +164,14 @@ def test_filters_on_a_clustered_table_reach_folders_and_files(spark, clustered_o
     shipped = read_clustered(spark, str(clustered_orders), ORDERS_BY_STATUS, "Shipped")
     plan = plan_of(shipped.where(shipped.order_date == date(2024, 8, 15)))
     assert "= shipped)]" in plan and "EqualTo(order_date,2024-08-15)" in plan
+
+
+def test_lookups_leave_most_of_the_layout_unread(spark, large_sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "report", (said := []).append)
+    reports.cluster_tables(spark, large_sample, str(tmp_path))
+    found = dict(tuples(reports.lookup_clustered(spark, str(tmp_path)).groupBy("lookup").count()))
+    figures = {name: (int(read), int(size)) for name, read, size in re.findall(r"(\w+) lookup read (\d+) of (\d+)", str(said))}
+
+    assert figures.keys() == found.keys() and all(found[name] <= read for name, (read, _) in figures.items())
+    assert all(read < size / 5 for read, size in map(figures.get, ("day", "period")))
+    assert figures["status"][0] == found["status"] and figures["state"][0] < figures["state"][1] / 2

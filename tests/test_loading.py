@@ -1,16 +1,16 @@
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
 
 from tests.one_by_one import Database
-from tests.support import assert_same_rows, file_contents, frame, table_rows, write_location
+from tests.support import assert_same_rows, file_contents, frame, table_rows, write_files, write_location
 from tillhouse.jobs import loading
 from tillhouse.operators import inserts
 from tillhouse.operators.conform import apply_defaults, conform_schema
 from tillhouse.operators.constraints import check_rows
 from tillhouse.plans import writes
-from tillhouse.schema import CUSTOMERS, PRODUCTS, TABLES
+from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
 from tillhouse.sources.tables import read_incoming, read_shop, read_stored, scan_table
 
 NOON = datetime(2025, 4, 1, 12, tzinfo=timezone.utc)
@@ -58,10 +58,11 @@ def test_appending_the_same_batches_again_adds_nothing(spark, awkward, tmp_path)
 
 
 @pytest.mark.parametrize("table", [CUSTOMERS, PRODUCTS], ids=lambda table: table.name)
-def test_deciding_in_passes_accepts_the_same_batches(spark, awkward, table):
+def test_deciding_in_passes_accepts_the_same_batches(spark, awkward, monkeypatch, table):
+    monkeypatch.setattr("tillhouse.operators.admission.CELL_CLAIMS", 20)
     incoming, stored = read_incoming(spark, awkward, table), read_shop(spark, awkward)
     expected = [outcome for name, *outcome in Database(awkward).load() if name == table.name]
-    assert_same_rows(inserts.append_validated(table, incoming, stored, replay_limit=20).batches, expected)
+    assert_same_rows(inserts.append_validated(table, incoming, stored).batches, expected)
 
 
 def test_a_corrected_resend_passes_and_a_replay_fails(spark, tmp_path):
@@ -107,6 +108,57 @@ def test_upserting_twice_equals_upserting_once(spark, awkward, tmp_path):
     assert len(table_rows(tmp_path, "quarantine")) == twice.quarantine.count() > 0
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(loading.append_validated, CUSTOMERS), (loading.upsert_products, PRODUCTS), (loading.decrement_stock, PRODUCTS)],
+)
+def test_written_tables_hold_only_their_declared_columns(spark, awkward, tmp_path, job, table):
+    returned = job(spark, awkward, str(tmp_path))
+    written = scan_table(spark, str(tmp_path), table.stored_name)
+    assert written.schema == table.schema
+    assert_same_rows(written, returned.select(table.columns).collect())
+
+
+def test_lowering_stock_changes_nothing_else_and_skips_what_would_go_below_zero(spark, tmp_path):
+    products = [(key, "Lamp", "Home", "Brand", Decimal(40), 5) for key in (1, 2, 3)]
+    items = [(row, 1, NOON, row, 9, key, units, "1", None) for row, (key, units) in enumerate([(1, "2"), (1, "3"), (2, "6")])]
+    source = write_location(tmp_path / "in", shop_products=products, incoming_order_items=items)
+    loading.decrement_stock(spark, source, str(tmp_path / "out"))
+    assert_same_rows(read_stored(spark, str(tmp_path / "out"), PRODUCTS), [(*products[0][:-1], 0), *products[1:]])
+
+
+def test_scripts_load_their_readable_statements_and_report_the_others(spark, tmp_path):
+    # The script and its mistakes are made up for this test.
+    script = r"""
+        USE shop; -- it's (not); an insert
+        insert into `products` (Unit_Price, product_id, product_name) values
+            (1.005, 1, 'a;b -- ''c'' \\ ), ('), -- between rows
+            (-2, 2, '');
+        INSERT INTO orders VALUES (1, 2, '2024-02-29', DEFAULT, NULL);
+        INSERT INTO orders VALUES (2, 2, '2024-02-29', 'x', 1), (3, 2, '2025-02-29', 'x', 1);
+        INSERT INTO orders VALUES (4, 2);
+        INSERT INTO orders (order_id, colour) VALUES (5, 'red');
+        INSERT INTO invoices VALUES (6);
+        INSERT INTO orders VALUES (7, 2, '2024-02-29', 'left open, 1);
+    """
+    long_one = "INSERT INTO order_items (item_id) VALUES " + ", ".join(f"({key})" for key in range(20_000))
+    source = write_files(tmp_path / "scripts", {"1.sql": script, "2.sql": long_one})
+    loaded = loading.load_insert_scripts(spark, source, str(tmp_path / "out"))
+
+    name = "a;b -- 'c' \\ ), ("
+    assert_same_rows(loaded[PRODUCTS], [(1, name, None, None, Decimal("1.01"), 0), (2, "", None, None, -2, 0)])
+    assert_same_rows(loaded[ORDERS], [(1, 2, date(2024, 2, 29), "Pending", None)])
+    assert loaded[ORDER_ITEMS].count() == 20_000 and loaded[CUSTOMERS].schema == CUSTOMERS.schema
+    assert sorted((row["statement_no"], row["problem"]) for row in table_rows(tmp_path / "out", "unread_statements")) == [
+        (0, "not an INSERT statement"),
+        (3, "unreadable value"),
+        (4, "wrong number of values"),
+        (5, "unknown or repeated column"),
+        (6, "unknown table"),
+        (7, "malformed rows"),
+    ]
+
+
 def test_a_left_out_column_takes_its_default_and_typed_values_are_checked_too(spark):
     columns = "row_id bigint, batch_id bigint, unit_price double, product_id int, product_name string, category string"
     rows = frame(spark, columns, [(1, 1, -50.0, 9, "Lamp", "Home")])

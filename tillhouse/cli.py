@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+from argparse import BooleanOptionalAction
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
@@ -35,7 +36,9 @@ COMMANDS = (
     reports.run_sql,
     reports.run_shop_reports,
     reports.cluster_tables,
+    reports.lookup_clustered,
     loading.load_shop_database,
+    loading.load_insert_scripts,
     loading.append_validated,
     loading.upsert_products,
     loading.decrement_stock,
@@ -44,12 +47,15 @@ COMMANDS = (
     posting.export_books,
     listings.explore_csv,
     listings.clean_listings_csv,
+    listings.clean_large_csv,
     catalogue.start_catalogue,
     catalogue.merge_new_listings,
     sheets.import_sales_sheet,
+    sheets.normalize_sales_sheet,
     stream_post_orders,
     revenue.stream_status_revenue,
     matching.stream_match_items_to_orders,
+    matching.matched_items,
     matching.report_unmatched_items,
     items.stream_validate_items,
     items.stream_stock_alerts,
@@ -91,8 +97,8 @@ def build_parser() -> argparse.ArgumentParser:
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             if parameter.default is parameter.empty:
                 command.add_argument(name, type=_READERS.get(name, str))
-            elif parameter.default is False:
-                command.add_argument(f"--{_dashed(name)}", action="store_true")
+            elif isinstance(parameter.default, bool):
+                command.add_argument(f"--{_dashed(name)}", action=BooleanOptionalAction, default=parameter.default)
             else:
                 command.add_argument(f"--{_dashed(name)}", type=_READERS.get(name, str), default=parameter.default)
     return parser

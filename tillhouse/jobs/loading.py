@@ -9,14 +9,17 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators import inserts, posting
 from tillhouse.operators.conform import conform_schema
 from tillhouse.operators.frames import union_all
+from tillhouse.reporting import report
 from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Shop, Table
 from tillhouse.sources.folders import require_apart
+from tillhouse.sources.insert_scripts import read_statements
 from tillhouse.sources.tables import read_feeds, read_incoming, read_shop, read_stored, write_table, write_tables
-from tillhouse.workspace import concurrently
+from tillhouse.workspace import checkpoint, concurrently, materialize
 
 # Parents before children. The tables of one stage do not depend on each other.
 LOAD_STAGES = ((CUSTOMERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS,))
@@ -44,29 +47,53 @@ def load_shop_database(spark: SparkSession, source: str, output: str) -> DataFra
     return write_tables({"batches": batches, "rejections": rejections}, output)["batches"]
 
 
+def load_insert_scripts(spark: SparkSession, source: str, output: str) -> Shop:
+    """Load a folder of SQL scripts of INSERT statements into the four typed tables, and return these.
+
+    Only types are judged. A statement that cannot be read loads none of its rows and goes to
+    ``unread_statements`` with its ``problem``.
+    """
+    require_apart(spark, source, output)
+    if_unread = F.when(F.col("problem").isNotNull(), F.col("statement"))
+    statements = materialize(read_statements(spark, source).withColumn("statement", if_unread))
+    unread = statements.where("problem IS NOT NULL").select("file_name", "statement_no", "problem", "statement")
+    loaded = {table.stored_name: statements.select(F.inline(table.name)) for table in TABLES}
+    written = write_tables(loaded | {"unread_statements": unread}, output)
+    report(f"{written['unread_statements'].count()} statements could not be read.")
+    return {table: written[table.stored_name] for table in TABLES}
+
+
 def append_validated(spark: SparkSession, source: str, output: str, table: Table = CUSTOMERS) -> DataFrame:
-    """Append the incoming batches of one table, and return its next state. Also writes ``rejections``."""
+    """Append the incoming batches of one table, and return its next state with each new row's ``batch_id``.
+
+    Also writes these ids as ``changes``, and ``rejections``.
+    """
     require_apart(spark, source, output)
     stored = {each: read_stored(spark, source, each) for each in (table, *table.parents)}
     insertion = inserts.append_validated(table, read_incoming(spark, source, table), stored)
-    written = write_tables({table.stored_name: insertion.rows, "rejections": insertion.rejections}, output)
-    return written[table.stored_name]
+    return _write_with_changes(insertion.rows, table, "batch_id IS NOT NULL", output, rejections=insertion.rejections)
 
 
 def upsert_products(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Merge incoming products into the catalogue and return it. Rows that break a rule go to ``quarantine``."""
+    """Merge incoming products into the catalogue, and return it with each product's ``outcome``.
+
+    Also writes what was inserted or updated as ``changes``. Rows that break a rule go to ``quarantine``.
+    """
     require_apart(spark, source, output)
     merged = inserts.upsert_rows(PRODUCTS, read_incoming(spark, source, PRODUCTS), read_stored(spark, source, PRODUCTS))
-    written = write_tables({PRODUCTS.stored_name: merged.rows, "quarantine": merged.quarantine}, output)
-    return written[PRODUCTS.stored_name]
+    written = _write_with_changes(merged.rows, PRODUCTS, "outcome != 'kept'", output, quarantine=merged.quarantine)
+    return written.fillna({"outcome": "kept"})
 
 
 def decrement_stock(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Subtract all incoming quantities from stock, and return the products with what was asked of each."""
+    """Subtract all incoming quantities from stock, and return the products with what was asked of each.
+
+    Also writes the latter as ``changes``.
+    """
     require_apart(spark, source, output)
     items = conform_schema(read_incoming(spark, source, ORDER_ITEMS), ORDER_ITEMS)
-    products = posting.decrement_stock(read_stored(spark, source, PRODUCTS), items)
-    return write_table(products, output, PRODUCTS.stored_name)
+    products = checkpoint(posting.decrement_stock(read_stored(spark, source, PRODUCTS), items))
+    return _write_with_changes(products, PRODUCTS, "true", output)
 
 
 def quarantine_incoming_rows(spark: SparkSession, source: str, output: str) -> Shop:
@@ -80,3 +107,10 @@ def quarantine_incoming_rows(spark: SparkSession, source: str, output: str) -> S
         return write_table(failed, f"{output}/quarantine", table.name)
 
     return dict(zip(TABLES, concurrently(spark, [partial(audit, table) for table in TABLES])))
+
+
+def _write_with_changes(rows: DataFrame, table: Table, is_change: str, output: str, **others: DataFrame) -> DataFrame:
+    """Write a table in its declared columns, and the further columns of its changed rows beside it."""
+    changes = rows.where(is_change).drop(*table.columns[1:])
+    written = write_tables({table.stored_name: rows.select(*table.columns), "changes": changes, **others}, output)
+    return written[table.stored_name].join(written["changes"], table.key.name, "left")

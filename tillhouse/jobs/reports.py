@@ -2,28 +2,46 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import reports
 from tillhouse.operators.frames import one_row, union_all
-from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Shop
-from tillhouse.sources.clustered import LAYOUTS, Layout, read_clustered, write_clustered
+from tillhouse.reporting import report
+from tillhouse.schema import CUSTOMERS, DELIVERED, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Shop
+from tillhouse.sources.clustered import (
+    CUSTOMERS_BY_STATE,
+    LAYOUTS,
+    ORDERS_BY_STATUS,
+    Layout,
+    measured,
+    read_clustered,
+    write_clustered,
+)
 from tillhouse.sources.folders import require_apart
 from tillhouse.sources.tables import read_shop, read_stored, write_tables
 from tillhouse.workspace import concurrently
 
 
-def run_shop_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write every standing report to its own folder, and return the rows that each written one has."""
+def run_shop_reports(spark: SparkSession, source: str, output: str, any_spelling: bool = False) -> DataFrame:
+    """Write every standing report to its own folder; with ``any_spelling``, ignoring case and accents.
+
+    Returns each written report's ``row_count``, and as ``control_total`` the sum of all its decimals.
+    """
     require_apart(spark, source, output)
-    written = write_tables(shop_reports(read_shop(spark, source)), output)
+    written = write_tables(shop_reports(read_shop(spark, source), any_spelling), output)
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        amounts = [f"coalesce({column}, 0)" for column, kind in rows.dtypes if kind.startswith("decimal")]
+        return rows.selectExpr(f"'{name}' AS report", "1 AS rows", f"{' + '.join([*amounts, '0.000000'])} AS amount")
+
     # The zeros keep an empty report in the result.
-    zeros = one_row(spark).select(F.explode(F.lit(list(written))).alias("report"), F.lit(0).alias("rows"))
-    ones = [rows.selectExpr(f"'{name}' AS report", "1 AS rows") for name, rows in written.items()]
-    return union_all([zeros, *ones]).groupBy("report").agg(F.sum("rows").alias("row_count"))
+    zeros = one_row(spark).select(F.explode(F.lit(list(written))).alias("report")).selectExpr("*", "0 rows", "0 amount")
+    by_report = union_all([zeros, *starmap(counted, written.items())]).groupBy("report")
+    return by_report.agg(F.expr("sum(rows) AS row_count"), F.expr("CAST(sum(amount) AS decimal(38,6)) AS control_total"))
 
 
 def run_sql(spark: SparkSession, source: str, statement: str, any_spelling: bool = False) -> DataFrame:
@@ -36,31 +54,31 @@ def run_sql(spark: SparkSession, source: str, statement: str, any_spelling: bool
     return spark.sql(statement)
 
 
-def shop_reports(shop: Shop) -> dict[str, DataFrame]:
+def shop_reports(shop: Shop, any_spelling: bool = False) -> dict[str, DataFrame]:
     """The standing reports, by name."""
     customers, products, orders, items = shop[CUSTOMERS], shop[PRODUCTS], shop[ORDERS], shop[ORDER_ITEMS]
     return {
         "scan_table": customers,
         "project_columns": reports.project_columns(customers),
-        "distinct_values": reports.distinct_values(products),
+        "distinct_values": reports.distinct_values(products, any_spelling=any_spelling),
         "primary_keys": primary_keys(customers.sparkSession),
-        "filter_equals": reports.filter_equals(orders),
-        "filter_category_price": reports.filter_category_price(products),
-        "filter_joined_in_state": reports.filter_joined_in_state(customers),
-        "filter_period_excluding": reports.filter_period_excluding(orders),
+        "filter_equals": reports.filter_equals(orders, any_spelling=any_spelling),
+        "filter_category_price": reports.filter_category_price(products, any_spelling=any_spelling),
+        "filter_joined_in_state": reports.filter_joined_in_state(customers, any_spelling=any_spelling),
+        "filter_period_excluding": reports.filter_period_excluding(orders, any_spelling=any_spelling),
         "filter_on_date": reports.filter_on_date(orders),
         "filter_year_range": reports.filter_year_range(customers),
         "agg_count": reports.agg_count(orders),
-        "agg_filtered_sum": reports.agg_filtered_sum(orders),
-        "agg_group_avg": reports.agg_group_avg(products),
-        "agg_status_revenue": reports.agg_status_revenue(orders),
-        "agg_group_min_max": reports.agg_group_min_max(products),
-        "agg_having": reports.agg_having(products),
+        "agg_filtered_sum": reports.agg_filtered_sum(orders, any_spelling=any_spelling),
+        "agg_group_avg": reports.agg_group_avg(products, any_spelling=any_spelling),
+        "agg_status_revenue": reports.agg_status_revenue(orders, any_spelling=any_spelling),
+        "agg_group_min_max": reports.agg_group_min_max(products, any_spelling=any_spelling),
+        "agg_having": reports.agg_having(products, any_spelling=any_spelling),
         "join_inner": reports.join_inner(orders, customers),
         "join_left": reports.join_left(customers, orders),
         "join_three_way": reports.join_three_way(orders, items, products),
         "case_price_tier": reports.case_price_tier(products),
-        "agg_conditional": reports.agg_conditional(orders),
+        "agg_conditional": reports.agg_conditional(orders, any_spelling=any_spelling),
     }
 
 
@@ -80,3 +98,31 @@ def cluster_tables(spark: SparkSession, source: str, output: str) -> dict[Layout
         return read_clustered(spark, path, layout)
 
     return dict(zip(LAYOUTS, concurrently(spark, [partial(cluster, layout) for layout in LAYOUTS])))
+
+
+def lookup_clustered(spark: SparkSession, source: str, status: str = DELIVERED, state: str = "Maharashtra") -> DataFrame:
+    """Answer the day, period, status, state and city lookups from the layouts that ``cluster_tables`` wrote.
+
+    The city is that of the customer with the lowest id. Reports how many rows each lookup read and skipped.
+    """
+    orders, customers = (partial(read_clustered, spark, f"{source}/{each.table.name}", each) for each in LAYOUTS)
+    city, customer_rows = customers().agg(F.min_by("city", "customer_id"), F.count("*")).first()
+    sizes = {ORDERS_BY_STATUS: orders().count(), CUSTOMERS_BY_STATE: customer_rows}
+    columns = {
+        ORDERS_BY_STATUS: ["order_id AS row_key", "order_date AS row_date", "status", "total_amount"],
+        CUSTOMERS_BY_STATE: ["customer_id AS row_key", "join_date AS row_date", "state", "city"],
+    }
+
+    def answer(name: str, layout: Layout, rows: DataFrame) -> DataFrame:
+        found, read = measured(rows.selectExpr(f"'{name}' AS lookup", *columns[layout]))
+        report(f"The {name} lookup read {read} of {sizes[layout]} {layout.table.name} and skipped {sizes[layout] - read}.")
+        return found
+
+    lookups = [
+        partial(answer, "day", ORDERS_BY_STATUS, reports.filter_on_date(orders())),
+        partial(answer, "period", ORDERS_BY_STATUS, reports.filter_period_excluding(orders())),
+        partial(answer, "status", ORDERS_BY_STATUS, orders(status)),
+        partial(answer, "state", CUSTOMERS_BY_STATE, reports.filter_year_range(customers(state))),
+        partial(answer, "city", CUSTOMERS_BY_STATE, customers().where(F.col("city") == city)),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), concurrently(spark, lookups))

@@ -1,6 +1,7 @@
 """The shop's standing reports: projections, filters, aggregates and joins over the stored tables.
 
-Text is compared exactly and filter columns are left bare, so that conditions reach the Parquet scan.
+Text is compared exactly and filter columns are left bare, so that conditions reach the Parquet scan. With
+``any_spelling``, values that differ only in case or accents are equal, and a group shows its lowest spelling.
 """
 
 from __future__ import annotations
@@ -8,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import average_price, price_tier
+from tillhouse.functions.text import fold
 from tillhouse.operators.joins import parents_with_children
 from tillhouse.schema import CANCELLED, DELIVERED
 
@@ -29,33 +31,43 @@ def project_columns(rows: DataFrame, columns: Sequence[str] = ("first_name", "la
     return rows.select(*columns)
 
 
-def distinct_values(rows: DataFrame, column: str = "category") -> DataFrame:
+def distinct_values(rows: DataFrame, column: str = "category", any_spelling: bool = False) -> DataFrame:
     """The different values of one column."""
-    return rows.select(column).distinct()
+    return _per_value(rows, column, any_spelling)
 
 
-def filter_equals(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
+def filter_equals(orders: DataFrame, status: str = DELIVERED, any_spelling: bool = False) -> DataFrame:
     """The orders that have one status."""
-    return orders.where(F.col("status") == status)
+    return orders.where(_equals("status", status, any_spelling))
 
 
-def filter_category_price(products: DataFrame, category: str = "Electronics", above: int = 2000) -> DataFrame:
+def filter_category_price(
+    products: DataFrame, category: str = "Electronics", above: int = 2000, any_spelling: bool = False
+) -> DataFrame:
     """The products of one category that cost strictly more than a bound."""
-    return products.where((F.col("category") == category) & (F.col("unit_price") > above))
+    return products.where(_equals("category", category, any_spelling) & (F.col("unit_price") > above))
 
 
 def filter_joined_in_state(
-    customers: DataFrame, start: date = date(2024, 1, 1), end: date = date(2024, 12, 31), state: str = "Maharashtra"
+    customers: DataFrame,
+    start: date = date(2024, 1, 1),
+    end: date = date(2024, 12, 31),
+    state: str = "Maharashtra",
+    any_spelling: bool = False,
 ) -> DataFrame:
     """The customers of one state who joined from ``start`` to ``end``, both included."""
-    return customers.where(F.col("join_date").between(start, end) & (F.col("state") == state))
+    return customers.where(F.col("join_date").between(start, end) & _equals("state", state, any_spelling))
 
 
 def filter_period_excluding(
-    orders: DataFrame, start: date = date(2024, 8, 10), end: date = date(2024, 8, 25), status: str = CANCELLED
+    orders: DataFrame,
+    start: date = date(2024, 8, 10),
+    end: date = date(2024, 8, 25),
+    status: str = CANCELLED,
+    any_spelling: bool = False,
 ) -> DataFrame:
     """The orders from ``start`` to ``end``, both included, apart from those of one status."""
-    return orders.where(F.col("order_date").between(start, end) & (F.col("status") != status))
+    return orders.where(F.col("order_date").between(start, end) & ~_equals("status", status, any_spelling))
 
 
 def filter_on_date(orders: DataFrame, day: date = date(2024, 8, 15)) -> DataFrame:
@@ -102,41 +114,50 @@ def agg_count(orders: DataFrame) -> DataFrame:
     return orders.agg(F.count("*").alias("total_orders"))
 
 
-def agg_filtered_sum(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
+def agg_filtered_sum(orders: DataFrame, status: str = DELIVERED, any_spelling: bool = False) -> DataFrame:
     """The revenue of the orders that have one status; null if there is none."""
-    return filter_equals(orders, status).agg(F.sum("total_amount").alias(f"total_{status.lower()}_revenue"))
+    revenue = F.sum("total_amount").alias(f"total_{status.lower()}_revenue")
+    return filter_equals(orders, status, any_spelling).agg(revenue)
 
 
-def agg_group_avg(products: DataFrame) -> DataFrame:
+def agg_group_avg(products: DataFrame, any_spelling: bool = False) -> DataFrame:
     """Each category's average price."""
-    return products.groupBy("category").agg(average_price(F.col("unit_price")).alias("average_unit_price"))
+    average = average_price(F.col("unit_price")).alias("average_unit_price")
+    return _per_value(products, "category", any_spelling, average)
 
 
-def agg_status_revenue(orders: DataFrame) -> DataFrame:
+def agg_status_revenue(orders: DataFrame, any_spelling: bool = False) -> DataFrame:
     """Each status's order count and revenue, highest revenue first."""
-    return (
-        orders.groupBy("status")
-        .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("total_revenue"))
-        .orderBy(F.desc("total_revenue"), "status")
-    )
+    measures = F.count("*").alias("order_count"), F.sum("total_amount").alias("total_revenue")
+    return _per_value(orders, "status", any_spelling, *measures).orderBy(F.desc("total_revenue"), "status")
 
 
-def agg_group_min_max(products: DataFrame) -> DataFrame:
+def agg_group_min_max(products: DataFrame, any_spelling: bool = False) -> DataFrame:
     """The price of each category's dearest and cheapest product."""
-    return products.groupBy("category").agg(
-        F.max("unit_price").alias("most_expensive_product"), F.min("unit_price").alias("cheapest_product")
-    )
+    measures = F.max("unit_price").alias("most_expensive_product"), F.min("unit_price").alias("cheapest_product")
+    return _per_value(products, "category", any_spelling, *measures)
 
 
-def agg_having(products: DataFrame, above: int = 2000) -> DataFrame:
+def agg_having(products: DataFrame, above: int = 2000, any_spelling: bool = False) -> DataFrame:
     """The categories whose average price is strictly above a bound."""
-    return agg_group_avg(products).where(F.col("average_unit_price") > above)
+    return agg_group_avg(products, any_spelling).where(F.col("average_unit_price") > above)
 
 
-def agg_conditional(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
+def agg_conditional(orders: DataFrame, status: str = DELIVERED, any_spelling: bool = False) -> DataFrame:
     """One row counting the orders with and without a status; both counts are null if there are no orders."""
-    matches = F.col("status") == status
+    matches = _equals("status", status, any_spelling)
     return orders.agg(
         F.sum(F.when(matches, 1).otherwise(0)).alias(status.lower()),
         F.sum(F.when(~matches, 1).otherwise(0)).alias(f"not_{status.lower()}"),
     )
+
+
+def _equals(column: str, value: str, any_spelling: bool) -> Column:
+    return fold(F.col(column)) == fold(F.lit(value)) if any_spelling else F.col(column) == value
+
+
+def _per_value(rows: DataFrame, column: str, any_spelling: bool, *measures: Column) -> DataFrame:
+    if any_spelling:
+        groups = rows.groupBy(fold(F.col(column)).alias("_folded"))
+        return groups.agg(F.min(column).alias(column), *measures).drop("_folded")
+    return rows.groupBy(column).agg(*measures) if measures else rows.select(column).distinct()

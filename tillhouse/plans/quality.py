@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.jobs import loading
 from tillhouse.operators import conform, constraints, profiling
 from tillhouse.operators.frames import union_all
-from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Table
+from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Field, Table
 from tillhouse.sources.tables import read_feeds, read_incoming, read_shop, read_stored
 from tillhouse.workspace import scratch_folder
 

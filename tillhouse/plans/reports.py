@@ -15,7 +15,12 @@ from tillhouse.workspace import scratch_folder
 
 def run_shop_reports(spark: SparkSession, location: str) -> DataFrame:
     """Write all 21 standing reports and count the rows of each."""
-    return jobs.run_shop_reports(spark, location, scratch_folder(spark, "reports"))
+    return jobs.run_shop_reports(spark, location, scratch_folder(spark, "reports")).drop("control_total")
+
+
+def run_shop_reports_any_spelling(spark: SparkSession, location: str) -> DataFrame:
+    """Write all 21 standing reports ignoring case and accents, and give the rows and the sum of decimals of each."""
+    return jobs.run_shop_reports(spark, location, scratch_folder(spark, "reports"), any_spelling=True)
 
 
 def write_clustered(spark: SparkSession, location: str) -> DataFrame:
@@ -24,6 +29,13 @@ def write_clustered(spark: SparkSession, location: str) -> DataFrame:
     return union_all(summarize_clusters(rows, layout) for layout, rows in written.items())
 
 
+def lookup_clustered(spark: SparkSession, location: str) -> DataFrame:
+    """Write the clustered layouts once, and answer five lookups by day, period, status, state and city from them."""
+    folder = scratch_folder(spark, "clustered")
+    jobs.cluster_tables(spark, location, folder)
+    return jobs.lookup_clustered(spark, folder)
+
+
 def scan_table(spark: SparkSession, location: str) -> DataFrame:
     """The whole customers table."""
     return read_stored(spark, location, CUSTOMERS)

@@ -117,3 +117,47 @@ STANDING_REPORTS = {
 RUN_SHOP_REPORTS = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS report, count(*) AS row_count FROM ({sql})" for name, sql in STANDING_REPORTS.items()
 )
+
+
+def _respelled(table: str, column: str, *asked_for: str) -> str:
+    """A table with one spelling for each value of a column: the one that a report asks for, or else a plain one."""
+    plain = f"lower(strip_accents({column}))"
+    cases = " ".join(f"WHEN '{value.lower()}' THEN '{value}'" for value in asked_for)
+    return f"respelled_{table} AS (SELECT * REPLACE (CASE {plain} {cases} ELSE {plain} END AS {column}) FROM shop_{table})"
+
+
+_RESPELLED = ", ".join(
+    [
+        _respelled("customers", "state", "Maharashtra"),
+        _respelled("products", "category", "Electronics"),
+        _respelled("orders", "status", "Delivered", "Cancelled"),
+        "respelled_order_items AS (FROM shop_order_items)",
+    ]
+)
+_DECIMALS = "list_value(*COLUMNS('^(zero|.*unit_price|total_amount|discount_pct|.*_revenue|.*_product)$'))"
+
+RUN_SHOP_REPORTS_ANY_SPELLING = f"WITH {_RESPELLED}\n" + "\nUNION ALL\n".join(
+    f"""
+    SELECT '{name}' AS report, count(*) AS row_count,
+        coalesce(sum(list_sum({_DECIMALS})), 0)::DECIMAL(38, 6) AS control_total
+    FROM (SELECT *, 0.0 AS zero FROM ({sql.replace("shop_", "respelled_")}))"""
+    for name, sql in STANDING_REPORTS.items()
+)
+
+_FIRST_CITY = "SELECT * FROM shop_customers WHERE city = (SELECT arg_min(city, customer_id) FROM shop_customers)"
+
+LOOKUP_CLUSTERED = "\nUNION ALL BY NAME\n".join(
+    f"SELECT '{name}' AS lookup, {columns} FROM ({sql})"
+    for columns, lookups in {
+        "order_id AS row_key, order_date AS row_date, status, total_amount": {
+            "day": FILTER_ON_DATE,
+            "period": FILTER_PERIOD_EXCLUDING,
+            "status": FILTER_EQUALS,
+        },
+        "customer_id AS row_key, join_date AS row_date, state, city": {
+            "state": FILTER_JOINED_IN_STATE,
+            "city": _FIRST_CITY,
+        },
+    }.items()
+    for name, sql in lookups.items()
+)

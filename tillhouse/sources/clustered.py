@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.schema import CUSTOMERS, ORDERS, Table
 from tillhouse.sources.folders import replacing_output
+from tillhouse.workspace import checkpoint
 
 _FOLDER_NAME_LENGTH = 60
+# A page is the least that a filter can skip, so pages are kept smaller than Parquet would make them.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 class Layout(NamedTuple):
@@ -39,13 +42,13 @@ def write_clustered(rows: DataFrame, path: str, layout: Layout) -> None:
     order = [layout.folder_column, layout.outer, layout.inner, layout.table.key.name]
     filed = rows.withColumn(layout.folder_column, _folder_name(F.col(layout.outer)))
     clustered = filed.repartitionByRange(*order).sortWithinPartitions(*order)
-    replacing_output(clustered, path).partitionBy(layout.folder_column).parquet(path)
+    replacing_output(clustered, path).options(**_SMALL_PAGES).partitionBy(layout.folder_column).parquet(path)
 
 
 def read_clustered(spark: SparkSession, path: str, layout: Layout, outer_value: str | None = None) -> DataFrame:
     """A clustered table in its declared columns, or only its rows with one ``outer_value``.
 
-    Any filter on the two columns skips row groups by their statistics. With ``outer_value``, the
+    Any filter on the two columns skips row groups and pages by their statistics. With ``outer_value``, the
     files of other folders are not even opened.
     """
     rows = spark.read.schema(layout.table.schema.add(layout.folder_column, "string")).parquet(path)
@@ -55,6 +58,13 @@ def read_clustered(spark: SparkSession, path: str, layout: Layout, outer_value:
     return rows.select(*layout.table.columns)
 
 
+def measured(filtered: DataFrame) -> tuple[DataFrame, int]:
+    """The result of filtering a scan, and how many rows the scan read for it by Spark's own count."""
+    result = checkpoint(filtered)
+    scan = filtered._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return result, scan.longMetric("numOutputRows").value()
+
+
 def summarize_clusters(rows: DataFrame, layout: Layout) -> DataFrame:
     """The number of rows and the range of keys for each pair of outer and inner values."""
     key = layout.table.key.name
