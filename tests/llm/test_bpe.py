@@ -107,5 +107,5 @@ def test_what_the_automaton_cannot_express_is_refused(tmp_path):
 def test_the_sample_corpus_has_the_digests_of_the_library(spark, sample):
     _, library = codec_and_library(queries.WORD_TOKENIZER)
     coded = [(row["doc_id"], *by_library(library, row["text"])) for row in table_rows(sample, "documents")]
-    expected = [(doc_id, n, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()) for doc_id, n, ids, text in coded]
+    expected = [(*rest, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()) for *rest, ids, text in coded]
     assert_same_rows(queries.bpe_round_trip(spark, sample), expected)

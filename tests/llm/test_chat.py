@@ -46,7 +46,8 @@ def test_forged_marks_nulls_ties_and_repeats_read_back_alike_in_parts_of_any_siz
         for text in texts
     ]
     rows += rows[:20]
-    whole, cut = (whole_conversations(format_conversations(frame(spark, TURNS, rows), turns_per_part=n)) for n in (256, 3))
+    table = frame(spark, TURNS, rows)
+    whole, cut = (whole_conversations(format_conversations(table, turns_per_part=size)) for size in (256, 3))
     assert whole == cut
     assert_reads_back(whole, rows)
     assert not any("[INST]" in formatted for formatted, _, _ in whole.values())

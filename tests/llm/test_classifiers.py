@@ -104,7 +104,7 @@ def test_the_quality_filter_keeps_whole_rows(spark, quality_model):
 
 
 def test_the_sample_keeps_its_bounds_and_does_not_depend_on_the_partitioning(spark):
-    docs = documents(spark, [*((n, f"{n:>{10 + 90 * (n % 2)}}") for n in range(200)), (200, "unlabelled"), (201, "odd")])
+    docs = documents(spark, [(n, str(n).rjust(100 if n % 2 else 10)) for n in range(202)])
     labels = frame(spark, LABELS, [*((n, n % 2, 0) for n in range(-50, 200)), (200, None, 0), (201, 7, 0)])
     bound = SampleBound(documents=20, text_bytes=750)
     (texts, targets), (again, _) = (labelled_sample(d, labels, "quality", bound) for d in (docs, docs.union(docs)))
@@ -121,7 +121,8 @@ def test_too_few_labels_give_every_text_one_score(spark, labels, low, high):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "folds", "fold"), [(queries.quality_scores, "quality", 4, 2), (queries.toxicity_scores, "toxic", 5, 0)]
+    ("query", "label", "folds", "fold"),
+    [(queries.quality_scores, "quality", 4, 2), (queries.toxicity_scores, "toxic", 5, 0)],
 )
 def test_held_out_sample_documents_are_classified_without_their_labels(
     spark, large_sample, monkeypatch, query, label, folds, fold

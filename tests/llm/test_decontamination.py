@@ -43,7 +43,8 @@ def test_exactly_the_passages_within_their_edit_budget_are_found(monkeypatch, le
     draw = random.Random(5)
     items = [prose(seed, 40, letters)[:size].strip() for seed, size in enumerate((33, 41, 64, 71, 100, 127))]
     planted = [mistyped(item, draw.randrange(len(item) // 10 + 4), draw) for item in items * 25]
-    texts = [prose(n + 9, n % 3 * 9, letters) + text + prose(n + 500, n % 2 * 9, letters) for n, text in enumerate(planted)]
+    around = [(prose(n + 9, n % 3 * 9, letters), prose(n + 500, n % 2 * 9, letters)) for n in range(len(planted))]
+    texts = [before + text + after for text, (before, after) in zip(planted, around)]
 
     found = PassageIndex(pa.array(range(6)), pa.array(items), MatchRule()).matches(pa.array(texts)).to_pylist()
     distances = [[(number, fewest_edits(item, folded(text))) for number, item in enumerate(items)] for text in texts]
@@ -55,7 +56,7 @@ def test_exactly_the_passages_within_their_edit_budget_are_found(monkeypatch, le
 def test_a_match_points_into_the_original_text_whatever_its_case_and_punctuation(spark):
     shown = "WHICH of the  seven rivers -- of Zoë’s kingdom runs dray in winter"
     table = documents(spark, [(1, f"😀 ... {shown}!!! And more."), (2, QUESTION[:30]), (3, QUESTION[30:])])
-    found = {row.doc_id: row.matches for row in find_contamination(table, frame(spark, BENCHMARK, [(9, QUESTION)])).collect()}
+    found = dict(find_contamination(table, frame(spark, BENCHMARK, [(9, QUESTION)])).drop("contaminated").collect())
     assert found == {1: [(9, 6, 6 + len(shown), 1)], 2: [], 3: []}
 
 

@@ -69,7 +69,8 @@ def test_without_training_rows_everything_is_undetermined(spark):
 def test_held_out_sample_documents_get_their_language_without_it_being_read(spark, sample, tmp_path):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = spark.read.parquet(f"{sample}/documents.parquet")
-    docs.withColumn("lang", F.when(held_out, "xx").otherwise(F.col("lang"))).write.parquet(f"{tmp_path}/documents.parquet")
+    hidden = docs.withColumn("lang", F.when(held_out, "xx").otherwise(F.col("lang")))
+    hidden.write.parquet(f"{tmp_path}/documents.parquet")
 
     truth = {row["doc_id"]: row["lang"] for row in table_rows(sample, "documents")}
     found = queries.document_languages(spark, str(tmp_path)).collect()

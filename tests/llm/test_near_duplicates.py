@@ -48,7 +48,7 @@ def classes_by_all_pairs(rows, rare_share=Likeness.rare_share):
 
 def test_weights_and_similarities_follow_the_counts_over_all_documents(spark):
     common = prose(0, 30)
-    texts = [f"{common} {prose(seed, 10)}" if seed % 3 else f"{prose(seed % 50, 9)} " * (1 + seed % 4) for seed in range(600)]
+    texts = [f"{common} {prose(n, 10)}" if n % 3 else f"{prose(n % 50, 9)} " * (1 + n % 4) for n in range(600)]
     weights = fit_tf_idf(documents(spark, enumerate(texts)).repartition(3))
     sets = weighted_sets(texts)
     for shift in (1, 150):

@@ -1,6 +1,5 @@
 """The whole pipeline: each stage removes what it is there for, and nothing else."""
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
@@ -35,6 +34,6 @@ def test_each_planted_document_goes_at_its_own_stage(spark, sample):
 
 def test_empty_tables_give_an_empty_result(spark, sample, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        pq.write_table(pa.Table.from_pylist([], pq.read_schema(f"{sample}/{name}.parquet")), tmp_path / f"{name}.parquet")
+        pq.write_table(pq.read_schema(f"{sample}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.isEmpty() and result.columns == ["doc_id", "n_tokens", "token_ids", "decoded"]

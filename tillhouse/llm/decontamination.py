@@ -33,6 +33,7 @@ from tillhouse.llm.arrays import (
 from tillhouse.workspace import materialize
 
 _MATCHES = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
+_CHUNK_BYTES = 2**19
 _HITS_PER_RUN = 2**19
 _BANDS_PER_RUN = 2**11
 
@@ -80,8 +81,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
     def add(rows: DataFrame, matches: Column) -> DataFrame:
         return rows.withColumn("matches", F.concat("matches", matches))
 
-    found = _for_each_block(docs.select("doc_id", "text", F.array().cast(_MATCHES).alias("matches")), benchmark, rule, add)
-    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), F.sort_array("matches").alias("matches"))
+    unsearched = docs.select("doc_id", "text", F.array().cast(_MATCHES).alias("matches"))
+    found = _for_each_block(unsearched, benchmark, rule, add).withColumn("matches", F.sort_array("matches"))
+    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -191,7 +193,8 @@ def _for_each_block(
     for number, block in enumerate(_blocks(benchmark, rule.block_chars)):
         item_ids, texts = zip(*block)
         index = PassageIndex(pa.array(item_ids, pa.int64()), pa.array(texts), rule)
-        rows = apply(materialize(rows) if number else rows, text_function(index.matches, _MATCHES, 2**19)(F.col("text")))
+        matches = text_function(index.matches, _MATCHES, _CHUNK_BYTES)(F.col("text"))
+        rows = apply(materialize(rows) if number else rows, matches)
     return rows
 
 

@@ -98,7 +98,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 def keep_languages(
     docs: DataFrame, identifier: LanguageIdentifier, wanted: Sequence[str] | None = None, at_least: float = 0.3
 ) -> DataFrame:
-    """The rows, with all their columns, that score ``at_least`` in a ``wanted`` language; by default any learned one."""
+    """The rows, with all their columns, that score ``at_least`` in a ``wanted`` language; by default in any."""
     is_wanted = np.array([wanted is None or lang in wanted for lang in identifier.languages] + [False])
 
     def accepted(texts: pa.Array) -> pa.Array:

@@ -34,6 +34,7 @@ _TOLERANCE = 1e-9
 _PAIR_BYTES = 2**19
 # Each pass over crowded buckets may try this many times as many partners as the one before.
 _GROWTH = 8
+_MIXED = "min(`group`) < max(`group`) AS mixed"
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _buckets(weights: TfIdf, sampler: WeightedSampler, bands: int, texts: pa.Array) -> pa.ListArray:
     samples = sampler.sample(*weights.weigh(texts))
     placed = mix(samples + np.arange(samples.shape[1], dtype=np.uint64))
-    return to_lists(placed.reshape(len(texts) * bands, -1).sum(axis=1).view(np.int64), bands * np.arange(len(texts) + 1))
+    buckets = placed.reshape(len(texts) * bands, -1).sum(axis=1).view(np.int64)
+    return to_lists(buckets, bands * np.arange(len(texts) + 1))
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``doc_id`` and ``group`` of the documents that share a bucket with another group."""
     placed = _with_group(members, groups)
-    mixed = placed.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
+    mixed = placed.groupBy("bucket").agg(F.expr(_MIXED)).where("mixed")
     return materialize(lookup(placed, mixed, "bucket").select("doc_id", "group").distinct())
 
 
@@ -143,7 +145,7 @@ def _rarest_shared_shingles(docs: DataFrame, weights: TfIdf, threshold: float) -
 
     elements = text_function(weighted_set, "array<struct<shingle: bigint, weight: double, total: double>>")
     held = docs.select("doc_id", "group", F.inline(elements(F.col("text"))))
-    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("mixed"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.expr(_MIXED))
     commonest_first = Window.partitionBy("doc_id", "total").orderBy(F.desc("holders"), "shingle")
     room = F.sum("weight").over(commonest_first) * (1 + 1 / (threshold - 2 * _TOLERANCE)) - F.col("total")
     roomy = lookup(held, holders.where("mixed"), "shingle").select("doc_id", "shingle", "total", room.alias("room"))
@@ -151,7 +153,7 @@ def _rarest_shared_shingles(docs: DataFrame, weights: TfIdf, threshold: float) -
     roomy = roomy.withColumn("lighter", F.col("room") >= F.col("total"))
 
     best = roomy.where("lighter").groupBy("shingle")
-    best = best.agg(F.expr("min(total) lightest"), F.expr("count(*) partners"), F.expr("max_by(doc_id, room) favourite"))
+    best = best.agg(*map(F.expr, ("min(total) lightest", "count(*) partners", "max_by(doc_id, room) favourite")))
     return materialize(lookup(roomy, best, "shingle").where("room >= lightest").drop("lightest"))
 
 

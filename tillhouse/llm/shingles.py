@@ -54,7 +54,8 @@ class TfIdf:
             weights.append(own)
             both += np.add.reduceat(own, bounds[:-1])
         shared, places = _find(keys[1], keys[0])
-        overlap = np.bincount(keys[0][shared] >> _HASH_BITS, np.minimum(weights[0][shared], weights[1][places]), len(both))
+        minima = np.minimum(weights[0][shared], weights[1][places])
+        overlap = np.bincount(keys[0][shared] >> _HASH_BITS, minima, len(texts))
         return overlap / (both - overlap)
 
 
@@ -74,7 +75,8 @@ def fit_tf_idf(docs: DataFrame, shingle_words: int = 5, rare_share: float = 0.02
 
     def summed(count: partial, above: float) -> pa.Table:
         counts = texts.mapInArrow(count, "shingle bigint, holders double").groupBy("shingle")
-        return counts.agg(F.sum("holders").alias("holders")).where(F.col("holders") > above).toArrow().sort_by("shingle")
+        totals = counts.agg(F.sum("holders").alias("holders"))
+        return totals.where(F.col("holders") > above).toArrow().sort_by("shingle")
 
     candidates = summed(partial(_count_excess, shingle_words, floor / documents / 2), floor / 2)
     common = summed(partial(_count_exactly, shingle_words, candidates["shingle"].to_numpy()), floor)
@@ -157,7 +159,9 @@ def _count_excess(shingle_words: int, share: float, batches: Iterator[pa.RecordB
         yield pa.record_batch({"shingle": shingles[excess > 0], "holders": excess[excess > 0]})
 
 
-def _count_exactly(shingle_words: int, wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_exactly(
+    shingle_words: int, wanted: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for _, shingles, holders in _holders(shingle_words, batches):
         _, places = _find(shingles, wanted)
         yield pa.record_batch({"shingle": shingles[places], "holders": holders[places].astype(float)})

@@ -126,7 +126,11 @@ def loss_gradients(
 
     at_logits = (sigmoid(logits) - targets) / len(targets)
     at_pooled = np.outer(at_logits, weights["output"]) * (pooled > 0)
-    gradients = {"output": at_logits @ pooled, "output_bias": at_logits.sum(keepdims=True), "bias": at_pooled.sum(axis=0)}
+    gradients = {
+        "output": at_logits @ pooled,
+        "output_bias": at_logits.sum(keepdims=True),
+        "bias": at_pooled.sum(axis=0),
+    }
     at_vectors = np.zeros_like(vectors)
     for number, width in enumerate(FILTER_WIDTHS):
         own = slice(number * _FILTERS, (number + 1) * _FILTERS)

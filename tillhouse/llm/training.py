@@ -35,7 +35,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     fitting = materialize(texts.where(F.octet_length("text") <= bound.text_bytes).withColumn("key", F.md5("text")))
 
-    sizes = fitting.groupBy("label", "key").agg(F.min("draw").alias("draw"), F.max(F.octet_length("text")).alias("size"))
+    sizes = fitting.groupBy("label", "key").agg(F.expr("min(draw) AS draw"), F.expr("max(octet_length(text)) AS size"))
     bytes_so_far = F.sum("size").over(Window.partitionBy("label").orderBy("draw", "key"))
     within = sizes.withColumn("size", bytes_so_far).where(F.col("size") <= bound.text_bytes)
     taken = fitting.join(within, ["label", "key", "draw"], "left_semi").dropDuplicates(["label", "key"])

@@ -61,7 +61,8 @@ def parse_record(record: bytes) -> Message:
 
 def build_record(fields: dict[str, str | None], block: bytes) -> bytes:
     """A record with the fields that have a value, and its block's length. Line breaks in values are escaped."""
-    lines = (f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None)
+    fields = {**fields, "Content-Length": str(len(block))}
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     head = "\r\n".join(["WARC/1.1", *(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)])
     return b"".join([head.encode(), b"\r\n\r\n", block, b"\r\n\r\n"])
 
