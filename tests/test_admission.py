@@ -41,7 +41,7 @@ def bad_row(batch):
 def chains(count, length):
     """Interleaved chains, in which each batch shares one key with the one before it and one with the next."""
     links = [(chain, link) for chain in range(count) for link in range(length)]
-    return [(link * count + chain, "order", 10**6 * chain + key, 1, 1) for chain, link in links for key in (link, link + 1)]
+    return [(at * count + chain, "order", 10**6 * chain + key, 1, 1) for chain, at in links for key in (at, at + 1)]
 
 
 @pytest.fixture

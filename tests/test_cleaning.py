@@ -123,7 +123,9 @@ def test_further_columns_survive_the_stream_and_a_missing_one_is_named(spark, tm
     for name, text in deliveries.items():
         stream_clean_listings(spark, write_files(tmp_path / "landing", {name: text}), output).awaitTermination()
     current = catalogue.current_listings(catalogue.open_catalogue(spark, output))
-    assert_same_rows(current.select("product_id", "rating", "`Ship. Days`", "Colour"), [(1, 3, " 2", None), (2, 3, None, "red")])
+    further = current.select("product_id", "rating", "`Ship. Days`", "Colour")
+    assert_same_rows(further, [(1, 3, " 2", None), (2, 3, None, "red")])
 
+    incomplete = write_files(tmp_path / "more", {"3.csv": csv_text(LISTING_COLUMNS[:-1], [])})
     with pytest.raises(ValueError, match="3.csv lacks category"):
-        catalogue.merge_new_listings(spark, write_files(tmp_path / "more", {"3.csv": csv_text(LISTING_COLUMNS[:-1], [])}), output)
+        catalogue.merge_new_listings(spark, incomplete, output)

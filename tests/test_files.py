@@ -86,7 +86,7 @@ def test_a_large_file_gives_the_same_records_wherever_it_is_split(spark, tmp_pat
     text = "\N{BYTE ORDER MARK}" + csv_text("ab", records, line_end) + f'{line_end}5" nail,"x\n"{line_end}short'
     file = write_files(tmp_path, {"large.csv": text}) + "/large.csv"
 
-    read = csv_files.number_records(scan_large_csv(spark, file, {}, split_bytes), "position").select("position", "a", "b")
+    read = csv_files.number_records(scan_large_csv(spark, file, {}, split_bytes), "place").select("place", "a", "b")
     expected = [*((a or None, b or None) for a, b in records), ('5" nail', "x\n"), ("short", None)]
     assert sorted(tuples(read)) == [(position, *record) for position, record in enumerate(expected)]
 
@@ -170,7 +170,8 @@ def test_lookups_leave_most_of_the_layout_unread(spark, large_sample, tmp_path,
     monkeypatch.setattr(reports, "report", (said := []).append)
     reports.cluster_tables(spark, large_sample, str(tmp_path))
     found = dict(tuples(reports.lookup_clustered(spark, str(tmp_path)).groupBy("lookup").count()))
-    figures = {name: (int(read), int(size)) for name, read, size in re.findall(r"(\w+) lookup read (\d+) of (\d+)", str(said))}
+    reported = re.findall(r"(\w+) lookup read (\d+) of (\d+)", " ".join(said))
+    figures = {name: (int(read), int(size)) for name, read, size in reported}
 
     assert figures.keys() == found.keys() and all(found[name] <= read for name, (read, _) in figures.items())
     assert all(read < size / 5 for read, size in map(figures.get, ("day", "period")))

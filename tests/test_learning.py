@@ -54,7 +54,8 @@ def test_most_held_out_categories_are_predicted_right(spark, sample):
 
 def test_thousands_of_categories_are_told_apart(spark):
     title = "concat('new brand', pmod(hash(id), 40), ' style', id % 60, ' kind', id % 4020 DIV 60, ' pack') AS title"
-    listings = spark.range(24_120).selectExpr("id AS row_ord", title, "9.0D AS initial_price", "string(id % 4020) AS category")
+    others = "id AS row_ord", "9.0D AS initial_price", "string(id % 4020) AS category"
+    listings = spark.range(24_120).selectExpr(title, *others)
     predicted = imputation.predict_categories(listings.where("row_ord % 7 != 0"), listings.where("row_ord % 7 = 0"))
     assert predicted.selectExpr("avg(int(category = predicted_category))").first()[0] > 0.95
 
@@ -66,7 +67,8 @@ def test_thousands_of_categories_are_told_apart(spark):
 def test_held_out_values_influence_no_prediction(spark, awkward, tmp_path, query, target, other):
     altered = F.when(imputation.is_held_out() & F.col(target).isNotNull(), other).otherwise(F.col(target))
     read_listings(spark, awkward).withColumn(target, altered).write.parquet(f"{tmp_path}/listings.parquet")
-    assert_same_rows(query(spark, str(tmp_path)).drop(f"actual_{target}"), query(spark, awkward).drop(f"actual_{target}").collect())
+    before, after = (query(spark, location).drop(f"actual_{target}") for location in (awkward, str(tmp_path)))
+    assert_same_rows(after, before.collect())
 
 
 def test_with_nothing_to_train_on_predictions_are_null(spark, awkward):

@@ -121,7 +121,7 @@ def test_written_tables_hold_only_their_declared_columns(spark, awkward, tmp_pat
 
 def test_lowering_stock_changes_nothing_else_and_skips_what_would_go_below_zero(spark, tmp_path):
     products = [(key, "Lamp", "Home", "Brand", Decimal(40), 5) for key in (1, 2, 3)]
-    items = [(row, 1, NOON, row, 9, key, units, "1", None) for row, (key, units) in enumerate([(1, "2"), (1, "3"), (2, "6")])]
+    items = [(int(units), 1, NOON, 1, 9, key, units, "1", None) for key, units in [(1, "2"), (1, "3"), (2, "6")]]
     source = write_location(tmp_path / "in", shop_products=products, incoming_order_items=items)
     loading.decrement_stock(spark, source, str(tmp_path / "out"))
     assert_same_rows(read_stored(spark, str(tmp_path / "out"), PRODUCTS), [(*products[0][:-1], 0), *products[1:]])
@@ -149,7 +149,8 @@ def test_scripts_load_their_readable_statements_and_report_the_others(spark, tmp
     assert_same_rows(loaded[PRODUCTS], [(1, name, None, None, Decimal("1.01"), 0), (2, "", None, None, -2, 0)])
     assert_same_rows(loaded[ORDERS], [(1, 2, date(2024, 2, 29), "Pending", None)])
     assert loaded[ORDER_ITEMS].count() == 20_000 and loaded[CUSTOMERS].schema == CUSTOMERS.schema
-    assert sorted((row["statement_no"], row["problem"]) for row in table_rows(tmp_path / "out", "unread_statements")) == [
+    unread = table_rows(tmp_path / "out", "unread_statements")
+    assert sorted((row["statement_no"], row["problem"]) for row in unread) == [
         (0, "not an INSERT statement"),
         (3, "unreadable value"),
         (4, "wrong number of values"),

@@ -42,7 +42,11 @@ LISTINGS = [
     (5, 2, " LAMP V2", None, 4, "ann", "", None, "ask", "home"),
     (6, 3, "Mat", 2.0, 6, None, "", 40.0, "200", "home"),
 ]
-LATER_LISTINGS = [(1, "Lamp", 5, "", "Ann", "", 10, "1000.00", "home"), (3, "Rug", 2, 6, "", "", 40, "150", "home"), (4,)]
+LATER_LISTINGS = [
+    (1, "Lamp", 5, "", "Ann", "", 10, "1000.00", "home"),
+    (3, "Rug", 2, 6, "", "", 40, "150", "home"),
+    (4,),
+]
 SHEET = [
     (1, "A", "31/02/2024", "", "Pune", "Cable", 1, "1.005"),
     (2, "A", "05/03/2024", "Ira", "Goa", "Radio", 1, "-0.125"),
@@ -112,7 +116,11 @@ ANSWERS = {
         ("state", "Goa", None, 1, 0, 0, 0),
         ("all", None, None, 3, 1, 2, 2870),
     ],
-    "customer_order_history": [(100, 1, AUG_10, 1, None, 2800), (102, 1, AUG_26, 2, 16, 2870), (103, 2, OCT_5, 1, None, 2000)],
+    "customer_order_history": [
+        (100, 1, AUG_10, 1, None, 2800),
+        (102, 1, AUG_26, 2, 16, 2870),
+        (103, 2, OCT_5, 1, None, 2000),
+    ],
     "join_cohort_activity": [(AUGUST, 0, 1, 1, 70), (date(2023, 12, 1), 10, 1, 1, 2000)],
     "inventory_status": [
         (10, 6, 6000, 3, OCT_5, 60),

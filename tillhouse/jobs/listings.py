@@ -100,7 +100,8 @@ def _clean(raw: DataFrame, order: str, output: str, seed: int) -> tuple[DataFram
         columns=len(cleaned.columns) - 1,
     )
     report(str(found))
-    replacing_output(one_row(spark).select(F.lit(json.dumps(asdict(found)))), f"{output}/report").text(f"{output}/report")
+    as_json, folder = one_row(spark).select(F.lit(json.dumps(asdict(found)))), f"{output}/report"
+    replacing_output(as_json, folder).text(folder)
     return cleaned, found
 
 

@@ -41,7 +41,8 @@ def run_shop_reports(spark: SparkSession, source: str, output: str, any_spelling
     # The zeros keep an empty report in the result.
     zeros = one_row(spark).select(F.explode(F.lit(list(written))).alias("report")).selectExpr("*", "0 rows", "0 amount")
     by_report = union_all([zeros, *starmap(counted, written.items())]).groupBy("report")
-    return by_report.agg(F.expr("sum(rows) AS row_count"), F.expr("CAST(sum(amount) AS decimal(38,6)) AS control_total"))
+    control_total = F.sum("amount").cast("decimal(38,6)").alias("control_total")
+    return by_report.agg(F.sum("rows").alias("row_count"), control_total)
 
 
 def run_sql(spark: SparkSession, source: str, statement: str, any_spelling: bool = False) -> DataFrame:
@@ -100,7 +101,9 @@ def cluster_tables(spark: SparkSession, source: str, output: str) -> dict[Layout
     return dict(zip(LAYOUTS, concurrently(spark, [partial(cluster, layout) for layout in LAYOUTS])))
 
 
-def lookup_clustered(spark: SparkSession, source: str, status: str = DELIVERED, state: str = "Maharashtra") -> DataFrame:
+def lookup_clustered(
+    spark: SparkSession, source: str, status: str = DELIVERED, state: str = "Maharashtra"
+) -> DataFrame:
     """Answer the day, period, status, state and city lookups from the layouts that ``cluster_tables`` wrote.
 
     The city is that of the customer with the lowest id. Reports how many rows each lookup read and skipped.
@@ -115,7 +118,7 @@ def lookup_clustered(spark: SparkSession, source: str, status: str = DELIVERED,
 
     def answer(name: str, layout: Layout, rows: DataFrame) -> DataFrame:
         found, read = measured(rows.selectExpr(f"'{name}' AS lookup", *columns[layout]))
-        report(f"The {name} lookup read {read} of {sizes[layout]} {layout.table.name} and skipped {sizes[layout] - read}.")
+        report(f"The {name} lookup read {read} of {sizes[layout]} rows and skipped {sizes[layout] - read}.")
         return found
 
     lookups = [

@@ -42,7 +42,8 @@ def normalize_sales_sheet(spark: SparkSession, source: str, output: str, multi_l
     judged = materialize(lookup(records, firsts, "row_key", "left").withColumn("reason", reason).drop("first"))
     amount = F.col("net_amount")
     exact_amount = F.when(read_field(amount, DoubleType()).isNotNull(), amount.try_cast(ITEM_TOTAL))
-    lines = judged.where("reason IS NULL").withColumns({"sold_on": _read_day(F.col("sold_on")), "net_amount": exact_amount})
+    typed = {"sold_on": _read_day(F.col("sold_on")), "net_amount": exact_amount}
+    lines = judged.where("reason IS NULL").withColumns(typed)
     tables = {
         "sheet_orders": _orders_of(lines),
         "sheet_lines": lines.drop("reason", "source"),

@@ -108,7 +108,9 @@ def _in_cells(decided: DataFrame) -> DataFrame:
         .select(*_JUDGED, "asked", F.coalesce("component", thing).alias("conflict"))
     )
     return totals_before(grouped, ["conflict"], ["batch_id", *THING], {"place": F.lit(1)}).selectExpr(
-        "* EXCEPT (place)", f"place DIV {CELL_CLAIMS} AS cell", f"place > 0 AND (place + 1) % {CELL_CLAIMS} < 2 AS at_edge"
+        "* EXCEPT (place)",
+        f"place DIV {CELL_CLAIMS} AS cell",
+        f"place > 0 AND (place + 1) % {CELL_CLAIMS} < 2 AS at_edge",
     )
 
 

@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def components_of_many_edges(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for every node. Each task first contracts its own edges, so that fewer are shuffled."""
+    """``node`` and ``component`` for every node. Each task first contracts its own edges, to shuffle fewer."""
     parts = checkpoint(edges.mapInArrow(_contract_partition, "node bigint, part bigint"))
     lowest = parts.groupBy("node").agg(F.min("part").alias("component"))
     across_tasks = connected_components(lookup(parts, lowest, "node").selectExpr("part AS a", "component AS b"))

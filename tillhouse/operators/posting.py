@@ -71,17 +71,20 @@ def precheck_transactions(stored: Shop, orders: DataFrame, items: DataFrame) ->
     items = lookup(_with_stored_keys(items, stored, ORDER_ITEMS, ORDERS), own_orders, ["batch_id", "order_id"], "left")
     items = items.join(stored[PRODUCTS].select("product_id", "stock_qty"), "product_id", "left")
     without_order = "order_id IS NOT NULL AND in_orders IS NULL AND own_order IS NULL"
+    without_product = "product_id IS NOT NULL AND stock_qty IS NULL"
     # An item is counted once under its key, and once more with its units under its product.
     item_rows = items.withColumn("bad", constraints.breaks_row_rule(ORDER_ITEMS)).selectExpr(
         "batch_id",
         f"""stack(2,
-            'item', item_id, in_order_items, bad, {without_order} OR product_id IS NOT NULL AND stock_qty IS NULL, NULL, NULL,
+            'item', item_id, in_order_items, bad, {without_order} OR {without_product}, NULL, NULL,
             'product', product_id, NULL, false, false, IF(quantity > 0, quantity, NULL), stock_qty
         ) AS (kind, key, is_stored, bad, orphan, units, stock)""",
     )
-    order_rows = _with_stored_keys(orders, stored, ORDERS, CUSTOMERS).withColumn("bad", constraints.breaks_row_rule(ORDERS))
+    orders = _with_stored_keys(orders, stored, ORDERS, CUSTOMERS).withColumn("bad", constraints.breaks_row_rule(ORDERS))
     without_customer = "customer_id IS NOT NULL AND in_customers IS NULL"
-    order_rows = order_rows.selectExpr("batch_id", "'order'", "order_id", "in_orders", "bad", without_customer, "NULL", "NULL")
+    order_rows = orders.selectExpr(
+        "batch_id", "'order'", "order_id", "in_orders", "bad", without_customer, "NULL AS units", "NULL AS stock"
+    )
 
     obstacles = {
         "bad_rows": "count_if(bad)",

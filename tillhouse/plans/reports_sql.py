@@ -123,7 +123,8 @@ def _respelled(table: str, column: str, *asked_for: str) -> str:
     """A table with one spelling for each value of a column: the one that a report asks for, or else a plain one."""
     plain = f"lower(strip_accents({column}))"
     cases = " ".join(f"WHEN '{value.lower()}' THEN '{value}'" for value in asked_for)
-    return f"respelled_{table} AS (SELECT * REPLACE (CASE {plain} {cases} ELSE {plain} END AS {column}) FROM shop_{table})"
+    spelling = f"CASE {plain} {cases} ELSE {plain} END"
+    return f"respelled_{table} AS (SELECT * REPLACE ({spelling} AS {column}) FROM shop_{table})"
 
 
 _RESPELLED = ", ".join(

@@ -25,7 +25,8 @@ def with_file_details(lines: DataFrame) -> DataFrame:
 
 def describe_files(lines: DataFrame) -> DataFrame:
     """``file_path``, ``file_name``, ``first_line`` and a ``checksum`` of each file of ``with_file_details``."""
-    placed = lines.where("value != ''").withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
+    place = F.struct("file_block_start", F.monotonically_increasing_id())
+    placed = lines.where("value != ''").withColumn("place", place)
     return placed.groupBy("file_path", "file_name").agg(
         F.min_by("value", "place").alias("first_line"),
         F.sum(F.xxhash64("value").cast("decimal(28,0)")).cast("string").alias("checksum"),

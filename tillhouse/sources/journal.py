@@ -29,7 +29,7 @@ SNAPSHOT_EVERY = 8
 
 def keyed(schema: StructType, *keys: str) -> StructType:
     """The schema of a table in which each step holds a key once, replacing its earlier rows."""
-    return StructType([StructField(f.name, f.dataType, metadata={"key": True} if f.name in keys else {}) for f in schema])
+    return StructType([StructField(each.name, each.dataType, metadata={"key": each.name in keys}) for each in schema])
 
 
 class Journal:

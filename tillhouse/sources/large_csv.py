@@ -94,4 +94,5 @@ def _read_records(file: str, bounds: list[int], batches: Iterator[pa.RecordBatch
         # The file's first record is its header.
         records = pa.array(list(filter(None, texts))[number == 0 :], pa.binary())
         sequence = pa.array(range(len(records)), pa.int64())
-        yield pa.record_batch({"block": pa.repeat(bounds[number], len(records)), "sequence": sequence, "record": records})
+        block = pa.repeat(bounds[number], len(records))
+        yield pa.record_batch({"block": block, "sequence": sequence, "record": records})

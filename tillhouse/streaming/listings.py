@@ -21,4 +21,5 @@ def stream_clean_listings(
     file's lines, and its records are then read in the listing types, by its own header.
     """
     lines = with_file_details(spark.readStream.option("recursiveFileLookup", True).text(landing))
-    return publish_deliveries(lines, open_catalogue(spark, output), partial(draft_delivery, multi_line=multi_line), every)
+    merge = partial(draft_delivery, multi_line=multi_line)
+    return publish_deliveries(lines, open_catalogue(spark, output), merge, every)
