@@ -1,7 +1,8 @@
 """From raw documents to token ids: language, quality, near duplicates, benchmark passages, then BPE.
 
 Every stage takes a session, the documents that the stage before it kept, and the location of the tables
-that ``tillhouse.llm.queries`` describes. All but the last return the documents' own columns.
+that ``tillhouse.llm.queries`` describes. All but the last return the documents' own columns, whatever
+further ones these have. Texts of any length are processed whole, and no documents give no rows.
 
     python corpus_pipeline.py LOCATION OUTPUT
 """
@@ -20,27 +21,27 @@ from tillhouse.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letters, or too few n-grams of any language that the corpus is labelled with."""
+    """Drop documents that are null, have no letters, or have too few n-grams of any language of the corpus."""
     return languages.keep_languages(docs, queries.language_identifier(spark, sf_dir))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality network rejects."""
+    """Drop documents that the quality network rejects, null and empty ones among them."""
     return quality.keep_good_documents(docs, queries.quality_model(spark, sf_dir), queries.GOOD_FROM)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of every group of exact and near copies."""
+    """Keep the document with the lowest id of every group of exact and near copies, and a repeated row once."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark. Null and empty ones stay."""
     return decontamination.drop_contaminated(docs, scan_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``token_ids`` and the ``decoded`` text of every document."""
+    """``doc_id``, ``n_tokens``, ``token_ids`` and the ``decoded`` text of every row; a null text has no tokens."""
     return bpe.encode_documents(docs, bpe.BpeCodec(tokenizer_file(queries.WORD_TOKENIZER)), with_decoded=True)
 
 
