@@ -94,7 +94,7 @@ def test_a_best_seller_that_sells_out_is_spread_over_cells_and_settled_in_few_pa
 def test_batches_that_fail_alone_are_never_replayed(spark, passes):
     orphans = [(batch, "order", batch, 1, 0) for batch in range(50, 100)]
     assert_admits_one_by_one(spark, [*map(bad_row, range(50)), *orphans])
-    assert passes == [[]]
+    assert not passes
 
 
 def test_a_batch_larger_than_a_cell_is_still_all_or_nothing(spark, monkeypatch):

@@ -54,13 +54,11 @@ def failed_claims(claims: DataFrame, supplies: DataFrame) -> DataFrame:
     ``supplies`` gives what stored rows have left ``free`` of a thing. All claims of a rejected batch are
     judged, so that it can be told all its reasons. ``claims`` is read twice.
     """
-    decided, failed = _with_verdicts(_judged_alone(claims, supplies)), []
-    while True:
-        judged = materialize(_replayed(_in_cells(decided)))
-        failed.append(decided.where("NOT holds"))
-        if judged.where("holds IS NULL").isEmpty():
-            return union_all(rows.select(*_CLAIM).drop("free") for rows in [*failed, judged.where("NOT holds")])
-        decided = _with_verdicts(judged)
+    passes = [_with_verdicts(_judged_alone(claims, supplies))]
+    while not passes[-1].where("holds IS NULL").isEmpty():
+        decided = _with_verdicts(passes[-1]) if passes[1:] else passes[0]
+        passes.append(materialize(_replayed(_in_cells(decided.where("holds IS NULL OR NOT rejected")))))
+    return union_all(judged.where("NOT holds").select("batch_id", *THING, "origin") for judged in passes)
 
 
 def _judged_alone(claims: DataFrame, supplies: DataFrame) -> DataFrame:
