@@ -220,6 +220,17 @@ def test_nearly_every_named_sheet_record_is_linked(spark, sample):
     assert linked.customer_id.notna().mean() >= 0.97
 
 
+def test_garbled_names_of_known_customers_are_almost_never_linked_to_another(spark, sample):
+    (customers,) = read_each(spark, sample, CUSTOMERS)
+    # The garbling is made up for this test: a reversal, an initial, a lost letter or padding.
+    garbled = """elt(int(customer_id % 4) + 1, last_name || ', ' || first_name, left(first_name, 1) || '. ' || last_name,
+        first_name || ' ' || overlay(last_name, '', 2, 1), upper(' ' || first_name || '  ' || last_name))"""
+    sheet = customers.selectExpr("customer_id AS truth", f"{garbled} AS customer_name", "city AS ship_to_city")
+    linked = linkage.match_sheet_customers(sheet, customers).toPandas()
+    right = (linked.customer_id == linked.truth).sum()
+    assert right >= 0.99 * linked.customer_id.count() and right >= 0.85 * len(linked)
+
+
 def test_both_sources_are_reported_per_state_and_nothing_is_lost(spark):
     linked = frame(
         spark, "customer_id bigint, net_amount double", [(1, 5.0), (1, -2.0), (2, None), (None, 7.0), (None, 1.0)]
