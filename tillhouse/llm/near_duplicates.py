@@ -34,6 +34,7 @@ _TOLERANCE = 1e-9
 _PAIR_BYTES = 2**19
 # Each pass over crowded buckets may try this many times as many partners as the one before.
 _GROWTH = 8
+_SIEVE_WORD_BITS = 22
 _MIXED = "min(`group`) < max(`group`) AS mixed"
 
 
@@ -55,34 +56,51 @@ class Likeness:
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Each ``doc_id`` once, with its ``class_id``: the lowest id that a chain of near duplicates leads to.
 
-    Null, empty and blank texts are one class. Rows that repeat an id are one document, linked through any
-    of its texts' copies and compared by its first text in order. Rows without an id belong to no class.
-    ``docs`` is read several times, so pass a scan.
+    Null, empty and blank texts are one class. Rows that repeat an id are one document, which is put
+    into buckets by one of its texts. Rows without an id belong to no class. ``docs`` is read several
+    times, so pass a scan.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.col("doc_id").isNotNull())
     weights = fit_tf_idf(docs, likeness.shingle_words, likeness.rare_share)
     sampler = WeightedSampler(likeness.bands * likeness.samples_per_band)
     buckets = text_function(partial(_buckets, weights, sampler, likeness.bands), "array<bigint>")(F.col("text"))
-    signed = materialize(docs.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), buckets.alias("buckets")))
+    signature = F.struct(F.unhex(F.sha2("text", 256)).alias("digest"), buckets.alias("buckets"))
+    by_id = docs.select("doc_id", signature.alias("signature")).groupBy("doc_id")
+    signed = materialize(by_id.agg(F.min("signature").alias("signature")).select("doc_id", "signature.*"))
 
     firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("original"))
     copies = materialize(lookup(signed, firsts, "digest").select("doc_id", "original").where("doc_id != original"))
     members = _shared_buckets(signed.join(copies, "doc_id", "left_anti"))
-    texts = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    suspects = members.select("doc_id").distinct()
+    texts = materialize(_sieved(docs, suspects, "left_semi").join(suspects, "doc_id", "left_semi"))
     verify = partial(_verified, texts, weights, likeness.threshold)
 
     groups = connected_components(verify(_with_central_documents(members)))
     unsettled = texts.join(_in_mixed_buckets(members, groups), "doc_id")
     groups = _settle(_rarest_shared_shingles(unsettled, weights, likeness.threshold), groups, verify)
-    return _classes(signed.select("doc_id").distinct(), copies, groups)
+    return _classes(signed.select("doc_id"), copies, groups)
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row, with all its columns, of the lowest ``doc_id`` in each class. Rows without an id are all kept."""
-    firsts = near_duplicate_classes(docs, likeness).where("doc_id = class_id").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
+    dropped = materialize(near_duplicate_classes(docs, likeness).where("doc_id != class_id").select("doc_id"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).where(F.col("doc_id").isNotNull())
+    affected = dropped.union(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return rows.withColumn("rank", rank).where("rank = 1").select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    checked = _sieved(rows, affected, "left_semi").join(dropped, "doc_id", "left_anti").withColumn("rank", rank)
+    kept = _sieved(rows, affected, "left_anti").union(checked.where("rank = 1").drop("rank"))
+    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+
+
+def _sieved(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Without a shuffle, the rows whose id may be among ``ids`` (``left_semi``) or surely is not (``left_anti``).
+
+    The ids are hashed into a bitmap of fixed size, which lets more rows through the fuller it gets.
+    """
+    word = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _SIEVE_WORD_BITS)
+    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
+    bitmap = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), how)
 
 
 def _buckets(weights: TfIdf, sampler: WeightedSampler, bands: int, texts: pa.Array) -> pa.ListArray:
