@@ -23,9 +23,10 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 def text_function(function: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int = 2**18) -> Callable:
     """Make a column function of one that takes an array of texts without nulls, about ``chunk_bytes`` at a time."""
 
-    def in_chunks(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        return pa.concat_arrays([function(texts[rows]) for rows in text_chunks(texts, chunk_bytes)])
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in text_chunks(texts, chunk_bytes):
+                yield function(texts[rows].fill_null(""))
 
     def apply(text: Column) -> Column:
         return F.arrow_udf(in_chunks, returns)(text.cast("string"))

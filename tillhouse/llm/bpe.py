@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from tillhouse.llm import pieces
 from tillhouse.llm.arrays import bounds_of, bytes_of, from_lists, runs_within, text_function, to_binary, to_lists
 from tillhouse.llm.automaton import compile_automaton
+from tillhouse.llm.pieces import PieceCache
 
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _SYMBOLS_PER_RUN = 2**17
@@ -48,10 +49,10 @@ class BpeCodec:
         self._labels = _arc_labels(vocab | self._added, as_bytes=config["decoder"] is not None)
         self._between_labels = b"" if config["decoder"] else b" "
 
-    def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        """The ``token_ids`` of each text."""
+    def encode(self, texts: pa.Array, cache: PieceCache | None = None) -> pa.BinaryArray:
+        """The ``token_ids`` of each text. A ``cache`` that is passed to several calls spares them work."""
         if self._in_pieces:
-            return to_binary(*pieces.encode_in_pieces(texts, self._encode_whole))
+            return to_binary(*(cache or PieceCache()).encode(texts, self._encode_whole))
         return to_binary(*from_lists(self._encode_whole(texts.to_pylist())))
 
     def decode(self, token_ids: pa.Array) -> pa.StringArray:
@@ -107,9 +108,10 @@ def encode_documents(docs: DataFrame, codec: BpeCodec, with_decoded: bool = Fals
 
     Every row gives one row, repeated or not, and nothing is shuffled. A null or empty text has no ids.
     """
+    cache = PieceCache()
 
     def both_ways(texts: pa.Array) -> pa.Array:
-        token_ids = codec.encode(texts)
+        token_ids = codec.encode(texts, cache)
         decoded = codec.decode(token_ids) if with_decoded else pa.nulls(len(texts), pa.string())
         return pa.StructArray.from_arrays([token_ids, decoded], ["token_ids", "decoded"])
 

@@ -18,6 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tillhouse.llm.arrays import bounds_of, ranges
 
 BLOCK = 128
+_VALUES_PER_RUN = 2**11 * BLOCK
 _HEADER = np.dtype([("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("high_bytes", "u1")])
 
 
@@ -25,30 +26,10 @@ def encode(values: np.ndarray, percentile: float = 90) -> bytes:
     """Pack each block at the narrowest width that fits ``percentile`` per cent of its values."""
     if not 0 < percentile <= 100:
         raise ValueError(f"The percentile must be above 0 and at most 100, not {percentile}.")
-    blocks = np.pad(values.astype("<u4"), (0, -len(values) % BLOCK), "edge").reshape(-1, BLOCK)
-    headers = np.zeros(len(blocks), _HEADER)
-    headers["minimum"] = blocks.min(axis=1)
-    blocks -= headers["minimum"][:, None]
-    rank = math.ceil(BLOCK * percentile / 100) - 1
-    headers["width"] = _bit_length(np.partition(blocks, rank, axis=1)[:, rank])
-    high = blocks >> headers["width"][:, None]
-    block_of, position = np.nonzero(high)
-    headers["exceptions"] = np.bincount(block_of, minlength=len(blocks))
-    headers["high_bytes"] = (_bit_length(high.max(axis=1)) + 7) // 8
-
-    sizes = _section_sizes(headers)
-    starts = 8 * (1 + len(blocks)) + bounds_of(sizes.sum(axis=0))
-    header_at, packed_at, positions_at, high_at = starts[:-1] + sizes.cumsum(axis=0) - sizes
-    stream = np.zeros(starts[-1], np.uint8)
-    stream[: starts[0]] = np.concatenate([[len(values)], starts[:-1]]).astype("<u8").view(np.uint8)
-    stream[ranges(header_at, sizes[0])] = headers.view(np.uint8)
-    for width, chosen in _by_width(headers):
-        bits = np.unpackbits(blocks[chosen].view(np.uint8), bitorder="little").reshape(-1, 32)[:, :width]
-        packed = np.packbits(bits.reshape(len(chosen), -1), axis=1, bitorder="little")
-        sliding_window_view(stream, packed.shape[1], writeable=True)[packed_at[chosen]] = packed
-    stream[ranges(positions_at, sizes[2])] = position
-    stream[ranges(high_at, sizes[3])] = high[block_of, position].view(np.uint8).reshape(-1, 4)[_stored_bytes(headers)]
-    return stream.tobytes()
+    runs = (values[at : at + _VALUES_PER_RUN] for at in range(0, len(values) + 1, _VALUES_PER_RUN))
+    sizes, blocks = zip(*(_encode_blocks(run, percentile) for run in runs))
+    starts = bounds_of(np.concatenate(sizes))
+    return b"".join([np.concatenate([[len(values)], 8 * len(starts) + starts[:-1]]).astype("<u8"), *blocks])
 
 
 def decode(data: bytes | memoryview, start: int = 0, stop: int | None = None) -> np.ndarray:
@@ -75,6 +56,33 @@ def decode(data: bytes | memoryview, start: int = 0, stop: int | None = None) ->
     return blocks.reshape(-1)[start - first * BLOCK : max(start, stop) - first * BLOCK]
 
 
+def _encode_blocks(values: np.ndarray, percentile: float) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each block, and the bytes of all."""
+    blocks = np.pad(values.astype("<u4"), (0, -len(values) % BLOCK), "edge").reshape(-1, BLOCK)
+    headers = np.zeros(len(blocks), _HEADER)
+    headers["minimum"] = blocks.min(axis=1)
+    blocks -= headers["minimum"][:, None]
+    rank = math.ceil(BLOCK * percentile / 100) - 1
+    headers["width"] = _bit_length(np.partition(blocks, rank, axis=1)[:, rank])
+    high = blocks >> headers["width"][:, None]
+    block_of, position = np.nonzero(high)
+    headers["exceptions"] = np.bincount(block_of, minlength=len(blocks))
+    headers["high_bytes"] = (_bit_length(high.max(axis=1)) + 7) // 8
+
+    sizes = _section_sizes(headers)
+    starts = bounds_of(sizes.sum(axis=0))
+    header_at, packed_at, positions_at, high_at = starts[:-1] + sizes.cumsum(axis=0) - sizes
+    stream = np.zeros(starts[-1], np.uint8)
+    stream[ranges(header_at, sizes[0])] = headers.view(np.uint8)
+    for width, chosen in _by_width(headers):
+        bits = np.unpackbits(blocks[chosen].view(np.uint8), bitorder="little").reshape(-1, 32)[:, :width]
+        packed = np.packbits(bits.reshape(len(chosen), -1), axis=1, bitorder="little")
+        sliding_window_view(stream, packed.shape[1], writeable=True)[packed_at[chosen]] = packed
+    stream[ranges(positions_at, sizes[2])] = position
+    stream[ranges(high_at, sizes[3])] = high[block_of, position].view(np.uint8).reshape(-1, 4)[_stored_bytes(headers)]
+    return np.diff(starts), stream
+
+
 def _bit_length(values: np.ndarray) -> np.ndarray:
     return np.frexp(values.astype(np.float64))[1]
 

@@ -1,7 +1,7 @@
-"""Tokenizing each different piece of a batch of texts only once.
+"""Tokenizing each different piece of a task's texts only once.
 
-Most words of a batch are repeats. Texts are cut where a tokenizer is certain to start a new word, the
-different pieces are tokenized, and their ids are put back in order.
+Most words are repeats. Texts are cut where a tokenizer is certain to start a new word, the pieces not seen
+before are tokenized, and the ids of all are put back in order.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillhouse.llm.arrays import bytes_of, from_lists, to_binary
 
-# Larger batches hold more repeats; one of this size takes about 200 MB to tokenize.
-BATCH_BYTES = 20 * 2**20
+BATCH_BYTES = 3 * 2**20
 
+_CACHE_BYTES = 2**24
 _BLANKS = " \n"
 _STOPS = ".,!?;:"
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -53,16 +54,27 @@ def is_literal(added_token: dict) -> bool:
     return not any(added_token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
 
 
-def encode_in_pieces(texts: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts and their bounds, where ``encode`` gives the ids of each of some pieces."""
-    data, bounds = bytes_of(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[2:-1] = _starts_word(data[:-2], data[1:-1], data[2:])
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    pieces = to_binary(data, cuts).view(pa.string()).dictionary_encode()
-    ids, piece_bounds = from_lists(encode(pieces.dictionary.to_pylist()).take(pieces.indices))
-    return ids, piece_bounds[np.searchsorted(cuts, bounds)]
+class PieceCache:
+    """The ids of the pieces that one tokenizer has been given. Once it is full, further pieces are not kept."""
+
+    def __init__(self):
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and their bounds, where ``encode`` gives the ids of each of some pieces."""
+        data, bounds = bytes_of(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[2:-1] = _starts_word(data[:-2], data[1:-1], data[2:])
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        # Values are numbered as they first occur, so the known pieces keep their numbers.
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._pieces, to_binary(data, cuts).view(pa.string())]))
+        known = len(self._pieces)
+        by_piece = pa.concat_arrays([self._ids, encode(numbered.dictionary[known:].to_pylist())])
+        if numbered.dictionary.nbytes + by_piece.nbytes <= _CACHE_BYTES:
+            self._pieces, self._ids = numbered.dictionary, by_piece
+        ids, piece_bounds = from_lists(by_piece.take(numbered.indices[known:]))
+        return ids, piece_bounds[np.searchsorted(cuts, bounds)]
 
 
 def _starts_word(second_last: np.ndarray, last: np.ndarray, byte: np.ndarray) -> np.ndarray:

@@ -13,11 +13,12 @@ import json
 import struct
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, count
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ _PIECES_PER_CALL = 1000
 
 
 def write_token_shards(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_ids: int = 2**21, percentile: float = 90
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_ids: int = 2**24, percentile: float = 90
 ) -> None:
     """Tokenize every whole text, end it with ``end_id``, and write the ids in ascending ``doc_id`` order.
 
@@ -75,10 +76,11 @@ class _Encoder:
         self._tokenizer.no_padding()
         config = json.loads(tokenizer_json)
         self._token_bytes = _token_bytes(config) if pieces.can_cut(config) else None
+        self._cache = pieces.PieceCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._token_bytes is not None:
-            return pieces.encode_in_pieces(texts, self._encode_pieces)
+            return self._cache.encode(texts, self._encode_pieces)
         return from_lists(pa.array([np.array(self._ids(text.as_py()), np.uint32) for text in texts]))
 
     def _encode_pieces(self, some: list[str]) -> pa.ListArray:
@@ -108,23 +110,34 @@ def _token_bytes(config: dict) -> np.ndarray | None:
 def _write_shards(
     folder: str, tokenizer_json: str, end_id: int, shard_ids: int, percentile: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(tokenizer_json)
-    # A task that runs again writes the same bytes under the same names.
-    names = (f"{TaskContext.get().partitionId():07d}-{number:06d}.pfor" for number in count())
+    for number, docs in enumerate(_in_shards(_tokenized(_Encoder(tokenizer_json), end_id, batches), shard_ids)):
+        # A task that runs again writes the same bytes under the same names.
+        name, doc_ids = f"{TaskContext.get().partitionId():07d}-{number:06d}.pfor", docs["doc_id"]
+        ids, bounds = from_lists(docs["ids"].combine_chunks())
+        with task_files.creating(f"{folder}/{name}") as file:
+            file.write(struct.pack(_HEADER, _MAGIC, len(docs), doc_ids.null_count))
+            file.write(doc_ids.fill_null(0).to_numpy().astype("<i8"))
+            file.write(np.diff(bounds).astype("<u4"))
+            file.write(pfor.encode(ids, percentile))
+        yield pa.record_batch({"shard": [name], "n_tokens": [len(ids)]})
+
+
+def _tokenized(encoder: _Encoder, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
-        for docs in (batch[rows] for rows in text_chunks(batch["text"], pieces.BATCH_BYTES)):
-            ids, bounds = encoder.encode(docs["text"])
-            for rows in runs_within(np.diff(bounds) + 1, shard_ids):
-                own, name = bounds[rows.start : rows.stop + 1], next(names)
-                ended = np.insert(ids[own[0] : own[-1]], own[1:] - own[0], end_id)
-                with task_files.creating(f"{folder}/{name}") as file:
-                    file.write(_shard_bytes(docs["doc_id"][rows], np.diff(own) + 1, pfor.encode(ended, percentile)))
-                yield pa.record_batch({"shard": [name], "n_tokens": [len(ended)]})
-
-
-def _shard_bytes(doc_ids: pa.Array, sizes: np.ndarray, stream: bytes) -> bytes:
-    header = struct.pack(_HEADER, _MAGIC, len(doc_ids), doc_ids.null_count)
-    return b"".join([header, doc_ids.fill_null(0).to_numpy().astype("<i8"), sizes.astype("<u4"), stream])
+        for rows in text_chunks(batch["text"], pieces.BATCH_BYTES):
+            ids, bounds = encoder.encode(batch["text"][rows])
+            ended = to_lists(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
+            yield pa.table({"doc_id": batch["doc_id"][rows], "ids": ended})
+
+
+def _in_shards(tokenized: Iterator[pa.Table], shard_ids: int) -> Iterator[pa.Table]:
+    waiting = []
+    for more in tokenized:
+        docs = pa.concat_tables([*waiting, more])
+        *full, rest = runs_within(pc.list_value_length(docs["ids"]).to_numpy(), shard_ids)
+        yield from (docs[rows] for rows in full)
+        waiting = [docs[rest]]
+    yield from waiting
 
 
 def _read_shards(folder: str, manifest: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
