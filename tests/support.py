@@ -23,6 +23,7 @@ ARCHIVE = struct_of(file_id=LongType(), file_name=StringType(), csv_text=StringT
 SCHEMAS = {
     **{table.stored_name: table.schema for table in TABLES},
     **{table.incoming_name: table.incoming_schema for table in TABLES},
+    **{table.legacy_name: StructType([*struct_of(row_id=LongType()), *table.schema]) for table in TABLES},
     "listings": struct_of(row_ord=LongType(), **LISTING_TYPES),
     "listing_files": ARCHIVE,
     "sheet_files": ARCHIVE,

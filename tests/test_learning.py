@@ -223,7 +223,8 @@ def test_nearly_every_named_sheet_record_is_linked(spark, sample):
 def test_garbled_names_of_known_customers_are_almost_never_linked_to_another(spark, sample):
     (customers,) = read_each(spark, sample, CUSTOMERS)
     # The garbling is made up for this test: a reversal, an initial, a lost letter or padding.
-    garbled = """elt(int(customer_id % 4) + 1, last_name || ', ' || first_name, left(first_name, 1) || '. ' || last_name,
+    garbled = """elt(int(customer_id % 4) + 1,
+        last_name || ', ' || first_name, left(first_name, 1) || '. ' || last_name,
         first_name || ' ' || overlay(last_name, '', 2, 1), upper(' ' || first_name || '  ' || last_name))"""
     sheet = customers.selectExpr("customer_id AS truth", f"{garbled} AS customer_name", "city AS ship_to_city")
     linked = linkage.match_sheet_customers(sheet, customers).toPandas()

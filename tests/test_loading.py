@@ -8,7 +8,7 @@ from tests.support import assert_same_rows, file_contents, frame, table_rows, wr
 from tillhouse.jobs import loading
 from tillhouse.operators import inserts
 from tillhouse.operators.conform import apply_defaults, conform_schema
-from tillhouse.operators.constraints import check_rows
+from tillhouse.operators.constraints import audit_stored, check_rows
 from tillhouse.plans import writes
 from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
 from tillhouse.sources.tables import read_incoming, read_shop, read_stored, scan_table
@@ -160,6 +160,38 @@ def test_scripts_load_their_readable_statements_and_report_the_others(spark, tmp
     ]
 
 
+def test_migration_keeps_the_first_valid_holder_of_a_key_and_sets_orphans_aside_in_turn(spark, tmp_path):
+    def customer(row_id, customer_id, email, city="City"):
+        return row_id, customer_id, "First", "Last", f"{email}@post.example", city, "State", NOON.date(), None
+
+    source = write_location(
+        tmp_path,
+        legacy_customers=[customer(1, 1, "a", None), customer(2, 1, "a"), customer(3, 1, "b"), customer(4, 2, "Á")],
+        legacy_products=[(1, 7, "Lamp", "Home", "Brand", Decimal(5), 0)],
+        legacy_orders=[(1, 10, 1, NOON.date(), "SHIPPED", Decimal(0)), (2, 11, 2, NOON.date(), "Pending", Decimal(0))],
+        legacy_order_items=[(1, 1, 10, 7, 1, Decimal(5), None), (2, 2, 11, 7, 0, Decimal(5), None)],
+    )
+    assert_same_rows(
+        writes.migrate_legacy_tables(spark, source),
+        [
+            ("customers", 1, "null_value", "city"),
+            ("customers", 3, "taken_key", "customer_id"),
+            ("customers", 4, "taken_email", "email"),
+            ("orders", 2, "orphan", "customer_id"),
+            ("order_items", 2, "failed_check", "quantity"),
+            ("order_items", 2, "orphan", "order_id"),
+        ],
+    )
+
+
+def test_migrated_tables_break_no_rule_and_every_row_is_accounted_for(spark, sample, tmp_path):
+    quarantines = loading.migrate_legacy_tables(spark, sample, str(tmp_path))
+    migrated = read_shop(spark, str(tmp_path))
+    assert audit_stored(migrated).isEmpty()
+    for table in TABLES:
+        assert 0 < quarantines[table].count() == len(table_rows(sample, table.legacy_name)) - migrated[table].count()
+
+
 def test_a_left_out_column_takes_its_default_and_typed_values_are_checked_too(spark):
     columns = "row_id bigint, batch_id bigint, unit_price double, product_id int, product_name string, category string"
     rows = frame(spark, columns, [(1, 1, -50.0, 9, "Lamp", "Home")])

@@ -17,6 +17,7 @@ WITHOUT_SQL = {
     "approx_order_quantiles",
     "listing_duplicate_groups",
     "load_shop_database",
+    "migrate_legacy_tables",
     "post_orders",
     "post_orders_restart",
     "products_bought_together",

@@ -39,6 +39,7 @@ COMMANDS = (
     reports.lookup_clustered,
     loading.load_shop_database,
     loading.load_insert_scripts,
+    loading.migrate_legacy_tables,
     loading.append_validated,
     loading.upsert_products,
     loading.decrement_stock,

@@ -18,7 +18,15 @@ from tillhouse.reporting import report
 from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Shop, Table
 from tillhouse.sources.folders import require_apart
 from tillhouse.sources.insert_scripts import read_statements
-from tillhouse.sources.tables import read_feeds, read_incoming, read_shop, read_stored, write_table, write_tables
+from tillhouse.sources.tables import (
+    read_feeds,
+    read_incoming,
+    read_legacy,
+    read_shop,
+    read_stored,
+    write_table,
+    write_tables,
+)
 from tillhouse.workspace import checkpoint, concurrently, materialize
 
 # Parents before children. The tables of one stage do not depend on each other.
@@ -63,6 +71,24 @@ def load_insert_scripts(spark: SparkSession, source: str, output: str) -> Shop:
     return {table: written[table.stored_name] for table in TABLES}
 
 
+def migrate_legacy_tables(spark: SparkSession, source: str, output: str) -> Shop:
+    """Turn the legacy tables into stored tables that keep every rule, and return the ``quarantine`` of each.
+
+    Parents come first, so the children of a row that is set aside follow it as orphans.
+    """
+    require_apart(spark, source, output)
+    migrated, quarantines = {}, {}
+
+    def migrate(table: Table) -> None:
+        kept, failed = inserts.enforce_rules(table, read_legacy(spark, source, table), migrated)
+        migrated[table] = write_table(kept, output, table.stored_name)
+        quarantines[table] = write_table(failed, f"{output}/quarantine", table.name)
+
+    for stage in LOAD_STAGES:
+        concurrently(spark, [partial(migrate, table) for table in stage])
+    return quarantines
+
+
 def append_validated(spark: SparkSession, source: str, output: str, table: Table = CUSTOMERS) -> DataFrame:
     """Append the incoming batches of one table, and return its next state with each new row's ``batch_id``.
 

@@ -117,6 +117,14 @@ def check_unique(rows: DataFrame, table: Table, field: Field, stored: DataFrame)
     return _as_violations(clashing, table, field, taken_rule(table, field))
 
 
+def check_repeats(rows: DataFrame, table: Table, field: Field) -> DataFrame:
+    """Every row whose value in a unique column is held by a row with a lower ``row_id``."""
+    held = rows.withColumn("identity", identity(field))
+    firsts = held.groupBy("identity").agg(F.min("row_id").alias("first"), F.max("row_id").alias("last"))
+    repeats = lookup(held, firsts.where("first < last"), "identity").where("row_id > first")
+    return _as_violations(repeats, table, field, taken_rule(table, field))
+
+
 def sharing_a_value(rows: DataFrame, field: Field, stored: DataFrame) -> DataFrame:
     """The rows themselves that ``check_unique`` reports, with ``stored_matches`` and ``incoming_matches``.
 

@@ -11,8 +11,9 @@ from tillhouse.operators import constraints
 from tillhouse.operators.batches import batch_outcomes, find_rejections, without_batches
 from tillhouse.operators.conform import conform_schema
 from tillhouse.operators.dedup import dedup_keep_last
+from tillhouse.operators.frames import union_all
 from tillhouse.schema import Shop, Table
-from tillhouse.workspace import checkpoint
+from tillhouse.workspace import checkpoint, materialize
 
 
 class Insertion(NamedTuple):
@@ -63,6 +64,22 @@ def audit_rows(table: Table, incoming: Shop, stored: Shop) -> Screening:
     return Screening(rows.drop("sent").join(reasons, "row_id", "left_anti"), incoming[table].join(reasons, "row_id"))
 
 
+def enforce_rules(table: Table, exported: DataFrame, parents: Shop) -> Screening:
+    """Keep the rows of an unchecked table that a database enforcing its rules could hold.
+
+    First the rows that break a row rule or lack one of the ``parents`` go. Then, of those that share a
+    key, and after that of those that share another unique value, the lowest ``row_id`` stays.
+    """
+    rows = conform_schema(exported.withColumn("batch_id", F.lit(None).cast("bigint")), table)
+    orphans = (constraints.check_foreign_key(rows, table, field, parents[field.parent]) for field in table.foreign_keys)
+    found = [materialize(union_all([constraints.check_rows(rows, table), *orphans]))]
+    for field in table.unique_fields:
+        standing = rows.join(union_all(found), "row_id", "left_anti")
+        found.append(materialize(constraints.check_repeats(standing, table, field)))
+    reasons = materialize(_reasons(union_all(found)))
+    return Screening(rows.join(reasons, "row_id", "left_anti").select(*table.columns), exported.join(reasons, "row_id"))
+
+
 def upsert_rows(table: Table, incoming: DataFrame, stored: DataFrame) -> Screening:
     """Add or replace each key's row with its latest version that keeps the row rules.
 

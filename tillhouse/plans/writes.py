@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.jobs import loading
 from tillhouse.jobs import posting as bookkeeping
 from tillhouse.operators import batches, posting
+from tillhouse.operators.frames import union_all
 from tillhouse.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.sources.tables import read_incoming, read_shop, read_stored
 from tillhouse.workspace import scratch_folder
@@ -18,6 +19,15 @@ def load_shop_database(spark: SparkSession, location: str) -> DataFrame:
     return loading.load_shop_database(spark, location, scratch_folder(spark, "load"))
 
 
+def migrate_legacy_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Make the legacy tables keep every rule, and list each row that had to go with the rules it broke."""
+    quarantines = loading.migrate_legacy_tables(spark, location, scratch_folder(spark, "migrated"))
+    return union_all(
+        rows.selectExpr(f"'{table.name}' AS table_name", "row_id", "inline(reasons)")
+        for table, rows in quarantines.items()
+    )
+
+
 def append_validated(spark: SparkSession, location: str) -> DataFrame:
     """The customers after appending the incoming batches in which every row keeps the rules."""
     return loading.append_validated(spark, location, scratch_folder(spark, "append"))

@@ -90,6 +90,10 @@ class Table:
     def incoming_name(self) -> str:
         return f"incoming_{self.name}"
 
+    @property
+    def legacy_name(self) -> str:
+        return f"legacy_{self.name}"
+
     @property
     def schema(self) -> StructType:
         return struct_of(**{field.name: field.type for field in self.fields})

@@ -44,6 +44,11 @@ def read_incoming(spark: SparkSession, location: str, table: Table) -> DataFrame
     return scan_table(spark, location, table.incoming_name, table.incoming_schema)
 
 
+def read_legacy(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """A table of an older database that never enforced its rules, after ``row_id``, the position in its export."""
+    return scan_table(spark, location, table.legacy_name, StructType([*struct_of(row_id=LongType()), *table.schema]))
+
+
 def read_each(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
     """Several stored tables, in the order asked for."""
     return [read_stored(spark, location, table) for table in tables]
