@@ -98,10 +98,9 @@ def _in_cells(decided: DataFrame) -> DataFrame:
     thing = F.xxhash64(*THING)
     links = decided.where("undecided").select(thing.alias("a"), F.xxhash64("batch_id").alias("b"))
     before = {"taken": F.expr("IF(rejected OR undecided, 0, units)"), "asked": F.expr("IF(undecided, units, 0)")}
+    still_open = totals_before(decided, THING, ["batch_id"], before).where("undecided OR holds IS NULL")
     grouped = checkpoint(
-        totals_before(decided, THING, ["batch_id"], before)
-        .where("undecided OR holds IS NULL")
-        .join(components_of_many_edges(links), thing == F.col("node"), "left")
+        lookup(still_open, components_of_many_edges(links), thing == F.col("node"), "left")
         .withColumn("free", F.expr("free - taken"))
         .select(*_JUDGED, "asked", F.coalesce("component", thing).alias("conflict"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.workspace import checkpoint, materialize, shuffle_partitions
+from tillhouse.workspace import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def components_of_many_edges(edges: DataFrame) -> DataFrame:
     parts = checkpoint(edges.mapInArrow(_contract_partition, "node bigint, part bigint"))
     lowest = parts.groupBy("node").agg(F.min("part").alias("component"))
     across_tasks = connected_components(lookup(parts, lowest, "node").selectExpr("part AS a", "component AS b"))
-    return in_components(lowest, "component", across_tasks).coalesce(shuffle_partitions(edges.sparkSession))
+    return in_components(lowest, "component", across_tasks)
 
 
 def in_components(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
