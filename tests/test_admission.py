@@ -82,6 +82,11 @@ def test_a_chain_longer_than_a_cell_is_settled_in_pieces(spark, monkeypatch, pas
     assert max(map(max, passes)) <= 100 and len(passes) <= 4
 
 
+def test_planning_keeps_up_over_many_passes(spark, monkeypatch):
+    monkeypatch.setattr(admission, "CELL_CLAIMS", 4)
+    assert_admits_one_by_one(spark, chains(count=1, length=12))
+
+
 def test_a_best_seller_that_sells_out_is_spread_over_cells_and_settled_in_few_passes(spark, monkeypatch, passes):
     monkeypatch.setattr(admission, "CELL_CLAIMS", 200)
     draw = random.Random(1)

@@ -34,6 +34,7 @@ def test_options_are_read_into_their_types():
     posting = parser.parse_args(["post-orders", "in", "out", "--steps", "4", "--as-of", "2025-04-01"])
     assert (posting.source, posting.output, posting.steps, posting.as_of) == ("in", "out", 4, date(2025, 4, 1))
     assert parser.parse_args(["append-validated", "in", "out", "--table", "orders"]).table is ORDERS
+    assert parser.parse_args(["clean-listings-csv", "in", "out", "--no-multi-line"]).multi_line is False
 
 
 def test_an_unknown_table_is_refused_with_the_choices(capsys):
