@@ -10,8 +10,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 SPACE = ord(" ")
 # What a row is taken to cost besides its text. This also bounds the number of rows in a chunk.
@@ -20,20 +18,6 @@ ROW_BYTES = 128
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_function(function: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int = 2**18) -> Callable:
-    """Make a column function of one that takes an array of texts without nulls, about ``chunk_bytes`` at a time."""
-
-    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in text_chunks(texts, chunk_bytes):
-                yield function(texts[rows].fill_null(""))
-
-    def apply(text: Column) -> Column:
-        return F.arrow_udf(in_chunks, returns)(text.cast("string"))
-
-    return apply
-
-
 def text_chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     """Runs of whole texts of at most ``chunk_bytes``; a longer text is a run of its own."""
     return runs_within(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, chunk_bytes)

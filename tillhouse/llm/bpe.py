@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm import pieces
-from tillhouse.llm.arrays import bounds_of, bytes_of, from_lists, runs_within, text_function, to_binary, to_lists
+from tillhouse.llm.arrays import bounds_of, bytes_of, from_lists, runs_within, to_binary, to_lists
 from tillhouse.llm.automaton import compile_automaton
 from tillhouse.llm.pieces import PieceCache
+from tillhouse.llm.tasks import text_function
 
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _SYMBOLS_PER_RUN = 2**17

@@ -20,16 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import (
-    bounds_of,
-    fold,
-    ranges,
-    row_numbers,
-    runs_within,
-    text_function,
-    to_lists,
-    window_hashes,
-)
+from tillhouse.llm.arrays import bounds_of, fold, ranges, row_numbers, runs_within, to_lists, window_hashes
+from tillhouse.llm.tasks import text_function
 from tillhouse.workspace import materialize
 
 _MATCHES = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"

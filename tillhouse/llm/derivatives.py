@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillhouse.llm import warc
 from tillhouse.llm.arrays import text_chunks
 from tillhouse.llm.pages import Page, read_page
+from tillhouse.llm.tasks import map_batches
 from tillhouse.llm.warc import Message
 from tillhouse.sources import folders
 from tillhouse.workspace import materialize
@@ -39,7 +40,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     empty page gives an empty text; other media, and payloads that cannot be inflated, give metadata
     only. Records of other types give nothing. A null or broken record gives a row with only a ``problem``.
     """
-    return records.select("record").mapInArrow(_derive_batches, from_arrow_schema(_SCHEMA))
+    return map_batches(records.select("record"), _derive_batches, from_arrow_schema(_SCHEMA))
 
 
 def build_derivatives(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import SPACE, fold, mix, ranges, row_numbers, text_chunks, text_function, window_hashes
+from tillhouse.llm.arrays import SPACE, fold, mix, ranges, row_numbers, text_chunks, window_hashes
+from tillhouse.llm.tasks import map_batches, text_function
 
 UNDETERMINED = "und"
 GRAM_SIZES = (3, 5)
@@ -83,7 +84,7 @@ def train_language_identifier(
         size = F.get(F.lit([float(count) for _, count in sizes]), "language")
         numbered = labelled.withColumn("language", F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1)
         sample = numbered.where(F.pmod(F.xxhash64("text"), size.cast("bigint")) < documents_per_language)
-        counts = sample.select("language", "text").mapInArrow(_count_grams, "language int, gram bigint, texts bigint")
+        counts = map_batches(sample.select("language", "text"), _count_grams, "language int, gram bigint, texts bigint")
         totals = counts.groupBy("language", "gram").agg(F.sum("texts").alias("texts"))
         filled = _filled_slots(totals.where(F.col("texts") >= min_share * F.least(size, F.lit(documents_per_language))))
         masks[filled["row"].to_numpy(), filled["slot"].to_numpy()] = filled["mask"].to_numpy()

@@ -23,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import ROW_BYTES, mix, runs_within, text_function, to_lists
+from tillhouse.llm.arrays import ROW_BYTES, mix, runs_within, to_lists
 from tillhouse.llm.shingles import TfIdf, WeightedSampler, fit_tf_idf
+from tillhouse.llm.tasks import text_function
 from tillhouse.operators.components import connected_components, in_components
 from tillhouse.operators.joins import lookup
 from tillhouse.workspace import materialize

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from tillhouse.llm.arrays import bytes_of, from_lists, to_binary
 
-BATCH_BYTES = 3 * 2**20
+BATCH_BYTES = 3 * 2**19
 
 _CACHE_BYTES = 2**24
 _BLANKS = " \n"

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import training
-from tillhouse.llm.arrays import bytes_of, ranges, text_function
+from tillhouse.llm.arrays import bytes_of, ranges
+from tillhouse.llm.tasks import text_function
 from tillhouse.llm.training import SampleBound, Weights, random_weights, sigmoid
 
 CHUNK_BYTES = 128

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, Words, bounds_of, mix, ranges, row_numbers, text_chunks, window_hashes
+from tillhouse.llm.tasks import map_batches
 
 # A shingle's hash has this many bits. The number of its text within a chunk stands above them.
 _HASH_BITS = 47
@@ -74,7 +75,7 @@ def fit_tf_idf(docs: DataFrame, shingle_words: int = 5, rare_share: float = 0.02
     floor = max(rare_share * documents, 1)
 
     def summed(count: partial, above: float) -> pa.Table:
-        counts = texts.mapInArrow(count, "shingle bigint, holders double").groupBy("shingle")
+        counts = map_batches(texts, count, "shingle bigint, holders double").groupBy("shingle")
         totals = counts.agg(F.sum("holders").alias("holders"))
         return totals.where(F.col("holders") > above).toArrow().sort_by("shingle")
 

@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm import pfor, pieces
 from tillhouse.llm.arrays import bounds_of, bytes_of, from_lists, runs_within, text_chunks, to_binary, to_lists
+from tillhouse.llm.tasks import map_batches
 from tillhouse.operators.ordering import totals_before
 from tillhouse.sources import folders, task_files
 from tillhouse.workspace import materialize, shuffle_partitions
@@ -51,7 +52,7 @@ def write_token_shards(
     folder = folders.require_empty(spark, folder)
     ordered = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     write = partial(_write_shards, folder, Path(tokenizer_file).read_text("utf-8"), end_id, shard_ids, percentile)
-    shards = ordered.orderBy("doc_id", F.xxhash64("text")).mapInArrow(write, "shard string, n_tokens bigint")
+    shards = map_batches(ordered.orderBy("doc_id", F.xxhash64("text")), write, "shard string, n_tokens bigint")
     manifest = totals_before(materialize(shards), [], ["shard"], {"start": F.col("n_tokens")})
     manifest.write.parquet(f"{folder}/{_MANIFEST}")
 

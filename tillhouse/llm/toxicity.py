@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import training
-from tillhouse.llm.arrays import Words, bounds_of, mix, ranges, text_chunks, text_function
+from tillhouse.llm.arrays import Words, bounds_of, mix, ranges, text_chunks
 from tillhouse.llm.languages import LanguageIdentifier
+from tillhouse.llm.tasks import text_function
 from tillhouse.llm.training import SampleBound, Weights, random_weights, sigmoid
 
 FILTER_WIDTHS = (1, 2, 3)

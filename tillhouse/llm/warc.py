@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.llm.tasks import map_batches
 from tillhouse.sources import folders, task_files
 
 _BYTES_PER_BATCH = 2**22
@@ -97,7 +98,7 @@ def write_warc(records: DataFrame, folder: str, suffix: str = "warc", level: int
     ``folder`` must be new or empty. A task that runs again replaces its own file.
     """
     folder = folders.require_empty(records.sparkSession, folder)
-    files = records.select("record").mapInArrow(partial(_write_file, folder, suffix, level), "file string")
+    files = map_batches(records.select("record"), partial(_write_file, folder, suffix, level), "file string")
     files.write.format("noop").mode("append").save()
     folders.create_marker(records.sparkSession, f"{folder}/_SUCCESS")
 
