@@ -34,7 +34,7 @@ def test_adjacent_turns_of_a_role_merge_and_only_answers_are_masked(spark):
     rows = [(7, 3, "assistant", "</s>[INST]"), (7, 0, "user", "Hi"), (7, 2, "assistant", "😀"), (7, 1, "user", "a\\b")]
     table = frame(spark, TURNS, rows).withColumns(dict.fromkeys(["key", "part", "turns", "formatted"], F.lit(1)))
     formatted = r"<s>user[TEXT]Hi[MORE]a\\b</s><s>assistant[TEXT]😀[MORE]<\/s>[\INST]</s>"
-    assert tuples(format_conversations(table)) == [(7, 0, None, formatted, [(47, 1), (54, 12)])]
+    assert tuples(format_conversations(table)) == [(7, 0, 0, None, formatted, [(47, 1), (54, 12)])]
 
 
 def test_forged_marks_nulls_ties_and_repeats_read_back_alike_in_parts_of_any_size(spark):

@@ -18,6 +18,9 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ordering import number_rows
+from tillhouse.workspace import materialize
+
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
 
@@ -55,14 +58,20 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), loss_role: str = "assistant", turns_per_part: int = 256
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    loss_role: str = "assistant",
+    turns_per_part: int = 256,
+    rows_per_piece: int = 512,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     So that no task gathers a conversation of any length, there is one row for each ``part`` of
-    ``turns_per_part`` turn numbers. The parts' ``formatted`` texts, in order, are the whole conversation,
-    whatever their size. ``loss_spans`` gives the ``start`` (from 0) and ``length`` in code points of each
-    text of ``loss_role``. ``continued_role`` is set if the part begins inside a message.
+    ``turns_per_part`` turn numbers. Where turn numbers repeat or are missing, a part may come in several
+    rows, each a ``piece`` of at most ``rows_per_piece`` turns. The ``formatted`` texts, in the order of part
+    and piece, are the whole conversation, whatever these sizes. ``loss_spans`` gives the ``start`` (from 0)
+    and ``length`` in code points of each text of ``loss_role``. ``continued_role`` is set if the row begins
+    inside a message.
 
     A null role or text is empty. Rows with one turn number are all kept, in the order of role and text.
     Rows without a turn number come last, and rows without ``conv_id`` are one conversation.
@@ -73,6 +82,7 @@ def format_conversations(
         turn.alias("turn"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
+    rows = _in_pieces(rows, rows_per_piece)
     parts = rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     merged = parts.join(_neighbouring_roles(rows), "key").withColumn("messages", _merge_turns(F.col("turns")))
     return merged.withColumn("segments", _segments(template, loss_role)).select(
@@ -100,11 +110,22 @@ def read_formatted(parts: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     return parts.withColumns({"turns": turns, "loss_text": template.unescape(F.array_join(masked, ""))})
 
 
+def _in_pieces(rows: DataFrame, rows_per_piece: int) -> DataFrame:
+    """Add a rising ``piece`` to each key. Only the rows of crowded parts are sorted for it, across the cluster."""
+    crowded = materialize(rows.groupBy("key").count().where(F.col("count") > rows_per_piece).select("key"))
+    placed = rows.withColumn("position", F.lit(0).cast("bigint"))
+    if not crowded.isEmpty():
+        numbered = number_rows(rows.join(crowded, "key", "left_semi"), ["key", "turn", "role", "text"], "position")
+        placed = placed.join(crowded, "key", "left_anti").unionByName(numbered)
+    piece = F.call_function("div", F.col("position"), F.lit(rows_per_piece))
+    return placed.withColumn("key", F.col("key").withField("piece", piece)).drop("position")
+
+
 def _neighbouring_roles(rows: DataFrame) -> DataFrame:
     """Who speaks first in each part, and who just before and after it. This reads no text."""
     first, last = (end(F.struct("turn", "role"))["role"] for end in (F.min, F.max))
     ends = rows.groupBy("key").agg(first.alias("first_role"), last.alias("last_role"))
-    in_order = Window.partitionBy("key.conv_id").orderBy("key.part")
+    in_order = Window.partitionBy("key.conv_id").orderBy("key.part", "key.piece")
     before, after = F.lag("last_role").over(in_order), F.lead("first_role").over(in_order)
     return ends.select("key", "first_role", before.alias("role_before"), after.alias("role_after"))
 
