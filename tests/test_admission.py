@@ -1,11 +1,12 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
-from tillhouse.operators import admission
+from tillhouse.operators import admission, components
 from tillhouse.session import settings
 
 CLAIMS = "batch_id bigint, resource string, key bigint, free bigint, units bigint"
@@ -82,6 +83,22 @@ def test_a_chain_longer_than_a_cell_is_settled_in_pieces(spark, monkeypatch, pas
     assert max(map(max, passes)) <= 100 and len(passes) <= 4
 
 
+def test_a_partition_is_replayed_in_bounded_runs_of_whole_cells():
+    places = [(conflict, place // 10) for conflict in range(30) for place in range(conflict)]
+    claims = pa.table(dict(zip(("conflict", "cell"), zip(*places))))
+    runs = [pa.Table.from_batches(run) for run in admission._whole_cells(10, iter(claims.to_batches(4)))]
+    assert pa.concat_tables(runs) == claims and max(map(len, runs)) < 2 * 10 + 4
+    assert sum(len(run.group_by(["conflict", "cell"]).aggregate([])) for run in runs) == len(set(places))
+
+
+def test_conflicts_that_span_blocks_and_arrow_batches_stay_whole(spark, monkeypatch, passes):
+    monkeypatch.setattr(admission, "CELL_CLAIMS", 30)
+    monkeypatch.setattr(components, "BLOCK_EDGES", 50)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_admits_one_by_one(spark, chains(count=12, length=10))
+    assert passes == [[20 - 2] * 12]
+
+
 def test_planning_keeps_up_over_many_passes(spark, monkeypatch):
     monkeypatch.setattr(admission, "CELL_CLAIMS", 4)
     assert_admits_one_by_one(spark, chains(count=1, length=12))

@@ -28,6 +28,7 @@ cells, such as a best seller's, needs a second pass.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -113,13 +114,31 @@ def _in_cells(decided: DataFrame) -> DataFrame:
 
 def _replayed(claims: DataFrame) -> DataFrame:
     cells = claims.repartition("conflict", "cell").sortWithinPartitions("conflict", "cell", "batch_id")
-    return cells.mapInArrow(_replay_cells, claims.select(*_JUDGED).schema.toNullable())
+    return cells.mapInArrow(partial(_replay_partition, CELL_CLAIMS), claims.select(*_JUDGED).schema.toNullable())
 
 
-def _replay_cells(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Judge the first batch of every cell in the partition, then the second, and so on."""
-    if not (chunks := list(chunks)):
-        return
+def _replay_partition(claims_at_once: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for cells in _whole_cells(claims_at_once, chunks):
+        yield from _replay_cells(cells)
+
+
+def _whole_cells(claims_at_once: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Sorted claims in runs of about ``claims_at_once``, each extended to the end of its last cell."""
+    run, size = [], 0
+    for chunk in filter(len, chunks):
+        if size >= claims_at_once:
+            same = (chunk[name].to_numpy() == run[-1][name][-1].as_py() for name in ("conflict", "cell"))
+            if (rest_of_cell := np.count_nonzero(np.logical_and(*same))) < len(chunk):
+                yield [*run, chunk[:rest_of_cell]]
+                run, size, chunk = [], 0, chunk[rest_of_cell:]
+        run.append(chunk)
+        size += len(chunk)
+    if run:
+        yield run
+
+
+def _replay_cells(chunks: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Judge the first batch of every cell, then the second, and so on."""
     claims = pa.Table.from_batches(chunks).combine_chunks()
     cell, batch, thing = (_numbered(claims, "conflict", "cell", *within) for within in ([], ["batch_id"], THING))
     units, free, asked, was_rejected = (claims[name].to_numpy() for name in ("units", "free", "asked", "rejected"))

@@ -9,6 +9,7 @@ neighbours are ever gathered.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.workspace import checkpoint, materialize
 
+# About how many edges a task holds at once, however large its partition.
+BLOCK_EDGES = 2_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the nodes that edges ``a`` to ``b`` link to another node.
@@ -36,8 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def components_of_many_edges(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for every node. Each task first contracts its own edges, to shuffle fewer."""
-    parts = checkpoint(edges.mapInArrow(_contract_partition, "node bigint, part bigint"))
+    """``node`` and ``component`` for every node. Tasks first contract blocks of their edges, to shuffle fewer."""
+    parts = checkpoint(edges.mapInArrow(partial(_contract_partition, BLOCK_EDGES), "node bigint, part bigint"))
     lowest = parts.groupBy("node").agg(F.min("part").alias("component"))
     across_tasks = connected_components(lookup(parts, lowest, "node").selectExpr("part AS a", "component AS b"))
     return in_components(lowest, "component", across_tasks)
@@ -64,13 +68,24 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return two_steps.groupBy("node").agg(F.min_by("lowest", rank("lowest")).alias("component"))
 
 
-def _contract_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if edges := [np.stack([chunk["a"], chunk["b"]]) for chunk in chunks]:
-        nodes, ends = np.unique(np.hstack(edges), return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root[root], root):
-                root = root[root]
-            ends = root[ends]
-        yield pa.record_batch({"node": nodes, "part": nodes[root]})
+def _contract_partition(block_edges: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block, size = [], 0
+    for chunk in chunks:
+        block.append(np.stack([chunk["a"], chunk["b"]]))
+        size += len(chunk)
+        if size >= block_edges:
+            yield _contracted(np.hstack(block))
+            block, size = [], 0
+    if size:
+        yield _contracted(np.hstack(block))
+
+
+def _contracted(edges: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(edges, return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+        ends = root[ends]
+    return pa.record_batch({"node": nodes, "part": nodes[root]})
