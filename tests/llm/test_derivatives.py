@@ -4,9 +4,11 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import time
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,3 +142,42 @@ def test_the_job_writes_both_kinds_of_files_and_reports_damaged_input(spark, tmp
     texts = records_in("wet")
     assert sorted(record.body for record in texts) == [b"one", b"three", b"two"]
     assert {r.get("WARC-Concurrent-To") for r in records_in("wat")} == {r.get("WARC-Record-ID") for r in texts}
+
+
+def records_of_file(path, members):
+    path.write_bytes(b"".join(members))
+    batches = warc._read_files(iter([pa.record_batch({"path": [f"file:{path}"]})]))
+    return [record for batch in batches for record in batch["record"].to_pylist()]
+
+
+# The damage is made up for the test.
+DAMAGE = {
+    "header": lambda member: b"??" + member[2:],
+    "content": lambda member: member[:30] + bytes(20) + member[50:],
+    "checksum": lambda member: member[:-8] + bytes(4) + member[-4:],
+    "cut": lambda member: member[: len(member) // 2],
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+@pytest.mark.parametrize("damaged", [0, 3, 6])
+def test_a_damaged_gzip_member_costs_only_its_own_record(tmp_path, damage, damaged):
+    noise = random.Random(0).randbytes
+    records = [response(number, gzip.compress(noise(40_000 * (number % 3)), mtime=0)) for number in range(7)]
+    members = [gzip.compress(record, mtime=0) for record in records]
+    members[damaged] = DAMAGE[damage](members[damaged])
+    found = records_of_file(tmp_path / "crawl.warc.gz", members)
+    assert [record for record in found if record in records] == records[:damaged] + records[damaged + 1 :]
+    assert any(record not in records for record in found)
+
+
+def test_gzip_members_need_not_match_records_and_may_be_padded(tmp_path):
+    records = [response(number, b"<p>word " * 30_000) for number in range(3)]
+    whole = b"".join(records)
+    members = [gzip.compress(whole[:7]), gzip.compress(b""), bytes(100_000), gzip.compress(whole[7:]), bytes(9)]
+    assert records_of_file(tmp_path / "crawl.warc.gz", members) == records
+    assert records_of_file(tmp_path / "empty.warc.gz", []) == []
+
+
+def test_a_character_reference_of_thousands_of_digits_keeps_the_rest_of_the_page():
+    assert parse_html(f"<p>a &#{'9' * 5000}; b &#{'0' * 5000}65; c").text == "a \ufffd b A c"

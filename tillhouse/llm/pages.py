@@ -26,6 +26,8 @@ _MARKUP = re.compile(
 )
 _HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+# Python refuses numbers of thousands of digits, and eight already lie beyond the last code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,12})(?:;[^\n]*)?\r?\n")
 
 
@@ -71,6 +73,8 @@ def parse_html(source: str) -> Page:
 
 
 def _plain(text: str) -> str:
+    if "&#" in text:
+        text = _LONG_REFERENCE.sub(r"&#\1", text)
     return " ".join(html.unescape(text).split())
 
 

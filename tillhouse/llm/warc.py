@@ -9,6 +9,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -23,6 +24,8 @@ from tillhouse.sources import folders, task_files
 
 _BYTES_PER_BATCH = 2**22
 _MAX_LINE = 2**16
+_PACKED_BYTES = 2**15
+_GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b\x08", 16 + zlib.MAX_WBITS
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _LENGTH_LINE = re.compile(rb"content-length:\s*(\d{1,18})\s*", re.IGNORECASE)
 
@@ -86,7 +89,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """``file`` and ``record`` for all records in a folder of WARC files, plain or ``.gz``.
 
     Files are streamed, so their size does not matter. Bytes that are no whole record, such as the end
-    of a file that was cut short, give a row too, which ``parse_record`` refuses.
+    of a file that was cut short, give a row too, which ``parse_record`` refuses. After a damaged gzip
+    member, reading goes on at the next member that begins with a record.
     """
     files = spark.read.format("binaryFile").load(folder).select("path")
     return files.mapInArrow(_read_files, "file string, record binary")
@@ -115,11 +119,62 @@ def _write_file(folder: str, suffix: str, level: int, batches: Iterator[pa.Recor
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
         with task_files.open_file(path) as file:
-            stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else io.BufferedReader(file)
-            for records in _in_batches(_split_records(stream)):
+            found = _packed_records(file) if path.endswith(".gz") else _split_records(io.BufferedReader(file))
+            for records in _in_batches(found):
                 yield pa.record_batch({"file": [path] * len(records), "record": records})
 
 
+class _Members(io.RawIOBase):
+    """The inflated bytes of the gzip members from ``start`` on. ``start`` moves on to each member that is read."""
+
+    def __init__(self, file: pa.NativeFile, start: int):
+        file.seek(start)
+        self.start, self._file, self._packed, self._inflater = start, file, b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while (packed := self._packed or self._file.read(_PACKED_BYTES)) or self._inflater:
+            if not self._inflater:
+                self._packed = packed.lstrip(b"\0")
+                self.start = self._file.tell() - len(self._packed)
+                self._inflater = zlib.decompressobj(_GZIP_WINDOW) if self._packed else None
+                continue
+            data = self._inflater.decompress(packed, len(buffer))
+            self._packed = self._inflater.unconsumed_tail
+            if self._inflater.eof:
+                self._packed, self._inflater = self._inflater.unused_data, None
+            elif not (data or packed):
+                raise EOFError("The file ends inside a gzip member.")
+            if data:
+                buffer[: len(data)] = data
+                return len(data)
+        return 0
+
+
+def _packed_records(file: pa.NativeFile) -> Iterator[bytes]:
+    start = 0
+    while start is not None:
+        members = _Members(file, start)
+        try:
+            yield from _split_records(io.BufferedReader(members, _PACKED_BYTES))
+            return
+        except (EOFError, zlib.error):
+            start = _next_record_member(file, members.start + 1)
+
+
+def _next_record_member(file: pa.NativeFile, start: int) -> int | None:
+    """The first position from ``start`` on at which a gzip member begins with a record."""
+    for position in range(start, file.size(), _PACKED_BYTES):
+        window = file.read_at(2 * _PACKED_BYTES, position)
+        for magic in re.finditer(_GZIP_MAGIC, window):
+            with suppress(zlib.error):
+                if zlib.decompressobj(_GZIP_WINDOW).decompress(window[magic.start() :], len("WARC/")) == b"WARC/":
+                    return position + magic.start()
+    return None
+
+
 def _in_batches(records: Iterable[bytes]) -> Iterator[list[bytes]]:
     batch, size = [], 0
     for record in records:
@@ -132,6 +187,7 @@ def _in_batches(records: Iterable[bytes]) -> Iterator[list[bytes]]:
 
 
 def _split_records(stream: BinaryIO) -> Iterator[bytes]:
+    """The records of a stream. If it cannot be inflated further, what was read of the last comes before the error."""
     lines = iter(partial(stream.readline, _MAX_LINE), b"")
     parts = []
     try:
@@ -147,5 +203,6 @@ def _split_records(stream: BinaryIO) -> Iterator[bytes]:
                 parts.append(b"" if missing else b"\r\n\r\n")
             yield b"".join(parts)
             parts = []
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    except (EOFError, zlib.error):
         yield b"".join(parts)
+        raise
