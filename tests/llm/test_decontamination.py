@@ -30,6 +30,33 @@ def fewest_edits(passage, text):
     return int(row.min())
 
 
+def edits_of_best_passages(item, text):
+    """By a full table from every offset: the edits of the best passage that begins in each 64 characters."""
+    shortest, best = min(len(item), 64), {}
+    wanted, chars = np.array([*map(ord, item)]), np.array([*map(ord, text + " ")])
+    steps = np.arange(len(chars) + 1, dtype=np.int16)
+    rows = np.zeros((len(item) - shortest + 1, len(steps)), np.int16)
+    for length in range(1, min(len(item), 127) + 1):
+        rows = rows[: len(item) - length + 1]
+        differs = chars != wanted[length - 1 :][: len(rows), None]
+        rows = np.minimum(rows + 1, np.hstack([rows[:, :1] + 1, rows[:, :-1] + differs]))
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+        for offset, edits in enumerate(rows.min(axis=1).tolist()):
+            if length >= shortest and edits <= length // 10:
+                best.setdefault(offset // 64, []).append((10 * edits - length, edits))
+    return [min(best[section])[1] for section in sorted(best)]
+
+
+def matches_of(items, texts):
+    return PassageIndex(pa.array(range(len(items))), pa.array(items), MatchRule()).matches(pa.array(texts)).to_pylist()
+
+
+def assert_same_as_full_tables(found, items, texts):
+    for own, text in zip(found, map(folded, texts), strict=True):
+        expected = [(n, edits) for n, item in enumerate(items) for edits in edits_of_best_passages(item, text)]
+        assert [(match["item_id"], match["edits"]) for match in own] == expected
+
+
 def mistyped(text, edits, draw):
     chars, kinds = list(text), draw.choice([["xy"], [""], ["x", "", "xy"]])
     for place in draw.sample(range(len(chars)), edits):
@@ -46,13 +73,46 @@ def test_exactly_the_passages_within_their_edit_budget_are_found(monkeypatch, le
     around = [(prose(n + 9, n % 3 * 9, letters), prose(n + 500, n % 2 * 9, letters)) for n in range(len(planted))]
     texts = [before + text + after for text, (before, after) in zip(planted, around)]
 
-    found = PassageIndex(pa.array(range(6)), pa.array(items), MatchRule()).matches(pa.array(texts)).to_pylist()
+    found = matches_of(items, texts)
+    assert_same_as_full_tables(found, items, texts)
     distances = [[(number, fewest_edits(item, folded(text))) for number, item in enumerate(items)] for text in texts]
     expected = [[(number, edits) for number, edits in own if edits <= len(items[number]) // 10] for own in distances]
-    assert [[(match["item_id"], match["edits"]) for match in own] for own in found] == expected
+    for own, whole_items in zip(found, expected):
+        assert {number for number, _ in whole_items} <= {match["item_id"] for match in own}
     assert 60 < sum(map(bool, expected)) < 140
 
 
+@pytest.mark.parametrize("size", [64, 100, 200])
+def test_a_verbatim_excerpt_is_found_and_covered_wherever_it_begins(size):
+    item, before, after = prose(3, 80), prose(4, 9, "bcfg"), prose(5, 9, "bcfg")
+    texts = [f"{before} {item[at : at + size]} {after}" for at in range(len(item) - size + 1)]
+    for own in matches_of([item], texts):
+        covered = {at for match in own if match["edits"] == 0 for at in range(match["start"], match["end"])}
+        assert covered >= set(range(len(before) + 2, len(before) + size))
+
+
+@pytest.mark.parametrize(("letters", "hits_per_run"), [("aeioulnrstdkm", 2**19), ("ab", 300)])
+def test_mistyped_excerpts_from_every_offset_are_judged_as_by_full_tables(monkeypatch, letters, hits_per_run):
+    monkeypatch.setattr(decontamination, "_HITS_PER_RUN", hits_per_run)
+    draw, item = random.Random(6), prose(3, 45, letters)
+    texts = [mistyped(item[at : at + draw.randint(55, 110)], draw.randrange(13), draw) for at in range(len(item) - 54)]
+    found = matches_of([item], texts)
+    assert_same_as_full_tables(found, [item], texts)
+    assert 20 < sum(map(bool, found)) < len(texts) - 20
+
+
+def test_a_long_excerpt_is_found_though_its_edits_are_too_many_for_any_shorter_part():
+    item = prose(3, 80).replace(" ", "")
+    texts = [item[37:82] + "x" * edits + item[82 + edits : 137] for edits in (10, 11)]
+    assert matches_of([item], texts) == [[{"item_id": 0, "start": 0, "end": 100, "edits": 10}], []]
+
+
+def test_a_document_that_quotes_the_middle_of_an_item_is_dropped(spark):
+    item = prose(3, 80)[:128]
+    table = documents(spark, [(1, item[20:110]), (2, prose(4, 80))])
+    assert [row.doc_id for row in drop_contaminated(table, frame(spark, BENCHMARK, [(1, item)])).collect()] == [2]
+
+
 def test_a_match_points_into_the_original_text_whatever_its_case_and_punctuation(spark):
     shown = "WHICH of the  seven rivers -- of Zoë’s kingdom runs dray in winter"
     table = documents(spark, [(1, f"😀 ... {shown}!!! And more."), (2, QUESTION[:30]), (3, QUESTION[30:])])

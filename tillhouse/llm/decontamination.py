@@ -1,9 +1,9 @@
 """Finding benchmark text in documents by the q-gram lemma (Rasmussen, Stoye and Myers, 2006).
 
 A passage of ``m`` characters that occurs with at most ``k`` edits keeps at least ``m - q + 1 - k * q``
-of its q-grams, all on ``k + 1`` neighbouring diagonals. So shared q-grams are counted in overlapping
-bands of diagonals, only bands that reach this bound are kept, and each of these is verified by an
-alignment within the band. The filter loses no match.
+of its q-grams, all on ``k + 1`` neighbouring diagonals. So items are indexed whole, shared q-grams are
+counted in overlapping bands of diagonals, and every passage along a band that reaches this bound is
+verified by an alignment within the band. The filter loses no match, wherever in an item it begins.
 
 Texts are compared as lower-case words of letters and digits, so case, punctuation and spacing cost no
 edits. The benchmark goes to the tasks in blocks of bounded size, and documents are never shuffled.
@@ -28,16 +28,19 @@ _MATCHES = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: big
 _CHUNK_BYTES = 2**19
 _HITS_PER_RUN = 2**19
 _BANDS_PER_RUN = 2**11
+_ROWS_PER_PRUNING = 12
+_LOW_HALF = 2**32 - 1
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as contamination.
 
-    Each benchmark item is cut into equal passages of ``passage_chars`` to twice as many characters. A
-    document is contaminated if it holds one with at most ``edit_percent`` edits in a hundred characters,
-    as it must if it holds the whole item within that rate. An item shorter than ``passage_chars`` is one
-    passage; one shorter than ``min_chars``, null or empty proves nothing and is never matched.
+    A passage is any stretch of a benchmark item, at any offset, of at least ``passage_chars`` and under twice
+    as many characters. A document is contaminated if it holds one with at most ``edit_percent`` edits in a
+    hundred characters, as it must if it holds a longer stretch within that rate. An item shorter than
+    ``passage_chars`` is one passage; one shorter than ``min_chars``, null or empty proves nothing and is
+    never matched.
     """
 
     passage_chars: int = 64
@@ -64,10 +67,11 @@ class MatchRule:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """``doc_id``, ``contaminated`` and ``matches`` of every row, against a benchmark of ``item_id`` and ``text``.
 
-    ``matches`` holds the best occurrence of each passage found, the first if several tie: its ``item_id``,
-    its ``start`` and ``end`` in code points of the original text, and its ``edits``. A null or empty
-    text is clean, as is every text if the benchmark is empty. Repeated documents are each reported;
-    repeated items count once.
+    ``matches`` holds, for every ``passage_chars`` characters of an item, the best passage found that begins
+    among them: its ``item_id``, its ``start`` and ``end`` in code points of the original text, and its
+    ``edits``. The best has most of its edit budget to spare, then the fewest edits, then comes first. So a
+    long quote gives several matches, which overlap. A null or empty text is clean, as is every text if the
+    benchmark is empty. Repeated documents are each reported; repeated items count once.
     """
 
     def add(rows: DataFrame, matches: Column) -> DataFrame:
@@ -84,98 +88,146 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
 
 
 class PassageIndex:
-    """The passages of some benchmark items, and the places of their q-grams by hash."""
+    """Some benchmark items, and the places of their q-grams by hash."""
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, rule: MatchRule):
-        self._gram_chars = rule.gram_chars
+        self._item_ids, self._rule = item_ids, rule
         self._points, bounds, _ = fold(texts, str.isalnum)
-        sizes = np.diff(bounds) - 1
-        parts = np.where(sizes < rule.min_chars, 0, np.maximum(sizes // rule.passage_chars, 1))
-        item, part = row_numbers(bounds_of(parts)), ranges(0, parts)
-        self._item_ids = item_ids.take(item)
-        self._starts, ends = (bounds[item] + sizes[item] * edge // parts[item] for edge in (part, part + 1))
-        self._lengths = ends - self._starts
-        self._edits, self._needed = rule.edits(self._lengths), rule.shared_grams(self._lengths)
+        self._starts, self._sizes = bounds[:-1], np.diff(bounds) - 1
+        self._shortest, self._longest = self._sizes.clip(rule.min_chars, rule.passage_chars), 2 * rule.passage_chars - 1
+        usable = self._sizes >= rule.min_chars
+        self._lengths = np.arange(self._shortest[usable].min(initial=rule.passage_chars), self._longest + 1)
+        self._least_grams = rule.shared_grams(self._lengths).min()
         # A band is two lanes wide and starts at every lane, so the diagonals of any match lie within one band.
-        self._lane = max(rule.edits(2 * rule.passage_chars - 1), 1)
+        self._lane = max(rule.edits(self._longest), 1)
         self._reach = 2 * rule.passage_chars + 2 * self._lane
+        # Added to diagonals, so that none is negative.
+        self._shift = self._sizes.max(initial=0)
 
-        grams = self._lengths - rule.gram_chars + 1
+        grams = np.where(usable, self._sizes - rule.gram_chars + 1, 0)
         self._slot_bits = min(int(grams.sum()).bit_length() + 4, 23)
         slots = self._slots(self._points)[ranges(self._starts, grams)]
         order = np.argsort(slots)
         self._slot_bounds = bounds_of(np.bincount(slots, minlength=2**self._slot_bits)).astype(np.int32)
-        self._gram_passages = row_numbers(bounds_of(grams))[order].astype(np.int32)
+        self._gram_items = row_numbers(bounds_of(grams))[order].astype(np.int32)
         self._gram_offsets = ranges(0, grams)[order].astype(np.int32)
 
     def matches(self, texts: pa.Array) -> pa.ListArray:
-        """The best occurrence of each passage in each text."""
+        """The matches of each text, as ``find_contamination`` describes them."""
         folded, bounds, origin = fold(texts, str.isalnum)
-        # Zeros match nothing, and so many lie around each text that no band meets two texts.
+        # Zeros match nothing, and so many lie around each text that no alignment meets two texts.
         starts = bounds[:-1] + self._reach * np.arange(1, len(texts) + 1)
         places = ranges(starts, np.diff(bounds))
         points = np.zeros(len(folded) + self._reach * (len(texts) + 1), np.uint32)
         points[places] = folded
 
-        passage, diagonal = self._promising_bands(places, self._slots(points)[places])
-        runs = (slice(at, at + _BANDS_PER_RUN) for at in range(0, len(passage) + 1, _BANDS_PER_RUN))
-        edits, start, end = np.hstack([self._align(points, passage[run], diagonal[run]) for run in runs])
-        text = np.searchsorted(starts, (start + end) // 2, "right") - 1
-        ranked = np.lexsort((end, start, edits, passage, text))
-        ranked = ranked[edits[ranked] <= self._edits[passage[ranked]]]
-        best = ranked[np.unique((text * len(self._starts) + passage)[ranked], return_index=True)[1]]
+        found = [np.zeros((6, 0), np.int64)]
+        for hits in self._crowded_hits(places, self._slots(points)[places]):
+            candidates = self._promising_passages(*hits)
+            for at in range(0, candidates.shape[1], _BANDS_PER_RUN):
+                found.append(self._best(self._align(points, *candidates[:, at : at + _BANDS_PER_RUN]), starts)[1])
+        text, (item, _, _, edits, start, end) = self._best(np.hstack(found), starts)
 
-        text, text_origin = text[best], bounds_of(pc.utf8_length(texts).to_numpy() + 1)
+        text_origin = bounds_of(pc.utf8_length(texts).to_numpy() + 1)
         first, last = (
             origin[(at - starts[text] + bounds[text]).clip(bounds[text], bounds[text + 1] - 2)] - text_origin[text]
-            for at in (start[best], end[best] - 1)
+            for at in (start, end - 1)
         )
-        fields = [self._item_ids.take(passage[best]), first, last + 1, edits[best]]
-        found = pa.StructArray.from_arrays(fields, ["item_id", "start", "end", "edits"])
-        return to_lists(found, np.searchsorted(text, np.arange(len(texts) + 1)))
+        fields = [self._item_ids.take(item), first, last + 1, edits]
+        matches = pa.StructArray.from_arrays(fields, ["item_id", "start", "end", "edits"])
+        return to_lists(matches, np.searchsorted(text, np.arange(len(texts) + 1)))
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
-        return (window_hashes(points, self._gram_chars) >> np.uint64(64 - self._slot_bits)).view(np.int64)
+        return (window_hashes(points, self._rule.gram_chars) >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
-    def _promising_bands(self, places: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and lowest diagonal of each band with enough shared q-grams. Colliding hashes only add bands."""
+    def _crowded_hits(self, places: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The shared q-grams of bands that have enough for some passage: their item and lane, and their offset.
+
+        They come in runs that overlap, so that one run holds all those of a match. Colliding hashes only add hits.
+        """
         first = self._slot_bounds[slots]
         hits = self._slot_bounds[slots + 1] - first
         shared = np.flatnonzero(hits)
-        places, first, hits = places[shared], first[shared], hits[shared]
-        bands = [np.zeros(0, np.int64)]
+        places, first, hits, least = places[shared], first[shared], hits[shared], self._least_grams
         for run in runs_within(hits, _HITS_PER_RUN):
             run = slice(run.start, np.searchsorted(places, places[run.stop - 1] + self._reach))
             grams = ranges(first[run], hits[run])
-            diagonals = np.repeat(places[run], hits[run]) - self._gram_offsets[grams]
-            lanes = np.sort(self._gram_passages[grams].astype(np.int64) << 32 | diagonals // self._lane)
+            items, offsets = self._gram_items[grams].astype(np.int64), self._gram_offsets[grams]
+            lanes = items << 32 | (np.repeat(places[run] + self._shift, hits[run]) - offsets) // self._lane
+            ordered = np.sort(lanes)
             # With the hits in order, a band has n of them if the n-th from its first is at most one lane further.
-            least = self._needed.min()
-            at = np.flatnonzero(lanes[least - 1 :] - lanes[: max(len(lanes) - least + 1, 0)] <= 1)
-            opening = np.unique(lanes[at])
-            counts = np.searchsorted(lanes, opening + 2) - np.searchsorted(lanes, opening)
-            kept = opening[counts >= self._needed[opening >> 32]]
-            # The hits of a match may all lie in the upper lane of its band.
-            bands += [kept - 1, kept]
-        bands = np.unique(np.concatenate(bands))
-        return bands >> 32, (bands & (2**32 - 1)) * self._lane
-
-    def _align(self, points: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """The fewest edits that place each whole passage within its band, and the start and end of that place."""
-        width, lengths = 2 * self._lane, self._lengths[passage]
+            at = np.flatnonzero(ordered[least - 1 :] - ordered[: max(len(ordered) - least + 1, 0)] <= 1)
+            if len(opening := np.unique(ordered[at])):
+                kept = np.flatnonzero(np.isin(items, opening >> 32, kind="table"))
+                kept = kept[np.isin(lanes[kept], [opening, opening + 1])]
+                yield lanes[kept], offsets[kept]
+
+    def _promising_passages(self, lanes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where along each band a passage begins that has enough of these hits.
+
+        Gives its item, its offset there, the band's first place in the text, and the greatest such length.
+        """
+        bands, band = np.unique(np.concatenate([lanes - 1, lanes]), return_inverse=True)
+        # A q-gram of the item counts once in a band, on however many of its diagonals it occurs.
+        hits = np.unique(band << 32 | np.tile(offsets, 2))
+        # A passage begins after the hit before its first, and late enough to reach the last that it needs.
+        last = hits[self._least_grams - 1 :]
+        first, before = hits[: len(last)], np.concatenate([[-1], hits])[: len(last)]
+        earliest = np.maximum.reduce([before + 1, first & ~_LOW_HALF, last + self._rule.gram_chars - self._longest])
+        choices = (first + 1 - earliest).clip(min=0)
+        begins, first_hit = ranges(earliest, choices), row_numbers(bounds_of(choices))
+        band, offset = bands[begins >> 32], begins & _LOW_HALF
+        item, place = band >> 32, (band & _LOW_HALF) * self._lane - self._shift + offset
+
+        longest, room = np.zeros_like(begins), self._sizes[item] - offset
+        hits = np.append(hits, np.iinfo(np.int64).max)
+        for length, needed in zip(self._lengths, self._rule.shared_grams(self._lengths)):
+            enough = hits.take(first_hit + needed - 1, mode="clip") <= begins + length - self._rule.gram_chars
+            longest[enough & (length <= room)] = length
+        return np.stack([item, offset, place, longest])[:, longest >= self._shortest[item]]
+
+    def _align(
+        self, points: np.ndarray, item: np.ndarray, offset: np.ndarray, place: np.ndarray, longest: np.ndarray
+    ) -> np.ndarray:
+        """The best passage from each offset that fits its band within its edit budget, if there is one.
+
+        Gives its item and offset, the hundredths of an edit that it has to spare, its edits, its start and its end.
+        """
+        width, shortest, begins = 2 * self._lane, self._shortest[item], self._starts[item] + offset
         lanes = np.arange(width, dtype=np.int32)[:, None]
         # A cell holds edits * width + the diagonal on which its alignment began, so that minima carry the start along.
-        cells = np.repeat(lanes, len(passage), axis=1)
-        final = cells.copy()
-        text = points[diagonal + np.arange(self._reach)[:, None]]
-        for row in range(lengths.max(initial=0)):
-            differs = text[row : row + width] != self._points.take(self._starts[passage] + row, mode="clip")
+        cells = np.repeat(lanes, len(item), axis=1)
+        text = points[place + np.arange(self._reach)[:, None]]
+        best, live = np.full((4, len(item)), -1), np.arange(len(item))
+        for row in range(longest.max()):
+            differs = text[row : row + width] != self._points.take(begins[live] + row, mode="clip")
             reached = cells + differs * np.int32(width)
             np.minimum(reached[:-1], cells[1:] + width, out=reached[:-1])
-            cells = np.minimum.accumulate(reached - lanes * width) + lanes * width
-            np.copyto(final, cells, where=lengths == row + 1)
-        edits, began = np.divmod(final.min(axis=0), width)
-        return np.stack([edits, diagonal + began, diagonal + final.argmin(axis=0) + lengths])
+            # Runs of inserted characters, by doubling.
+            for step in (2**power for power in range(self._lane.bit_length())):
+                np.minimum(reached[step:], reached[:-step] + step * width, out=reached[step:])
+            cells, length = reached, row + 1
+            if length >= self._lengths[0]:
+                edits, began = np.divmod(cells.min(axis=0), width)
+                spare = self._rule.edit_percent * length - 100 * edits
+                better = (spare > best[0, live]) & (shortest[live] <= length) & (length <= longest[live])
+                own, ended = live[better], cells[:, better].argmin(axis=0)
+                best[:, own] = spare[better], edits[better], place[own] + began[better], place[own] + ended + length
+            if length % _ROWS_PER_PRUNING == 0:
+                hopeful = (length < longest[live]) & (cells.min(axis=0) // width <= self._rule.edits(longest[live]))
+                live, cells, text = live[hopeful], cells.compress(hopeful, axis=1), text.compress(hopeful, axis=1)
+                if not len(live):
+                    break
+        return np.vstack([item, offset, best])[:, best[0] >= 0]
+
+    def _best(self, found: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the passages that ``_align`` found, the best for each text and section of an item, with their texts."""
+        item, offset, spare, edits, start, end = found
+        text = np.searchsorted(text_starts, (start + end) // 2, "right") - 1
+        section = text << 32 | self._starts[item] + offset - offset % self._rule.passage_chars
+        ranked = np.lexsort((end, start, edits, -spare, section))
+        best = ranked[np.unique(section[ranked], return_index=True)[1]]
+        return text[best], found[:, best]
 
 
 def _for_each_block(
