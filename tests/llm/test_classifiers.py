@@ -89,6 +89,16 @@ def test_each_language_gets_its_own_threshold_and_one_without_examples_the_commo
     assert np.array_equal(logits >= thresholds[language], TARGETS == 1) and low < unseen < high
 
 
+@pytest.mark.parametrize("sampled", [12, 60, 4000])
+def test_thresholds_follow_the_toxic_share_of_all_labels_whatever_the_sample(spark, sampled):
+    # The texts differ only in punctuation, so their scores can tell nothing but the share of toxic ones.
+    docs = documents(spark, [(n, "the same words" + "!" * n) for n in range(1000)])
+    labels = frame(spark, LABELS, [(n, 0, int(n % 10 == 0)) for n in range(1000)])
+    model = toxicity.train_toxicity_model(docs, labels, NO_LANGUAGES, bound=SampleBound(documents=sampled), steps=5)
+    expected = toxicity.MISS_COST / (toxicity.MISS_COST + 9)
+    assert model.probabilities(pa.array(["the same words"]))[0] == pytest.approx(expected, abs=0.015)
+
+
 def test_awkward_documents_score_as_they_do_alone(spark, quality_model, toxicity_model):
     rows = awkward_rows()
     for score, model in ((quality.score_quality, quality_model), (toxicity.score_toxicity, toxicity_model)):

@@ -10,7 +10,8 @@ The language is identified from the text itself, never read from a column.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ _RATE, _EMBEDDING_RATE, _DECAY = 0.02, 0.05, 0.01
 # Labels are trusted only this far, so that a wrong one is not learned by heart.
 _LABEL_DOUBT = 0.02
 _CALIBRATION_EVERY = 6
+# Logits are counted in bins as wide as the steps between possible thresholds.
+_LOGIT_BIN, _LOGIT_LIMIT = 0.05, 50
 
 
 @dataclass(frozen=True)
@@ -65,11 +68,16 @@ def train_toxicity_model(
     bound: SampleBound = SampleBound(),
     steps: int = 400,
 ) -> ToxicityModel:
-    """Learn from a sample, within ``bound``, of the documents that ``labels`` marks as 1 (toxic) or 0.
+    """Learn from the documents that ``labels`` marks as 1 (toxic) or 0. Copies of a text count once.
 
+    The network is fitted to a sample within ``bound``, and the thresholds to all the texts that it has not seen.
     With examples of one class only, every text gets about that class's score; with none, 0.5.
     """
-    return fit_toxicity_model(*training.labelled_sample(docs, labels, label, bound), identifier, steps)
+    texts, targets = training.labelled_sample(docs, labels, label, bound)
+    model = fit_toxicity_model(texts, targets, identifier, steps)
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
+    return replace(model, thresholds=_thresholds_from_all(model, labelled, texts.filter(~_set_aside(len(texts)))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -81,7 +89,7 @@ def fit_toxicity_model(
     texts: pa.Array, targets: np.ndarray, identifier: LanguageIdentifier, steps: int, seed: int = 0
 ) -> ToxicityModel:
     """Fit the network to five texts in six, and the thresholds to the rest."""
-    aside = np.arange(len(texts)) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
+    aside = _set_aside(len(texts))
     weights = _fit_network(texts.filter(~aside), targets[~aside], steps, np.random.default_rng(seed))
     texts, targets = texts.filter(aside), targets[aside]
     logits, language = np.zeros((2, len(texts)))
@@ -90,11 +98,17 @@ def fit_toxicity_model(
     return ToxicityModel(weights, identifier, calibrate(logits, targets, language, len(identifier.languages) + 1))
 
 
-def calibrate(logits: np.ndarray, targets: np.ndarray, language: np.ndarray, languages: int) -> np.ndarray:
-    """The threshold with the least log loss in each language, drawn toward that of all where examples are few."""
+def calibrate(
+    logits: np.ndarray, targets: np.ndarray, language: np.ndarray, languages: int, counts: np.ndarray | float = 1.0
+) -> np.ndarray:
+    """The threshold with the least log loss in each language, drawn toward that of all where examples are few.
+
+    Each row stands for ``counts`` examples.
+    """
     candidates = np.linspace(-8, 8, 321)
-    shortfall = candidates - logits.clip(-50, 50)[:, None]
+    shortfall = candidates - logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT)[:, None]
     losses = np.where(targets[:, None] == 1, MISS_COST * np.logaddexp(0, shortfall), np.logaddexp(0, -shortfall))
+    losses *= np.reshape(counts, (-1, 1))
 
     def best(rows: np.ndarray | slice, expected: float) -> float:
         return candidates[np.argmin(losses[rows].sum(axis=0) + (candidates - expected) ** 2 / 2)]
@@ -141,6 +155,35 @@ def loss_gradients(
     return float(np.mean(np.logaddexp(0, logits) - targets * logits)), gradients, at_vectors[:-_GAP]
 
 
+def _set_aside(texts: int) -> np.ndarray:
+    """Which texts of a sample the network does not see, so that some are left even if the sample holds them all."""
+    return np.arange(texts) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
+
+
+def _thresholds_from_all(model: ToxicityModel, labelled: DataFrame, seen: pa.Array) -> np.ndarray:
+    """Calibrate on every text that the network has not ``seen``. Tasks score them, and only counts come back."""
+
+    def place(texts: pa.Array) -> pa.StructArray:
+        bins = np.rint(_logits(model.weights, texts).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT) / _LOGIT_BIN)
+        fields = [values.astype(np.int32) for values in (model.identifier.predict(texts)[0], bins)]
+        return pa.StructArray.from_arrays(fields, ["language", "bin"])
+
+    keys = pa.array({hashlib.sha256(text.as_buffer()).hexdigest() for text in seen}, pa.string())
+    seen_keys = labelled.sparkSession.createDataFrame(pa.table({"key": keys})).withColumn("seen", F.lit(True))
+    marked = labelled.withColumn("key", F.sha2("text", 256)).join(F.broadcast(seen_keys), "key", "left")
+    place_of = text_function(place, "struct<language: int, bin: int>", _CHUNK_BYTES)
+    placed = marked.withColumn("place", place_of(F.when(F.col("seen").isNull(), F.col("text"))))
+    different = placed.selectExpr("key", "label", "int(seen IS NULL) AS unseen", "place.*").distinct()
+    counted = different.groupBy("label", "unseen", "language", "bin").count().collect()
+    targets, unseen, language, bins, counts = np.array(sorted(counted), np.int64).reshape(-1, 5).T
+
+    # The sample takes a larger part of the rarer class, so each class is weighted back to its share of all texts.
+    in_all, in_unseen = (np.bincount(targets, own, minlength=2) for own in (counts, counts * unseen))
+    class_weights = in_all / max(in_all.sum(), 1) * in_unseen.sum() / in_unseen.clip(min=1)
+    weighted = counts * unseen * class_weights[targets]
+    return calibrate(bins * _LOGIT_BIN, targets, language, len(model.thresholds), weighted)
+
+
 def _fit_network(texts: pa.Array, targets: np.ndarray, steps: int, random: np.random.Generator) -> Weights:
     examples = []
     for some in text_chunks(texts, _CHUNK_BYTES):
