@@ -60,6 +60,21 @@ def test_thousands_of_categories_are_told_apart(spark):
     assert predicted.selectExpr("avg(int(category = predicted_category))").first()[0] > 0.95
 
 
+def titled(spark, pairs):
+    rows = [(number, title, None, category) for number, (title, category) in enumerate(pairs)]
+    return frame(spark, "row_ord bigint, title string, initial_price double, category string", rows)
+
+
+def test_clues_that_are_spread_over_many_categories_still_vote(spark):
+    spread = [(word, f"{word} {number}") for word in ("red", "wool") for number in range(24)]
+    # "soft" gives "toys" a share of 1 in 19, which two shares of 1 in 26 outweigh.
+    soft = [("soft", "toys")] * 2 + [("soft", f"soft {number}") for number in range(35)]
+    training = titled(spark, [*spread, *soft, ("red", "scarves"), ("wool", "scarves"), *[("lamp", "lamps")] * 9])
+    expected = [("red wool", "scarves"), ("soft red wool", "scarves"), ("soft", "toys"), ("red lamp", "lamps")]
+    predicted = imputation.predict_categories(training, titled(spark, [(title, None) for title, _ in expected]))
+    assert_same_rows(predicted.select("title", "predicted_category"), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "target", "other"),
     [(models.learn_missing_ratings, "rating", 1.0), (models.learn_missing_categories, "category", "other")],

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import fold
 from tillhouse.operators.joins import lookup
+from tillhouse.workspace import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 
-# A clue speaks only for the categories that have this share of its listings, and so for at most 20.
-MIN_CLUE_SHARE = 0.05
+# Shares from this size on, at most 20 to a clue, are counted first. That saves work, and no result depends on it.
+LARGE_SHARE = 0.05
 
 
 def is_held_out(one_in: int = 5) -> Column:
@@ -56,14 +57,32 @@ def predict_categories(training: DataFrame, listings: DataFrame) -> DataFrame:
     # One unseen listing is added to each clue, which makes a rare one count for less.
     totals = counts.groupBy("clue").agg(F.expr("sum(listings) + 1 AS with_clue"))
     shares = lookup(counts, totals, "clue").selectExpr("clue", "category AS vote", "listings / with_clue AS share")
-    votes = lookup(listings.select("row_ord", _clues()), shares.where(F.col("share") >= MIN_CLUE_SHARE), "clue")
+    shares = materialize(shares)
+    settled = materialize(_clear_winners(listings.select("row_ord", _clues()), shares))
+    votes = listings.join(settled, "row_ord", "left_anti").select("row_ord", _clues()).join(shares, "clue")
     # Rounded, the sums do not depend on the order in which they were added.
     scores = votes.groupBy("row_ord", "vote").agg(F.expr("-round(sum(share * share), 9) AS against"))
-    winners = scores.groupBy("row_ord").agg(F.expr("min(struct(against, vote)).vote AS vote"))
+    winners = scores.groupBy("row_ord").agg(F.expr("min(struct(against, vote)).vote AS vote")).unionByName(settled)
     predicted = F.coalesce("vote", F.lit(commonest and commonest.category)).alias("predicted_category")
     return listings.join(winners, "row_ord", "left").select(*listings.columns, predicted)
 
 
+def _clear_winners(clues: DataFrame, shares: DataFrame) -> DataFrame:
+    """``row_ord`` and ``vote`` where large shares give a category a lead that the small ones cannot make up."""
+    # One row stands for all the small shares of a clue, with the most that any category gets from them.
+    large = F.col("share") >= LARGE_SHARE
+    marked = shares.withColumns({"large": large, "vote": F.when(large, F.col("vote"))})
+    brief = marked.groupBy("clue", "large", "vote").agg(F.max("share").alias("share"))
+    scores = lookup(clues, brief, "clue").groupBy("row_ord", "large", "vote").agg(F.expr("sum(share * share) AS score"))
+    standings = scores.groupBy("row_ord").agg(
+        F.expr("sort_array(collect_list(IF(large, struct(score, vote), NULL)), false) AS ranked"),
+        F.expr("max(IF(large, 0, score)) AS uncounted"),
+    )
+    lead = F.expr("get(ranked, 0).score - coalesce(get(ranked, 1).score, 0)")
+    # A lead that rounding could turn into a tie settles nothing.
+    return standings.where(lead > F.col("uncounted") + 1e-8).selectExpr("row_ord", "get(ranked, 0).vote AS vote")
+
+
 def _add_effect(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
     adjusted = F.expr("predicted_rating + coalesce(effect, 0)")
     return lookup(rows, effects, factor, "left").withColumn("predicted_rating", adjusted).select(*rows.columns)
