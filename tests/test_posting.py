@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tests.one_by_one import Database
-from tests.support import assert_same_rows, file_contents, frame, write_location
+from tests.support import assert_same_rows, file_contents, frame, plan_of, write_location
 from tillhouse.jobs import posting
 from tillhouse.operators.posting import post_transactions
 from tillhouse.plans import streams, writes
@@ -139,6 +139,20 @@ def test_large_deliveries_are_posted_without_a_broadcast_to_the_same_effect(spar
     assert_same_rows(posted.select("order_id", "batch_id", "item_count"), [(10, 1, 2), (12, 6, 0)])
 
 
+def test_resuming_neither_broadcasts_its_progress_nor_rereads_it_per_table(spark, small_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.joins.BROADCAST_ROWS", 0)
+    books = posting.open_books(spark, small_shop, str(tmp_path / "books"))
+    feed = [read_incoming(spark, small_shop, table) for table in (ORDERS, ORDER_ITEMS)]
+    books.commit(posting.POSTING, posting.draft_posting(books, *(rows.where("batch_id = 1") for rows in feed)))
+    for rows in (*posting.unjudged(books, *feed), posting.current_shop(books)[PRODUCTS]):
+        assert "Broadcast" not in plan_of(rows, "simple")
+
+    draft = posting.draft_posting(books, *posting.pending_transactions(books, small_shop)[0])
+    progress = {file for table in ("judged_rows", "transactions") for file in books.read(table).inputFiles()}
+    assert progress and all(progress.isdisjoint(rows.inputFiles()) for rows in draft.values())
+    assert_same_rows(books.read("transactions").union(draft["transactions"]), Database(small_shop).post())
+
+
 def test_transactions_that_land_twice_are_run_once(spark, small_shop, tmp_path):
     landing, output = str(tmp_path / "landing"), str(tmp_path / "books")
     rows = as_transaction_rows(read_incoming(spark, small_shop, ORDERS), read_incoming(spark, small_shop, ORDER_ITEMS))

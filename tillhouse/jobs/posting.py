@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
 
 from tillhouse.operators.constraints import VIOLATION
-from tillhouse.operators.joins import narrowed
+from tillhouse.operators.joins import narrowed, shuffled, shuffled_if_many
 from tillhouse.operators.ordering import range_number
 from tillhouse.operators.posting import post_transactions
 from tillhouse.schema import ORDER_ITEMS, ORDERS, PRODUCTS, Shop, struct_of
 from tillhouse.sources import folders
 from tillhouse.sources.journal import Journal, keyed
 from tillhouse.sources.tables import read_incoming, read_shop, write_tables
+from tillhouse.workspace import checkpoint
 
 BOOKS = {
     PRODUCTS.name: keyed(PRODUCTS.schema, PRODUCTS.key.name),
@@ -65,6 +66,8 @@ def open_books(spark: SparkSession, source: str, output: str) -> Journal:
 def pending_transactions(books: Journal, source: str, steps: int = 1) -> list[tuple[DataFrame, DataFrame]]:
     """The incoming orders and items that the books have not judged, in ``steps`` rising ranges of ``batch_id``."""
     orders, items = unjudged(books, *(read_incoming(books.spark, source, table) for table in (ORDERS, ORDER_ITEMS)))
+    if books.folders("judged_rows"):
+        orders, items = checkpoint(orders), checkpoint(items)
     batches = _row_ids(orders, items)
     if batches.isEmpty():
         return []
@@ -84,14 +87,20 @@ def unjudged(books: Journal, orders: DataFrame, items: DataFrame) -> tuple[DataF
 def draft_posting(
     books: Journal, orders: DataFrame, items: DataFrame, as_of: date | None = None
 ) -> dict[str, DataFrame]:
-    """What judging these incoming rows would add to each table of the books."""
+    """What judging these incoming rows would add to each table of the books.
+
+    The tables are written side by side, so late rows are set apart here, once, and not by each of those writes.
+    """
     row_ids = _row_ids(orders, items)
     decided = _earlier(books, "transactions", row_ids.select("batch_id"))
     late = row_ids.join(decided, "batch_id", "left_semi").selectExpr(
         "*", f"'{LATE_ROW}' AS rule", "'batch_id' AS column_name", "string(batch_id) AS value_text"
     )
-    shop = current_shop(books, items.select("product_id"))
-    posting = post_transactions(shop, *(rows.join(decided, "batch_id", "left_anti") for rows in (orders, items)), as_of)
+    if books.folders("transactions"):
+        late = checkpoint(late)
+        if not late.isEmpty():
+            orders, items = (checkpoint(rows.join(decided, "batch_id", "left_anti")) for rows in (orders, items))
+    posting = post_transactions(current_shop(books, items.select("product_id")), orders, items, as_of)
     return posting._asdict() | {"rejections": posting.rejections.unionByName(late), "judged_rows": row_ids}
 
 
@@ -100,8 +109,11 @@ def current_shop(books: Journal, product_ids: DataFrame | None = None) -> Shop:
     shop = read_shop(books.spark, folders.read_note(books.spark, f"{books.location}/{_STORED_AT}"))
     for table in (ORDERS, ORDER_ITEMS):
         shop[table] = shop[table].union(books.read(table.name).select(*table.columns))
-    restocked = books.read_latest(PRODUCTS.name, product_ids)
-    return shop | {PRODUCTS: shop[PRODUCTS].join(restocked, PRODUCTS.key.name, "left_anti").union(restocked)}
+    if books.folders(PRODUCTS.name):
+        restocked = books.read_latest(PRODUCTS.name, product_ids)
+        untouched = shop[PRODUCTS].join(shuffled_if_many(restocked), PRODUCTS.key.name, "left_anti")
+        shop[PRODUCTS] = untouched.union(restocked)
+    return shop
 
 
 def export_books(spark: SparkSession, source: str, output: str) -> None:
@@ -120,4 +132,4 @@ def _row_ids(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _earlier(books: Journal, table: str, keys: DataFrame) -> DataFrame:
-    return narrowed(books.read(table), keys) if books.folders(table) else books.read(table)
+    return shuffled(narrowed(books.read(table), keys)) if books.folders(table) else books.read(table)

@@ -3,7 +3,7 @@
 Adaptive execution splits a hot partition of a join, but only if both sides come straight out of a
 shuffle, and never on the optional side of an outer join. Plain joins between tables qualify. These
 helpers reshape the two common cases that do not. Whether to broadcast is left to Spark, which
-checks the size first.
+checks the size first, except where the size of a table's files says too little about its rows.
 """
 
 from __future__ import annotations
@@ -33,6 +33,20 @@ def parents_with_children(parents: DataFrame, children: DataFrame, key: str) ->
     return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """``rows`` as a side of a join in which nothing is broadcast.
+
+    Spark judges a table by the size of its files. Millions of ids pack into a few megabytes there, but
+    take hundreds as the hash table of a broadcast.
+    """
+    return rows.hint("merge")
+
+
+def shuffled_if_many(rows: DataFrame) -> DataFrame:
+    """``shuffled``, unless a count shows the rows to be few enough for a broadcast."""
+    return shuffled(rows) if rows.count() > BROADCAST_ROWS else rows
+
+
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """``rows``, or if ``keys`` are few only about those that match one, which spares a large table its shuffle."""
     if keys.count() > BROADCAST_ROWS:

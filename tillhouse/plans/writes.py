@@ -9,6 +9,7 @@ from tillhouse.jobs import loading
 from tillhouse.jobs import posting as bookkeeping
 from tillhouse.operators import batches, posting
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import shuffled
 from tillhouse.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.sources.tables import read_incoming, read_shop, read_stored
 from tillhouse.workspace import scratch_folder
@@ -84,8 +85,8 @@ def post_orders_restart(spark: SparkSession, location: str) -> DataFrame:
     return (
         read_stored(spark, location, PRODUCTS)
         .selectExpr("product_id", "stock_qty AS stock_before")
-        .join(bookkeeping.current_shop(books)[PRODUCTS], "product_id")
-        .join(posted, "product_id", "left")
+        .join(shuffled(bookkeeping.current_shop(books)[PRODUCTS]), "product_id")
+        .join(shuffled(posted), "product_id", "left")
         .selectExpr(
             "product_id",
             "stock_before",
