@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import assert_same_rows, frame, plan_of
 from tillhouse import workspace
 from tillhouse.learning.recommendations import shelf_candidates
 from tillhouse.operators import batches, constraints, customers, reports
@@ -57,6 +57,25 @@ def test_a_customer_with_a_third_of_all_orders_is_spread_over_tasks(spark, case)
     assert sum(sizes) > 140_000 and max(sizes) < sum(sizes) / 8
 
 
+@pytest.mark.parametrize("buyers", [2_000, 8_000])
+def test_more_customers_make_more_tasks_of_candidates_and_not_larger_ones(spark, monkeypatch, buyers):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 2_000)
+    tastes = spark.range(buyers).selectExpr("id AS customer_id", "'shop' AS shelf", "5L AS purchases")
+    shelves = spark.range(20).selectExpr("'shop' AS shelf", "id AS place")
+    candidates = workspace.checkpoint(shelf_candidates(tastes, shelves, n=5))
+    sizes = [size for _, size in candidates.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10 * buyers and max(sizes) < 3_000
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 3, 10_000])
+def test_every_leading_place_is_met_once_however_many_are_broadcast(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("tillhouse.learning.recommendations.BROADCAST_ROWS", broadcast_rows)
+    purchases = [0, 1, 2, 998, 999, 2_100]
+    tastes = frame(spark, "customer_id bigint, shelf string, purchases bigint", [(k, "shop", k) for k in purchases])
+    candidates = shelf_candidates(tastes, spark.range(2_500).selectExpr("'shop' AS shelf", "id AS place"), n=2)
+    assert_same_rows(candidates.select("customer_id", "place"), [(k, at) for k in purchases for at in range(k + 2)])
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

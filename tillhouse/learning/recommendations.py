@@ -15,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import BROADCAST_ROWS, lookup
 from tillhouse.operators.ordering import totals_before
 from tillhouse.operators.sales import not_cancelled
-from tillhouse.workspace import checkpoint
+from tillhouse.workspace import checkpoint, materialize, spread
 
 _WHOLE_SHOP = "shop"
 _PLACES_PER_BLOCK = 1_000
+_PAIR = ["customer_id", "product_id"]
 
 
 def recommend_products(
@@ -32,12 +33,7 @@ def recommend_products(
     Returns ``customer_id``, ``offer_rank``, ``product_id`` and ``score``, the chance that their next
     purchase is that product. Cancelled orders are no purchases.
     """
-    bought = checkpoint(
-        items.join(not_cancelled(orders), "order_id")
-        .select("customer_id", "product_id")
-        .distinct()
-        .join(products.select("product_id", "category"), "product_id")
-    )
+    bought = checkpoint(_purchases(orders, items, products))
     tastes = checkpoint(
         bought.select("customer_id", _on_shelves(), F.lit(1).alias("purchases"))
         .union(orders.select("customer_id", F.lit(_WHOLE_SHOP), F.lit(0)))
@@ -46,15 +42,16 @@ def recommend_products(
     )
     is_category = F.col("shelf") != _WHOLE_SHOP
     pull = F.when(is_category, F.col("purchases")).otherwise(0) + prior_weight * F.col("shelf_share")
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("appeal"), "product_id")
-    offers = (
-        shelf_candidates(tastes, _ranked_shelves(products, bought), n)
-        .join(bought, ["customer_id", "product_id"], "left_anti")
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(pull * F.col("share")).alias("appeal"))
-        .withColumn("offer_rank", F.row_number().over(best_first))
-        .where(F.col("offer_rank") <= n)
+    candidates = shelf_candidates(tastes, materialize(_ranked_shelves(products, bought)), n)
+    size = _count_candidates(tastes, n)
+    unbought = (
+        spread(candidates.select(*_PAIR, "block", (pull * F.col("share")).alias("appeal")), size, *_PAIR)
+        .join(spread(bought.select(_PAIR), size, *_PAIR), _PAIR, "left_anti")
+        .groupBy(_PAIR)
+        .agg(F.max("appeal").alias("appeal"), F.max("block").alias("block"))
     )
+    best_of_blocks = _best(spread(unbought, size, "customer_id", "block"), n, "customer_id", "block")
+    offers = _best(best_of_blocks, n, "customer_id")
     score = (F.col("appeal") / (F.col("purchases") + prior_weight)).alias("score")
     return offers.join(tastes.where(~is_category), "customer_id").select(
         "customer_id", "offer_rank", "product_id", score
@@ -62,8 +59,34 @@ def recommend_products(
 
 
 def shelf_candidates(tastes: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
-    """Each customer with the leading products of their shelves. All customers meet the shop's first ``n``."""
-    return lookup(_leading_places(tastes, n), shelves, ["place", "shelf"])
+    """Each customer with the leading products of their shelves. All customers meet the shop's first ``n``.
+
+    The fronts of the shelves, which nearly everybody meets, are broadcast. Only customers who have bought
+    enough to reach past them are shuffled to the rest. Both inputs are read several times.
+    """
+    front = min(_PLACES_PER_BLOCK, BROADCAST_ROWS // max(shelves.where("place = 0").count(), 1))
+    size, in_front, on = _count_candidates(tastes, n), F.col("place") < front, ["place", "shelf"]
+    near = _leading_places(tastes, n, size).where(in_front)
+    far = _leading_places(tastes.where(F.col("purchases") + n > front), n, size).where(~in_front)
+    return near.join(F.broadcast(shelves.where(in_front)), on).union(lookup(far, shelves.where(~in_front), on))
+
+
+def _purchases(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each customer with the different products that they have bought, and their ``category``."""
+    size = orders.count() + items.count()
+    pairs = spread(items, size, "order_id").join(spread(not_cancelled(orders), size, "order_id"), "order_id")
+    different = spread(pairs.select(_PAIR), size, *_PAIR).distinct()
+    return spread(different.join(products.select("product_id", "category"), "product_id"), size, *_PAIR)
+
+
+def _count_candidates(tastes: DataFrame, n: int) -> int:
+    return tastes.agg(F.sum(F.col("purchases") + n)).first()[0] or 0
+
+
+def _best(candidates: DataFrame, n: int, *keys: str) -> DataFrame:
+    """The ``n`` most appealing candidates of each group, with their ``offer_rank`` in it."""
+    best_first = Window.partitionBy(*keys).orderBy(F.desc("appeal"), "product_id")
+    return candidates.withColumn("offer_rank", F.row_number().over(best_first)).where(F.col("offer_rank") <= n)
 
 
 def _on_shelves() -> Column:
@@ -86,11 +109,9 @@ def _ranked_shelves(products: DataFrame, bought: DataFrame) -> DataFrame:
     )
 
 
-def _leading_places(tastes: DataFrame, n: int) -> DataFrame:
+def _leading_places(tastes: DataFrame, n: int, size: int) -> DataFrame:
     """One row per ``place`` that can hold an offer. Blocks spread a customer who has bought very much over tasks."""
     last = f"purchases + {n - 1}"
-    return (
-        tastes.selectExpr("*", f"explode(sequence(0, {last}, {_PLACES_PER_BLOCK})) AS block")
-        .repartition("customer_id", "shelf", "block")
-        .selectExpr("*", f"explode(sequence(block, least(block + {_PLACES_PER_BLOCK - 1}, {last}))) AS place")
-    )
+    blocks = tastes.selectExpr("*", f"explode(sequence(0, {last}, {_PLACES_PER_BLOCK})) AS block")
+    places = f"explode(sequence(block, least(block + {_PLACES_PER_BLOCK - 1}, {last}))) AS place"
+    return spread(blocks, size, "customer_id", "shelf", "block").selectExpr("*", places)

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources import folders
 
 CONCURRENT_ACTIONS = 8
+# About how many rows of a few narrow columns ``spread`` gives one task.
+ROWS_PER_TASK = 500_000
 
 _choosing_folder = threading.Lock()
 _known_to_be_shared: set[str] = set()
@@ -95,6 +97,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for work on ``size`` rows, so that more rows make more tasks and not larger ones.
+
+    Adaptive execution merges small partitions, but cuts up no large ones if all are equally large.
+    """
+    return rows.repartition(max(shuffle_partitions(rows.sparkSession), size // ROWS_PER_TASK + 1), *keys)
+
+
 def _require_shared(spark: SparkSession, folder: str) -> None:
     """Refuse a folder on the machines' own file systems unless tasks see what is made in it from here."""
     if re.match(r"(?!file:)\w+:", folder) or not folders.qualified(spark, folder).startswith("file:"):
