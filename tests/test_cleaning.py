@@ -129,3 +129,23 @@ def test_further_columns_survive_the_stream_and_a_missing_one_is_named(spark, tm
     incomplete = write_files(tmp_path / "more", {"3.csv": csv_text(LISTING_COLUMNS[:-1], [])})
     with pytest.raises(ValueError, match="3.csv lacks category"):
         catalogue.merge_new_listings(spark, incomplete, output)
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_many_small_files_are_merged_without_a_task_for_each(spark, tmp_path, streamed):
+    session, context, output = spark.newSession(), spark.sparkContext, str(tmp_path / "catalogue")
+    numbers = range(4 * max(32, context.defaultParallelism))
+    landing = write_files(tmp_path / "in", {f"{n}.csv": csv_text(LISTING_COLUMNS, [listing(n, 3)]) for n in numbers})
+    tracker = context.statusTracker()
+    if streamed:
+        (query := stream_clean_listings(session, landing, output)).awaitTermination()
+        jobs = set(tracker.getJobIdsForGroup(query.runId))
+    else:
+        earlier = set(tracker.getJobIdsForGroup())
+        catalogue.merge_new_listings(session, landing, output)
+        jobs = set(tracker.getJobIdsForGroup()) - earlier
+
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= len(numbers) / 2
+    merged = catalogue.current_listings(catalogue.open_catalogue(session, output))
+    assert_same_rows(merged.select("product_id", "file_id"), zip(numbers, numbers))

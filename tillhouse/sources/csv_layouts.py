@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tillhouse.sources.csv_files import scan_csv
+from tillhouse.sources.folders import list_files_in_bulk
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -39,6 +40,7 @@ def scan_layouts(files: DataFrame, types: Mapping[str, DataType], multi_line: bo
     Only the files' paths are gathered, as they are for any scan. A column that a file lacks is null, but
     a file that lacks one of ``types`` is refused.
     """
+    list_files_in_bulk(files.sparkSession)
     layouts = defaultdict(list)
     for first_line, address in sorted(files.select("first_line", "file_path").collect(), key=lambda file: file[1]):
         layouts[first_line].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(address)))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Part files, markers and partition folders.
 _WRITTEN_BY_SPARK = re.compile(r"\.?part-|\.?_|\.spark-staging-|\w+=")
+_LISTING_SETTING, _LEAST_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 32
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -37,6 +38,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in store.listStatus(path)) if store.exists(path) else []
 
 
+def list_files_in_bulk(spark: SparkSession) -> None:
+    """Have scans look up their files many to a task, unless the session names a number of such tasks itself.
+
+    Given a list of files, as for every delivery of a stream, Spark would start a task for each, whose report
+    is several times the size of the file's details. No result depends on this.
+    """
+    if spark.conf.get(_LISTING_SETTING, None) is None:
+        spark.conf.set(_LISTING_SETTING, max(_LEAST_LISTING_TASKS, spark.sparkContext.defaultParallelism))
+
+
 def make(spark: SparkSession, folder: str) -> None:
     """Make a folder and its parents, unless they exist."""
     store, path = _open(spark, folder)

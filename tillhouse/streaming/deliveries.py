@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.folders import list_files_in_bulk
 from tillhouse.sources.journal import Journal
 from tillhouse.workspace import scratch_scope
 
@@ -38,6 +39,7 @@ def publish_deliveries(
             with scratch_scope(journal.spark):
                 journal.commit(label, draft(journal, delivery))
 
+    list_files_in_bulk(stream.sparkSession)
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{journal.location}/_stream")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(publish).start()
