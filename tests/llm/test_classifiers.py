@@ -1,5 +1,6 @@
 """The quality and toxicity networks: their gradients, their sample, and their accuracy on held-out documents."""
 
+import re
 import zlib
 
 import numpy as np
@@ -7,11 +8,12 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.texts import awkward_rows, documents, edited, prose
-from tests.support import frame, table_rows, tuples
+from tests.support import frame, plan_of, table_rows, tuples
 from tillhouse.llm import quality, queries, toxicity, training
 from tillhouse.llm.arrays import bounds_of
 from tillhouse.llm.languages import LanguageIdentifier
 from tillhouse.llm.training import SampleBound, labelled_sample
+from tillhouse.session import settings
 
 LABELS = "doc_id bigint, quality int, toxic int"
 NO_LANGUAGES = LanguageIdentifier([], np.zeros((0, 1), np.uint8))
@@ -99,6 +101,20 @@ def test_thresholds_follow_the_toxic_share_of_all_labels_whatever_the_sample(spa
     assert model.probabilities(pa.array(["the same words"]))[0] == pytest.approx(expected, abs=0.015)
 
 
+def test_calibration_shuffles_no_text_and_is_the_same_with_labels_too_many_to_broadcast(spark, monkeypatch):
+    docs = documents(spark, [(n, edited(prose(n, 30), [3] * (n % 2), INSULT)) for n in range(90)])
+    labels = frame(spark, "doc_id int, toxic int", [(n, n % 2) for n in range(60)])
+    collect, plans, thresholds = type(docs).collect, [], []
+    monkeypatch.setattr(type(docs), "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for broadcast_rows in (0, 100):
+            monkeypatch.setattr("tillhouse.operators.joins.BROADCAST_ROWS", broadcast_rows)
+            model = toxicity.train_toxicity_model(docs, labels, NO_LANGUAGES, bound=SampleBound(documents=12), steps=5)
+            thresholds.append(model.thresholds.tolist())
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert shuffled and "text#" not in "".join(shuffled) and thresholds[0] == thresholds[1]
+
+
 def test_awkward_documents_score_as_they_do_alone(spark, quality_model, toxicity_model):
     rows = awkward_rows()
     for score, model in ((quality.score_quality, quality_model), (toxicity.score_toxicity, toxicity_model)):

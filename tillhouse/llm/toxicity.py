@@ -23,6 +23,7 @@ from tillhouse.llm.arrays import Words, bounds_of, mix, ranges, text_chunks
 from tillhouse.llm.languages import LanguageIdentifier
 from tillhouse.llm.tasks import text_function
 from tillhouse.llm.training import SampleBound, Weights, random_weights, sigmoid
+from tillhouse.operators.joins import narrowed, shuffled
 
 FILTER_WIDTHS = (1, 2, 3)
 STEM_CHARS = (4, 5, 7)
@@ -76,8 +77,7 @@ def train_toxicity_model(
     texts, targets = training.labelled_sample(docs, labels, label, bound)
     model = fit_toxicity_model(texts, targets, identifier, steps)
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
-    labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
-    return replace(model, thresholds=_thresholds_from_all(model, labelled, texts.filter(~_set_aside(len(texts)))))
+    return replace(model, thresholds=_thresholds_from_all(model, docs, known, texts.filter(~_set_aside(len(texts)))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -160,8 +160,11 @@ def _set_aside(texts: int) -> np.ndarray:
     return np.arange(texts) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
 
 
-def _thresholds_from_all(model: ToxicityModel, labelled: DataFrame, seen: pa.Array) -> np.ndarray:
-    """Calibrate on every text that the network has not ``seen``. Tasks score them, and only counts come back."""
+def _thresholds_from_all(model: ToxicityModel, docs: DataFrame, known: DataFrame, seen: pa.Array) -> np.ndarray:
+    """Calibrate on every text with a ``known`` label that the network has not ``seen``. Only counts come back.
+
+    Texts are scored where they are read and meet their labels afterwards, so that none enters a shuffle.
+    """
 
     def place(texts: pa.Array) -> pa.StructArray:
         bins = np.rint(_logits(model.weights, texts).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT) / _LOGIT_BIN)
@@ -169,11 +172,14 @@ def _thresholds_from_all(model: ToxicityModel, labelled: DataFrame, seen: pa.Arr
         return pa.StructArray.from_arrays(fields, ["language", "bin"])
 
     keys = pa.array({hashlib.sha256(text.as_buffer()).hexdigest() for text in seen}, pa.string())
-    seen_keys = labelled.sparkSession.createDataFrame(pa.table({"key": keys})).withColumn("seen", F.lit(True))
-    marked = labelled.withColumn("key", F.sha2("text", 256)).join(F.broadcast(seen_keys), "key", "left")
+    seen_keys = docs.sparkSession.createDataFrame(pa.table({"key": keys})).withColumn("seen", F.lit(True))
+    known_ids = known.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("doc_id"))
+    wanted = narrowed(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), known_ids)
+    marked = wanted.withColumn("key", F.sha2("text", 256)).join(F.broadcast(seen_keys), "key", "left")
     place_of = text_function(place, "struct<language: int, bin: int>", _CHUNK_BYTES)
     placed = marked.withColumn("place", place_of(F.when(F.col("seen").isNull(), F.col("text"))))
-    different = placed.selectExpr("key", "label", "int(seen IS NULL) AS unseen", "place.*").distinct()
+    scored = placed.selectExpr("doc_id", "unhex(key) AS key", "int(seen IS NULL) AS unseen", "place.*")
+    different = scored.join(shuffled(known), "doc_id").drop("doc_id").distinct()
     counted = different.groupBy("label", "unseen", "language", "bin").count().collect()
     targets, unseen, language, bins, counts = np.array(sorted(counted), np.int64).reshape(-1, 5).T
 
