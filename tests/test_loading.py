@@ -1,16 +1,18 @@
+import re
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
 
 from tests.one_by_one import Database
-from tests.support import assert_same_rows, file_contents, frame, table_rows, write_files, write_location
+from tests.support import assert_same_rows, file_contents, frame, plan_of, table_rows, write_files, write_location
 from tillhouse.jobs import loading
 from tillhouse.operators import inserts
 from tillhouse.operators.conform import apply_defaults, conform_schema
 from tillhouse.operators.constraints import audit_stored, check_rows
 from tillhouse.plans import writes
 from tillhouse.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
+from tillhouse.sources.insert_scripts import read_statements
 from tillhouse.sources.tables import read_incoming, read_shop, read_stored, scan_table
 
 NOON = datetime(2025, 4, 1, 12, tzinfo=timezone.utc)
@@ -160,6 +162,31 @@ def test_scripts_load_their_readable_statements_and_report_the_others(spark, tmp
     ]
 
 
+def test_scripts_keep_nulls_repeats_and_empty_text_and_pass_over_blank_statements(spark, tmp_path):
+    # The script and its mistakes are made up for this test.
+    script = r"""
+        ; -- nothing but a 'comment
+        ;
+        INSERT INTO products (brand, product_id) VALUES ('', 1), ('', 1), (NULL, NULL), ('NULL', 2), ('a\'b', 3);
+        INSERT INTO products (product_id, stock_qty, brand) VALUES (4, default, 'DEFAULT'), (5, null, '''');
+        -- before a stray dash
+        -;
+        -- the end"""
+    source = write_files(tmp_path / "scripts", {"1.sql": script, "2.sql": ""})
+    products = loading.load_insert_scripts(spark, source, str(tmp_path / "out"))[PRODUCTS]
+    assert_same_rows(
+        products.select("product_id", "brand", "stock_qty"),
+        [(1, "", 0), (1, "", 0), (None, None, 0), (2, "NULL", 0), (3, "a'b", 0), (4, "DEFAULT", 0), (5, "'", None)],
+    )
+    unread = table_rows(tmp_path / "out", "unread_statements")
+    assert [(row["statement_no"], row["statement"].strip()) for row in unread] == [(4, "-")]
+
+
+def test_a_statement_is_cleared_of_comments_and_searched_for_its_columns_once(spark, tmp_path):
+    plan = plan_of(read_statements(spark, write_files(tmp_path, {"1.sql": "USE shop;"})), "simple")
+    assert plan.count("array_position(") == len(TABLES) and not re.search("Filter .*regexp_replace|Exchange", plan)
+
+
 def test_migration_keeps_the_first_valid_holder_of_a_key_and_sets_orphans_aside_in_turn(spark, tmp_path):
     def customer(row_id, customer_id, email, city="City"):
         return row_id, customer_id, "First", "Last", f"{email}@post.example", city, "State", NOON.date(), None

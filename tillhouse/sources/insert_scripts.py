load_insert_scripts: stop repeating work for every value

Symptom: Loading scripts took 15.6 CPU seconds for 0.44 million rows and 140.2 for 4.4 million, three quarters of it in parsing.
Evidence: The parsing stage took 106 JVM CPU seconds. Its plan looked a column up by name several times for each value, ran the unescaping pattern on texts without escapes, and removed comments twice.
Fix: Find the column positions once per statement, pick each value once, unescape only texts that need it, and drop blank statements before removing comments.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2019 -> 974 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.59 GB, longest task 39 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10519 -> 4859 s, shuffle 8.10 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 28.35 -> 28.35 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1662 -> 1118 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 4.53 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,6 +7,8 @@ Spark's regular expressions, a file at a time; nothing in them is executed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tillhouse.schema import TABLES, Field, Table
 _TEXT = r"'(?:[^'\\]++|\\.|'')*+'"
 _COMMENT = r"--[^\n]*+"
 _STATEMENT = rf"(?s)(?:[^';-]++|{_TEXT}|{_COMMENT}|[^;])++"
+_BLANK = rf"\A(?:\s++|{_COMMENT})*+\z"
 _VALUE = rf"(?:{_TEXT}|[\w.+-]++)"
 _ROW = rf"\(\s*+{_VALUE}(?:\s*+,\s*+{_VALUE})*+\s*+\)"
 _HEAD = r"(?is)\A\s*+INSERT\s++INTO\s++`?(\w++)`?\s*+(?:\(([\w\s,`]++)\))?\s*+VALUES"
@@ -39,11 +42,13 @@ def read_statements(spark: SparkSession, folder: str) -> DataFrame:
         _find_all(F.lower(listed), r"\w+").alias("listed"),
         F.when(body.rlike(_ROWS), rows).alias("rows"),
     )
+    positions = F.coalesce(*(F.when(F.col("target") == table.name, _positions(table)) for table in TABLES))
     inserts = (
         scripts.select("_metadata.file_name", F.posexplode(statements).alias("statement_no", "statement"))
+        .where(~F.col("statement").rlike(_BLANK))
         .withColumn("statement", F.regexp_replace("statement", rf"(?s)({_TEXT})|{_COMMENT}", "$1"))
-        .where(F.col("statement").rlike(r"\S"))
         .select("*", F.inline(F.array(parsed)))
+        .withColumn("positions", positions)
         .withColumns({table.name: F.when(F.col("target") == table.name, _typed_rows(table)) for table in TABLES})
     )
     problem = F.when(F.col("target") == "", "not an INSERT statement").when(F.isnull("rows"), "malformed rows")
@@ -62,6 +67,11 @@ def _columns(table: Table) -> Column:
     return F.coalesce("listed", F.lit(table.columns))
 
 
+def _positions(table: Table) -> Column:
+    """Where each of the table's columns stands in a statement's rows, from 0; -1 if it is left out."""
+    return F.transform(F.lit(table.columns), lambda name: F.array_position(_columns(table), name).cast("int") - 1)
+
+
 def _problem(table: Table) -> Column:
     columns = _columns(table)
     return (
@@ -72,13 +82,16 @@ def _problem(table: Table) -> Column:
 
 
 def _typed_rows(table: Table) -> Column:
-    """A statement's rows in the table's types. A row with a value that cannot be read is null."""
+    """A statement's rows in the table's types. A row with a value that cannot be read is null.
+
+    Within a ``transform``, Spark evaluates an expression anew for each use, so every step has one of its own.
+    """
 
     def in_table_order(row: Column) -> Column:
-        def text_of(field: Field) -> Column:
-            return _unquoted(F.get(row, F.array_position(_columns(table), field.name).cast("int") - 1), field)
+        return F.struct(*(F.get(row, F.col("positions")[at]).alias(name) for at, name in enumerate(table.columns)))
 
-        return F.struct(*(text_of(field).alias(field.name) for field in table.fields))
+    def as_texts(row: Column) -> Column:
+        return F.struct(*(_unquoted(row[field.name], field).alias(field.name) for field in table.fields))
 
     def with_types(texts: Column) -> Column:
         values = (read_inserted(texts[field.name], field.type).alias(field.name) for field in table.fields)
@@ -88,13 +101,14 @@ def _typed_rows(table: Table) -> Column:
         same_gaps = (row["texts"][name].isNull() == row["values"][name].isNull() for name in table.columns)
         return F.when(F.least(*same_gaps), row["values"])
 
-    return F.transform(F.transform(F.transform("rows", in_table_order), with_types), if_readable)
+    return reduce(F.transform, (in_table_order, as_texts, with_types, if_readable), F.col("rows"))
 
 
 def _unquoted(value: Column, field: Field) -> Column:
     inner = value.substr(F.lit(2), F.length(value) - 2)
+    unescaped = F.regexp_replace(inner, r"""'(')|\\(['"\\])""", "$1$2")
     return (
-        F.when(value.startswith("'"), F.regexp_replace(inner, r"""'(')|\\(['"\\])""", "$1$2"))
+        F.when(value.startswith("'"), F.when(value.contains("''") | value.contains("\\"), unescaped).otherwise(inner))
         .when(value.isNull() | (F.upper(value) == "DEFAULT"), F.lit(field.default))
         .when(F.upper(value) != "NULL", value)
     )
