@@ -17,7 +17,7 @@ from tillhouse.jobs import reports, sheets
 from tillhouse.plans import files
 from tillhouse.schema import SHEET_TYPES
 from tillhouse.session import settings
-from tillhouse.sources import csv_files
+from tillhouse.sources import clustered, csv_files
 from tillhouse.sources.archives import SHEET_FILES, unpack_archive, unpack_files
 from tillhouse.sources.clustered import CUSTOMERS_BY_STATE, ORDERS_BY_STATUS, read_clustered
 from tillhouse.sources.large_csv import scan_large_csv
@@ -147,6 +147,33 @@ def test_clustered_tables_read_back_unchanged_after_replacing_others(spark, samp
         assert_same_rows(chosen, [row for row in customers if row.state == state])
 
 
+def test_null_repeated_and_odd_rows_are_kept_in_order_in_plainly_named_folders(spark, tmp_path):
+    states = {
+        "-": [None, "", " ", "गोवा", "🧵"],
+        "goa": ["GOA", "Goa"],
+        "k-rala-2": ["Kérala / 2"],
+        "a-b-": ["a_b\n"],
+        "x" * 60: ["X" * 70],
+    }
+    places = {name: [(state, city) for state in each for city in (None, "", "Town")] for name, each in states.items()}
+    rows = 2 * [(1, "A", "B", None, city, state, None, None) for each in places.values() for state, city in each]
+    customers = frame(spark, CUSTOMERS_BY_STATE.table.schema, reversed(rows))
+    clustered.write_clustered(customers, str(tmp_path), CUSTOMERS_BY_STATE)
+
+    assert_same_rows(read_clustered(spark, str(tmp_path), CUSTOMERS_BY_STATE), rows)
+    for name, expected in places.items():
+        written = pq.read_table(tmp_path / f"state_folder={name}").to_pylist()
+        assert [(row["state"], row["city"]) for row in written[::2]] == expected
+
+
+def test_folder_names_are_neither_sampled_nor_shuffled(spark, sample, tmp_path, monkeypatch):
+    replacing_output, written = clustered.replacing_output, []
+    monkeypatch.setattr(clustered, "replacing_output", lambda *both: written.append(both[0]) or replacing_output(*both))
+    clustered.write_clustered(read_stored(spark, sample, ORDERS_BY_STATUS.table), str(tmp_path), ORDERS_BY_STATUS)
+    after_shuffle, up_to_shuffle = plan_of(written[0], "simple").split("Exchange")
+    assert "status_folder" in after_shuffle and "status_folder" not in up_to_shuffle
+
+
 @pytest.fixture
 def clustered_orders(spark, sample, tmp_path) -> Path:
     with settings(spark, MANY_PARTITIONS):

write_clustered: name each row's folder once, after the shuffle

Symptom: Clustering 14 million rows took about 60 CPU seconds, half of them before any row was sorted or written.
Evidence: Every row's folder name came from a slow pattern, run once to sample the ranges and again to fill them, and was then shuffled. Those stages took 32 JVM CPU seconds.
Fix: Cut the ranges on the table's own columns, and derive the same folder names after the shuffle with a simpler pattern.
Effect: at 1 GB of input CPU 244 -> 243 s, shuffle 0.33 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 692 -> 494 s, shuffle 1.97 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 263 -> 252 s, shuffle 0.32 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -37,11 +37,12 @@ def write_clustered(rows: DataFrame, path: str, layout: Layout) -> None:
     """Write rows in a layout, in place of earlier output.
 
     The key takes part in the ranges, so that a hot status or city is spread over many tasks. The
-    outer column stays in the files, because a folder name cannot hold every text exactly.
+    outer column stays in the files, because a folder name cannot hold every text exactly. Folders are
+    named after the shuffle, since all before it runs twice: once to choose the ranges and once to fill them.
     """
-    order = [layout.folder_column, layout.outer, layout.inner, layout.table.key.name]
-    filed = rows.withColumn(layout.folder_column, _folder_name(F.col(layout.outer)))
-    clustered = filed.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [layout.outer, layout.inner, layout.table.key.name]
+    filed = rows.repartitionByRange(*order).withColumn(layout.folder_column, _folder_name(F.col(layout.outer)))
+    clustered = filed.sortWithinPartitions(layout.folder_column, *order)
     replacing_output(clustered, path).options(**_SMALL_PAGES).partitionBy(layout.folder_column).parquet(path)
 
 
@@ -76,6 +77,6 @@ def summarize_clusters(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _folder_name(value: Column) -> Column:
-    """A readable name that any store accepts. Values that get the same name just share a folder."""
-    plain = F.regexp_replace(F.coalesce(value, F.lit("")), r"[^A-Za-z0-9]+|\A\z", "-")
+    """A readable ASCII name that any store accepts. Values that get the same name just share a folder."""
+    plain = F.when(value != "", F.regexp_replace(value, r"\P{Alnum}+", "-")).otherwise("-")
     return F.lower(F.left(plain, F.lit(_FOLDER_NAME_LENGTH)))
