@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, plan_of
 from tillhouse import workspace
 from tillhouse.learning.recommendations import shelf_candidates
-from tillhouse.operators import batches, constraints, customers, reports
+from tillhouse.operators import batches, constraints, customers, reports, sales
 from tillhouse.operators.conform import conform_schema
 from tillhouse.operators.ordering import sort_desc
 from tillhouse.plans.directory import QUERIES
@@ -136,6 +136,24 @@ def test_the_top_products_are_cut_down_before_the_shuffle(spark, sample):
     )
 
 
+def test_monthly_revenue_shuffles_items_by_order_once_and_broadcasts_nothing(spark, sample):
+    with settings(spark, LIKE_A_CLUSTER):
+        plan = plan_of(QUERIES["monthly_category_revenue"](spark, sample), "simple")
+    assert plan.count("Exchange") == 6 and plan.count("hashpartitioning(order_id") == 2 and "Broadcast" not in plan
+
+
+def test_an_order_with_a_third_of_all_items_is_summed_before_it_is_shuffled(spark):
+    products = spark.range(500).selectExpr("id AS product_id", "string(id % 2) AS category")
+    items = spark.range(0, 60_000, 1, 16).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS order_id", "id % 500 AS product_id", "1 quantity", "2.5 unit_price", "0 discount_pct"
+    )
+    with settings(spark, LIKE_A_CLUSTER):
+        ordinary, huge = map(workspace.checkpoint, sales._category_lines(items, products))
+    sizes = [size for _, size in ordinary.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < sum(sizes) / 8
+    assert_same_rows(huge, [(0, category, 1, 10_000, 25_000) for category in "01"])
+
+
 def stand_in_session(master, configured):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

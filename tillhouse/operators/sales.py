monthly_category_revenue: shuffle the amounts twice, not four times

Symptom: The report wrote and read 216 MB of shuffle for 40 MB of input.
Evidence: Amounts went through four shuffles of about 50 MB each: by product, by order and category, by order, and by buyer. The sums between them removed few rows.
Fix: Let one shuffle by order serve both the order count and the join, and total the amounts before buyers are shuffled. A bounded sketch finds huge orders, which are still summed before they move. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 328 -> 274 s, shuffle 1.74 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.35 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 1520 -> 1030 s, shuffle 13.68 -> 8.27 GB, spill 0.44 -> 0.17 GB, read 1.73 -> 2.08 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 2518 -> 773 MB; with hot keys, at 1 GB of input CPU 306 -> 339 s, shuffle 1.41 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.56 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -16,8 +16,13 @@ from tillhouse.functions.money import (
     total,
 )
 from tillhouse.functions.text import fold
+from tillhouse.operators.frames import union_all
 from tillhouse.schema import CANCELLED, DELIVERED, STATUSES
 
+# An order is too much for one task if it exceeds both this number of items and this share of all of them.
+HUGE_ORDER_ITEMS = 10_000
+HUGE_ORDER_SHARE = 0.001
+
 
 def not_cancelled(orders: DataFrame) -> DataFrame:
     """The orders that count as sales."""
@@ -49,22 +54,19 @@ def reconcile_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 def monthly_category_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, buyers, units and discounted revenue by month and category, cancelled orders aside.
 
-    Rolling up from orders to buyers to months counts both exactly. Two ``count_distinct`` would
-    shuffle every item three times.
+    Amounts are summed per month and category before the last large shuffle, which then only has to bring
+    together the ids of the buyers.
     """
-    per_order = (
-        items.join(products.select("product_id", "category"), "product_id")
-        .groupBy("order_id", "category")
-        .agg(F.sum("quantity").alias("units"), F.sum(net_value()).alias("net"))
-    )
-    per_buyer = (
-        per_order.join(not_cancelled(orders), "order_id")
-        .groupBy(F.trunc("order_date", "month").alias("order_month"), "category", "customer_id")
-        .agg(F.count("*").alias("orders"), F.sum("units").alias("units"), F.sum("net").alias("net"))
+    sales = not_cancelled(orders).select("order_id", "customer_id", F.trunc("order_date", "month").alias("order_month"))
+    sold = union_all(lines.join(sales, "order_id") for lines in _category_lines(items, products))
+    group, is_total = ["order_month", "category"], F.grouping("customer_id") == 1
+    totals_and_buyers = sold.groupingSets([group, [*group, "customer_id"]], *group, "customer_id").agg(
+        (~is_total).alias("is_buyer"),
+        *(F.sum(F.when(is_total, F.col(name))).alias(name) for name in ("orders", "units", "net")),
     )
-    return per_buyer.groupBy("order_month", "category").agg(
+    return totals_and_buyers.groupBy(*group).agg(
         F.sum("orders").alias("order_count"),
-        F.count("*").alias("buyer_count"),
+        F.count_if("is_buyer").alias("buyer_count"),
         F.sum("units").alias("units"),
         total(F.col("net"), ITEM_TOTAL).alias("net_revenue"),
     )
@@ -167,3 +169,37 @@ def category_prices_any_spelling(products: DataFrame) -> DataFrame:
         F.min_by("product_id", F.struct(price, "product_id")).alias("cheapest_product_id"),
     )
     return summary.drop("folded")
+
+
+def _category_lines(items: DataFrame, products: DataFrame) -> list[DataFrame]:
+    """The ``units`` and ``net`` of the items, where ``orders`` is 1 once per order and category, and otherwise 0.
+
+    Items are shuffled by order alone, so that a join to the orders need not move them again. That would give
+    a huge order to one task, so any such orders come in a second part, which is summed before it is shuffled.
+    """
+    lines = items.join(products.select("product_id", "category"), "product_id")
+    keys, huge = ["order_id", "category"], _huge_orders(items)
+    is_huge = F.col("order_id").isin(huge)
+    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) == 1
+    marked = (
+        lines.where(~is_huge)
+        .repartition("order_id")
+        .withColumn("orders", is_first.cast("int"))
+        .select(*keys, "orders", F.col("quantity").alias("units"), net_value().alias("net"))
+    )
+    summed = (
+        lines.where(is_huge)
+        .groupBy(*keys)
+        .agg(F.lit(1).alias("orders"), F.sum("quantity").alias("units"), F.sum(net_value()).alias("net"))
+    )
+    return [marked, summed] if huge else [marked]
+
+
+def _huge_orders(items: DataFrame) -> list[int]:
+    """The ids of the huge orders, by a sketch of bounded size. They decide how items are summed, but no result."""
+    sketch = items.where("order_id IS NOT NULL").selectExpr(
+        f"approx_top_k(order_id, {round(1 / HUGE_ORDER_SHARE)}) AS largest", "count(*) AS total_items"
+    )
+    largest = sketch.select(F.inline("largest").alias("order_id", "item_estimate"), "total_items")
+    threshold = F.greatest(F.lit(HUGE_ORDER_ITEMS), HUGE_ORDER_SHARE * F.col("total_items"))
+    return [row.order_id for row in largest.where(F.col("item_estimate") > threshold).collect()]
