@@ -187,6 +187,29 @@ def test_a_statement_is_cleared_of_comments_and_searched_for_its_columns_once(sp
     assert plan.count("array_position(") == len(TABLES) and not re.search("Filter .*regexp_replace|Exchange", plan)
 
 
+def test_the_values_of_a_statement_are_found_and_checked_in_one_pass(spark, tmp_path):
+    plan = plan_of(read_statements(spark, write_files(tmp_path, {"1.sql": "USE shop;"})), "simple")
+    (splitting,) = re.findall("Generate inline.*", plan)
+    assert not re.search("RLIKE|lambdafunction", splitting) and plan.count("regexp_extract_all(") == 3
+
+
+def test_a_mistake_anywhere_in_the_rows_rejects_the_whole_statement(spark, tmp_path):
+    # The rows and their mistakes are made up for this test.
+    cases = {
+        None: ["(1,2)", " ( 1 , 2 ) ,\n( NULL , DEFAULT ) ", "('1', ' 2 '), ('1', ' 2 ')"],
+        "malformed rows": ["", "()", "(1,2", "(1,2))", "(1,2),", ",(1,2)", "(1,2)(3,4)", "(1,2,)", "(1 2)", "(1,2) x"],
+        "wrong number of values": ["(1)", "(1), (2,3,4)", "(1,2), (3)", "(1,2,3,4,5)"],
+        "unreadable value": ["(1,2), (3,'')", "(1,')')", "(1,2.5)", "(1,3000000000)", "('NULL',2)"],
+    }
+    expected = [(rows, problem) for problem, each in cases.items() for rows in each]
+    script = "".join(f"INSERT INTO products (product_id, stock_qty) VALUES{rows};" for rows, _ in expected)
+    read = read_statements(spark, write_files(tmp_path, {"1.sql": script})).collect()
+
+    assert [(row.statement.partition("VALUES")[2], row.problem) for row in read] == expected
+    loaded = [(product.product_id, product.stock_qty) for row in read for product in row.products or []]
+    assert loaded == [(1, 2), (1, 2), (None, 0), (1, 2), (1, 2)]
+
+
 def test_migration_keeps_the_first_valid_holder_of_a_key_and_sets_orphans_aside_in_turn(spark, tmp_path):
     def customer(row_id, customer_id, email, city="City"):
         return row_id, customer_id, "First", "Last", f"{email}@post.example", city, "State", NOON.date(), None

load_insert_scripts: match a statement's rows once, not four times

Symptom: Loading scripts took 13.3 CPU seconds for 0.44 million rows, and 106.0 and 111.2 in two runs of 4.4 million.
Evidence: Parsing took 70 of 102 JVM CPU seconds. Four patterns each went over all rows, one character a step: to drop comments, check the form, split rows and split values.
Fix: Check and split the rows with one pattern that takes runs of characters at a time, and search them for comments only if they hold two dashes. Loaded rows and reported problems are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2019 -> 974 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.59 GB, longest task 39 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10519 -> 4859 s, shuffle 8.10 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 28.35 -> 28.35 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1662 -> 1118 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 4.53 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import read_inserted
 from tillhouse.schema import TABLES, Field, Table
 
-# Every repetition is possessive, so that long statements need neither backtracking nor a deep stack.
-_TEXT = r"'(?:[^'\\]++|\\.|'')*+'"
+# Repeated groups are possessive, so that long statements need neither backtracking nor a deep stack.
+# The runs of characters that make up the rows are greedy, which Java matches faster.
+_TEXT = r"'(?:[^'\\]+|\\.|'')*+'"
 _COMMENT = r"--[^\n]*+"
-_STATEMENT = rf"(?s)(?:[^';-]++|{_TEXT}|{_COMMENT}|[^;])++"
+_STATEMENT = rf"(?s)(?:[^';-]+|{_TEXT}|{_COMMENT}|[^;])++"
 _BLANK = rf"\A(?:\s++|{_COMMENT})*+\z"
-_VALUE = rf"(?:{_TEXT}|[\w.+-]++)"
-_ROW = rf"\(\s*+{_VALUE}(?:\s*+,\s*+{_VALUE})*+\s*+\)"
+_VALUE = rf"(?:{_TEXT}|[\w.+-]+)"
 _HEAD = r"(?is)\A\s*+INSERT\s++INTO\s++`?(\w++)`?\s*+(?:\(([\w\s,`]++)\))?\s*+VALUES"
-_ROWS = rf"(?s)\A\s*+{_ROW}(?:\s*+,\s*+{_ROW})*+\s*+\z"
+_AFTER_VALUE = r"(?<=[^)])\s*"
+_AFTER_ROW = r"(?<=\))\s*"
+_BEFORE_VALUE = rf"(?:{_AFTER_VALUE},|(?:\A|{_AFTER_ROW},)\s*\()\s*"
+# A value, or an empty token for the end of a row or of all rows. Each begins where the one before it
+# ended, so the tokens stop at the first mistake, and only well-formed rows end in two empty ones.
+_TOKEN = rf"(?s)\G(?:{_BEFORE_VALUE}({_VALUE})|{_AFTER_VALUE}\)|{_AFTER_ROW}\z)"
 
 
 def read_statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,23 +40,21 @@ def read_statements(spark: SparkSession, folder: str) -> DataFrame:
     scripts = spark.read.text(folder, wholetext=True)
     statements = F.regexp_extract_all(F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")), F.lit(_STATEMENT), 0)
     listed = F.nullif(F.regexp_extract("statement", _HEAD, 2), F.lit(""))
-    body = F.regexp_replace("statement", _HEAD, "")
-    rows = F.transform(_find_all(body, _ROW), lambda row: _find_all(row, _VALUE))
     parsed = F.struct(
         F.lower(F.regexp_extract("statement", _HEAD, 1)).alias("target"),
-        _find_all(F.lower(listed), r"\w+").alias("listed"),
-        F.when(body.rlike(_ROWS), rows).alias("rows"),
+        F.regexp_extract_all(F.lower(listed), F.lit(r"\w+"), 0).alias("listed"),
+        F.regexp_extract_all(F.regexp_replace("statement", _HEAD, ""), F.lit(_TOKEN), 1).alias("tokens"),
     )
     positions = F.coalesce(*(F.when(F.col("target") == table.name, _positions(table)) for table in TABLES))
     inserts = (
         scripts.select("_metadata.file_name", F.posexplode(statements).alias("statement_no", "statement"))
         .where(~F.col("statement").rlike(_BLANK))
-        .withColumn("statement", F.regexp_replace("statement", rf"(?s)({_TEXT})|{_COMMENT}", "$1"))
+        .withColumn("statement", _without_comments(F.col("statement")))
         .select("*", F.inline(F.array(parsed)))
-        .withColumn("positions", positions)
+        .withColumns({"row_ends": _row_ends(), "positions": positions})
         .withColumns({table.name: F.when(F.col("target") == table.name, _typed_rows(table)) for table in TABLES})
     )
-    problem = F.when(F.col("target") == "", "not an INSERT statement").when(F.isnull("rows"), "malformed rows")
+    problem = F.when(F.col("target") == "", "not an INSERT statement").when(F.isnull("row_ends"), "malformed rows")
     for table in TABLES:
         problem = problem.when(F.col("target") == table.name, _problem(table))
     judged = inserts.withColumn("problem", problem.otherwise("unknown table"))
@@ -59,8 +62,16 @@ def read_statements(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("file_name", "statement_no", "statement", "problem", *loaded)
 
 
-def _find_all(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"(?s){pattern}"), 0)
+def _without_comments(statement: Column) -> Column:
+    """Comments before a statement go first, so that its texts are only searched if another may follow."""
+    rest = F.regexp_replace(statement, rf"\G(\s*+){_COMMENT}", "$1")
+    return F.when(rest.contains("--"), F.regexp_replace(rest, rf"(?s)({_TEXT})|{_COMMENT}", "$1")).otherwise(rest)
+
+
+def _row_ends() -> Column:
+    """Where each row ends among a statement's tokens; null if the rows are malformed."""
+    ends = F.filter(F.sequence(F.lit(0), F.size("tokens") - 2), lambda at: F.get("tokens", at) == "")
+    return F.when(F.slice("tokens", -2, 2) == F.lit(["", ""]), ends)
 
 
 def _columns(table: Table) -> Column:
@@ -68,15 +79,17 @@ def _columns(table: Table) -> Column:
 
 
 def _positions(table: Table) -> Column:
-    """Where each of the table's columns stands in a statement's rows, from 0; -1 if it is left out."""
-    return F.transform(F.lit(table.columns), lambda name: F.array_position(_columns(table), name).cast("int") - 1)
+    """How far each of the table's columns stands before a row's end; 0, the empty token, if it is left out."""
+    backwards = F.reverse(_columns(table))
+    return F.transform(F.lit(table.columns), lambda name: F.array_position(backwards, name).cast("int"))
 
 
 def _problem(table: Table) -> Column:
     columns = _columns(table)
+    due_ends = F.transform("row_ends", lambda _, row: (row + 1) * (F.size(columns) + 1) - 1)
     return (
         F.when(F.array_intersect(columns, F.lit(table.columns)) != columns, "unknown or repeated column")
-        .when(F.exists("rows", lambda row: F.size(row) != F.size(columns)), "wrong number of values")
+        .when(F.col("row_ends") != due_ends, "wrong number of values")
         .when(F.exists(table.name, lambda row: row.isNull()), "unreadable value")
     )
 
@@ -87,8 +100,9 @@ def _typed_rows(table: Table) -> Column:
     Within a ``transform``, Spark evaluates an expression anew for each use, so every step has one of its own.
     """
 
-    def in_table_order(row: Column) -> Column:
-        return F.struct(*(F.get(row, F.col("positions")[at]).alias(name) for at, name in enumerate(table.columns)))
+    def in_table_order(row_end: Column) -> Column:
+        places = {name: row_end - F.col("positions")[at] for at, name in enumerate(table.columns)}
+        return F.struct(*(F.get("tokens", place).alias(name) for name, place in places.items()))
 
     def as_texts(row: Column) -> Column:
         return F.struct(*(_unquoted(row[field.name], field).alias(field.name) for field in table.fields))
@@ -101,7 +115,7 @@ def _typed_rows(table: Table) -> Column:
         same_gaps = (row["texts"][name].isNull() == row["values"][name].isNull() for name in table.columns)
         return F.when(F.least(*same_gaps), row["values"])
 
-    return reduce(F.transform, (in_table_order, as_texts, with_types, if_readable), F.col("rows"))
+    return reduce(F.transform, (in_table_order, as_texts, with_types, if_readable), F.col("row_ends"))
 
 
 def _unquoted(value: Column, field: Field) -> Column:
@@ -109,6 +123,6 @@ def _unquoted(value: Column, field: Field) -> Column:
     unescaped = F.regexp_replace(inner, r"""'(')|\\(['"\\])""", "$1$2")
     return (
         F.when(value.startswith("'"), F.when(value.contains("''") | value.contains("\\"), unescaped).otherwise(inner))
-        .when(value.isNull() | (F.upper(value) == "DEFAULT"), F.lit(field.default))
+        .when(F.upper(value).isin("", "DEFAULT"), F.lit(field.default))
         .when(F.upper(value) != "NULL", value)
     )
