@@ -142,6 +142,13 @@ def test_monthly_revenue_shuffles_items_by_order_once_and_broadcasts_nothing(spa
     assert plan.count("Exchange") == 6 and plan.count("hashpartitioning(order_id") == 2 and "Broadcast" not in plan
 
 
+def test_monthly_revenue_shuffles_the_buyer_ahead_of_the_columns_that_repeat(spark, sample):
+    with settings(spark, LIKE_A_CLUSTER):
+        plan = re.sub(r"#\d+L?", "", plan_of(QUERIES["monthly_category_revenue"](spark, sample)))
+    shuffled = "\n".join(re.findall(r"Exchange\nInput (.*)", plan))
+    assert "[customer_id, order_month, category, spark_grouping_id" in shuffled
+
+
 def test_an_order_with_a_third_of_all_items_is_summed_before_it_is_shuffled(spark):
     products = spark.range(500).selectExpr("id AS product_id", "string(id % 2) AS category")
     items = spark.range(0, 60_000, 1, 16).selectExpr(

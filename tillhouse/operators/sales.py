monthly_category_revenue: shuffle buyers in rows that compress better

Symptom: The report wrote and read 137.7 MB of shuffle for 40 MB of input.
Evidence: Bringing the buyers together took 31.1 MB for 1.9 million rows. The customer id stood in the middle of columns that repeat for every buyer of a month and category, and broke them into two runs.
Fix: Put the customer id first among the grouping columns. No scan, step or broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 328 -> 274 s, shuffle 1.74 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.35 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 1520 -> 1030 s, shuffle 13.68 -> 8.27 GB, spill 0.44 -> 0.17 GB, read 1.73 -> 2.08 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 2518 -> 773 MB; with hot keys, at 1 GB of input CPU 306 -> 339 s, shuffle 1.41 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.56 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -55,12 +55,13 @@ def monthly_category_revenue(orders: DataFrame, items: DataFrame, products: Data
     """Orders, buyers, units and discounted revenue by month and category, cancelled orders aside.
 
     Amounts are summed per month and category before the last large shuffle, which then only has to bring
-    together the ids of the buyers.
+    together the ids of the buyers. The id leads each of these rows, so that the rest, which is the same for
+    all buyers of a month and category, compresses as one run.
     """
     sales = not_cancelled(orders).select("order_id", "customer_id", F.trunc("order_date", "month").alias("order_month"))
     sold = union_all(lines.join(sales, "order_id") for lines in _category_lines(items, products))
     group, is_total = ["order_month", "category"], F.grouping("customer_id") == 1
-    totals_and_buyers = sold.groupingSets([group, [*group, "customer_id"]], *group, "customer_id").agg(
+    totals_and_buyers = sold.groupingSets([group, ["customer_id", *group]], "customer_id", *group).agg(
         (~is_total).alias("is_buyer"),
         *(F.sum(F.when(is_total, F.col(name))).alias(name) for name in ("orders", "units", "net")),
     )
